@@ -7,6 +7,7 @@ from tillhouse.functions import json_values
 from tillhouse.operators.frames import evaluate_once
 
 _END_MARK = "tillhouse:end-of-document"
+_LONG_NUMBER = "[0-9.]{16,}"
 
 
 def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
@@ -28,20 +29,27 @@ def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
     return parsed.drop("_framed")
 
 
-def explode_records(rows: DataFrame, texts: Column, values: Column, keep: list[str]) -> DataFrame:
+def explode_records(
+    rows: DataFrame, source: str, texts: Column, values: Column, keep: list[str]
+) -> DataFrame:
     """One row per element of a JSON array, with its ``index``, ``record_id`` and ``payload``.
 
-    The array is given twice. ``texts``, from ``from_json``, keeps each object's field order and
-    number spelling but drops the quotes of a bare string; ``values``, as variants, tells the
-    two apart.
+    The array is read twice from the column ``source``. ``texts``, from ``from_json``, keeps an
+    object's field order and the difference between 4 and 4.0, and is preferred. But it drops the
+    quotes of a bare string and shortens fractions to doubles; such an element is spelled from
+    its variant in ``values`` instead.
     """
     elements = F.arrays_zip(texts.alias("text"), values.alias("value"))
-    exploded = rows.select(*keep, F.posexplode(elements).alias("index", "element"))
-    value = F.col("element.value")
-    payload = F.when(json_values.is_object(value), F.col("element.text"))
+    exploded = rows.withColumn("_long", F.col(source).rlike(_LONG_NUMBER)).select(
+        *keep, "_long", F.posexplode(elements).alias("index", "element")
+    )
+    text, value = F.col("element.text"), F.col("element.value")
+    long_numbers = F.regexp_extract_all(F.to_json(value), F.lit(_LONG_NUMBER), 0)
+    shortened = F.col("_long") & F.exists(long_numbers, lambda number: ~text.contains(number))
+    faithful = json_values.is_object(value) & ~shortened
     return exploded.select(
         *keep,
         "index",
         json_values.as_integer(F.try_variant_get(value, "$.id", "variant")).alias("record_id"),
-        F.coalesce(payload, F.to_json(value)).alias("payload"),
+        F.when(faithful, text).otherwise(F.to_json(value)).alias("payload"),
     )

@@ -58,7 +58,7 @@ def records_of(answers: DataFrame) -> DataFrame:
     arrays = ", ".join(f"{entity} array<string>" for entity in ENTITIES)
     values = _own_array(F.col("document"))
     texts = F.when(values.isNotNull(), _own_array(F.from_json("body", arrays)))
-    records = explode_records(_parsed(answers), texts, values, PAGE)
+    records = explode_records(_parsed(answers), "body", texts, values, PAGE)
     return records.withColumnRenamed("index", "page_index")
 
 

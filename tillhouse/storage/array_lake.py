@@ -88,6 +88,6 @@ def _elements(files: DataFrame) -> DataFrame:
 
     parsed = with_document(files.join(starts, file_key), "value", "array<variant>")
     texts, values = F.from_json("value", "array<string>"), F.coalesce("document", not_an_array)
-    return explode_records(parsed, texts, values, [*_SNAPSHOT, "start"]).select(
+    return explode_records(parsed, "value", texts, values, [*_SNAPSHOT, "start"]).select(
         *_SNAPSHOT, (F.col("start") + F.col("index")).alias("position"), "record_id", "payload"
     )
