@@ -4,9 +4,10 @@ import pytest
 
 from tests.support import awkward
 from tests.support.tables import write_dataset
-from tillhouse.session import build_session
+from tillhouse.session import SHARED_DIR_SETTING, build_session
 
 SETTINGS = {
+    "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
     # Small inputs stay in several partitions, so that work is split as it is on a cluster.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -16,8 +17,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    shared = {SHARED_DIR_SETTING: str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -46,3 +48,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Runs a test on ordinary data, on data full of edge cases and on empty tables."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["awkward", "empty"])
+def built_dir(request):
+    """Like ``data_dir`` without the ordinary data, for variants of a job that is tested on it."""
+    return request.getfixturevalue(f"{request.param}_dir")

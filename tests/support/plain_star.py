@@ -65,6 +65,17 @@ def read_silver(data_dir: str) -> dict[str, list[dict]]:
     return {name: read_rows(data_dir, f"silver_{name}") for name in SNAPSHOT_TABLES}
 
 
+def joined_facts(data_dir: str, *dimensions: str) -> list[dict]:
+    """The facts that have a row in each named dimension, with its columns."""
+    facts = read_rows(data_dir, "fact_orders")
+    for name in dimensions:
+        key = name.replace("dim_", "") + "_key"
+        rows = {row[key]: row for row in read_rows(data_dir, name)}
+        link = "order_date_key" if name == "dim_date" else key
+        facts = [rows[fact[link]] | fact for fact in facts if fact[link] in rows]
+    return facts
+
+
 def dates_of(*tables: list[dict]) -> list[date]:
     return sorted({row["ingestion_date"] for rows in tables for row in rows})
 

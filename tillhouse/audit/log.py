@@ -18,6 +18,8 @@ from tillhouse.storage.files import Journal
 
 
 class RunLog:
+    """The runs of one warehouse, numbered from 1 in the order in which they started."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._starts = Journal(spark, f"{path}/starts")
@@ -38,7 +40,7 @@ class RunLog:
             **dict.fromkeys(COUNTERS, 0),
         }
         self._starts.add(run_id, event)
-        return Run(self._ends, event, clock)
+        return Run(self._ends, event, day, clock)
 
     def events(self) -> DataFrame:
         reader = self._spark.read.schema(f"{RUN_EVENTS.ddl}, ingestion_date date")
@@ -52,10 +54,11 @@ class RunLog:
 class Run:
     """A started run. Leaving its ``with`` block records the end and lets any error pass on."""
 
-    def __init__(self, ends: Journal, event: dict, clock: datetime):
+    def __init__(self, ends: Journal, event: dict, day: date, clock: datetime):
+        self.day = day
+        self.clock = clock
         self._ends = ends
         self._event = dict(event)
-        self._clock = clock
         self._began = time.monotonic()
 
     def count(self, **counters: int) -> None:
@@ -73,7 +76,7 @@ class Run:
         error: BaseException | None,
         trace: TracebackType | None,
     ) -> None:
-        ended_at = self._clock + timedelta(seconds=time.monotonic() - self._began)
+        ended_at = self.clock + timedelta(seconds=time.monotonic() - self._began)
         outcome = {"status": SUCCESS, "event_at": ended_at.isoformat()}
         if kind is not None:
             outcome |= {"status": FAILED, "error_message": f"{kind.__name__}: {error}"}

@@ -13,7 +13,11 @@ _MINUTES_WITHOUT_SECONDS = r"(T[0-9]{2}:[0-9]{2})(?!:)"
 
 def timestamp_literal(moment: datetime) -> Column:
     """A zoneless literal; ``lit`` alone would read the value in the machine's time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+
+
+def date_literal(day: date) -> Column:
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def parse_date(text: Column) -> Column:

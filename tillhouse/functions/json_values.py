@@ -7,8 +7,8 @@ functions give null instead, and the caller decides whether that makes the recor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_WHOLE_TEXT = r"\A-?[0-9]+(\.0+)?\z"
+_NUMERIC_TEXT = r"\A(-?[0-9]+(?:\.[0-9]+)?)\z"
+_WHOLE_TEXT = r"\A(-?[0-9]+)(?:\.0+)?\z"
 _BIGINT_BOUND = float(2**63)
 
 
@@ -44,18 +44,16 @@ def as_integer(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number, or text such as "-12.50", as a double."""
-    is_number = value.cast("string").rlike(_NUMERIC_TEXT) | _is_floating(value)
-    return F.when(is_number, value.try_cast("double"))
+    plain = F.regexp_extract(value.cast("string"), _NUMERIC_TEXT, 1).try_cast("double")
+    return F.coalesce(plain, F.when(_is_floating(value), value.try_cast("double")))
 
 
 def as_whole_number(value: Column) -> Column:
     """A JSON number or numeric text as a bigint, if it has no fraction and fits 64 bits."""
-    text, number = value.cast("string"), value.try_cast("double")
+    plain = F.regexp_extract(value.cast("string"), _WHOLE_TEXT, 1).try_cast("bigint")
+    number = value.try_cast("double")
     whole_float = _is_floating(value) & (number == F.rint(number)) & (number < _BIGINT_BOUND)
-    digits = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(_WHOLE_TEXT), digits.try_cast("bigint")).when(
-        whole_float, number.try_cast("bigint")
-    )
+    return F.coalesce(plain, F.when(whole_float, number.try_cast("bigint")))
 
 
 def _is_floating(value: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.compare import folded
-from tillhouse.operators.frames import broadcast_if_small, join_summary
+from tillhouse.operators.frames import join_summary, measure
 from tillhouse.operators.ranking import keep_first, keep_last
 from tillhouse.session import checkpoint
 
@@ -56,10 +56,10 @@ def _words() -> Column:
 
 def _predict(products: DataFrame, train: DataFrame) -> DataFrame:
     """The likeliest of the categories that share a word with the product, if there is one."""
-    counts = checkpoint(
+    counts = measure(
         train.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     )
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    vocabulary = counts.rows.agg(F.count_distinct("word")).scalar()
     classes = train.groupBy("label").agg(
         F.count("*").alias("members"), F.sum(F.array_size("words")).alias("uses")
     )
@@ -72,7 +72,7 @@ def _predict(products: DataFrame, train: DataFrame) -> DataFrame:
         products.select(
             "product_id", F.array_size("words").alias("length"), F.explode("words").alias("word")
         )
-        .join(broadcast_if_small(counts), "word")
+        .join(counts.for_join, "word")
         .groupBy("product_id", "length", "label")
         .agg(F.sum(_scaled_log(F.col("count") / SMOOTHING + 1)).alias("evidence"))
     )

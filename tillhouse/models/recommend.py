@@ -1,8 +1,10 @@
 """Product suggestions from what other customers bought together with the same products.
 
-Two products are related when they lie close together in a customer's sequence of purchases. Each
-purchase is compared with only the next few, so learning is linear in the purchases even for an
-account that has bought the whole catalogue.
+Two products are related when they lie close together in a customer's sequence of first
+purchases. Each is compared with only the next few, so learning is linear in the purchases even
+for an account that has bought the whole catalogue.
+
+Inside this module a product goes by its rank in popularity, which is cheaper than its id.
 """
 
 from __future__ import annotations
@@ -10,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import broadcast_if_small, greatest_of, join_summary
+from tillhouse.operators.frames import greatest_of, measure
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import running_totals, with_nearby
 from tillhouse.reports.joins import with_calendar
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 SUGGESTIONS = 10
 HELD_OUT_DAYS = 14
 
-# How many following purchases each one is compared with, and how many relatives a product keeps.
+# The size of the model: how many following purchases each one is compared with, and how many
+# related products it remembers for each product.
 CONTEXT = 3
 RELATIVES = 10
 
@@ -29,11 +32,11 @@ _BLOCK = 1000
 def training_purchases(
     facts: DataFrame, customers: DataFrame, calendar: DataFrame, held_out_days: int = HELD_OUT_DAYS
 ) -> DataFrame:
-    """One row per customer, order and product that was bought before the last days."""
-    bought = checkpoint(
+    """One row per customer and product that they first bought before the last days."""
+    bought = materialize(
         with_calendar(facts, calendar)
         .join(customers.select("customer_key", "customer_id"), "customer_key")
-        .groupBy("customer_id", "order_id", F.col("order_item_id").alias("product_id"))
+        .groupBy("customer_id", F.col("order_item_id").alias("product_id"))
         .agg(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"))
     )
     cutoff = F.date_sub(greatest_of(bought, "last_date"), held_out_days)
@@ -45,61 +48,56 @@ def suggestions(purchases: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
 
     Related products score above zero. Best sellers fill the remaining places and score below.
     """
-    owned = checkpoint(
-        purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
-    )
-    catalogue = owned.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), F.sum("times").alias("sold")
-    )
-    ranked = checkpoint(
-        running_totals(catalogue, [], [F.desc("buyers"), "product_id"], {"rank": F.lit(1)})
-    )
-    related = broadcast_if_small(checkpoint(_related_products(purchases, ranked)))
-    personal = owned.join(related, "product_id").selectExpr(
-        "customer_id", "related_id AS product_id", "times * affinity AS liking"
-    )
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = running_totals(buyers, [], [F.desc("buyers"), "product_id"], {"rank": F.lit(1)})
+    catalogue = measure(ranked.select("product_id", "rank", "buyers"))
+    owned = purchases.join(catalogue.for_join, "product_id").drop("product_id", "buyers")
+
+    related = measure(_related_products(owned, catalogue.for_join)).for_join
+    personal = owned.join(related, "rank").selectExpr("customer_id", "related AS rank", "affinity")
+    own = owned.selectExpr("customer_id", "rank", "true AS bought")
     fresh = (
-        personal.unionByName(_best_sellers(owned, ranked, count), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.coalesce(F.sum("liking"), -F.min("rank").cast("double")).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        personal.unionByName(_best_sellers(owned, count, catalogue.count), allowMissingColumns=True)
+        .unionByName(own, allowMissingColumns=True)
+        .groupBy("customer_id", "rank")
+        .agg(F.sum("affinity").alias("liking"), F.max("bought").alias("bought"))
+        .where("bought IS NULL")
+        .selectExpr("customer_id", "rank", "coalesce(liking, -double(rank)) AS score")
     )
-    best = top_per_group(fresh, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "place", "product_id", "score")
+    best = top_per_group(fresh, ["customer_id"], [F.desc("score"), "rank"], count)
+    return best.join(catalogue.for_join, "rank").select("customer_id", "place", "product_id", "score")
 
 
-def _related_products(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The model: each product's nearest products, with how often they accompany one sale of it."""
-    # Within an order there is no sequence, so a hash shuffles its products evenly.
+def _related_products(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The model: each product's nearest products, with the share of its buyers who took them."""
+    # Within a day there is no sequence, so a hash shuffles its products evenly.
     followed = with_nearby(
-        purchases.withColumn("draw", F.xxhash64("order_id", "product_id")),
+        owned.withColumn("draw", F.xxhash64("customer_id", "rank")),
         ["customer_id"],
-        ["first_date", "order_id", "draw"],
+        ["first_date", "draw"],
         "next",
-        lambda history: F.collect_list("product_id").over(history.rowsBetween(1, CONTEXT)),
+        lambda history: F.array(*(F.lead("rank", n + 1).over(history) for n in range(CONTEXT))),
         reach=CONTEXT,
     )
     meetings = (
-        followed.selectExpr("product_id AS one", "explode(next) AS two")
-        .where("one != two")
-        .selectExpr("stack(2, one, two, two, one) AS (product_id, related_id)")
-        .groupBy("product_id", "related_id")
+        followed.selectExpr("rank", "explode(next) AS other")
+        .where("other IS NOT NULL")
+        .groupBy(F.least("rank", "other").alias("one"), F.greatest("rank", "other").alias("two"))
         .count()
+        .selectExpr("stack(2, one, two, two, one) AS (rank, related)", "count")
     )
-    nearest = top_per_group(meetings, ["product_id"], [F.desc("count"), "related_id"], RELATIVES)
-    return join_summary(nearest, catalogue.select("product_id", "sold"), ["product_id"]).selectExpr(
-        "product_id", "related_id", "count / sold AS affinity"
-    )
+    nearest = top_per_group(meetings, ["rank"], [F.desc("count"), "related"], RELATIVES)
+    return nearest.join(catalogue, "rank").selectExpr("rank", "related", "count / buyers affinity")
 
 
-def _best_sellers(owned: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+def _best_sellers(owned: DataFrame, count: int, products: int) -> DataFrame:
     """For each customer, so many top ranks that ``count`` remain after their own products.
 
     Ranks are listed in blocks, so that a customer who owns millions of products is spread out.
     """
-    needs = owned.groupBy("customer_id").agg((F.count("*") + count).alias("ranks"))
+    ranks = F.least(F.count("*") + count, F.lit(products)).alias("ranks")
+    needs = owned.groupBy("customer_id").agg(ranks)
     blocks = needs.selectExpr("*", f"explode(sequence(1L, ranks, {_BLOCK})) AS first")
-    wanted = blocks.repartition("customer_id", "first").selectExpr(
+    return blocks.repartition("customer_id", "first").selectExpr(
         "customer_id", f"explode(sequence(first, least(first + {_BLOCK - 1}, ranks))) AS rank"
     )
-    return wanted.join(broadcast_if_small(ranked.select("rank", "product_id")), "rank")

@@ -1,13 +1,8 @@
-"""Exact co-occurrence counting that stays far from quadratic on very large baskets.
+"""Baskets of items, prepared so that counting what occurs together never explodes.
 
-An *ordinary* basket has at most ``limit`` items, so each of its rows meets a bounded number of
-partners. *Large* baskets are never simply paired up. Instead:
-
-* Frequent sets use prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity
-  Joins in Data Cleaning", 2006). Two items that share ``t`` baskets also share one that is not
-  among the ``t - 1`` largest of either, so those are only probed for pairs found elsewhere.
-* Neighbour counts take an item's largest baskets by their size.
-* PageRank pools a large basket's scores once and hands the pool back to its members.
+An *ordinary* basket has at most ``limit`` items. It is held as one array, and each of its items
+meets a bounded number of partners. A *large* basket stays as one row per item, and the operators
+that use it have exact ways of counting it that do not list its pairs.
 """
 
 from __future__ import annotations
@@ -17,183 +12,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import broadcast_if_small, fits_broadcast, join_summary, stack
-from tillhouse.operators.ranking import top_per_group
-from tillhouse.session import checkpoint
+from tillhouse.operators.frames import Measured, measure, with_codes
+from tillhouse.session import materialize, together
 
 ORDINARY_BASKET_LIMIT = 256
 
-_COUNTED_BY_SIZE = 3
-
 
 class Baskets:
-    """The distinct items of each basket. Every basket counts, however large."""
-
-    def __init__(self, rows: DataFrame, basket: str, item: str, limit: int = ORDINARY_BASKET_LIMIT):
-        self._limit = limit
-        held = checkpoint(rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct())
-        sizes = held.groupBy("basket").agg(F.count("*").alias("size"))
-        self.count, largest = sizes.agg(F.count("*"), F.max("size")).first()
-        self._any_large = (largest or 0) > limit
-        # ``size`` is filled in for large baskets only, and is 0 for the others.
-        if self._any_large:
-            large = broadcast_if_small(checkpoint(sizes.where(F.col("size") > limit)))
-            self._held = checkpoint(held.join(large, "basket", "left").fillna({"size": 0}))
-        else:
-            self._held = held.withColumn("size", F.lit(0))
-
-    def item_counts(self) -> DataFrame:
-        """Each ``item`` with the number of ``baskets`` that hold it."""
-        return self._held.groupBy("item").agg(F.count("*").alias("baskets"))
-
-    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
-        """All sorted ``members`` of two or more items that at least ``min_baskets`` baskets hold.
-
-        Sets grow level by level: two frequent sets that differ only in their last item, and
-        occur in the same basket, propose their union there.
-        """
-        frequent = checkpoint(self.item_counts().where(F.col("baskets") >= min_baskets))
-        held = self._held.join(broadcast_if_small(frequent), "item", "left_semi")
-        prefix: list[str] = []
-        levels = []
-        for size in range(2, max_size + 1):
-            members = [*prefix, "item", "other"]
-            shared = self._shared_baskets(held, prefix, min_baskets)
-            counts = shared.groupBy(*members).agg(F.count("*").alias("baskets"))
-            frequent = checkpoint(counts.where(F.col("baskets") >= min_baskets))
-            levels.append(frequent.select(F.array(*members).alias("members"), "baskets"))
-            if size == max_size or frequent.isEmpty():
-                break
-            prefix = [*prefix, f"member_{size - 1}"]
-            survivors = shared.join(broadcast_if_small(frequent), members, "left_semi")
-            survivors = survivors.withColumnRenamed("item", prefix[-1])
-            held = checkpoint(survivors.withColumnRenamed("other", "item"))
-        return stack(levels)
-
-    def page_rank(self, iterations: int, damping: float) -> DataFrame:
-        """Each ``item`` with its ``neighbours`` and its PageRank ``score``.
-
-        The weight between two items is the number of baskets that hold both. An item without
-        neighbours passes its score evenly to all.
-        """
-        ordinary, large = self._held.where("size = 0"), self._held.where("size > 0")
-        partners = ordinary.join(_as_others(ordinary), "basket").where("item != other")
-        edges = checkpoint(partners.groupBy("item", "other").agg(F.count("*").alias("weight")))
-        weights = stack(
-            [edges.drop("other"), self._held.selectExpr("item", "greatest(size - 1, 0) AS weight")]
-        )
-        items = checkpoint(weights.groupBy("item").agg(F.sum("weight").alias("strength")))
-        total, isolated = items.agg(F.count("*"), F.expr("count_if(strength = 0)")).first()
-        # The scores have one row per item, so one check of the items covers every iteration.
-        per_item = F.broadcast if fits_broadcast(items) else lambda rows: rows
-
-        shares = checkpoint(
-            edges.join(per_item(items), "item").selectExpr(
-                "item", "other", "weight / strength AS share"
-            )
-        )
-        pooled = checkpoint(large.join(per_item(items), "item")) if self._any_large else None
-        isolated_score = 1 / max(total, 1)
-        scores = items.where("strength > 0").select("item", F.lit(isolated_score).alias("score"))
-        for _ in range(iterations):
-            # All items get this much, and isolated ones get nothing else.
-            isolated_score = (1 - damping + damping * isolated * isolated_score) / max(total, 1)
-            received = shares.join(per_item(scores), "item").selectExpr(
-                "other AS item", "score * share AS amount"
-            )
-            if pooled is not None:
-                received = received.unionByName(_from_pools(pooled.join(per_item(scores), "item")))
-            score = F.sum("amount") * damping + isolated_score
-            scores = checkpoint(received.groupBy("item").agg(score.alias("score")))
-
-        return (
-            items.select("item")
-            .join(self._neighbour_counts(edges, large), "item", "left")
-            .join(scores, "item", "left")
-            .fillna({"neighbours": 0, "score": isolated_score})
-        )
-
-    def _shared_baskets(self, held: DataFrame, prefix: list[str], min_baskets: int) -> DataFrame:
-        """One row per basket and pair ``item < other``; none is missing for a frequent pair."""
-        place = [*prefix, "basket", "size"]
-        if not self._any_large:
-            return held.join(_as_others(held), place).where("item < other")
+    """The distinct items of each basket. Every basket counts, however large.
 
-        largest_first = [F.desc("size"), "basket"]
-        deferred = top_per_group(
-            held.where("size > 0"), [*prefix, "item"], largest_first, min_baskets - 1
-        )
-        deferred = broadcast_if_small(checkpoint(deferred.drop("place")))
-        leading = checkpoint(held.join(deferred, [*place, "item"], "left_anti"))
-        met = self._join_in_tiles(leading, _as_others(leading), place).where("item < other")
-
-        found = checkpoint(met.select(*prefix, "item", "other").distinct())
-        via_item = found.join(deferred, [*prefix, "item"])
-        via_other = found.join(_as_others(deferred), [*prefix, "other"])
-        return stack(
-            [
-                met,
-                via_item.join(_as_others(held.where("size > 0")), [*place, "other"], "left_semi"),
-                via_other.join(leading.where("size > 0"), [*place, "item"], "left_semi"),
-            ]
-        )
-
-    def _neighbour_counts(self, edges: DataFrame, large: DataFrame) -> DataFrame:
-        """Count each item's distinct partners in ordinary ``edges`` and ``large`` baskets.
-
-        Going through an item's large baskets from the largest down, each adds the members that
-        the ``earlier`` ones lack. That is worked out once for all items with the same baskets.
-        """
-        if not self._any_large:
-            return edges.groupBy("item").agg(F.count("*").alias("neighbours"))
-
-        top = top_per_group(large, ["item"], [F.desc("size"), "basket"], _COUNTED_BY_SIZE)
-        in_order = F.sort_array(F.collect_list(F.struct("place", "basket")))["basket"]
-        largest = checkpoint(top.groupBy("item").agg(in_order.alias("earlier")))
-        visits = checkpoint(
-            large.join(largest, "item")
-            .withColumn("place", F.expr("int(array_position(earlier, basket))"))
-            .withColumn("earlier", F.expr("IF(place > 0, slice(earlier, 1, place - 1), earlier)"))
-        )
+    ``names`` gives each item's ``name`` a number, ``item``, which is cheaper to hash and shuffle.
+    ``ordinary`` has each basket's sorted ``items``. ``large`` has rows of ``basket``, ``size`` and
+    ``item``, and is None if there is no large basket.
+    """
 
-        step = ["earlier", "basket", "size"]
-        members = _as_others(large)
-        offered = self._join_in_tiles(visits.select(*step).distinct(), members, ["basket", "size"])
-        lookup = broadcast_if_small(members.selectExpr("basket AS holder", "other AS member"))
-        added = checkpoint(_outside_earlier(offered, lookup))
-
-        added_counts = added.groupBy(*step).agg(F.count("*").alias("added"))
-        by_size = join_summary(visits.where("place > 0"), added_counts, step).selectExpr(
-            "item", "added - IF(place = 1, 1, 0) AS neighbours"
+    def __init__(self, rows: DataFrame, basket: str, item: str, limit: int = ORDINARY_BASKET_LIMIT):
+        rows = rows.selectExpr(f"{basket} AS basket", f"{item} AS name")
+        self.limit = limit
+        self.names, sizes = together(
+            rows.sparkSession,
+            lambda: measure(with_codes(rows.select("name").distinct(), "name", "item")),
+            lambda: _large_sizes(rows, limit),
         )
-        from_large = self._join_in_tiles(visits.where("place = 0"), added, step)
-        from_ordinary = _outside_earlier(edges.join(largest, "item", "left"), lookup)
-        one_by_one = stack(rows.select("item", "other") for rows in (from_large, from_ordinary))
-        counted = stack([by_size, one_by_one.distinct().selectExpr("item", "1L AS neighbours")])
-        return counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
-
-    def _join_in_tiles(self, rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Join within baskets. The ``others`` of a large one are spread over many tasks."""
-        last_tile = F.expr(f"size DIV {self._limit}")
+        coded = rows.join(self.names.for_join, "name").drop("name")
+        self.large_count = sizes.count
+        self.large = None
+        if sizes.count:
+            self.large = materialize(coded.join(sizes.for_join, "basket").distinct())
+            coded = coded.join(sizes.for_join, "basket", "left_anti")
+        listed = coded.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        self.ordinary = materialize(listed.drop("basket"))
+
+    def count(self) -> int:
+        return self.ordinary.count() + self.large_count
+
+    def join_in_tiles(self, rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Join within large baskets, spreading each basket's ``other`` items over many tasks."""
+        last_tile = F.expr(f"size DIV {self.limit}")
         rows = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), last_tile)))
         others = others.withColumn("tile", F.pmod(F.xxhash64("other"), last_tile + 1))
-        return rows.join(others, [*on, "tile"]).drop("tile")
+        return rows.repartition(*on, "tile").join(others, [*on, "tile"]).drop("tile")
 
 
-def _as_others(rows: DataFrame) -> DataFrame:
-    return rows.withColumnRenamed("item", "other")
+def pick_next(rows: DataFrame, name: str) -> DataFrame:
+    """One row per element of ``items``, as ``name``; ``items`` keeps the elements after it."""
+    picked = rows.select("*", F.posexplode("items").alias("_place", name))
+    return picked.withColumn("items", F.expr("slice(items, _place + 2, size(items))")).drop("_place")
 
 
-def _outside_earlier(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose ``other`` is in none of their ``earlier`` baskets."""
-    for index in range(_COUNTED_BY_SIZE):
-        inside = F.expr(f"get(earlier, {index}) = holder AND other = member")
-        pairs = pairs.join(members, inside, "left_anti")
-    return pairs
+def as_others(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("item", "other")
 
 
-def _from_pools(members: DataFrame) -> DataFrame:
-    """What each member of a large basket gets from the others: the pool less its own part."""
-    given = members.selectExpr("basket", "item", "score / strength AS given")
-    pools = given.groupBy("basket").agg(F.sum("given").alias("pool"))
-    return join_summary(given, pools, ["basket"]).selectExpr("item", "pool - given AS amount")
+def _large_sizes(rows: DataFrame, limit: int) -> Measured:
+    """Rows are cheap to count, so items are told apart only in baskets with too many rows."""
+    suspects = measure(rows.groupBy("basket").count().where(F.col("count") > limit))
+    if not suspects.count:
+        return suspects
+    theirs = rows.join(suspects.for_join, "basket", "left_semi")
+    sizes = theirs.groupBy("basket").agg(F.count_distinct("name").alias("size"))
+    return measure(sizes.where(F.col("size") > limit))

@@ -40,12 +40,12 @@ def explode_records(
     its variant in ``values`` instead.
     """
     elements = F.arrays_zip(texts.alias("text"), values.alias("value"))
-    exploded = rows.withColumn("_long", F.col(source).rlike(_LONG_NUMBER)).select(
-        *keep, "_long", F.posexplode(elements).alias("index", "element")
+    exploded = rows.withColumn("_doubtful", _has_inexact_number(F.col(source))).select(
+        *keep, "_doubtful", F.posexplode(elements).alias("index", "element")
     )
     text, value = F.col("element.text"), F.col("element.value")
     long_numbers = F.regexp_extract_all(F.to_json(value), F.lit(_LONG_NUMBER), 0)
-    shortened = F.col("_long") & F.exists(long_numbers, lambda number: ~text.contains(number))
+    shortened = F.col("_doubtful") & F.exists(long_numbers, lambda number: ~text.contains(number))
     faithful = json_values.is_object(value) & ~shortened
     return exploded.select(
         *keep,
@@ -53,3 +53,11 @@ def explode_records(
         json_values.as_integer(F.try_variant_get(value, "$.id", "variant")).alias("record_id"),
         F.when(faithful, text).otherwise(F.to_json(value)).alias("payload"),
     )
+
+
+def _has_inexact_number(text: Column) -> Column:
+    """True if JSON text has a fraction that would be spelled differently as a double."""
+    return F.exists(
+        F.regexp_extract_all(text, F.lit(_LONG_NUMBER), 0),
+        lambda number: number.contains(".") & (number.try_cast("double").cast("string") != number),
+    ).eqNullSafe(True)

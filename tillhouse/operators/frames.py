@@ -1,13 +1,18 @@
 """Small helpers for combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import checkpoint
+
 BROADCAST_BYTES = 64 * 2**20
+
 _BYTES_PER_ROW = 48
+_CODE_LANES = 4096
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,13 +53,31 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether checkpointed rows, whose size Spark doesn't know, are safe to broadcast."""
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows with their number, and whether their size allows a broadcast."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for a broadcast if they fit; otherwise the join shuffles as usual."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Checkpoint rows and take their size on the way, which Spark itself does not record."""
+    text = ", ".join(f"string({name})" for name in rows.columns)
+    size = f"coalesce(sum(octet_length(concat_ws('', {text})) + {_BYTES_PER_ROW}), 0) AS size"
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, F.expr("count(*) AS count"), F.expr(size)))
+    return Measured(stored, observation.get["count"], observation.get["size"] <= BROADCAST_BYTES)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for a broadcast join if they fit; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def with_codes(rows: DataFrame, unique: str, code: str) -> DataFrame:
+    """Give each row a small number of its own, the same on every run, without a global sort."""
+    lane = F.pmod(F.xxhash64(unique), F.lit(_CODE_LANES))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(unique)).cast("bigint") - 1
+    return rows.withColumn(code, turn * _CODE_LANES + lane)

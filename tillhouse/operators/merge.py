@@ -1,29 +1,37 @@
 """Merges as pure functions from a table's rows and incoming rows to the table's next state.
 
-Each result has the extra column ``action``, which says what happened to the row.
+Stored and incoming rows are hashed by their natural key into *lanes*. One shuffle and one sort
+then serve both to match the rows and to number the new ones, where a join followed by a
+numbering would need two of each.
+
+Incoming rows may hold several loads, numbered from 0 in the column ``LOAD``. The result is that
+of applying them one after the other, at the cost of a single pass. It has the extra column
+``action``, which says what happened to each row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.compare import any_text_differs
-from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.frames import stack
 
+LOAD = "load_number"
 ACTION = "action"
 KEPT, INSERTED, UPDATED, CLOSED = "kept", "inserted", "updated", "closed"
 
-KEY_LANES = 16_384
+KEY_LANES = 2**16
+KEYS_PER_LOAD = 2**42
+
+_LANE = "_lane"
+_INCOMING = f"{LOAD} IS NOT NULL"
 
 
 def action_counts(*actions: str) -> dict[str, Column]:
     """Aggregates that count the rows of each action in a merge result."""
-    return {action: F.count_if(F.col(ACTION) == action) for action in actions}
+    return {action: F.expr(f"count_if({ACTION} = '{action}')") for action in actions}
 
 
 def with_defaults(
@@ -33,30 +41,10 @@ def with_defaults(
 
     A null in a column that is there stays null.
     """
-    supplied, defaults = set(rows.columns), defaults or {}
-    omitted = {
-        name: defaults.get(name, F.lit(None)).cast(kind)
-        for name, kind in like.dtypes
-        if name not in supplied
-    }
-    return rows.withColumns(omitted)
-
-
-def fill_keys(rows: DataFrame, surrogate: str, natural_key: Sequence[str], after: int) -> DataFrame:
-    """Give each row whose ``surrogate`` is null a unique number above ``after``.
-
-    Rows are hashed into lanes, and lane i hands out i, i + KEY_LANES, i + 2 * KEY_LANES and so
-    on. No task needs to know another's count, a retried task gives the same keys again, and the
-    gaps stay small because the lanes fill evenly.
-    """
-    lane = Window.partitionBy("_lane").orderBy(F.asc_nulls_first(surrogate), *natural_key)
-    turn = F.row_number().over(lane).cast("bigint") - 1
-    fresh = turn * KEY_LANES + F.col("_lane") + (after + 1)
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*natural_key), F.lit(KEY_LANES)))
-        .withColumn(surrogate, F.coalesce(surrogate, fresh))
-        .drop("_lane")
-    )
+    nulls = {name: F.expr(f"CAST(NULL AS {kind})") for name, kind in like.dtypes}
+    supplied = set(rows.columns)
+    fillers = (nulls | dict(defaults or {})).items()
+    return rows.withColumns({name: value for name, value in fillers if name not in supplied})
 
 
 def insert_absent(existing: DataFrame, incoming: DataFrame, unique: Sequence[str]) -> DataFrame:
@@ -74,70 +62,111 @@ def upsert(
     update: Sequence[str],
     surrogate: str,
     last_key: int,
-    defaults: Mapping[str, Column] | None = None,
-    only_if: Column | None = None,
+    only_if: str = "true",
 ) -> DataFrame:
     """Insert unknown rows and overwrite the ``update`` columns of known ones, even with nulls.
 
-    ``incoming`` has one row per key. Rows that it lacks stay as they are. ``only_if`` limits
-    the updates and names the two sides ``old`` and ``new``.
+    ``incoming`` has one row per key and load; rows that it lacks stay as they are. ``only_if``
+    is an SQL condition for updating a row, in which the struct ``new`` holds the new values.
     """
-    old = existing.alias("old")
-    new = with_defaults(incoming, existing, defaults).withColumn("_sent", F.lit(True)).alias("new")
-    is_new = F.col(f"old.{surrogate}").isNull()
-    overwrite = F.col("_sent") if only_if is None else F.col("_sent") & (is_new | only_if)
-
-    def merged(name: str) -> Column:
-        take_new = overwrite if name in update else is_new
-        return F.when(take_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-
-    rows = old.join(new, list(on), "full_outer").select(
-        *(name if name in on else merged(name) for name in existing.columns),
-        F.when(is_new, INSERTED).when(overwrite, UPDATED).otherwise(KEPT).alias(ACTION),
+    by_load = Window.partitionBy(_LANE, *on).orderBy(LOAD)
+    sent = F.expr(f"IF({_INCOMING}, struct({', '.join(update)}), NULL)")
+    matched = (
+        _in_lanes(existing, incoming, on)
+        .withColumns({"new": F.last(sent).over(_whole(by_load)), "_n": F.row_number().over(by_load)})
+        .where(f"NOT {_INCOMING} OR _n = 1")
+    )
+    overwrite = f"new IS NOT NULL AND ({only_if})"
+    return _with_new_keys(matched, on, surrogate, last_key).selectExpr(
+        *(
+            f"IF({overwrite}, new.{name}, {name}) AS {name}" if name in update else name
+            for name in existing.columns
+        ),
+        f"IF({_INCOMING}, '{INSERTED}', IF({overwrite}, '{UPDATED}', '{KEPT}')) AS {ACTION}",
     )
-    return fill_keys(rows, surrogate, on, last_key)
 
 
 def apply_versions(
     history: DataFrame,
-    snapshot: DataFrame,
+    snapshots: DataFrame,
     *,
     on: str,
     tracked: Sequence[str],
     surrogate: str,
     last_key: int,
-    clock: datetime,
 ) -> DataFrame:
     """Type 2 merge: close the versions that changed and open one for each id left without.
 
-    ``snapshot`` has one row per id, and ids that it lacks stay open. Closed history passes
-    through without a shuffle.
+    ``snapshots`` has one row per id and load, with the load's time as ``valid_from``; ids that it
+    lacks stay open. The ``tracked`` columns are text, and null equals '' in them. Closed history
+    passes through without a shuffle, so an id meets only its current version and its snapshots.
     """
-    now = timestamp_literal(clock)
-    old = history.where("is_current").alias("old")
-    new = snapshot.alias("new")
-    same_id = F.col(f"old.{on}") == F.col(f"new.{on}")
-    differs = any_text_differs("old", "new", tracked)
-
-    closes = F.col("_closes")
-    clash = F.raise_error(f"A version opened at {clock} cannot be closed at that same time")
-    closed_at = F.when(F.col("valid_from") == now, clash).otherwise(now)
-    compared = old.join(new, same_id & differs, "left").select(
-        "old.*", F.col(f"new.{on}").isNotNull().alias("_closes")
+    by_load = Window.partitionBy(_LANE, on).orderBy(LOAD)
+    values = F.struct(*(F.expr(f"coalesce({name}, '') AS {name}") for name in tracked))
+    opening = {"is_current": F.lit(True), "created_at": F.col("valid_from")}
+    sighting = F.expr(f"IF({_INCOMING}, struct(_values, valid_from, {LOAD}), NULL)")
+    changes = (
+        _in_lanes(history.where("is_current"), snapshots, [on], opening)
+        .withColumn("_values", values)
+        .withColumn("_before", F.lag(sighting).over(by_load))
+        .where("NOT _values <=> _before._values")
+    )
+
+    # A stored version that equals the first snapshot takes that snapshot's place.
+    first, second = (F.nth_value(sighting, n, True).over(_whole(by_load)) for n in (1, 2))
+    confirmed = F.expr(f"bool_or(NOT {_INCOMING} AND _values = _first._values)")
+    ends_at = F.expr(
+        f"CASE WHEN {_INCOMING} THEN _next_from "
+        "WHEN _values = _first._values THEN _second.valid_from ELSE _first.valid_from END"
+    )
+    versions = (
+        changes.withColumns(
+            {"_first": first, "_second": second, "_next_from": F.lead("valid_from").over(by_load)}
+        )
+        .withColumns({"_confirmed": confirmed.over(_whole(by_load)), "_end": ends_at})
+        .where(f"NOT (_confirmed AND {LOAD} = _first.{LOAD}) OR NOT {_INCOMING}")
     )
-    reviewed = compared.withColumns(
+
+    clash = "raise_error('A version cannot be closed at the time at which it was opened')"
+    merged = _with_new_keys(versions, [on], surrogate, last_key).withColumns(
         {
-            "valid_to": F.when(closes, closed_at).otherwise(F.col("valid_to")),
-            "is_current": ~closes,
-            ACTION: F.when(closes, CLOSED).otherwise(KEPT),
+            "valid_to": F.expr(f"IF(_end = valid_from, {clash}, coalesce(_end, valid_to))"),
+            "is_current": F.isnull("_end"),
+            ACTION: F.expr(f"IF({_INCOMING}, '{INSERTED}', IF(_end IS NULL, '{KEPT}', '{CLOSED}'))"),
         }
-    ).drop("_closes")
+    )
+    closed_before = _marked(history.where("NOT is_current"), KEPT)
+    return closed_before.unionByName(merged.selectExpr(*closed_before.columns))
+
+
+def _in_lanes(
+    existing: DataFrame,
+    incoming: DataFrame,
+    on: Sequence[str],
+    defaults: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Both sides in one shuffle. Stored rows have no ``LOAD``, so they sort first in their key."""
+    incoming = with_defaults(incoming, existing, {LOAD: F.lit(0), **(defaults or {})})
+    incoming = incoming.selectExpr(*existing.columns, LOAD)
+    both = existing.unionByName(incoming, allowMissingColumns=True)
+    lane = F.expr(f"pmod(xxhash64({', '.join(on)}), {KEY_LANES})")
+    return both.withColumn(_LANE, lane).repartition(_LANE)
+
+
+def _with_new_keys(rows: DataFrame, on: Sequence[str], surrogate: str, after: int) -> DataFrame:
+    """Give each incoming row a unique key above ``after`` and above those of earlier loads.
+
+    Lane i hands out i, i + KEY_LANES, i + 2 * KEY_LANES and so on. No task needs to know
+    another's count, a retried task gives the same keys again, and the lanes fill evenly.
+    """
+    earlier = Window.partitionBy(_LANE).orderBy(*on, LOAD).rowsBetween(Window.unboundedPreceding, -1)
+    fresh = f"{after + 1}L + {LOAD} * {KEYS_PER_LOAD}L + _turn * {KEY_LANES} + {_LANE}"
+    numbered = rows.withColumn("_turn", F.count(LOAD).over(earlier))
+    return numbered.withColumn(surrogate, F.expr(f"IF({_INCOMING}, {fresh}, {surrogate})"))
+
 
-    unmatched = new.join(old, same_id & ~differs, "left_anti")
-    defaults = {"valid_from": now, "is_current": F.lit(True), "created_at": now}
-    opened = fill_keys(with_defaults(unmatched, history, defaults), surrogate, [on], last_key)
-    closed_before = history.where("NOT is_current")
-    return stack([_marked(closed_before, KEPT), reviewed, _marked(opened, INSERTED)])
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _marked(rows: DataFrame, action: str) -> DataFrame:

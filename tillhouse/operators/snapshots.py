@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import broadcast_if_small
-from tillhouse.session import checkpoint
+from tillhouse.operators.frames import measure
 
 
 def against_previous(
@@ -27,7 +26,7 @@ def against_previous(
         "get(days, place - 1) AS previous_date",
         "get(days, place + 1) AS next_date",
     )
-    placed = rows.join(broadcast_if_small(checkpoint(steps)), [*series, "ingestion_date"])
+    placed = rows.join(measure(steps).for_join, [*series, "ingestion_date"])
 
     on = [*series, *key, "ingestion_date"]
     after = placed.select(*on, "previous_date", F.struct(*values).alias("after"))

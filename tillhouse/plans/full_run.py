@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse import clock as clocks
-from tillhouse.audit.log import RunLog
+from tillhouse.audit.log import Run, RunLog
+from tillhouse.clock import as_date, now
 from tillhouse.errors import DataError, outcome_of
 from tillhouse.plans.ingest import ingest_date
 from tillhouse.plans.load import LoadCounts, WarehouseLoad, load_pending
 from tillhouse.plans.refine import refine_date
 from tillhouse.schemas import SOURCE_NAME
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, job_pool
 from tillhouse.sources.fetching import FetchPolicy
 from tillhouse.sources.pages import DEFAULT_POLICY
 from tillhouse.storage.lake import Lake, Snapshots, Zone
@@ -29,7 +30,7 @@ JOB_NAME = "daily_load"
 
 @dataclass(frozen=True)
 class DailyRun:
-    """Ingest, refine and load one date, with an entry in the run log.
+    """Ingest, refine and load a date, with an entry in the run log.
 
     ``requests_for`` gives a date's request log, either recorded or from a live scan.
     """
@@ -43,20 +44,42 @@ class DailyRun:
     quarantine: bool = False
 
     def run(self, day: date | str | None = None, clock: datetime | None = None) -> LoadCounts:
-        """Run a date given as YYYY-MM-DD, by default today in UTC. Failures are logged and raised."""
-        day, clock = clocks.as_date(day), clock or clocks.now()
-        with self.log.start(JOB_NAME, self.source_name, day, clock) as run:
+        """Run a date given as YYYY-MM-DD, by default today in UTC; log and raise any failure."""
+        return self._complete(self._start(as_date(day), clock or now()))
+
+    def run_many(self, runs: Sequence[tuple[date, datetime]]) -> list[LoadCounts | DataError]:
+        """Make a run for each date and clock, and go on after one that its data fails.
+
+        The warehouse is loaded strictly in the given order. The lake has a folder per date, so
+        different dates are landed and refined side by side in the meantime.
+        """
+        started: list[tuple[date, Future]] = []
+        with job_pool(self.warehouse.spark) as submit:
+            for day, clock in runs:
+                run = self._start(day, clock)
+                started.append((day, submit(outcome_of, self._complete, run, list(started))))
+        return [outcome.result() for _, outcome in started]
+
+    def _start(self, day: date, clock: datetime) -> Run:
+        return self.log.start(JOB_NAME, self.source_name, day, clock)
+
+    def _complete(self, run: Run, earlier: Sequence[tuple[date, Future]] = ()) -> LoadCounts:
+        day, clock = run.day, run.clock
+        with run:
+            _wait_for(other for other_day, other in earlier if other_day == day)
             landed = ingest_date(self.requests_for(day), self.lake.bronze, day, self.policy)
             run.count(extracted_rows=sum(landed.values()))
             refine_date(self.lake.bronze, self.lake.silver, day, clock)
-            counts = WarehouseLoad(
+            load = WarehouseLoad(
                 self.warehouse,
                 self.lake.silver,
                 day,
                 clock,
                 quarantine=self.quarantine,
                 source_name=self.source_name,
-            ).run()
+            )
+            _wait_for(other for _, other in earlier)
+            counts = load.run()
             run.count(
                 inserted_rows=counts.raw_rows + counts.facts_inserted + counts.facts_updated,
                 updated_rows=counts.facts_updated,
@@ -81,3 +104,9 @@ def rebuild(
     for error in failed.values():
         logger.warning("Left out of the rebuild: %s", error)
     return failed
+
+
+def _wait_for(runs: Iterable[Future]) -> None:
+    """A run that crashed may have left its date half loaded, so its error stops this one too."""
+    for run in runs:
+        run.result()

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import ConstraintViolation, DataError
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import CART_ITEMS, SNAPSHOT_TABLES, SOURCE_NAME, SnapshotTable
-from tillhouse.session import in_parallel
+from tillhouse.session import together
 from tillhouse.star import dimensions, facts, raw
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Snapshots
@@ -45,7 +46,8 @@ class WarehouseLoad:
     """The load of one silver date.
 
     By default a row that breaks a constraint fails the date before anything is written. With
-    ``quarantine`` it is set aside with its reason, and the other rows are loaded.
+    ``quarantine`` it is set aside with its reason, and the other rows are loaded. ``findings``
+    spares the load its own inspection, if the caller has inspected many dates in one pass.
     """
 
     def __init__(
@@ -57,130 +59,126 @@ class WarehouseLoad:
         *,
         quarantine: bool = False,
         source_name: str = SOURCE_NAME,
+        findings: Mapping[str, raw.Findings] | None = None,
     ):
         self.warehouse = warehouse
         self.day = day
         self.clock = clock
         self.quarantine = quarantine
         self.source_name = source_name
-        self.counts = LoadCounts()
         self._snapshot = {name: silver.read(name, day) for name in SNAPSHOT_TABLES}
-        self._refused = dict.fromkeys(SNAPSHOT_TABLES, 0)
+        self._found = findings or raw.inspect_snapshots(self._snapshot)[day]
+        self.counts = LoadCounts(
+            raw_rows=sum(found.fit_rows for found in self._found.values()),
+            skipped_tables=[name for name, found in self._found.items() if not found.fit_rows],
+        )
 
     def run(self, before_facts: Callable[[date], None] | None = None) -> LoadCounts:
         """Do all steps. ``before_facts`` is called once the dimensions are stored."""
-        self._validate()
-        self._store_raw_and_dimensions()
+        self._require_fit_rows()
+        next_raw = {name: self._next_raw(name) for name in SNAPSHOT_TABLES}
+        booked = {name: facts.booked_on(rows, self.day) for name, rows in next_raw.items()}
+        bad_lines = self._unloadable_lines(booked)
+        if not self.quarantine and bad_lines is not None and (count := bad_lines.count()):
+            raise ConstraintViolation(
+                f"{self.day}: {count} lines would be facts but lack a usable quantity or amount"
+            )
+
+        replaced = [name for name in SNAPSHOT_TABLES if name not in self.counts.skipped_tables]
+        together(
+            self.warehouse.spark,
+            partial(self._store_customers, booked["users"]),
+            partial(self._store_products, booked["products"]),
+            partial(self._store_quarantine, bad_lines),
+            partial(dimensions.add_dates, self.warehouse.table("dim_date"), [self.day]),
+            *(partial(self.warehouse.raw(name).replace, next_raw[name]) for name in replaced),
+        )
         if before_facts:
             before_facts(self.day)
         self._store_facts()
         logger.info("Loaded %s: %s", self.day, self.counts)
         return self.counts
 
-    def _validate(self) -> None:
-        problems, usable = [], {}
-        for found in raw.inspect_snapshots(self._snapshot).collect():
-            name = found.table_name
-            self._refused[name], usable[name] = found.refused_rows, found.rows - found.refused_rows
+    def _require_fit_rows(self) -> None:
+        problems = []
+        for name, found in self._found.items():
             if found.repeated_keys:
                 problems.append(f"{name} repeats {found.repeated_keys} keys")
-            if found.refused_rows and not self.quarantine:
-                problems.append(f"{name} has {found.refused_rows} unfit rows ({found.reason})")
-        self.counts.raw_rows = sum(usable.values())
-        self.counts.skipped_tables = [name for name in SNAPSHOT_TABLES if not usable.get(name)]
-        if not problems and not self.quarantine and (lines := self._count_unloadable_lines()):
-            problems.append(f"{lines} lines would be facts but lack a usable quantity or amount")
+            if found.unfit_rows and not self.quarantine:
+                problems.append(f"{name} has {found.unfit_rows} unfit rows ({found.reason})")
         if problems:
-            raise ConstraintViolation(f"{self.day}: {'; '.join(sorted(problems))}")
-
-    def _count_unloadable_lines(self) -> int:
-        """Lines with a bad measure whose owner and product will be known after this load."""
-        lines, carts, users, products = (
-            self._next_raw(name) for name in ("cart_items", "carts", "users", "products")
-        )
-        suspects = lines.where(facts.has_bad_measure())
-        if suspects.isEmpty():
-            return 0
-        expected_customers = self.warehouse.read("dim_customer").unionByName(
-            users.selectExpr("string(user_id) customer_id", "0L customer_key", "true is_current"),
-            allowMissingColumns=True,
-        )
-        expected_products = self.warehouse.read("dim_product").unionByName(
-            products.selectExpr("string(product_id) product_id", "0L product_key"),
-            allowMissingColumns=True,
-        )
-        matched = facts.match_lines(
-            facts.booked_on(suspects, self.day),
-            facts.booked_on(carts, self.day),
-            expected_customers,
-            expected_products,
-        )
-        return matched.where(F.col("outcome") == facts.BAD_MEASURE).count()
+            raise ConstraintViolation(f"{self.day}: {'; '.join(problems)}")
 
     def _next_raw(self, name: str) -> DataFrame:
         """The rows that a raw table holds after this load."""
         if name in self.counts.skipped_tables:
             return self.warehouse.raw(name).read()
         table, rows = SNAPSHOT_TABLES[name], self._snapshot[name]
-        if self._refused[name]:
+        if self._found[name].unfit_rows:
             rows = rows.where(raw.refusal(table).isNull())
         return raw.to_raw(rows, table)
 
-    def _store_raw_and_dimensions(self) -> None:
-        steps = (
-            self._store_products,
-            self._store_users,
-            lambda: self._store_raw("carts"),
-            lambda: self._store_raw("cart_items"),
-            lambda: dimensions.add_dates(self.warehouse.table("dim_date"), [self.day]),
-        )
-        in_parallel(self.warehouse.spark, lambda step: step(), steps)
-
-    def _store_raw(self, name: str) -> DataFrame:
-        stored = self.warehouse.raw(name)
-        if name not in self.counts.skipped_tables:
-            stored.replace(self._next_raw(name))
-        return stored.read()
+    def _unloadable_lines(self, booked: Mapping[str, DataFrame]) -> DataFrame | None:
+        """Lines with a bad measure whose owner and product will be known after this load.
+
+        None if the inspection has already shown that all measures are good.
+        """
+        lines = self._found[CART_ITEMS.name]
+        if lines.fit_rows and not lines.bad_measures:
+            return None
+        customers = self.warehouse.read("dim_customer").where("is_current").select("customer_id")
+        products = self.warehouse.read("dim_product").select("product_id")
+        known_ids = {
+            "user_id": customers.union(booked["users"].selectExpr("string(user_id)")),
+            "product_id": products.union(booked["products"].selectExpr("string(product_id)")),
+        }
+        suspects = booked["cart_items"].where(facts.has_bad_measure())
+        suspects = suspects.join(booked["carts"].select("cart_id", "user_id"), "cart_id")
+        for column, ids in known_ids.items():
+            suspects = suspects.join(ids.toDF("id"), F.expr(f"string({column}) = id"), "left_semi")
+        return suspects
 
-    def _store_products(self) -> None:
+    def _store_products(self, products: DataFrame) -> None:
         self.counts.products_added = dimensions.merge_products(
-            self.warehouse.table("dim_product"), self._store_raw("products"), self.clock
+            self.warehouse.table("dim_product"), products, {self.day: self.clock}
         )
 
-    def _store_users(self) -> None:
+    def _store_customers(self, users: DataFrame) -> None:
         self.counts.versions_closed, self.counts.versions_opened = dimensions.merge_customers(
-            self.warehouse.table("dim_customer"), self._store_raw("users"), self.clock
+            self.warehouse.table("dim_customer"), users, {self.day: self.clock}
         )
 
+    def _store_quarantine(self, bad_lines: DataFrame | None) -> None:
+        """Replace this date's quarantine, so that a clean rerun leaves it empty."""
+        unfit = {name: found.unfit_rows for name, found in self._found.items()}
+        offenders = [
+            _quarantined(self._snapshot[name], table, raw.refusal(table))
+            for name, table in SNAPSHOT_TABLES.items()
+            if unfit[name]
+        ]
+        if self.quarantine and bad_lines is not None:
+            offenders.append(_quarantined(bad_lines, CART_ITEMS, F.lit(facts.BAD_MEASURE)))
+        quarantine = self.warehouse.table("quarantine")
+        if not offenders:
+            quarantine.drop_partitions([self.day])
+            return
+        stored = quarantine.replace(stack(offenders), [self.day])
+        unfit[CART_ITEMS.name] += stored["rows"] - sum(unfit.values())
+        self.counts.set_aside = unfit
+
     def _store_facts(self) -> None:
-        matched = match_raw_lines(self.warehouse, self.day)
-        table = self.warehouse.table("fact_orders")
-        steps = {
-            "facts": lambda: facts.merge_facts(
-                table, matched, [self.day], self.clock, self.source_name
-            ),
-            "bad_lines": lambda: self._set_aside(matched) if self.quarantine else 0,
-            "raw_lines": self.warehouse.raw("cart_items").read().count,
-        }
-        done = in_parallel(self.warehouse.spark, lambda name: steps[name](), steps)
-        merged = done["facts"]
-        self.counts.facts_inserted, self.counts.facts_updated = merged.inserted, merged.updated
-        self.counts.unmatched_lines = (
-            done["raw_lines"] - done["bad_lines"] - merged.inserted - merged.updated
+        merged = facts.merge_facts(
+            self.warehouse.table("fact_orders"),
+            match_raw_lines(self.warehouse, self.day),
+            [self.day],
+            self.clock,
+            self.source_name,
         )
-
-    def _set_aside(self, matched: DataFrame) -> int:
-        """Replace this date's quarantine. Returns how many of its rows are raw lines."""
-        bad_measure = F.when(F.col("outcome") == facts.BAD_MEASURE, facts.BAD_MEASURE)
-        offenders = [_quarantined(matched.where(facts.has_bad_measure()), CART_ITEMS, bad_measure)]
-        for name, table in SNAPSHOT_TABLES.items():
-            if self._refused[name]:
-                offenders.append(_quarantined(self._snapshot[name], table, raw.refusal(table)))
-        stored = self.warehouse.table("quarantine").replace(stack(offenders), [self.day])
-        bad_lines = stored["rows"] - sum(self._refused.values())
-        self.counts.set_aside = dict(self._refused)
-        self.counts.set_aside[CART_ITEMS.name] += bad_lines
-        return bad_lines
+        found = self._found[CART_ITEMS.name]
+        raw_lines = found.fit_rows or self.warehouse.raw(CART_ITEMS.name).read().count()
+        bad_lines = self.counts.set_aside[CART_ITEMS.name] - found.unfit_rows
+        self.counts.facts_inserted, self.counts.facts_updated = merged.inserted, merged.updated
+        self.counts.unmatched_lines = raw_lines - bad_lines - merged.inserted - merged.updated
 
 
 def match_raw_lines(warehouse: Warehouse, day: date) -> DataFrame:
@@ -207,16 +205,21 @@ def load_pending(
     and completes the interrupted one with the clock it began with.
     """
     progress = Folder(warehouse.spark, f"{warehouse.root}/load_progress")
+    pending = [day for day in sorted(clocks) if not progress.has(f"{day}.settled.json")]
+    if not pending:
+        return {}
+    found = raw.inspect_snapshots({name: silver.read(name, *pending) for name in SNAPSHOT_TABLES})
+
     outcomes: dict[date, LoadCounts | DataError] = {}
-    for day in sorted(clocks):
+    for day in pending:
         begun, settled = f"{day}.begun.json", f"{day}.settled.json"
-        if progress.has(settled):
-            continue
         if not progress.has(begun):
             progress.add_json(begun, {"clock": clocks[day].isoformat()})
         clock = datetime.fromisoformat(progress.read_json(begun)["clock"])
+        load = WarehouseLoad(
+            warehouse, silver, day, clock, quarantine=quarantine, findings=found[day]
+        )
         try:
-            load = WarehouseLoad(warehouse, silver, day, clock, quarantine=quarantine)
             outcomes[day] = load.run(before_facts)
             progress.add_json(settled, {"loaded": True})
         except ConstraintViolation as refusal:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import nullcontext, suppress
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillhouse.audit.runs import COUNTERS, FAILED, SUCCESS
 from tillhouse.clock import REPLAY_START, REPLAY_STEP, schedule
 from tillhouse.errors import BadRecords, DataError, IncompletePull, outcome_of
 from tillhouse.functions import money
-from tillhouse.functions.dates import date_key, date_key_of
+from tillhouse.functions.dates import date_key, date_key_of, date_literal
 from tillhouse.operators.frames import greatest_of, stack
 from tillhouse.plans import mirror, publish
 from tillhouse.plans.backfill import backfill
@@ -61,7 +61,7 @@ def job_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_refine_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine every date without bad records; count what was read, refused, stored and dropped."""
-    bronze = TableSnapshots(Dataset(spark, data_dir).bronze())
+    bronze = _bronze_snapshots(Dataset(spark, data_dir))
     silver = _new_lake(spark).silver
     outcomes = in_parallel(
         spark, lambda day: outcome_of(refine_date, bronze, silver, day, REPLAY_START), bronze.dates()
@@ -158,7 +158,8 @@ def job_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: int = 2)
 
 def job_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every date from its API pages to the star; return those dates' facts, described."""
-    job, clocks = _run_all_dates(Dataset(spark, data_dir))
+    job, clocks = _daily_run(Dataset(spark, data_dir))
+    job.run_many(list(clocks.items()))
     warehouse = job.warehouse
     return (
         warehouse.table("fact_orders")
@@ -185,9 +186,9 @@ def job_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every date and then the last one again; return the audit record of each run."""
-    job, clocks = _run_all_dates(Dataset(spark, data_dir))
-    if clocks:
-        outcome_of(job.run, max(clocks), max(clocks.values()) + REPLAY_STEP)
+    job, clocks = _daily_run(Dataset(spark, data_dir))
+    runs = list(clocks.items())
+    job.run_many(runs + [(day, clock + REPLAY_STEP) for day, clock in runs[-1:]])
     return job.log.runs().select(
         F.col("run_id").alias("run_number"),
         "ingestion_date",
@@ -214,7 +215,7 @@ def job_backfill_dates(
     return stack(
         step.facts_after.agg(
             F.lit(number).alias("step"),
-            F.expr(f"DATE '{step.day}'").alias("order_date"),
+            date_literal(step.day).alias("order_date"),
             F.lit(step.counts.inserted).cast("bigint").alias("facts_inserted"),
             F.lit(step.counts.updated).cast("bigint").alias("facts_updated"),
             F.count("*").alias("total_facts"),
@@ -227,7 +228,7 @@ def job_backfill_dates(
 
 def job_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and a new star from bronze alone; sum its facts by date, category and segment."""
-    bronze = TableSnapshots(Dataset(spark, data_dir).bronze())
+    bronze = _bronze_snapshots(Dataset(spark, data_dir))
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
     rebuild(bronze, _new_lake(spark).silver, warehouse, schedule(bronze.dates()))
     return (
@@ -318,14 +319,15 @@ def raw_database_export(
     )
 
 
-def _run_all_dates(data: Dataset) -> tuple[DailyRun, dict]:
+def _daily_run(data: Dataset) -> tuple[DailyRun, dict[date, datetime]]:
     spark, requests = data.spark, data.table("api_pages")
     log = RunLog(spark, scratch_dir(spark, "audit"))
     job = DailyRun(lambda day: requests, _new_lake(spark), data.working_copy(), log)
-    clocks = schedule(ingestion_dates(requests))
-    for day, clock in clocks.items():
-        outcome_of(job.run, day, clock)
-    return job, clocks
+    return job, schedule(ingestion_dates(requests))
+
+
+def _bronze_snapshots(data: Dataset) -> TableSnapshots:
+    return TableSnapshots(data.bronze(), ingestion_dates(data.table("bronze_records")))
 
 
 def _new_lake(spark: SparkSession) -> Lake:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import broadcast_if_small, stack
+from tillhouse.operators.frames import measure, stack
 from tillhouse.session import checkpoint, summary_frame
 
 
@@ -38,6 +38,7 @@ FOREIGN_KEYS = (
 )
 
 _LINK = ["relation", "day", "value"]
+_ORPHANS_DDL = "relation string, value bigint, record string"
 
 
 class ForeignKeyCheck:
@@ -48,8 +49,8 @@ class ForeignKeyCheck:
     """
 
     def __init__(self, tables: Mapping[str, DataFrame]):
-        self._links = [_links_of(name, rows) for name, rows in tables.items() if _keys_of(name)]
-        uses = (rows.selectExpr(*_LINK, "1 AS uses", "false AS found") for rows in self._links)
+        self._tables = tables
+        uses = (_uses(name, tables[name]) for name in {key.table for key in FOREIGN_KEYS})
         targets = (
             tables[key.target_table]
             .selectExpr(f"{key.link(key.target_column)} AS link")
@@ -82,20 +83,23 @@ class ForeignKeyCheck:
         return relations.join(found, "relation", "left").fillna(0, list(counts))
 
     def orphans(self) -> DataFrame:
-        """Each orphan row as JSON, with its ``relation`` and the ``value`` that has no target."""
-        lost = broadcast_if_small(self._findings.where("lost IS NOT NULL").select("lost.*"))
-        record = F.to_json("row").alias("record")
-        return stack(
-            rows.join(lost, _LINK, "left_semi").select("relation", "value", record)
-            for rows in self._links
-        )
-
-
-def _keys_of(table: str) -> list[ForeignKey]:
-    return [key for key in FOREIGN_KEYS if key.table == table]
-
-
-def _links_of(table: str, rows: DataFrame) -> DataFrame:
+        """Each orphan row as JSON, with its ``relation`` and the ``value`` that has no target.
+
+        A table whose references are all sound is not read again.
+        """
+        lost = measure(self._findings.where("lost IS NOT NULL").select("lost.*"))
+        broken = {relation for (relation,) in lost.rows.select("relation").distinct().collect()}
+        found = [summary_frame(lost.rows.sparkSession, [], _ORPHANS_DDL)]
+        for key in FOREIGN_KEYS:
+            if key.name in broken:
+                rows = self._tables[key.table]
+                links = rows.selectExpr("struct(*) AS row", f"{key.link(key.column)} AS link")
+                orphans = links.select("row", "link.*").join(lost.for_join, _LINK, "left_semi")
+                found.append(orphans.select("relation", "value", F.to_json("row").alias("record")))
+        return stack(found)
+
+
+def _uses(table: str, rows: DataFrame) -> DataFrame:
     """One row for each row and foreign key of a table, from a single scan."""
-    links = ", ".join(key.link(key.column) for key in _keys_of(table))
-    return rows.selectExpr("struct(*) AS row", f"inline(array({links}))")
+    links = ", ".join(key.link(key.column) for key in FOREIGN_KEYS if key.table == table)
+    return rows.selectExpr(f"inline(array({links}))", "1 AS uses", "false AS found")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.frames import stack
+from tillhouse.operators.itemsets import frequent_sets
+from tillhouse.operators.page_rank import page_rank
 
 MIN_PAIR_BASKETS = 5
 MIN_SET_BASKETS = 25
@@ -19,19 +21,18 @@ def order_baskets(facts: DataFrame) -> Baskets:
 
 def pairs(baskets: Baskets, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Frequent pairs with the confidence in both directions and their lift over chance."""
-    found = baskets.frequent_sets(min_baskets, 2).selectExpr(
-        "members[0] AS product_a", "members[1] AS product_b", "baskets"
-    )
+    sets = frequent_sets(baskets, min_baskets, 2)
+    found = sets[2].selectExpr("members[0] AS product_a", "members[1] AS product_b", "baskets")
     for side in "ab":
-        counts = baskets.item_counts().toDF(f"product_{side}", f"holding_{side}")
-        found = join_summary(found, counts, [f"product_{side}"])
+        singles = sets[1].selectExpr(f"members[0] AS product_{side}", f"baskets AS holding_{side}")
+        found = found.join(singles, f"product_{side}")
     return found.selectExpr(
         "product_a",
         "product_b",
         "baskets",
         "baskets / holding_a AS confidence_a_to_b",
         "baskets / holding_b AS confidence_b_to_a",
-        f"double(baskets) * {baskets.count} / (double(holding_a) * holding_b) AS lift",
+        f"double(baskets) * {baskets.count()} / (double(holding_a) * holding_b) AS lift",
     )
 
 
@@ -39,14 +40,15 @@ def bundles(
     baskets: Baskets, min_baskets: int = MIN_SET_BASKETS, largest: int = LARGEST_SET
 ) -> DataFrame:
     """Every frequent set of two or more products, with the share of baskets that hold it."""
-    return baskets.frequent_sets(min_baskets, largest).select(
+    sets = frequent_sets(baskets, min_baskets, largest)
+    return stack(sets[size] for size in range(2, largest + 1)).select(
         F.col("members").alias("product_ids"),
         F.array_size("members").alias("set_size"),
         "baskets",
-        F.try_divide("baskets", F.lit(baskets.count)).alias("support"),
+        F.try_divide("baskets", F.lit(baskets.count())).alias("support"),
     )
 
 
 def centrality(baskets: Baskets, iterations: int = RANK_ITERATIONS) -> DataFrame:
     """Each product's weighted PageRank in the network of products bought together."""
-    return baskets.page_rank(iterations, DAMPING).withColumnRenamed("item", "product_id")
+    return page_rank(baskets, iterations, DAMPING).withColumnRenamed("name", "product_id")

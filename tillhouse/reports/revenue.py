@@ -1,11 +1,12 @@
 """Revenue broken down further than on the dashboard."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.operators.frames import join_summary, leading_with
 from tillhouse.reports.joins import (
+    FIGURES,
     by_product,
     by_version,
     month_start,
@@ -26,7 +27,9 @@ def cube(
 ) -> DataFrame:
     """Orders, units and amounts by month, category and segment, with every subtotal.
 
-    ``level`` adds 4 if months are summed over, 2 for categories and 1 for segments.
+    ``level`` adds 4 if months are summed over, 2 for categories and 1 for segments. A distinct
+    count inside the cube would shuffle every order eight times. Instead each order marks its
+    first row in every group, and the cube only adds up the marks of the finest cells.
     """
     axes = ["month_start", "category", "customer_segment"]
     described = (
@@ -35,17 +38,41 @@ def cube(
         .join(products.select("product_key", "category"), "product_key")
         .join(customers.select("customer_key", "customer_segment"), "customer_key")
     )
-    cells = summed(described, "order_id", *axes).cube(*axes)
+    marks = {f"first_{level}": mark for level, mark in sorted(_first_rows(axes).items())}
+    figures = ("units_sold", "discount_given", "net_revenue")
+    finest = (
+        summed(described, "order_id", *axes)
+        .withColumns(marks)
+        .groupBy(*axes)
+        .agg(F.array(*map(F.count_if, marks)).alias("firsts"), *totals(*figures))
+    )
+    level = F.grouping_id().cast("int")
+    orders = F.array(*(F.sum(F.col("firsts")[index]) for index in range(len(marks))))[level]
+    cells = finest.withColumnsRenamed(FIGURES).cube(*axes)
     return leading_with(
-        cells.agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count_distinct("order_id").alias("orders"),
-            *totals("units_sold", "discount_given", "net_revenue"),
-        ),
-        "level",
+        cells.agg(level.alias("level"), orders.alias("orders"), *totals(*figures)), "level"
     )
 
 
+def _first_rows(axes: list[str]) -> dict[int, Column]:
+    """For each level of a three-axis cube, whether a row is its order's first in its group.
+
+    Every subset of three axes starts one of their three rotations, so three sorts cover them all.
+    An order has at most one row per cell here, however many lines it has.
+    """
+    marks = {}
+    for turn in range(len(axes)):
+        rotation = axes[turn:] + axes[:turn]
+        within_order = Window.partitionBy("order_id").orderBy(*rotation)
+        level, is_first = 2 ** len(axes) - 1, F.row_number().over(within_order) == 1
+        marks.setdefault(level, is_first)
+        for axis in rotation[:-1]:
+            level -= 2 ** (len(axes) - 1 - axes.index(axis))
+            is_first |= ~F.lag(axis).over(within_order).eqNullSafe(F.col(axis))
+            marks[level] = is_first
+    return marks | {0: F.lit(True)}
+
+
 def geography_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Buyers and revenue by country, state and city, with each place's share of its parent."""
     places = ["country", "state", "city"]

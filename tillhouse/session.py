@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load repeats the same few hundred pieces of generated code for every date.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -69,6 +73,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: slower to set up, and much faster to read again."""
+    folder = scratch_dir(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a ``submit`` that starts Spark jobs from other threads; leaving waits for them all."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield lambda work, *args: pool.submit(inheritable_thread_target(spark)(work), *args)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
@@ -76,11 +94,16 @@ def in_parallel(
 
     All of them run to their end before the first failure is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    with job_pool(spark) as submit:
+        futures = {item: submit(work, item) for item in items}
     return {item: future.result() for item, future in futures.items()}
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """``in_parallel`` for steps that differ. Returns their results in order."""
+    return list(in_parallel(spark, lambda step: step(), steps).values())
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few Python tuples, such as the counts that a job reports."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates, people
 from tillhouse.functions.compare import names_where, text_differs
 from tillhouse.operators import merge
-from tillhouse.operators.merge import CLOSED, INSERTED, action_counts
+from tillhouse.operators.merge import ACTION, INSERTED, KEPT, LOAD, action_counts
 from tillhouse.operators.ranking import keep_last
 from tillhouse.session import summary_frame
+from tillhouse.storage.lake import on_date
 from tillhouse.storage.tables import StoredTable
 
 PRODUCT_ATTRIBUTES = ("product_name", "category", "brand")
@@ -72,36 +73,39 @@ def add_dates(calendar: StoredTable, days: Iterable[date]) -> int:
     return calendar.replace(merged.coalesce(1), measure=action_counts(INSERTED))[INSERTED]
 
 
-def merge_products(dimension: StoredTable, products: DataFrame, clock: datetime) -> int:
-    """Apply one product snapshot. Returns the number of new products.
+def merge_products(
+    dimension: StoredTable, products: DataFrame, clocks: Mapping[date, datetime]
+) -> int:
+    """Apply the product snapshots of some dates in one write. Returns the number of new products.
 
     A known product keeps its key, its hand-set subcategory and its creation time.
     """
     merged = merge.upsert(
         dimension.read(),
-        product_attributes(products),
+        _as_loads(product_attributes(products), clocks, "created_at"),
         on=["product_id"],
         update=PRODUCT_ATTRIBUTES,
         surrogate="product_key",
         last_key=dimension.last_key(),
-        defaults={"created_at": dates.timestamp_literal(clock)},
     )
     return dimension.replace(merged, measure=action_counts(INSERTED))[INSERTED]
 
 
-def merge_customers(dimension: StoredTable, users: DataFrame, clock: datetime) -> tuple[int, int]:
-    """Apply one user snapshot in one write. Returns the versions closed and opened."""
+def merge_customers(
+    dimension: StoredTable, users: DataFrame, clocks: Mapping[date, datetime]
+) -> tuple[int, int]:
+    """Apply the user snapshots of some dates in one write. Returns versions closed and opened."""
     merged = merge.apply_versions(
         dimension.read(),
-        customer_attributes(users).drop("ingestion_date"),
+        _as_loads(customer_attributes(users), clocks, "valid_from"),
         on="customer_id",
         tracked=TRACKED,
         surrogate="customer_key",
         last_key=dimension.last_key(),
-        clock=clock,
     )
-    counts = dimension.replace(merged, measure=action_counts(CLOSED, INSERTED))
-    return counts[CLOSED], counts[INSERTED]
+    closed = F.expr(f"count_if({ACTION} != '{KEPT}' AND NOT is_current)")
+    counts = dimension.replace(merged, measure={"closed": closed, **action_counts(INSERTED)})
+    return counts["closed"], counts[INSERTED]
 
 
 def pending_changes(customers: DataFrame, users: DataFrame) -> DataFrame:
@@ -122,3 +126,13 @@ def pending_changes(customers: DataFrame, users: DataFrame) -> DataFrame:
         "customer_key",
         F.when(change == "changed", changed).alias("changed_columns"),
     ).where("change IS NOT NULL")
+
+
+def _as_loads(snapshots: DataFrame, clocks: Mapping[date, datetime], stamp: str) -> DataFrame:
+    """Number the dates of ``clocks`` as loads, oldest first, with their time in ``stamp``."""
+    days = sorted(clocks)
+    dated = F.array(*map(dates.date_literal, days)).cast("array<date>")
+    times = F.array(*(dates.timestamp_literal(clocks[day]) for day in days))
+    number = F.array_position(dated, F.col("ingestion_date")).cast("int") - 1
+    loads = {LOAD: number, stamp: F.get(times.cast("array<timestamp_ntz>"), number)}
+    return on_date(snapshots, *days).withColumns(loads)

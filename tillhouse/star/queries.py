@@ -13,7 +13,7 @@ from tillhouse.functions import money
 from tillhouse.operators.frames import greatest_of, leading_with
 from tillhouse.sources.dataset import Dataset
 from tillhouse.star import dimensions, facts
-from tillhouse.storage.lake import ingestion_dates, on_date
+from tillhouse.storage.lake import ingestion_dates
 
 DATES_TO_UNDO = (date(2024, 9, 21), date(2024, 10, 27), date(2024, 12, 1), date(2020, 1, 1))
 
@@ -31,8 +31,7 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     dimension = data.working_copy("dim_product").table("dim_product")
     products = data.table("silver_products")
-    for day, clock in schedule(ingestion_dates(products)).items():
-        dimensions.merge_products(dimension, on_date(products, day), clock)
+    dimensions.merge_products(dimension, products, schedule(ingestion_dates(products)))
     return leading_with(dimension.read(), "product_id")
 
 
@@ -41,8 +40,7 @@ def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     dimension = data.working_copy("dim_customer").table("dim_customer")
     users = data.table("silver_users")
-    for day, clock in schedule(ingestion_dates(users)).items():
-        dimensions.merge_customers(dimension, on_date(users, day), clock)
+    dimensions.merge_customers(dimension, users, schedule(ingestion_dates(users)))
     return leading_with(dimension.read(), "customer_id", "valid_from")
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import SnapshotNotFound
+from tillhouse.functions.dates import date_literal
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import ENTITIES, SNAPSHOT_TABLES, TableSchema
 from tillhouse.session import summary_frame
@@ -29,8 +29,8 @@ class Snapshots(Protocol):
     def dates(self) -> list[date]:
         """The dates that can be read, ascending."""
 
-    def read(self, name: str, day: date) -> DataFrame:
-        """One snapshot with its ``ingestion_date``; raises ``SnapshotNotFound``."""
+    def read(self, name: str, *days: date) -> DataFrame:
+        """The snapshots of some dates, with ``ingestion_date``; raises ``SnapshotNotFound``."""
 
 
 class Zone:
@@ -67,11 +67,12 @@ class Zone:
     def finish(self, name: str, day: date) -> None:
         self.folder.touch(f"{snapshot_folder(name, day)}/{_FINISHED}")
 
-    def read(self, name: str, day: date) -> DataFrame:
-        snapshot = snapshot_folder(name, day)
-        if not self.folder.has(f"{snapshot}/{_FINISHED}"):
-            raise SnapshotNotFound(f"No finished snapshot at {self.folder / snapshot}")
-        return self._load(name, [snapshot])
+    def read(self, name: str, *days: date) -> DataFrame:
+        snapshots = [snapshot_folder(name, day) for day in days]
+        for snapshot in snapshots:
+            if not self.folder.has(f"{snapshot}/{_FINISHED}"):
+                raise SnapshotNotFound(f"No finished snapshot at {self.folder / snapshot}")
+        return self._load(name, snapshots)
 
     def history(self, name: str, unfinished_too: bool = False) -> DataFrame:
         """All snapshots of one name; a filter on the date reads only its folders."""
@@ -104,23 +105,22 @@ class Lake:
 class TableSnapshots:
     """Snapshots held in tables that have an ``ingestion_date`` column.
 
-    A date exists if any of the tables has rows for it; the others are empty on that date.
+    Unless ``days`` lists them, the dates are those on which any of the tables has rows. A table
+    without rows on such a date has an empty snapshot.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame], days: Iterable[date] | None = None):
         self._tables = tables
+        self._dates = ingestion_dates(*tables.values()) if days is None else sorted(days)
 
     def dates(self) -> list[date]:
         return self._dates
 
-    def read(self, name: str, day: date) -> DataFrame:
-        if day not in self._dates:
-            raise SnapshotNotFound(f"No snapshot of {name} is stored for {day}")
-        return on_date(self._tables[name], day)
-
-    @cached_property
-    def _dates(self) -> list[date]:
-        return ingestion_dates(*self._tables.values())
+    def read(self, name: str, *days: date) -> DataFrame:
+        for day in days:
+            if day not in self._dates:
+                raise SnapshotNotFound(f"No snapshot of {name} is stored for {day}")
+        return on_date(self._tables[name], *days)
 
 
 def ingestion_dates(*tables: DataFrame) -> list[date]:
@@ -129,8 +129,8 @@ def ingestion_dates(*tables: DataFrame) -> list[date]:
     return sorted(row.ingestion_date for row in days.collect())
 
 
-def on_date(rows: DataFrame, day: date) -> DataFrame:
-    return rows.where(f"ingestion_date = DATE '{day}'")
+def on_date(rows: DataFrame, *days: date) -> DataFrame:
+    return rows.where(F.col("ingestion_date").isin([date_literal(day) for day in days]))
 
 
 def snapshot_folder(name: str, day: date | str) -> str:
