@@ -1,13 +1,17 @@
 """The checks that plain SQL cannot state, against plain Python."""
 
+import json
 import math
 from decimal import Decimal
 
-from tests.support import plain_lake, plain_star
+from tests.support import awkward, plain_lake, plain_star
 from tests.support.plain_lake import grouped
-from tests.support.tables import assert_same_rows, read_rows
+from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql, write_dataset
+from tillhouse.plain_sql import sql_for
 from tillhouse.quality import queries
-from tillhouse.schemas import ENTITIES, SNAPSHOT_TABLES
+from tillhouse.quality.links import FOREIGN_KEYS, ForeignKeyCheck
+from tillhouse.schemas import ENTITIES, SNAPSHOT_TABLES, STAR
+from tillhouse.sources.dataset import Dataset
 
 KINDS = {list: "array", bool: "boolean", int: "number", Decimal: "number", dict: "object"}
 SENSITIVE = ("password", "ssn", "ein", "bank", "crypto", "ip", "macAddress", "userAgent")
@@ -112,3 +116,32 @@ def test_column_profile(spark, data_dir):
                     | {"distinct_count": len(distinct), "max_length": max(lengths, default=None)}
                 )
     assert_same_rows(queries.silver_column_profile(spark, data_dir), expected)
+
+
+def test_planted_star_violations_are_counted(spark, tmp_path):
+    tables = awkward.tables()
+    for name, text in (("dim_customer", "email"), ("fact_orders", "order_status")):
+        first, second, third = tables[name][:3]
+        key = STAR[name].surrogate
+        tables[name] += [first | {key: None}, second | {key: third[key], text: "é" * 256}]
+    data_dir = write_dataset(tmp_path, **tables)
+
+    found = queries.check_star_constraints(spark, data_dir)
+    assert_same_rows(found, run_sql(sql_for(queries.check_star_constraints), data_dir))
+    assert {row.table_name: row[2:] for row in found.collect()} == {
+        "dim_customer": (2, 4, 1, 1),
+        "dim_product": (0, 0, 0, 0),
+        "dim_date": (0, 0, 0, 0),
+        "fact_orders": (2, 4, 1, 1),
+    }
+
+
+def test_the_orphan_rows_are_those_that_were_counted(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    check = ForeignKeyCheck(data.silver() | {name: data.table(name) for name in STAR})
+    orphans = grouped(rows_of(check.orphans()), "relation")
+    counted = {row.relation: row.orphan_rows for row in check.summary().collect()}
+    for key in FOREIGN_KEYS:
+        assert len(orphans[key.name,]) == counted[key.name] > 0
+        for orphan in orphans[key.name,]:
+            assert json.loads(orphan["record"])[key.column] == orphan["value"]

@@ -25,3 +25,9 @@ def as_date(value: date | str | None) -> date:
 def schedule(days: Iterable[date], start: datetime = REPLAY_START) -> dict[date, datetime]:
     """Put dates in ascending order and give each a load time one hour after the one before."""
     return {day: start + place * REPLAY_STEP for place, day in enumerate(sorted(days), start=1)}
+
+
+def schedule_ending_now(days: Iterable[date]) -> dict[date, datetime]:
+    """Distinct load times for dates that are loaded together, none of them in the future."""
+    newest_first, present = sorted(days, reverse=True), now()
+    return {day: present - timedelta(microseconds=place) for place, day in enumerate(newest_first)}

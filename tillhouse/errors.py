@@ -1,8 +1,11 @@
 """Failures that come from the data of one date, as opposed to bugs or a broken cluster."""
 
+import logging
 from collections.abc import Callable
 from typing import TypeVar
 
+logger = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 
@@ -40,4 +43,5 @@ def outcome_of(step: Callable[..., Result], *arguments) -> Result | DataError:
     try:
         return step(*arguments)
     except DataError as error:
+        logger.warning("Skipped %s", error)
         return error

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import greatest_of, measure
+from tillhouse.operators.frames import greatest_of, measure, stack
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import running_totals, with_nearby
 from tillhouse.reports.joins import with_calendar
@@ -57,15 +57,15 @@ def suggestions(purchases: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     personal = owned.join(related, "rank").selectExpr("customer_id", "related AS rank", "affinity")
     own = owned.selectExpr("customer_id", "rank", "true AS bought")
     fresh = (
-        personal.unionByName(_best_sellers(owned, count, catalogue.count), allowMissingColumns=True)
-        .unionByName(own, allowMissingColumns=True)
+        stack([personal, _best_sellers(owned, count, catalogue.count), own], fill_missing=True)
         .groupBy("customer_id", "rank")
         .agg(F.sum("affinity").alias("liking"), F.max("bought").alias("bought"))
         .where("bought IS NULL")
         .selectExpr("customer_id", "rank", "coalesce(liking, -double(rank)) AS score")
     )
     best = top_per_group(fresh, ["customer_id"], [F.desc("score"), "rank"], count)
-    return best.join(catalogue.for_join, "rank").select("customer_id", "place", "product_id", "score")
+    named = best.join(catalogue.for_join, "rank")
+    return named.select("customer_id", "place", "product_id", "score")
 
 
 def _related_products(owned: DataFrame, catalogue: DataFrame) -> DataFrame:

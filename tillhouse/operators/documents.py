@@ -37,15 +37,14 @@ def explode_records(
     The array is read twice from the column ``source``. ``texts``, from ``from_json``, keeps an
     object's field order and the difference between 4 and 4.0, and is preferred. But it drops the
     quotes of a bare string and shortens fractions to doubles; such an element is spelled from
-    its variant in ``values`` instead.
+    its variant in ``values`` instead. That is slow, so only doubtful sources are checked for it.
     """
     elements = F.arrays_zip(texts.alias("text"), values.alias("value"))
     exploded = rows.withColumn("_doubtful", _has_inexact_number(F.col(source))).select(
         *keep, "_doubtful", F.posexplode(elements).alias("index", "element")
     )
     text, value = F.col("element.text"), F.col("element.value")
-    long_numbers = F.regexp_extract_all(F.to_json(value), F.lit(_LONG_NUMBER), 0)
-    shortened = F.col("_doubtful") & F.exists(long_numbers, lambda number: ~text.contains(number))
+    shortened = F.col("_doubtful") & (F.to_json(F.try_parse_json(text)) != F.to_json(value))
     faithful = json_values.is_object(value) & ~shortened
     return exploded.select(
         *keep,

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ _BYTES_PER_ROW = 48
 _CODE_LANES = 4096
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name and optionally filled with null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
 def leading_with(rows: DataFrame, *first: str) -> DataFrame:
@@ -70,10 +71,16 @@ class Measured:
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint rows and take their size on the way, which Spark itself does not record."""
     text = ", ".join(f"string({name})" for name in rows.columns)
-    size = f"coalesce(sum(octet_length(concat_ws('', {text})) + {_BYTES_PER_ROW}), 0) AS size"
+    size = F.expr(f"coalesce(sum(octet_length(concat_ws('', {text})) + {_BYTES_PER_ROW}), 0)")
+    stored, figures = checkpoint_with(rows, count=F.count("*"), size=size)
+    return Measured(stored, figures["count"], figures["size"] <= BROADCAST_BYTES)
+
+
+def checkpoint_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint rows and compute some aggregates of them in the same pass."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, F.expr("count(*) AS count"), F.expr(size)))
-    return Measured(stored, observation.get["count"], observation.get["size"] <= BROADCAST_BYTES)
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(rows.observe(observation, *named)), observation.get
 
 
 def with_codes(rows: DataFrame, unique: str, code: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, as_others, pick_next
-from tillhouse.operators.frames import Measured, measure, stack
+from tillhouse.operators.frames import Measured, join_summary, measure, stack
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import checkpoint
 
@@ -40,14 +40,16 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> dict[int
 
 
 def _ordinary_candidates(ordinary: DataFrame, frequent: dict[int, Measured]) -> DataFrame:
-    """One row per basket and set of the next size whose smaller subsets are all frequent."""
+    """One row per basket and set of the next size that extends a frequent set."""
     *start, last = _members(len(frequent) + 1)
     rows = ordinary
     for depth, member in enumerate(start, start=1):
         rows = _among(pick_next(rows, member), frequent, start[:depth])
     rows = rows.select(*start, F.explode("items").alias(last))
-    for rest in combinations(start, len(start) - 1) if start else ():
-        rows = _among(rows, frequent, [*rest, last])
+    # Checking the other subsets only saves counting, which is not worth a shuffle.
+    if start and frequent[len(start)].is_small:
+        for rest in combinations(start, len(start) - 1):
+            rows = _among(rows, frequent, [*rest, last])
     return rows
 
 
@@ -96,7 +98,9 @@ def _among(rows: DataFrame, frequent: dict[int, Measured], members: list[str]) -
     sets = frequent[len(members)]
     if not sets.count:
         return rows.where("false")
-    return rows.join(sets.for_join.drop("baskets").toDF(*members), members, "left_semi")
+    wanted = sets.for_join.drop("baskets").toDF(*members)
+    join = DataFrame.join if sets.is_small else join_summary
+    return join(rows, wanted, members, "left_semi")
 
 
 def _named(sets: DataFrame, size: int, names: Measured) -> DataFrame:

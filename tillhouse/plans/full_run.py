@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -23,8 +22,6 @@ from tillhouse.sources.pages import DEFAULT_POLICY
 from tillhouse.storage.lake import Lake, Snapshots, Zone
 from tillhouse.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 JOB_NAME = "daily_load"
 
 
@@ -100,10 +97,7 @@ def rebuild(
     )
     usable = {day: times[day] for day in times if not isinstance(refined[day], DataError)}
     outcomes = refined | load_pending(warehouse, silver, usable)
-    failed = {day: error for day, error in outcomes.items() if isinstance(error, DataError)}
-    for error in failed.values():
-        logger.warning("Left out of the rebuild: %s", error)
-    return failed
+    return {day: error for day, error in outcomes.items() if isinstance(error, DataError)}
 
 
 def _wait_for(runs: Iterable[Future]) -> None:

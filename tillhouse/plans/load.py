@@ -15,14 +15,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ConstraintViolation, DataError
+from tillhouse.errors import ConstraintViolation, DataError, outcome_of
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import CART_ITEMS, SNAPSHOT_TABLES, SOURCE_NAME, SnapshotTable
 from tillhouse.session import together
 from tillhouse.star import dimensions, facts, raw
-from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Snapshots
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import BEGUN, FINISHED, REFUSED, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -75,15 +74,15 @@ class WarehouseLoad:
 
     def run(self, before_facts: Callable[[date], None] | None = None) -> LoadCounts:
         """Do all steps. ``before_facts`` is called once the dimensions are stored."""
-        self._require_fit_rows()
+        progress = self.warehouse.progress
         next_raw = {name: self._next_raw(name) for name in SNAPSHOT_TABLES}
         booked = {name: facts.booked_on(rows, self.day) for name, rows in next_raw.items()}
         bad_lines = self._unloadable_lines(booked)
-        if not self.quarantine and bad_lines is not None and (count := bad_lines.count()):
-            raise ConstraintViolation(
-                f"{self.day}: {count} lines would be facts but lack a usable quantity or amount"
-            )
+        if problems := self._problems(bad_lines):
+            progress.record(self.day, REFUSED, self.clock)
+            raise ConstraintViolation(f"{self.day}: {'; '.join(problems)}")
 
+        progress.record(self.day, BEGUN, self.clock)
         replaced = [name for name in SNAPSHOT_TABLES if name not in self.counts.skipped_tables]
         together(
             self.warehouse.spark,
@@ -96,18 +95,21 @@ class WarehouseLoad:
         if before_facts:
             before_facts(self.day)
         self._store_facts()
+        progress.record(self.day, FINISHED, self.clock)
         logger.info("Loaded %s: %s", self.day, self.counts)
         return self.counts
 
-    def _require_fit_rows(self) -> None:
+    def _problems(self, bad_lines: DataFrame | None) -> list[str]:
         problems = []
         for name, found in self._found.items():
             if found.repeated_keys:
                 problems.append(f"{name} repeats {found.repeated_keys} keys")
             if found.unfit_rows and not self.quarantine:
                 problems.append(f"{name} has {found.unfit_rows} unfit rows ({found.reason})")
-        if problems:
-            raise ConstraintViolation(f"{self.day}: {'; '.join(problems)}")
+        if problems or self.quarantine or bad_lines is None:
+            return problems
+        count = bad_lines.count()
+        return [f"{count} future facts lack a usable quantity or amount"] if count else []
 
     def _next_raw(self, name: str) -> DataFrame:
         """The rows that a raw table holds after this load."""
@@ -199,33 +201,26 @@ def load_pending(
     quarantine: bool = False,
     before_facts: Callable[[date], None] | None = None,
 ) -> dict[date, LoadCounts | DataError]:
-    """Load the dates that aren't settled yet, oldest first, and go on after a refused one.
+    """Load the dates that were neither finished nor refused yet, oldest first.
 
-    Progress is stored in the warehouse. After a stop, calling this again skips the settled dates
-    and completes the interrupted one with the clock it began with.
+    A refused date doesn't hold up later ones. After a stop, calling this again completes the
+    interrupted date with the clock that it began with.
     """
-    progress = Folder(warehouse.spark, f"{warehouse.root}/load_progress")
-    pending = [day for day in sorted(clocks) if not progress.has(f"{day}.settled.json")]
+    pending = {}
+    for day in sorted(clocks):
+        state, clock = warehouse.progress.latest(day) or (BEGUN, clocks[day])
+        if state == BEGUN:
+            pending[day] = clock
     if not pending:
         return {}
     found = raw.inspect_snapshots({name: silver.read(name, *pending) for name in SNAPSHOT_TABLES})
 
     outcomes: dict[date, LoadCounts | DataError] = {}
-    for day in pending:
-        begun, settled = f"{day}.begun.json", f"{day}.settled.json"
-        if not progress.has(begun):
-            progress.add_json(begun, {"clock": clocks[day].isoformat()})
-        clock = datetime.fromisoformat(progress.read_json(begun)["clock"])
+    for day, clock in pending.items():
         load = WarehouseLoad(
             warehouse, silver, day, clock, quarantine=quarantine, findings=found[day]
         )
-        try:
-            outcomes[day] = load.run(before_facts)
-            progress.add_json(settled, {"loaded": True})
-        except ConstraintViolation as refusal:
-            logger.warning("Not loaded: %s", refusal)
-            outcomes[day] = refusal
-            progress.add_json(settled, {"loaded": False, "error": str(refusal)})
+        outcomes[day] = outcome_of(load.run, before_facts)
     return outcomes
 
 

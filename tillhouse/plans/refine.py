@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import BadRecords
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import checkpoint_with
 from tillhouse.refine.records import parse_records
 from tillhouse.refine.tables import silver_rows
 from tillhouse.schemas import CART_ITEMS, ENTITIES, SNAPSHOT_TABLES
-from tillhouse.session import checkpoint, in_parallel
+from tillhouse.session import in_parallel
 from tillhouse.storage.lake import Snapshots, Zone
 
 logger = logging.getLogger(__name__)
@@ -35,33 +35,28 @@ def refine_date(bronze: Snapshots, silver: Zone, day: date, clock: datetime) ->
     and the writes both read from there.
     """
     snapshots = {entity: bronze.read(entity, day) for entity in ENTITIES}
-
-    def parse(entity: str) -> DataFrame:
-        records = snapshots[entity].select("ingestion_date", "seq", "payload")
-        return checkpoint(parse_records(records, entity).drop("payload"))
-
-    parsed = in_parallel(silver.spark, parse, ENTITIES)
-    tallies = stack(_tally(rows, entity) for entity, rows in parsed.items()).collect()
-    records = {row.entity: row.records for row in tallies}
-    bad = {row.entity: row.bad for row in tallies}
+    parsed = in_parallel(silver.spark, lambda entity: _parse(snapshots[entity], entity), ENTITIES)
+    records = {entity: tally["records"] for entity, (_, tally) in parsed.items()}
+    bad = {entity: tally["bad"] for entity, (_, tally) in parsed.items()}
     if any(bad.values()):
         found = ", ".join(f"{count} in {entity}" for entity, count in bad.items() if count)
         raise BadRecords(f"{day}: bad records, {found}", records, bad)
 
     def write(name: str) -> None:
         table = SNAPSHOT_TABLES[name]
-        silver.write(name, day, silver_rows(parsed[table.entity], table, clock))
+        rows, _ = parsed[table.entity]
+        silver.write(name, day, silver_rows(rows, table, clock))
 
     in_parallel(silver.spark, write, SNAPSHOT_TABLES)
     logger.info("Refined %s: %s", day, records)
-    return RefineCounts(records, records | {CART_ITEMS.name: sum(row.lines for row in tallies)})
+    _, carts = parsed[CART_ITEMS.entity]
+    return RefineCounts(records, records | {CART_ITEMS.name: carts["lines"] or 0})
 
 
-def _tally(parsed: DataFrame, entity: str) -> DataFrame:
-    lines = F.array_size("lines") if entity == CART_ITEMS.entity else F.lit(0)
-    return parsed.agg(
-        F.lit(entity).alias("entity"),
-        F.count("*").alias("records"),
-        F.count("problem").alias("bad"),
-        F.coalesce(F.sum(lines), F.lit(0)).alias("lines"),
-    )
+def _parse(snapshot: DataFrame, entity: str) -> tuple[DataFrame, dict[str, int]]:
+    """The parsed records, and the number of ``records``, ``bad`` ones and cart ``lines``."""
+    tally = {"records": F.count("*"), "bad": F.count("problem")}
+    if entity == CART_ITEMS.entity:
+        tally["lines"] = F.sum(F.array_size("lines"))
+    parsed = parse_records(snapshot.select("ingestion_date", "seq", "payload"), entity)
+    return checkpoint_with(parsed.drop("payload"), **tally)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import bronze, silver, warehouse
+from tillhouse.quality import bronze, constraints, silver, warehouse
 from tillhouse.quality.links import ForeignKeyCheck
 from tillhouse.schemas import STAR
 from tillhouse.session import scratch_dir
@@ -60,6 +60,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return check.summary()
 
 
+def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each star table that repeat a key, lack a required value or hold long text."""
+    data = Dataset(spark, data_dir)
+    return constraints.violation_counts({name: data.table(name) for name in STAR})
+
+
 def check_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and wrong flags in the customer history."""
     return warehouse.version_problems(Dataset(spark, data_dir).table("dim_customer"))

@@ -16,6 +16,7 @@ from tillhouse.star import raw
 REQUIRED_MEASURES = ("quantity", "price", "total", "discounted_total")
 
 _CART = ["ingestion_date", "cart_id"]
+_SLOTS = {"text": "string", "whole": "bigint", "fraction": "double", "moment": "timestamp_ntz"}
 
 
 def limit_violations(silver: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,29 +64,31 @@ def missing_values(
 def column_profile(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and longest text of every column in every snapshot.
 
-    All columns are counted in one scan of their table, as pairs of column and value.
+    All columns are counted in one scan of their table, as pairs of column number and value.
     """
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        fields = SNAPSHOT_TABLES[name].fields
-        text_columns = [field.name for field in fields if field.silver_type == "string"]
-        return (
-            rows.selectExpr(f"'{name}' AS table_name", "ingestion_date", *map(_as_text, fields))
-            .unpivot(["table_name", "ingestion_date"], None, "column_name", "value")
-            .withColumn("is_text", F.col("column_name").isin(text_columns))
-        )
-
-    column = ["table_name", "ingestion_date", "column_name"]
+    columns = [(name, field) for name in silver for field in SNAPSHOT_TABLES[name].fields]
+
+    def cells(table: str) -> DataFrame:
+        own = [_cell(n, field) for n, (name, field) in enumerate(columns) if name == table]
+        listed = f"stack({len(own)}, {', '.join(own)}) AS (number, {', '.join(_SLOTS)})"
+        return silver[table].selectExpr("ingestion_date", listed)
+
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS)
+    figures = {
+        "row_count": "sum(count)",
+        "null_count": f"sum(IF({is_null}, count, 0))",
+        "distinct_count": f"count_if(NOT ({is_null}))",
+        "max_length": "max(length(text))",
+    }
+    values = stack(map(cells, silver)).groupBy("ingestion_date", "number", *_SLOTS).count()
     return (
-        stack(cells(name, rows) for name, rows in silver.items())
-        .groupBy(*column, "is_text", "value")
-        .count()
-        .groupBy(*column)
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("max(IF(is_text, length(value), NULL)) AS max_length"),
+        values.groupBy("ingestion_date", "number")
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+        .select(
+            F.get(F.lit([name for name, _ in columns]), "number").alias("table_name"),
+            "ingestion_date",
+            F.get(F.lit([field.name for _, field in columns]), "number").alias("column_name"),
+            *figures,
         )
     )
 
@@ -109,10 +112,11 @@ def cart_total_gaps(carts: DataFrame, lines: DataFrame) -> DataFrame:
     return compared.where(any_of(F.col(name) != 0 for name in gaps))
 
 
-def _as_text(field: Field) -> str:
-    """Text that differs exactly when the values do. Adding zero turns minus zero into zero."""
-    value = f"{field.name} + 0D" if field.silver_type == "double" else field.name
-    return f"string({value}) AS {field.name}"
+def _cell(number: int, field: Field) -> str:
+    """SQL for a column's number and its value, which lies in the slot of its type."""
+    own = "timestamp_ntz" if field.silver_type == "date" else field.silver_type
+    slots = (f"CAST({field.name if kind == own else 'NULL'} AS {kind})" for kind in _SLOTS.values())
+    return f"{number}, {', '.join(slots)}"
 
 
 def _known(lines: DataFrame, column: str, snapshots: DataFrame, loaded_ids: DataFrame) -> DataFrame:

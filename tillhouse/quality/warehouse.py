@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import date_key, date_key_of
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.frames import join_summary, measure
 from tillhouse.operators.ranking import keep_last
 from tillhouse.operators.sequences import with_nearby
+from tillhouse.reports.joins import with_calendar
 from tillhouse.star.facts import FACT_KEY
 from tillhouse.storage.lake import ingestion_dates
 
@@ -92,22 +93,24 @@ def misattributed(facts: DataFrame, customers: DataFrame, calendar: DataFrame) -
     starts = customers.withColumn("since", F.col("valid_from").cast("date"))
     daily = keep_last(starts, ["customer_id", "since"], ["valid_from", "customer_key"])
     until = F.lead("since").over(Window.partitionBy("customer_id").orderBy("since"))
-    periods = daily.select("customer_id", "customer_key", "state", "since", until.alias("until"))
+    periods = measure(
+        daily.select("customer_id", "customer_key", "state", "since", until.alias("until"))
+    ).for_join
     in_period = F.expr("full_date >= since AND (until IS NULL OR full_date < until)")
 
     versions = customers.selectExpr("customer_key", "customer_id", "state AS loaded_state").join(
         periods.select("customer_key", "since", "until"), "customer_key", "left"
     )
-    dated = facts.join(calendar, F.col("order_date_key") == F.col("date_key"))
     suspects = (
-        join_summary(dated, versions, ["customer_key"])
+        with_calendar(facts, calendar)
+        .join(measure(versions).for_join, "customer_key")
         .where(F.isnull("since") | ~in_period)
         .drop("since", "until")
     )
     in_force = periods.withColumnsRenamed(
         {"customer_id": "holder", "customer_key": "as_of_key", "state": "as_of_state"}
     )
-    same_customer = F.col("customer_id").eqNullSafe(F.col("holder"))
+    same_customer = F.col("customer_id") == F.col("holder")
     return suspects.join(in_force, same_customer & in_period, "left").select(
         "order_key",
         "full_date",

@@ -9,21 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.reports.joins import by_product, by_version, totals, with_calendar
+from tillhouse.reports.joins import by_product, by_version, summed, totals, with_calendar
 
 TOP_ROWS = 10
 
 
 def revenue_overview(facts: DataFrame) -> DataFrame:
-    """One row of totals. Without facts the counts are 0 and the amounts null."""
-    return facts.agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count("*").alias("total_order_lines"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    """One row of totals. Without facts the counts are 0 and the amounts null.
+
+    Orders are counted in a scan of their one column, because two distinct counts in a single
+    aggregation would make Spark copy every fact three times.
+    """
+    orders = facts.agg(F.count_distinct("order_id").alias("total_orders"))
+    others = summed(facts, "customer_key").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("total_order_lines"),
+        F.count("*").alias("total_customers"),
         F.sum("quantity").alias("total_units_sold"),
         money.total("net_amount").alias("total_net_revenue"),
         money.total("discount_amount").alias("total_discount_given"),
-    ).withColumn("avg_order_value", money.per_unit("total_net_revenue", "total_orders"))
+    )
+    halves = orders.unionByName(others, allowMissingColumns=True)
+    whole = halves.agg(*(F.max(name).alias(name) for name in halves.columns))
+    return whole.withColumn("avg_order_value", money.per_unit("total_net_revenue", "total_orders"))
 
 
 def revenue_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:

@@ -46,6 +46,12 @@ def latest_state(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def order_dates(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each ``full_date`` that has facts."""
+    booked = with_calendar(facts.select("order_date_key").distinct(), calendar)
+    return booked.select("full_date").distinct()
+
+
 def date_coverage(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every day of the calendar's span as loaded, backfilled, without facts or missing."""
     loads = facts.groupBy(F.col("order_date_key").alias("date_key")).agg(

@@ -10,6 +10,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import running_totals
 from tillhouse.operators.snapshots import against_previous
 from tillhouse.reports.joins import by_product, month_start, totals, with_calendar
+from tillhouse.reports.orders import order_dates
 from tillhouse.session import checkpoint
 
 TOP_PER_CATEGORY = 5
@@ -75,8 +76,8 @@ def abc_classes(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def stock_cover(snapshots: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """How many days the newest stock lasts at the sales rate of the last four loaded weeks."""
-    sold_days = with_calendar(facts.select("order_date_key").distinct(), calendar)
-    window_start = F.date_sub(greatest_of(sold_days, "full_date"), SALES_WINDOW_DAYS - 1)
+    last_day = greatest_of(order_dates(facts, calendar), "full_date")
+    window_start = F.date_sub(last_day, SALES_WINDOW_DAYS - 1)
     sales = (
         with_calendar(facts, calendar.where(F.col("full_date") >= window_start))
         .groupBy("order_item_id")

@@ -66,6 +66,11 @@ def orders_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.latest_state(*Dataset(spark, data_dir).tables(FACTS, CALENDAR))
 
 
+def distinct_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that have facts, oldest first."""
+    return orders.order_dates(*Dataset(spark, data_dir).tables(FACTS, CALENDAR)).sort("full_date")
+
+
 def order_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days have facts and which still need a backfill."""
     return orders.date_coverage(*Dataset(spark, data_dir).tables(FACTS, CALENDAR))

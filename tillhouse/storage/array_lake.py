@@ -37,11 +37,13 @@ class ArrayLake:
     def dates(self) -> list[date]:
         return sorted({snapshot_date(name) for name in self.folder.find(snapshot_folder("*", "*"))})
 
-    def read(self, name: str, day: date) -> DataFrame:
-        """One snapshot as bronze records."""
-        if not self.folder.has(snapshot_folder(name, day)):
-            raise SnapshotNotFound(f"No snapshot at {self.folder / snapshot_folder(name, day)}")
-        return _elements(self._files([name], day)).withColumnRenamed("position", "seq")
+    def read(self, name: str, *days: date) -> DataFrame:
+        """The snapshots of some dates as bronze records."""
+        for day in days:
+            if not self.folder.has(snapshot_folder(name, day)):
+                raise SnapshotNotFound(f"No snapshot at {self.folder / snapshot_folder(name, day)}")
+        files = stack(self._files([name], day) for day in days)
+        return _elements(files).withColumnRenamed("position", "seq")
 
     def records(self) -> DataFrame:
         """Every element of every snapshot, with its ``position`` in the snapshot from 0."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date, datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import SNAPSHOT_TABLES, STAR, TableSchema
-from tillhouse.storage.files import Folder
+from tillhouse.storage.files import Folder, Journal
 from tillhouse.storage.tables import StoredTable
 
 QUARANTINE = TableSchema(
@@ -22,6 +23,31 @@ TABLES = {
     "quarantine": QUARANTINE,
 }
 
+BEGUN, FINISHED, REFUSED = "begun", "finished", "refused"
+
+
+class LoadProgress:
+    """How far the load of each date has come. A restart needs nothing else to find its place."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def record(self, day: date, state: str, clock: datetime) -> None:
+        journal = self._journal(day)
+        journal.add(len(journal) + 1, {"state": state, "clock": clock.isoformat()})
+
+    def latest(self, day: date) -> tuple[str, datetime] | None:
+        """The state and clock of the date's last load; None if there never was one."""
+        journal = self._journal(day)
+        if not (entries := len(journal)):
+            return None
+        entry = journal.read(entries)
+        return entry["state"], datetime.fromisoformat(entry["clock"])
+
+    def _journal(self, day: date) -> Journal:
+        return Journal(self._spark, f"{self._path}/{day}")
+
 
 class Warehouse:
     """Opens tables by name, and creates a missing one with its schema on first use.
@@ -32,6 +58,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.progress = LoadProgress(spark, f"{self.root}/load_progress")
         self._seeds = seeds or {}
         self._open: dict[str, StoredTable] = {}
         self._opening = Lock()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.audit.runs import FAILED, run_history
 from tillhouse.functions import money
 from tillhouse.functions.dates import timestamp_literal
-from tillhouse.operators.frames import join_summary
-from tillhouse.reports.joins import summed, with_calendar
+from tillhouse.operators.frames import stack
+from tillhouse.reports.joins import totals, with_calendar
 from tillhouse.schemas import MONEY_TOTAL, TableSchema
 from tillhouse.storage.tables import StoredTable
 from tillhouse.streaming.batches import LAST_BATCH, BatchLog, StreamJob
@@ -46,14 +46,14 @@ _LATEST_EVENT = "latest_event"
 class RevenueTrend(StreamJob):
     """Adds a stream of new facts to the totals of each date and category.
 
-    An order counts once even if its lines come in different batches, because the orders seen so
+    An order counts once even if its lines come in different batches, because the lines seen so
     far are kept. A batch looks only at those of its own dates.
     """
 
     def __init__(self, root: str, products: DataFrame, calendar: DataFrame):
         spark = products.sparkSession
         self.totals = StoredTable.ensure(spark, f"{root}/totals", DAILY_REVENUE)
-        self._orders = BatchLog(spark, f"{root}/orders")
+        self._lines = BatchLog(spark, f"{root}/lines")
         self._categories = products.select("product_key", "category")
         self._calendar = calendar
         super().__init__(spark, root, self.totals)
@@ -62,20 +62,20 @@ class RevenueTrend(StreamJob):
         cell = ["full_date", "category"]
         order = [*cell, "order_id"]
         lines = with_calendar(batch, self._calendar).join(self._categories, "product_key")
-        arrived = self._orders.add(
-            number, summed(lines, *order).select(*order, "lines", "quantity", "net_amount")
-        )
+        arrived = self._lines.add(number, lines.select(*order, "quantity", "net_amount"))
         days = [day for (day,) in arrived.select("full_date").distinct().collect()]
-        seen = self._orders.read(before=number).where(F.col("full_date").isin(days)).select(*order)
-
-        amounts = arrived.selectExpr(
-            *cell, "lines", "quantity AS units_sold", "net_amount AS net_revenue"
+        seen = self._lines.read(before=number).where(F.col("full_date").isin(days)).select(*order)
+
+        # Earlier batches' orders take part only to show that an order is not new.
+        sightings = stack([arrived, seen.withColumn("known", F.lit(True))], fill_missing=True)
+        added = sightings.groupBy(*order).agg(
+            F.count("quantity").alias("lines"),
+            (F.count("known") == 0).cast("bigint").alias("orders"),
+            *totals("units_sold", "net_revenue"),
         )
-        new_orders = join_summary(arrived, seen, order, "left_anti").selectExpr(*cell, "1 orders")
         merged = (
             self.totals.read()
-            .unionByName(amounts, allowMissingColumns=True)
-            .unionByName(new_orders, allowMissingColumns=True)
+            .unionByName(added.drop("order_id"))
             .groupBy(*cell)
             .agg(
                 *(F.sum(name).alias(name) for name in ("lines", "orders", "units_sold")),
