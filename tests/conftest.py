@@ -19,7 +19,8 @@ SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = {SHARED_DIR_SETTING: str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("local[*]", SETTINGS | shared)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

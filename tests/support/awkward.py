@@ -95,7 +95,9 @@ def _star(rng: random.Random) -> dict[str, list[dict]]:
 
     customers, keys = [], iter(rng.sample(range(2**40, 2**40 + 999), 400))
     for customer_id in [*map(str, USER_IDS[4:]), "01", ""]:
-        hours = sorted(rng.sample(range(0, 1700, 12), 30 if customer_id == "9" else rng.randint(1, 3)))
+        hours = sorted(
+            rng.sample(range(0, 1700, 12), 30 if customer_id == "9" else rng.randint(1, 3))
+        )
         starts = [datetime(2024, 10, 22) + timedelta(hours=hour) for hour in hours]
         for start, end in itertools.zip_longest(starts, starts[1:]):
             if rng.random() < 0.15:
@@ -115,7 +117,8 @@ def _star(rng: random.Random) -> dict[str, list[dict]]:
         basket = rng.sample(products[:5], rng.randint(0, 5)) + rng.sample(products[:-1], 1)
         buyer = rng.choice([*customers, {"customer_key": 5}])["customer_key"]
         booked = rng.sample(date_keys, rng.randint(1, 2)) + [20241230] * (len(order_id) < 2)
-        for date_key, product in itertools.product(booked, products[:-1] if not order_id else basket):
+        bought = basket if order_id else products[:-1]
+        for date_key, product in itertools.product(booked, bought):
             gross = Decimal(rng.choice(["0", "-3", "10", "10", "25.55"]))
             discount = Decimal(rng.choice(["0", "-1", "0.99", "1", "2", "10"]))
             facts[order_id, product["product_id"], date_key] = {
@@ -186,7 +189,9 @@ def _silver_snapshot(rng: random.Random, dirt: str) -> dict[str, list[dict]]:
             "first_name": rng.choice([None, "", "Ann", "Ann", "Ann", "Ann"]),
             "last_name": None if user_id % 2 else "Lee",
             "email": rng.choice(EMAILS if user_id < 9 else EMAILS[:2]),
-            "phone": rng.choice(PHONES) if user_id < 15 else f"555-{user_id + rng.randint(0, 1):04}",
+            "phone": (
+                rng.choice(PHONES) if user_id < 15 else f"555-{user_id + rng.randint(0, 1):04}"
+            ),
             "age": pick([[None, 24, 25, 39, 40, 54, 55, -1][user_id % 8]], [BIG]),
             "birth_date": rng.choice([None, date(1500, 1, 1)]),
             "state": rng.choice([None, "", "", None, "a"]),
@@ -286,7 +291,9 @@ def _record(rng: random.Random, entity: str, dirty: bool) -> str:
         lines += rng.sample(["{}", "null", '{"id": null, "quantity": 2}'], rng.randint(0, 2))
     listed = rng.choice([f"[{', '.join(lines)}]"] * 6 + ["null", "{}"])
     padding = rng.choice(["", " \n"])
-    cart = obj(id=some_id([*range(1, 15)]), userId=some_id(USER_IDS), total=number(), products=listed)
+    cart = obj(
+        id=some_id([*range(1, 15)]), userId=some_id(USER_IDS), total=number(), products=listed
+    )
     return padding + cart + padding
 
 
@@ -298,7 +305,8 @@ def _bronze(rng: random.Random) -> list[dict]:
         date(2025, 1, 9): ("users", False),
     }
     records = [
-        {"entity": entity, "ingestion_date": day, "seq": seq, "payload": _record(rng, entity, dirty)}
+        {"entity": entity, "ingestion_date": day, "seq": seq}
+        | {"payload": _record(rng, entity, dirty)}
         for day, (entities, dirty) in plan.items()
         for entity in entities.split()
         for seq in rng.sample(range(-(2**40), 2**40), 150 if dirty else 25)
@@ -312,7 +320,9 @@ def _bronze(rng: random.Random) -> list[dict]:
 
 def _requests(rng: random.Random) -> list[dict]:
     """Dates whose pulls are whole, lose pages, hold bad records, lack an entity or are empty."""
-    plan = {8: "whole", 9: "lossy", 10: "bad records", 11: "no users", 12: "whole", 13: "only carts"}
+    plan = {
+        8: "whole", 9: "lossy", 10: "bad records", 11: "no users", 12: "whole", 13: "only carts"
+    }
     requests = []
     for (day, kind), entity, shard in itertools.product(
         plan.items(), ("products", "users", "carts", "Carts"), (-1, 0, 7)
@@ -323,7 +333,9 @@ def _requests(rng: random.Random) -> list[dict]:
         for skip in range(0, max(total, 1), 3):
             page = {"ingestion_date": date(2025, 1, day), "entity": entity, "shard": shard}
             page |= {"page_skip": skip, "page_limit": 3, "requested_at": STAMP}
-            tries = [[(1, 200)], [(1, None), (2, 200)], [(1, 503), (2, 200), (3, 200)], [(1, 200)] * 2]
+            tries = [
+                [(1, 200)], [(1, None), (2, 200)], [(1, 503), (2, 200), (3, 200)], [(1, 200)] * 2
+            ]
             if kind == "lossy":
                 tries += [[(1, 500), (2, 429), (3, None), (4, 200), (5, 301), (9, 404)]]
             for attempt, status in rng.choice(tries):
@@ -365,7 +377,9 @@ def _run_events(rng: random.Random) -> list[dict]:
     lengths = [timedelta(microseconds=n) for n in (-1, 0, 1999, 3600 * 10**6, 3600 * 10**6 + 1)]
     for run_id in range(1, 400):
         started = datetime(2024, 11, 2, 20) + timedelta(minutes=20 * rng.randint(0, 90))
-        ends = rng.choice([["success"]] * 5 + [["failed"]] * 3 + [["success", "failed"], [], ["FAILED"]])
+        ends = rng.choice(
+            [["success"]] * 5 + [["failed"]] * 3 + [["success", "failed"], [], ["FAILED"]]
+        )
         run = {"run_id": run_id, "job_name": rng.choice(["load", "Load"])}
         for status in ["running"] * (rng.random() < 0.9) + ends:
             event = run | {

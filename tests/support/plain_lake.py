@@ -43,7 +43,8 @@ def pages(requests: list[dict]) -> list[dict]:
     """Each page's answer, or any of its failures, with ``records`` and ``total``."""
     known = [request for request in requests if request["entity"] in ENTITIES]
     result = []
-    for _, tries in sorted(grouped(known, "ingestion_date", "entity", "shard", "page_skip").items()):
+    by_page = grouped(known, "ingestion_date", "entity", "shard", "page_skip")
+    for _, tries in sorted(by_page.items()):
         answers = [one for one in tries if one["http_status"] == 200 and one["attempt"] <= 3]
         page = min(answers or tries, key=lambda one: (one["attempt"], one["request_id"]))
         body = parse(page["body"]) if answers else NOT_JSON

@@ -202,9 +202,10 @@ def _next_key(rows: list[dict], column: str) -> int:
 def _tracked(user: dict) -> dict:
     names, age = (user["first_name"], user["last_name"]), user["age"]
     bands = ["Gen Z (<25)", "Millennial (25-39)", "Gen X (40-54)", "Boomer+ (55+)"]
+    segment = "Unknown" if age is None else bands[sum(age >= n for n in (25, 40, 55))]
     return {name: user[name] for name in ("email", "city", "state", "country")} | {
         "customer_name": None if None in names else " ".join(names),
-        "customer_segment": "Unknown" if age is None else bands[sum(age >= n for n in (25, 40, 55))],
+        "customer_segment": segment,
     }
 
 

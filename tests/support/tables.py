@@ -63,7 +63,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
     """The same rows in any order. Floats may differ by a billionth; all else must be equal."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     got, wanted = (Counter(map(_frozen, rows)) for rows in (actual, expected))
-    extra, lacking = (sorted((a - b).elements(), key=_order) for a, b in ((got, wanted), (wanted, got)))
+    extra, lacking = (
+        sorted((a - b).elements(), key=_order) for a, b in ((got, wanted), (wanted, got))
+    )
     if len(extra) == len(lacking):
         pairs = [(a, b) for a, b in zip(extra, lacking, strict=True) if not _close(a, b)]
         extra, lacking = [a for a, _ in pairs], [b for _, b in pairs]

@@ -43,7 +43,9 @@ def plain_page_rank(lines, iterations: int, label: str) -> list[dict]:
             for other, weight in targets.items():
                 received[other] += scores[item] * weight / targets.total()
         scores = {item: 0.15 / len(weights) + 0.85 * received[item] for item in weights}
-    return [{label: item, "neighbours": len(weights[item]), "score": scores[item]} for item in scores]
+    return [
+        {label: item, "neighbours": len(weights[item]), "score": scores[item]} for item in scores
+    ]
 
 
 @pytest.fixture(
@@ -61,7 +63,9 @@ def test_frequent_sets_are_exact(baskets):
     for size, found in frequent_sets(baskets, min_baskets=4, max_size=4).items():
         held = grouped_items(random_lines())
         counts = Counter(members for items in held for members in combinations(sorted(items), size))
-        expected = [{"members": key, "baskets": count} for key, count in counts.items() if count >= 4]
+        expected = [
+            {"members": key, "baskets": count} for key, count in counts.items() if count >= 4
+        ]
         assert expected
         assert_same_rows(found, expected)
 

@@ -39,7 +39,9 @@ def plain_runs(data_dir, rerun_last=False):
     for day, clock in planned:
         whole = plain_lake.can_land(requests, day)
         landed = on(plain_lake.landed(requests), day) if whole else []
-        runs.append((day, clock, landed, refine_and_load(star, landed, day, clock) if whole else None))
+        runs.append(
+            (day, clock, landed, refine_and_load(star, landed, day, clock) if whole else None)
+        )
     return star, runs
 
 
@@ -56,7 +58,9 @@ def test_pages_become_facts(spark, data_dir):
     star, runs = plain_runs(data_dir)
     result = queries.job_full_run(spark, data_dir)
     described = star.described(star.facts_on(*(day for day, *_ in runs)))
-    assert_same_rows(result, [{name: row.get(name) for name in result.columns} for row in described])
+    assert_same_rows(
+        result, [{name: row.get(name) for name in result.columns} for row in described]
+    )
 
 
 def test_every_run_is_on_record(spark, built_dir):

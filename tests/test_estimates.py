@@ -18,16 +18,18 @@ def data_dir(request):
 
 def test_distinct_counts_from_daily_sketches(spark, data_dir):
     facts = joined_facts(data_dir, "dim_product", "dim_date")
-    periods = [fact | {"period": p} for fact in facts for p in ("all", f"{fact['full_date']:%Y-%m}")]
+    periods = [
+        fact | {"period": p} for fact in facts for p in ("all", f"{fact['full_date']:%Y-%m}")
+    ]
     exact = grouped(periods, "category", "period")
     rows = queries.approx_distinct_rollup(spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:
         own = exact[row.category, row.period]
         assert row.lines == len(own)
-        for column, estimate in (("order_id", "approx_orders"), ("customer_key", "approx_customers")):
+        for column, name in (("order_id", "approx_orders"), ("customer_key", "approx_customers")):
             distinct = len({fact[column] for fact in own})
-            assert row[estimate] == pytest.approx(distinct, rel=0.05, abs=2)
+            assert row[name] == pytest.approx(distinct, rel=0.05, abs=2)
 
 
 def test_quantiles_are_order_values_near_their_rank(spark, data_dir):

@@ -43,7 +43,9 @@ def test_a_name_needs_both_parts(spark):
 
 def test_amounts_round_by_their_decimal_spelling(spark):
     rng = random.Random(6)
-    halves = [float(f"{rng.randrange(-(10**n), 10**n)}5e-3") for n in range(1, 19) for _ in range(500)]
+    halves = [
+        float(f"{rng.randrange(-(10**n), 10**n)}5e-3") for n in range(1, 19) for _ in range(500)
+    ]
     amounts = [*AMOUNTS, *WILD_AMOUNTS, *halves]
     rounded = evaluate(spark, money.to_money("amount"), "amount double", zip(amounts))
     assert rounded == list(map(cents, amounts))

@@ -79,9 +79,12 @@ def test_a_rerun_replaces_its_own_date_even_with_nothing(lake):
     land(lake, MONDAY)
     refine_date(lake.bronze, lake.silver, MONDAY, REPLAY_START)
 
-    assert (stored(lake, "products", MONDAY), stored(lake, "products", TUESDAY)) == ([], [{"id": 7}])
+    assert stored(lake, "products", MONDAY) == []
+    assert stored(lake, "products", TUESDAY) == [{"id": 7}]
     assert [row.product_id for row in lake.silver.history("products").collect()] == [7]
-    emptied = lake.silver.spark.read.parquet(lake.silver.folder / f"products/ingestion_date={MONDAY}")
+    emptied = lake.silver.spark.read.parquet(
+        lake.silver.folder / f"products/ingestion_date={MONDAY}"
+    )
     assert emptied.columns == [*SNAPSHOT_TABLES["products"].columns, "ingested_at"]
 
 

@@ -22,7 +22,9 @@ def scan(spark, collections, failures=None):
 
 def test_every_page_is_read_once_and_in_order_despite_failures(spark):
     products = [{"id": number} for number in range(4007)]
-    log = scan(spark, {"products": products}, {("products", 0): [None, 503], ("products", 6): [429]})
+    log = scan(
+        spark, {"products": products}, {("products", 0): [None, 503], ("products", 6): [429]}
+    )
 
     records = pages.page_records(log).orderBy("page_skip", "page_index").collect()
     assert [record.record_id for record in records] == list(range(4007))

@@ -97,7 +97,9 @@ def test_a_stopped_date_is_completed_with_its_first_clock_and_only_once(spark, t
 
     snapshots, later = silver(spark, LINE), {DAY: REPLAY_START + timedelta(days=1)}
     with pytest.raises(queries.PlannedStop):
-        load_pending(Warehouse(spark, str(tmp_path)), snapshots, {DAY: REPLAY_START}, before_facts=stop)
+        load_pending(
+            Warehouse(spark, str(tmp_path)), snapshots, {DAY: REPLAY_START}, before_facts=stop
+        )
     warehouse = Warehouse(spark, str(tmp_path))
     assert (warehouse.read("dim_customer").count(), warehouse.read("fact_orders").count()) == (1, 0)
 

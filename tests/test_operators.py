@@ -34,7 +34,9 @@ def test_running_totals_carry_over_slices(skewed):
         for own in in_groups(skewed)
         for row, total in zip(own, accumulate(row["value"] for row in own), strict=True)
     ]
-    assert_same_rows(running_totals(skewed, ["name"], ["place"], {"total": F.col("value")}), expected)
+    assert_same_rows(
+        running_totals(skewed, ["name"], ["place"], {"total": F.col("value")}), expected
+    )
 
 
 @pytest.mark.parametrize("reach", [1, 7, 120])
@@ -69,7 +71,9 @@ def test_a_long_chain_and_a_large_star_are_two_components(spark):
 
 def test_rows_are_broadcast_only_while_their_bytes_fit(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 1000)
-    narrow, wide = (frames.measure(spark.range(3).withColumn("x", F.lit("x" * n))) for n in (1, 400))
+    narrow, wide = (
+        frames.measure(spark.range(3).withColumn("x", F.lit("x" * n))) for n in (1, 400)
+    )
     assert (narrow.count, narrow.is_small, wide.count, wide.is_small) == (3, True, 3, False)
 
 

@@ -43,12 +43,12 @@ def test_refining_parses_once_and_drops_repeats_before_its_shuffle(
 
 
 def test_a_merge_shuffles_and_sorts_once(spark, awkward_dir, plan_of):
-    facts, customers = Dataset(spark, awkward_dir).tables("fact_orders", "dim_customer")
+    facts, history = Dataset(spark, awkward_dir).tables("fact_orders", "dim_customer")
     upserted = merge.upsert(
         facts, facts, on=FACT_KEY, update=["quantity"], surrogate="order_key", last_key=0
     )
     versioned = merge.apply_versions(
-        customers, customers, on="customer_id", tracked=["city"], surrogate="customer_key", last_key=0
+        history, history, on="customer_id", tracked=["city"], surrogate="customer_key", last_key=0
     )
     for plan in map(plan_of, (upserted, versioned)):
         assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)

@@ -69,8 +69,10 @@ def test_schema_drift(spark, data_dir):
                 now[field] = kinds
             if before is None or field not in before:
                 change = "first" if before is None else "added"
+            elif not values:
+                change = "removed"
             else:
-                change = "removed" if not values else "same" if kinds == before[field] else "retyped"
+                change = "same" if kinds == before[field] else "retyped"
             expected.append(
                 {"entity": entity, "ingestion_date": day, "field": field, "change": change}
                 | {"records": len(values), "null_values": values.count(None)}
@@ -87,7 +89,8 @@ def test_sensitive_fields(spark, data_dir):
             holders = [document for document in documents if document.get(field) is not None]
             users = {plain_lake.integer_field(document, "id") for document in holders} - {None}
             expected.append(
-                {"ingestion_date": day, "field": field, "records": len(holders), "users": len(users)}
+                {"ingestion_date": day, "field": field}
+                | {"records": len(holders), "users": len(users)}
             )
     assert_same_rows(queries.bronze_sensitive_fields(spark, data_dir), expected)
 

@@ -99,7 +99,9 @@ def test_only_a_tracked_change_opens_a_version(spark, tmp_path):
         {"age": 26},
     ]
     counts = [
-        dimensions.merge_customers(dimension, users(spark, day, user | {"user_id": 1}), {day: clock})
+        dimensions.merge_customers(
+            dimension, users(spark, day, user | {"user_id": 1}), {day: clock}
+        )
         for user, (day, clock) in zip(sightings, CLOCKS.items())
     ]
     assert counts == [(0, 1), (0, 0), (1, 1), (0, 0)]

@@ -6,12 +6,14 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import plain_lake
 from tests.support.tables import frame, read_rows, rows_of
 from tillhouse.clock import REPLAY_START
 from tillhouse.errors import SnapshotNotFound
+from tillhouse.operators import merge
 from tillhouse.schemas import ENTITIES, PRODUCTS, TableSchema
 from tillhouse.session import SHARED_DIR_SETTING, scratch_dir, shared_dir, summary_frame
 from tillhouse.star.raw import to_raw
@@ -59,6 +61,24 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_tasks_that_die_halfway_double_no_row_key_or_count(spark, table):
+    @F.udf("boolean")
+    def survives(number):
+        if number % 5000 == 4999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+        return True
+
+    stored = table.read([1]).withColumn("id", F.lit(0))
+    incoming = spark.range(20_000).withColumn("day", F.lit(1))
+    merged = merge.upsert(stored, incoming, on=["id"], update=["day"], surrogate="key", last_key=2)
+    flaky = merged.where(survives.asNondeterministic()("id"))
+    counts = table.replace(flaky, [1], measure=merge.action_counts(merge.INSERTED))
+
+    assert (counts["rows"], counts[merge.INSERTED]) == (20_000, 19_999)
+    figures = table.read([1]).selectExpr("count(*)", "count(DISTINCT key)", "max(key)").first()
+    assert figures == (20_000, 20_000, table.last_key())
+
+
 def test_keys_of_deleted_rows_are_not_given_again(spark, table):
     table.replace(rows(spark, (40, 3)), [3])
     table.drop_partitions([2, 3, 77])

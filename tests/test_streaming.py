@@ -51,7 +51,10 @@ def crash(monkeypatch):
     )
 
 
-def test_pages_land_once(spark, data_dir, crash):
+@pytest.mark.parametrize("crashes", [False, True], ids=["unbroken", "crashing"])
+def test_pages_land_once(spark, data_dir, request, crashes):
+    if crashes:
+        request.getfixturevalue("crash")
     requests, pull = read_rows(data_dir, "api_pages"), ("ingestion_date", "entity", "shard")
     records, expected = grouped(plain_lake.page_records(requests), *pull), []
     for key, (status,) in grouped(plain_lake.pulls(requests), *pull).items():
@@ -64,8 +67,12 @@ def test_pages_land_once(spark, data_dir, crash):
 
 
 def test_the_last_copy_of_a_line_wins(spark, data_dir, crash):
-    lines = plain_lake.copies(plain_lake.parsed(read_rows(data_dir, "bronze_records")), "cart_items")
-    expected = [own[-1] for own in grouped(lines, "ingestion_date", "cart_id", "product_id").values()]
+    lines = plain_lake.copies(
+        plain_lake.parsed(read_rows(data_dir, "bronze_records")), "cart_items"
+    )
+    expected = [
+        own[-1] for own in grouped(lines, "ingestion_date", "cart_id", "product_id").values()
+    ]
     assert_same_rows(queries.stream_refine_cart_lines(spark, data_dir), expected)
 
 
@@ -116,7 +123,8 @@ def test_a_better_answer_displaces_a_landed_one_and_only_whole_dates_are_release
 
     job.take(frame(spark, "api_pages", [first, *rest]), 1)
     job.release(DAY)
-    assert [json.loads(row.payload) for row in bronze.read("products", DAY).collect()] == [{"id": 1}]
+    (record,) = bronze.read("products", DAY).collect()
+    assert json.loads(record.payload) == {"id": 1}
     assert bronze.read("users", DAY).isEmpty()
 
 

@@ -13,10 +13,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def text_differs(left: Column | str, right: Column | str) -> Column:
     """Exact comparison, except that null equals '': the source flips between the two."""
     blank = F.lit("")

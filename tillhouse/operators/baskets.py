@@ -57,7 +57,8 @@ class Baskets:
 def pick_next(rows: DataFrame, name: str) -> DataFrame:
     """One row per element of ``items``, as ``name``; ``items`` keeps the elements after it."""
     picked = rows.select("*", F.posexplode("items").alias("_place", name))
-    return picked.withColumn("items", F.expr("slice(items, _place + 2, size(items))")).drop("_place")
+    later = F.slice("items", F.col("_place") + 2, F.size("items"))
+    return picked.withColumn("items", later).drop("_place")
 
 
 def as_others(rows: DataFrame) -> DataFrame:

@@ -1,32 +1,69 @@
-"""Strict, all-or-nothing JSON parsing."""
+"""Strict, all-or-nothing JSON parsing.
 
-from pyspark.sql import Column, DataFrame
+Spark's readers stop after the first value and ignore what follows. So a text is read as the first
+element of an array, and counts only if an end mark comes straight after it.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values
 from tillhouse.operators.frames import evaluate_once
 
-_END_MARK = "tillhouse:end-of-document"
+_PARTS = "tillhouse_parts"
+_END_MARK = "tillhouse_end_of_document"
 _LONG_NUMBER = "[0-9.]{16,}"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
 
 
-def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Add ``document``: the JSON in the column ``text``, read once as the type ``schema``.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count. Spark offers this only as a setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def conforming_document(text: str, struct_type: str) -> Column:
+    """A JSON object as a struct; null unless it is well-formed and each field has its type."""
+    marked = f"{struct_type.removesuffix('>')}, {_END_MARK}: boolean>"
+    framed = F.concat(F.lit(f'{{"{_PARTS}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+
+    def first_part(frame: Column) -> Column:
+        is_whole = frame["flaw"].isNull() & F.get(frame[_PARTS], 1)[_END_MARK]
+        return F.when(is_whole, F.get(frame[_PARTS], 0).dropFields(_END_MARK))
 
-    The document is null if the text is not well-formed or not of the schema's outer kind, such
-    as an array where an object is wanted. A field of the wrong kind is null by itself.
-    ``from_json`` cannot do this: it accepts single quotes and returns half of a cut-off text.
+    frame = F.from_json(framed, f"{_PARTS} array<{marked}>, flaw string", _STANDARD_JSON)
+    return using(frame, first_part)
 
-    Repeated keys are legal JSON and the last one counts. Spark offers that only as a session
-    setting, which is therefore switched on here.
+
+def lenient_document(text: str, schema: str) -> Column:
+    """JSON as the type ``schema``, where a field of the wrong kind is null by itself.
+
+    The whole is null if the text is not well-formed or not of the schema's outer kind, such as an
+    array where an object is wanted. Call ``allow_repeated_keys`` first.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. The mark shows that nothing else followed it.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    ended = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
-    document = F.when(ended, F.try_variant_get("_framed", "$[0]", schema))
-    parsed = evaluate_once(rows.withColumn("_framed", framed), "document", document)
-    return parsed.drop("_framed")
+
+    def first_part(frame: Column) -> Column:
+        is_whole = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(frame, "$[0]", schema))
+
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return using(F.try_parse_json(framed), first_part)
+
+
+def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Add the ``lenient_document`` of the column ``text`` as ``document``."""
+    allow_repeated_keys(rows.sparkSession)
+    return evaluate_once(rows, "document", lenient_document(text, schema))
 
 
 def explode_records(

@@ -68,7 +68,9 @@ def _large_candidates(
     largest = top_per_group(held, [*prefix, "item"], [F.desc("size"), "basket"], min_baskets - 1)
     deferred = measure(largest.drop("place")).for_join
     leading = checkpoint(held.join(deferred, [*place, "item"], "left_anti"))
-    met = checkpoint(baskets.join_in_tiles(leading, as_others(leading), place).where("item < other"))
+    met = checkpoint(
+        baskets.join_in_tiles(leading, as_others(leading), place).where("item < other")
+    )
 
     sightings = stack([ordinary_counts.toDF(*pair, "baskets"), _count(met, pair)])
     within_reach = F.sum("baskets") + baskets.large_count >= min_baskets

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
@@ -25,9 +25,6 @@ KEPT, INSERTED, UPDATED, CLOSED = "kept", "inserted", "updated", "closed"
 KEY_LANES = 2**16
 KEYS_PER_LOAD = 2**42
 
-_LANE = "_lane"
-_INCOMING = f"{LOAD} IS NOT NULL"
-
 
 def action_counts(*actions: str) -> dict[str, Column]:
     """Aggregates that count the rows of each action in a merge result."""
@@ -69,21 +66,23 @@ def upsert(
     ``incoming`` has one row per key and load; rows that it lacks stay as they are. ``only_if``
     is an SQL condition for updating a row, in which the struct ``new`` holds the new values.
     """
-    by_load = Window.partitionBy(_LANE, *on).orderBy(LOAD)
-    sent = F.expr(f"IF({_INCOMING}, struct({', '.join(update)}), NULL)")
-    matched = (
-        _in_lanes(existing, incoming, on)
-        .withColumns({"new": F.last(sent).over(_whole(by_load)), "_n": F.row_number().over(by_load)})
-        .where(f"NOT {_INCOMING} OR _n = 1")
-    )
-    overwrite = f"new IS NOT NULL AND ({only_if})"
-    return _with_new_keys(matched, on, surrogate, last_key).selectExpr(
-        *(
-            f"IF({overwrite}, new.{name}, {name}) AS {name}" if name in update else name
-            for name in existing.columns
-        ),
-        f"IF({_INCOMING}, '{INSERTED}', IF({overwrite}, '{UPDATED}', '{KEPT}')) AS {ACTION}",
-    )
+    changes = {name: f"IF(overwrite, new.{name}, {name})" for name in update}
+    changes[surrogate] = _key(on, surrogate, last_key)
+    statement = f"""
+        WITH matched AS (
+            SELECT *,
+                row_number() OVER by_load AS turn,
+                last(IF(incoming, struct({", ".join(update)}), NULL)) OVER all_loads AS new
+            FROM {{both}} {_windows(on)}
+        ), survivors AS (
+            SELECT *, new IS NOT NULL AND ({only_if}) AS overwrite
+            FROM matched WHERE NOT incoming OR turn = 1
+        )
+        SELECT {_select_list(existing, changes)},
+            IF(incoming, '{INSERTED}', IF(overwrite, '{UPDATED}', '{KEPT}')) AS {ACTION}
+        FROM survivors
+    """
+    return existing.sparkSession.sql(statement, both=_in_lanes(existing, incoming, on))
 
 
 def apply_versions(
@@ -101,72 +100,79 @@ def apply_versions(
     lacks stay open. The ``tracked`` columns are text, and null equals '' in them. Closed history
     passes through without a shuffle, so an id meets only its current version and its snapshots.
     """
-    by_load = Window.partitionBy(_LANE, on).orderBy(LOAD)
-    values = F.struct(*(F.expr(f"coalesce({name}, '') AS {name}") for name in tracked))
-    opening = {"is_current": F.lit(True), "created_at": F.col("valid_from")}
-    sighting = F.expr(f"IF({_INCOMING}, struct(_values, valid_from, {LOAD}), NULL)")
-    changes = (
-        _in_lanes(history.where("is_current"), snapshots, [on], opening)
-        .withColumn("_values", values)
-        .withColumn("_before", F.lag(sighting).over(by_load))
-        .where("NOT _values <=> _before._values")
-    )
-
-    # A stored version that equals the first snapshot takes that snapshot's place.
-    first, second = (F.nth_value(sighting, n, True).over(_whole(by_load)) for n in (1, 2))
-    confirmed = F.expr(f"bool_or(NOT {_INCOMING} AND _values = _first._values)")
-    ends_at = F.expr(
-        f"CASE WHEN {_INCOMING} THEN _next_from "
-        "WHEN _values = _first._values THEN _second.valid_from ELSE _first.valid_from END"
-    )
-    versions = (
-        changes.withColumns(
-            {"_first": first, "_second": second, "_next_from": F.lead("valid_from").over(by_load)}
-        )
-        .withColumns({"_confirmed": confirmed.over(_whole(by_load)), "_end": ends_at})
-        .where(f"NOT (_confirmed AND {LOAD} = _first.{LOAD}) OR NOT {_INCOMING}")
-    )
-
+    values = ", ".join(f"coalesce({name}, '')" for name in tracked)
     clash = "raise_error('A version cannot be closed at the time at which it was opened')"
-    merged = _with_new_keys(versions, [on], surrogate, last_key).withColumns(
-        {
-            "valid_to": F.expr(f"IF(_end = valid_from, {clash}, coalesce(_end, valid_to))"),
-            "is_current": F.isnull("_end"),
-            ACTION: F.expr(f"IF({_INCOMING}, '{INSERTED}', IF(_end IS NULL, '{KEPT}', '{CLOSED}'))"),
-        }
-    )
+    changes = {
+        surrogate: _key([on], surrogate, last_key),
+        "valid_to": f"IF(ends_at = valid_from, {clash}, coalesce(ends_at, valid_to))",
+        "is_current": "ends_at IS NULL",
+        "created_at": "IF(incoming, valid_from, created_at)",
+    }
+    statement = f"""
+        WITH described AS (
+            SELECT *, struct({values}) AS content FROM {{both}}
+        ), compared AS (
+            SELECT *, lag(IF(incoming, content, NULL)) OVER by_load AS previous
+            FROM described {_windows([on])}
+        ), changes AS (
+            -- Stored versions, and the snapshots that differ from the one before.
+            SELECT *,
+                lead(valid_from) OVER by_load AS next_from,
+                first(IF(incoming, struct(content, valid_from), NULL), true) OVER all_loads AS head,
+                nth_value(IF(incoming, valid_from, NULL), 2) IGNORE NULLS OVER all_loads AS second
+            FROM compared WHERE NOT content <=> previous {_windows([on])}
+        ), versions AS (
+            -- A stored version that equals the first snapshot takes that snapshot's place.
+            SELECT *,
+                bool_or(NOT incoming AND content = head.content) OVER all_loads AS confirmed,
+                CASE WHEN incoming THEN next_from
+                     WHEN content = head.content THEN second
+                     ELSE head.valid_from END AS ends_at
+            FROM changes {_windows([on])}
+        )
+        SELECT {_select_list(history, changes)},
+            IF(incoming, '{INSERTED}', IF(ends_at IS NULL, '{KEPT}', '{CLOSED}')) AS {ACTION}
+        FROM versions WHERE NOT (confirmed AND incoming AND previous IS NULL)
+    """
+    both = _in_lanes(history.where("is_current"), snapshots, [on])
     closed_before = _marked(history.where("NOT is_current"), KEPT)
-    return closed_before.unionByName(merged.selectExpr(*closed_before.columns))
+    return closed_before.union(history.sparkSession.sql(statement, both=both))
 
 
-def _in_lanes(
-    existing: DataFrame,
-    incoming: DataFrame,
-    on: Sequence[str],
-    defaults: Mapping[str, Column] | None = None,
-) -> DataFrame:
+def _in_lanes(existing: DataFrame, incoming: DataFrame, on: Sequence[str]) -> DataFrame:
     """Both sides in one shuffle. Stored rows have no ``LOAD``, so they sort first in their key."""
-    incoming = with_defaults(incoming, existing, {LOAD: F.lit(0), **(defaults or {})})
-    incoming = incoming.selectExpr(*existing.columns, LOAD)
-    both = existing.unionByName(incoming, allowMissingColumns=True)
-    lane = F.expr(f"pmod(xxhash64({', '.join(on)}), {KEY_LANES})")
-    return both.withColumn(_LANE, lane).repartition(_LANE)
+    incoming = with_defaults(incoming, existing, {LOAD: F.lit(0)})
+    both = existing.unionByName(incoming, allowMissingColumns=True).selectExpr(
+        *existing.columns,
+        LOAD,
+        f"{LOAD} IS NOT NULL AS incoming",
+        f"pmod(xxhash64({', '.join(on)}), {KEY_LANES}) AS lane",
+    )
+    return both.repartition("lane")
+
+
+def _windows(on: Sequence[str]) -> str:
+    """The rows of one key in load order, up to the present row and as a whole."""
+    by_load = f"PARTITION BY lane, {', '.join(on)} ORDER BY {LOAD}"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return f"WINDOW by_load AS ({by_load}), all_loads AS ({by_load} {whole})"
 
 
-def _with_new_keys(rows: DataFrame, on: Sequence[str], surrogate: str, after: int) -> DataFrame:
-    """Give each incoming row a unique key above ``after`` and above those of earlier loads.
+def _key(on: Sequence[str], surrogate: str, after: int) -> str:
+    """A stored row's key, or a unique new one above ``after`` and above those of earlier loads.
 
     Lane i hands out i, i + KEY_LANES, i + 2 * KEY_LANES and so on. No task needs to know
     another's count, a retried task gives the same keys again, and the lanes fill evenly.
     """
-    earlier = Window.partitionBy(_LANE).orderBy(*on, LOAD).rowsBetween(Window.unboundedPreceding, -1)
-    fresh = f"{after + 1}L + {LOAD} * {KEYS_PER_LOAD}L + _turn * {KEY_LANES} + {_LANE}"
-    numbered = rows.withColumn("_turn", F.count(LOAD).over(earlier))
-    return numbered.withColumn(surrogate, F.expr(f"IF({_INCOMING}, {fresh}, {surrogate})"))
+    earlier = f"""count({LOAD}) OVER (
+        PARTITION BY lane ORDER BY {", ".join(on)}, {LOAD}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    fresh = f"{after + 1}L + {LOAD} * {KEYS_PER_LOAD}L + {earlier} * {KEY_LANES} + lane"
+    return f"IF(incoming, {fresh}, {surrogate})"
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _select_list(table: DataFrame, changes: Mapping[str, str]) -> str:
+    return ", ".join(f"{changes.get(name, name)} AS {name}" for name in table.columns)
 
 
 def _marked(rows: DataFrame, action: str) -> DataFrame:

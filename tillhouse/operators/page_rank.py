@@ -41,7 +41,9 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
         base = (1 - damping + damping * isolated * base) / total
         given = scores.selectExpr("item", "score / strength AS given")
         # There is one row per linked item, so their one size check covers every iteration.
-        received = _passed_on(F.broadcast(given) if linked.is_small else given, edges, baskets.large)
+        if linked.is_small:
+            given = F.broadcast(given)
+        received = _passed_on(given, edges, baskets.large)
         scores = checkpoint(
             received.groupBy("item").agg(
                 F.sum("weight").alias("strength"), (F.sum("amount") * damping + base).alias("score")

@@ -92,6 +92,7 @@ def rebuild(
 
     Dates are refined side by side and then loaded in order.
     """
+    warehouse.create_tables()
     refined = in_parallel(
         warehouse.spark, lambda day: outcome_of(refine_date, bronze, silver, day, times[day]), times
     )

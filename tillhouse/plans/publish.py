@@ -33,4 +33,6 @@ def publish_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 def publish_order_lines(warehouse: Warehouse) -> DataFrame:
     """Replace the flat table of order lines, which self-service tools can use without joins."""
     names = ("fact_orders", "dim_product", "dim_customer", "dim_date")
-    return warehouse.store_report("order_lines_wide", orders.wide_lines(*map(warehouse.read, names)))
+    return warehouse.store_report(
+        "order_lines_wide", orders.wide_lines(*map(warehouse.read, names))
+    )

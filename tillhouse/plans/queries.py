@@ -64,7 +64,9 @@ def job_refine_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _bronze_snapshots(Dataset(spark, data_dir))
     silver = _new_lake(spark).silver
     outcomes = in_parallel(
-        spark, lambda day: outcome_of(refine_date, bronze, silver, day, REPLAY_START), bronze.dates()
+        spark, lambda day: outcome_of(
+            refine_date, bronze, silver, day, REPLAY_START
+        ), bronze.dates()
     )
     rows = []
     for day, outcome in outcomes.items():
@@ -99,7 +101,9 @@ def job_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     for day, outcome in outcomes.items():
         counts = LoadCounts() if isinstance(outcome, DataError) else outcome
         rows.append((day, _status(outcome), *(getattr(counts, name) for name in counters)))
-    summary = summary_frame(spark, rows, f"ingestion_date date, status string, {_bigints(counters)}")
+    summary = summary_frame(
+        spark, rows, f"ingestion_date date, status string, {_bigints(counters)}"
+    )
     return _with_revenue(summary, warehouse, silver.dates())
 
 
@@ -227,7 +231,7 @@ def job_backfill_dates(
 
 
 def job_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and a new star from bronze alone; sum its facts by date, category and segment."""
+    """Build silver and a new star from bronze alone; sum facts by date, category and segment."""
     bronze = _bronze_snapshots(Dataset(spark, data_dir))
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
     rebuild(bronze, _new_lake(spark).silver, warehouse, schedule(bronze.dates()))

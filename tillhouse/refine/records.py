@@ -1,21 +1,36 @@
-"""Reading bronze JSON with the declared fields, and judging whether each record is usable."""
+"""Reading bronze JSON with the declared fields, and judging whether each record is usable.
+
+Most records have every field in its declared type, and Spark's JSON reader takes those in one
+quick pass. Only the others are parsed again as variants, to convert or refuse them value by value.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, json_values
 from tillhouse.functions.compare import any_of
-from tillhouse.operators.documents import with_document
+from tillhouse.operators.documents import (
+    allow_repeated_keys,
+    conforming_document,
+    lenient_document,
+    using,
+)
 from tillhouse.operators.frames import evaluate_once
 from tillhouse.schemas import CARTS, LINE_FIELDS, LINES_PATH, SNAPSHOT_TABLES, Field
+from tillhouse.session import built_once
+
+MALFORMED, MISSING_ID, BAD_NUMBER = "malformed", "missing_id", "bad_number"
+
+# The shape of a JSON value: a type name, an object's shapes by field, or an array's one shape.
+Shape = str | dict[str, "Shape"] | list["Shape"]
 
 _NUMBER_READERS = {"bigint": json_values.as_whole_number, "double": json_values.as_number}
-_READERS = {**_NUMBER_READERS, "date": dates.parse_date, "timestamp_ntz": dates.parse_timestamp_utc}
+_TEXT_READERS = {"date": dates.parse_date, "timestamp_ntz": dates.parse_timestamp_utc}
 
 
 def parse_records(bronze: DataFrame, entity: str) -> DataFrame:
@@ -24,89 +39,94 @@ def parse_records(bronze: DataFrame, entity: str) -> DataFrame:
     ``problem`` is null for a usable record. Otherwise it is the first of ``malformed`` (not a
     JSON object), ``missing_id`` and ``bad_number``. Missing fields and bad dates are just null.
     """
-    parsed = with_document(bronze, "payload", json_schema(entity))
-    typed = evaluate_once(parsed, "typed", _typed_record(entity))
-    return typed.select(*bronze.columns, "typed.*", _problem(entity).alias("problem"))
+    allow_repeated_keys(bronze.sparkSession)
+    judged = evaluate_once(bronze, "judged", _judged_record(entity))
+    return judged.select(*bronze.columns, *_flat_columns(entity), "judged.problem")
 
 
-def json_schema(entity: str) -> str:
-    """The declared shape of a record. Numbers stay variants, so that no bad one is lost."""
-    tree = _field_tree(SNAPSHOT_TABLES[entity].fields)
-    if entity == CARTS.entity:
-        tree[LINES_PATH] = f"array<{_struct_type(_field_tree(LINE_FIELDS))}>"
-    return _struct_type(tree)
+def record_shape(entity: str) -> Shape:
+    shape = _shape_of(SNAPSHOT_TABLES[entity].fields)
+    return shape | {LINES_PATH: [_shape_of(LINE_FIELDS)]} if entity == CARTS.entity else shape
 
 
-def _field_tree(fields: Sequence[Field]) -> dict:
-    tree: dict = {}
-    for field in fields:
-        *parents, leaf = field.path.split(".")
-        node = reduce(lambda parent, name: parent.setdefault(name, {}), parents, tree)
-        if field.silver_type in _NUMBER_READERS:
-            node[leaf] = "variant"
-        else:
-            node[leaf] = "array<string>" if field.is_list else "string"
-    return tree
-
-
-def _struct_type(tree: dict) -> str:
-    members = (
-        f"{name}: {_struct_type(kind) if isinstance(kind, dict) else kind}"
-        for name, kind in tree.items()
-    )
-    return f"struct<{', '.join(members)}>"
+@built_once
+def _judged_record(entity: str) -> Column:
+    """A struct of the typed ``record`` and its ``problem``."""
+    shape = record_shape(entity)
 
+    def judged(record: Column, problem: Column) -> Column:
+        return F.struct(record.alias("record"), problem.cast("string").alias("problem"))
 
-@cache
-def _typed_record(entity: str) -> Column:
-    document = F.col("document")
-    columns = _typed_fields(document, SNAPSHOT_TABLES[entity].fields)
-    if entity == CARTS.entity:
-        lines = F.transform(
-            document[LINES_PATH], lambda line: F.struct(*_typed_fields(line, LINE_FIELDS))
+    def accept(record: Column) -> Column:
+        return F.when(record["id"].isNotNull(), judged(record, F.lit(None)))
+
+    def examine(document: Column) -> Column:
+        return using(
+            _converted(document, shape),
+            lambda record: judged(
+                record,
+                F.when(document.isNull(), MALFORMED)
+                .when(~json_values.is_present(document["id"]), MISSING_ID)
+                .when(_lost_a_number(document, record, shape), BAD_NUMBER),
+            ),
         )
-        columns.append(lines.alias("lines"))
-    return F.struct(*columns)
+
+    return F.coalesce(
+        using(conforming_document("payload", _spark_type(shape)), accept),
+        using(lenient_document("payload", _spark_type(shape, numbers_as="variant")), examine),
+    )
+
+
+def _converted(value: Column, shape: Shape) -> Column:
+    """A value with each of its numbers read from a variant."""
+    if isinstance(shape, dict):
+        return F.struct(*(_converted(value[name], shape[name]).alias(name) for name in shape))
+    if isinstance(shape, list):
+        return F.transform(value, lambda element: _converted(element, shape[0]))
+    return _NUMBER_READERS[shape](value) if shape in _NUMBER_READERS else value
 
 
-def _typed_fields(source: Column, fields: Sequence[Field]) -> list[Column]:
+def _lost_a_number(value: Column, converted: Column, shape: Shape) -> Column:
+    """True if the source has something for a numeric field that came out as null."""
+    if isinstance(shape, dict):
+        numeric = [name for name in shape if shape[name] not in ("string", "array<string>")]
+        return any_of(_lost_a_number(value[name], converted[name], shape[name]) for name in numeric)
+    if isinstance(shape, list):
+        lost = F.zip_with(value, converted, lambda one, other: _lost_a_number(one, other, shape[0]))
+        return F.array_contains(lost, True)
+    return converted.isNull() & json_values.is_present(value)
+
+
+@built_once
+def _flat_columns(entity: str) -> tuple[Column, ...]:
     columns = []
-    for field in fields:
-        value = _value_at(source, field)
+    for field in SNAPSHOT_TABLES[entity].fields:
+        value = F.col(f"judged.record.{field.path}")
         if field.is_list:
             value = F.concat_ws(",", value)
-        elif field.silver_type in _READERS:
-            value = _READERS[field.silver_type](value)
+        elif field.silver_type in _TEXT_READERS:
+            value = _TEXT_READERS[field.silver_type](value)
         columns.append(value.alias(field.name))
-    return columns
-
-
-@cache
-def _problem(entity: str) -> Column:
-    document, typed = F.col("document"), F.col("typed")
-    bad_number = _lost_a_number(document, typed, SNAPSHOT_TABLES[entity].fields)
     if entity == CARTS.entity:
-        bad_lines = F.zip_with(
-            document[LINES_PATH],
-            typed["lines"],
-            lambda line, typed_line: _lost_a_number(line, typed_line, LINE_FIELDS),
-        )
-        bad_number |= F.array_contains(bad_lines, True)
-    return (
-        F.when(document.isNull(), "malformed")
-        .when(~json_values.is_present(document["id"]), "missing_id")
-        .when(bad_number, "bad_number")
-    )
-
-
-def _lost_a_number(source: Column, typed: Column, fields: Sequence[Field]) -> Column:
-    """True if the source has a value for a numeric column that came out as null."""
-    return any_of(
-        typed[field.name].isNull() & json_values.is_present(_value_at(source, field))
-        for field in fields
-        if field.silver_type in _NUMBER_READERS
-    )
+        renamed = _spark_type([{field.name: field.silver_type for field in LINE_FIELDS}])
+        columns.append(F.col(f"judged.record.{LINES_PATH}").cast(renamed).alias("lines"))
+    return tuple(columns)
 
 
-def _value_at(source: Column, field: Field) -> Column:
-    return reduce(lambda parent, name: parent[name], field.path.split("."), source)
+def _shape_of(fields: Sequence[Field]) -> dict[str, Shape]:
+    shape: dict = {}
+    for field in fields:
+        *parents, leaf = field.path.split(".")
+        parent = reduce(lambda outer, name: outer.setdefault(name, {}), parents, shape)
+        text = "array<string>" if field.is_list else "string"
+        parent[leaf] = field.silver_type if field.silver_type in _NUMBER_READERS else text
+    return shape
+
+
+def _spark_type(shape: Shape, numbers_as: str | None = None) -> str:
+    if isinstance(shape, dict):
+        members = (f"{name}: {_spark_type(inner, numbers_as)}" for name, inner in shape.items())
+        return f"struct<{', '.join(members)}>"
+    if isinstance(shape, list):
+        return f"array<{_spark_type(shape[0], numbers_as)}>"
+    return numbers_as if numbers_as and shape in _NUMBER_READERS else shape

@@ -101,14 +101,19 @@ def daily_by_category(facts: DataFrame, products: DataFrame, calendar: DataFrame
 def day_over_day(facts: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each category's revenue on every day of the period, against the day and the week before."""
     daily = checkpoint(daily_by_category(facts, products, calendar))
-    every_day = daily.agg(F.sequence(F.min("full_date"), F.max("full_date"))).scalar()
-    grid = daily.select("category").distinct().withColumn("days", every_day)
-    grid = grid.select("category", F.explode("days").alias("full_date"))
-    filled = join_summary(grid, daily, ["category", "full_date"], "left").select(
+    loaded_days = F.collect_set("full_date").alias("days")
+    every_day = F.transform(
+        F.sequence(F.array_min("days"), F.array_max("days")),
+        lambda day: F.struct(day.alias("full_date"), F.array_contains("days", day).alias("loaded")),
+    )
+    grid = daily.select("category").distinct()
+    grid = grid.withColumn("period", daily.agg(loaded_days).select(every_day).scalar())
+    cells = grid.select("category", F.inline("period"))
+    filled = join_summary(cells, daily, ["category", "full_date"], "left").select(
         "category",
         "full_date",
         money.or_zero("net_revenue").alias("net_revenue"),
-        (F.count("net_revenue").over(Window.partitionBy("full_date")) > 0).alias("day_loaded"),
+        F.col("loaded").alias("day_loaded"),
     )
     series = Window.partitionBy("category").orderBy("full_date")
     previous = F.lag("net_revenue").over(series)

@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, wraps
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -26,6 +28,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load repeats the same few hundred pieces of generated code for every date.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -104,6 +107,18 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return list(in_parallel(spark, lambda step: step(), steps).values())
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Cache large column expressions; unlike with ``cache``, threads wait for the first build."""
+    cached, building = cache(build), Lock()
+
+    @wraps(build)
+    def get(*arguments) -> Result:
+        with building:
+            return cached(*arguments)
+
+    return get
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few Python tuples, such as the counts that a job reports."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))

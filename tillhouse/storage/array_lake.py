@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SnapshotNotFound
 from tillhouse.operators.documents import explode_records, with_document
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import measure, stack
 from tillhouse.operators.sequences import running_totals
 from tillhouse.schemas import ENTITIES
 from tillhouse.session import in_parallel, summary_frame
@@ -84,11 +84,11 @@ def _elements(files: DataFrame) -> DataFrame:
     file_key = [*_SNAPSHOT, "file"]
     not_an_array = F.raise_error(F.concat_ws(" ", F.lit("Not a JSON array:"), *file_key))
 
-    sizes = files.select(*file_key, F.coalesce(F.json_array_length("value"), not_an_array).alias("n"))
-    ends = running_totals(sizes, _SNAPSHOT, ["file"], {"end": F.col("n")})
-    starts = ends.select(*file_key, (F.col("end") - F.col("n")).alias("start"))
+    size = F.coalesce(F.json_array_length("value"), not_an_array).alias("n")
+    ends = running_totals(files.select(*file_key, size), _SNAPSHOT, ["file"], {"end": F.col("n")})
+    starts = measure(ends.select(*file_key, (F.col("end") - F.col("n")).alias("start")))
 
-    parsed = with_document(files.join(starts, file_key), "value", "array<variant>")
+    parsed = with_document(files.join(starts.for_join, file_key), "value", "array<variant>")
     texts, values = F.from_json("value", "array<string>"), F.coalesce("document", not_an_array)
     return explode_records(parsed, "value", texts, values, [*_SNAPSHOT, "start"]).select(
         *_SNAPSHOT, (F.col("start") + F.col("index")).alias("position"), "record_id", "payload"

@@ -134,6 +134,11 @@ class StoredTable:
         emptied = dict.fromkeys(map(str, partitions))
         self._commit(version, state | {"parts": state["parts"] | emptied})
 
+    def annotate(self, notes: Mapping[str, Any]) -> None:
+        """Change some ``notes`` and no rows."""
+        version, state = self._current()
+        self._commit(version, state | {"notes": {**state["notes"], **notes}})
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and unfinished writes, for a retention policy to expire."""
         in_use = set(self._current()[1]["parts"].values())

@@ -73,6 +73,11 @@ class Warehouse:
                 )
             return self._open[name]
 
+    def create_tables(self) -> None:
+        """Create all missing tables now, rather than on their first use."""
+        for name in TABLES:
+            self.table(name)
+
     def raw(self, name: str) -> StoredTable:
         return self.table(f"raw_{name}")
 

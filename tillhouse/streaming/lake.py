@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import measure, stack
 from tillhouse.plans.ingest import require_complete
 from tillhouse.refine.records import parse_records
 from tillhouse.refine.tables import all_copies, last_copies
@@ -43,13 +43,15 @@ CART_LINES = TableSchema(
 )
 
 _REQUEST = [*pages.PAGE, "request_id"]
+_STALE = "stale_snapshots"
 
 
 class PageLanding(StreamJob):
     """Lands a stream of API requests in bronze, each page once.
 
-    New pages are appended. A snapshot is written anew, from the kept requests, only if a better
-    answer displaces a landed one or a stop may have left half a batch behind.
+    New pages are appended as they come. A snapshot turns *stale* if a better answer displaces a
+    landed one, or if a stop may have left half a batch in it. ``settle`` then writes it anew from
+    the kept requests: once, however many batches found it so.
     """
 
     def __init__(self, root: str, bronze: Zone):
@@ -68,27 +70,34 @@ class PageLanding(StreamJob):
         known = self._pages.read(days)
         best = checkpoint(pages.best_attempts(known.unionByName(pages.measure_bodies(arrived))))
 
-        displaced = known.where("records > 0").join(best, _REQUEST, "left_anti")
-        doubtful = (arrived if interrupted else displaced).select("entity", "ingestion_date")
-        stale = doubtful.distinct().collect()
-        fresh = arrived.join(best.join(known, _REQUEST, "left_anti"), _REQUEST, "left_semi")
-        new_records = pages.as_bronze(pages.records_of(fresh))
-
-        def land(entity: str) -> None:
-            own = F.col("entity") == entity
-            redo = [day for name, day in stale if name == entity]
-            self.bronze.append(entity, new_records.where(own & ~F.col("ingestion_date").isin(redo)))
-            for day in redo:
-                answers = pages.best_attempts(on_date(self._requests.read(), day).where(own))
-                records = pages.as_bronze(pages.records_of(answers))
-                self.bronze.write(entity, day, records, finished=False)
-
-        in_parallel(self.spark, land, ENTITIES)
-        self._pages.replace(best, days, notes={LAST_BATCH: number})
+        landed = known.where("records > 0")
+        doubtful = arrived if interrupted else landed.join(best, _REQUEST, "left_anti")
+        stale = self._stale()
+        stale.update(doubtful.select("entity", "ingestion_date").distinct().collect())
+        if not interrupted:
+            firsts = best.where("records > 0").join(landed, pages.PAGE, "left_anti")
+            fresh = arrived.join(measure(firsts.select(_REQUEST)).for_join, _REQUEST, "left_semi")
+            self._append(pages.as_bronze(pages.records_of(fresh)))
+        self._pages.replace(best, days, notes={LAST_BATCH: number, _STALE: sorted(stale)})
+
+    def settle(self, *days: date) -> None:
+        """Rewrite the stale snapshots of some dates, or of all. Call this between batches."""
+
+        def rewrite(snapshot: tuple[str, date]) -> None:
+            entity, day = snapshot
+            kept = on_date(self._requests.read(), day).where(F.col("entity") == entity)
+            records = pages.as_bronze(pages.records_of(pages.best_attempts(kept)))
+            self.bronze.write(entity, day, records, finished=False)
+
+        stale = self._stale()
+        due = {(entity, day) for entity, day in stale if not days or day in days}
+        in_parallel(self.spark, rewrite, due)
+        self._pages.annotate({_STALE: sorted(stale - due)})
 
     def release(self, day: date) -> None:
         """Let refining read a date. Raises ``IncompletePull`` while pages are still missing."""
         require_complete(self._pages.read([day]), day)
+        self.settle(day)
         for entity in ENTITIES:
             self.bronze.finish(entity, day)
 
@@ -109,6 +118,17 @@ class PageLanding(StreamJob):
             .fillna(0, counts)
         )
 
+    def _append(self, records: DataFrame) -> None:
+        in_parallel(
+            self.spark,
+            lambda entity: self.bronze.append(entity, records.where(F.col("entity") == entity)),
+            ENTITIES,
+        )
+
+    def _stale(self) -> set[tuple[str, date]]:
+        noted = self._pages.notes.get(_STALE, [])
+        return {(entity, date.fromisoformat(day)) for entity, day in noted}
+
 
 class CartLineRefining(StreamJob):
     """Keeps cart lines current from a stream of bronze records; source order beats arrival."""

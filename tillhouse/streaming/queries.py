@@ -24,6 +24,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "stream")
     job = PageLanding(root, Lake(spark, root).bronze)
     replay(job.start, Dataset(spark, data_dir).table("api_pages"))
+    job.settle()
     return job.pulls()
 
 
