@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
@@ -61,13 +62,17 @@ def test_exact_quantiles(skewed, share):
     assert_same_rows(exact_quantile(skewed, ["name"], "value", share, "q"), expected)
 
 
-def test_a_long_chain_and_a_large_star_are_two_components(spark):
+def test_a_long_chain_and_a_large_star_are_two_components(spark, capsys):
     chain = random.Random(4).sample(range(-20, 180), 200)
     links = [*pairwise(chain), *((5000, leaf) for leaf in range(1000, 3000)), (7, 7), (900, 900)]
     found = connected_components(summary_frame(spark, links, "a bigint, b bigint"), "a", "b")
     expected = dict.fromkeys(range(-19, 180), -20) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
     assert dict(found.collect()) == expected
 
+    # An estimate that was squared in every iteration would have thousands of digits by now.
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[0-9.]+ KiB", capsys.readouterr().out)
+
 
 def test_rows_are_broadcast_only_while_their_bytes_fit(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 1000)

@@ -2,9 +2,9 @@
 
 import json
 from datetime import date
-from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import plain_lake, plain_star
 from tests.support.plain_lake import grouped
@@ -14,11 +14,13 @@ from tests.support.tables import assert_same_rows, frame, read_rows, rows_of, ru
 from tillhouse.clock import REPLAY_START
 from tillhouse.errors import IncompletePull, SnapshotNotFound
 from tillhouse.plain_sql import sql_for
+from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.tables import StoredTable
 from tillhouse.streaming import queries
 from tillhouse.streaming.batches import LAST_BATCH
 from tillhouse.streaming.lake import CartLineRefining, PageLanding
+from tillhouse.streaming.monitors import RunMonitor
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.star import CustomerVersions, ProductUpsert
 
@@ -26,8 +28,8 @@ DAY = date(2025, 1, 6)
 
 
 @pytest.fixture
-def crash(monkeypatch):
-    """Fails the second batch once, just before its last write, and starts the stream again."""
+def rough_replay(monkeypatch, tmp_path):
+    """Delivers rows out of order, restarts after each batch and crashes once in mid-batch."""
     replace, crashed = StoredTable.replace, []
 
     def failing_replace(table, *arguments, notes=None, **options):
@@ -36,25 +38,32 @@ def crash(monkeypatch):
             raise OSError("planned crash")
         return replace(table, *arguments, notes=notes, **options)
 
-    def restarting(start, *streams):
-        query = start(*streams)
-        try:
-            query.awaitTermination()
-        except Exception as error:
-            assert "planned crash" in str(error)
-            return start(*streams)
-        return query
+    def deliver(rows, inbox, turn):
+        rows.where(f"pmod(xxhash64(*), 3) = {turn}").write.mode("append").parquet(inbox)
+        return rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+
+    def replay(start, data, *tables):
+        for turn in range(3):
+            streams = [deliver(data.table(name), f"{tmp_path}/{name}", turn) for name in tables]
+            try:
+                start(*streams).awaitTermination()
+            except StreamingQueryException as error:
+                assert "planned crash" in str(error)
+                start(*streams).awaitTermination()
 
     monkeypatch.setattr(StoredTable, "replace", failing_replace)
-    monkeypatch.setattr(
-        queries, "replay", lambda start, *tables: replay(partial(restarting, start), *tables)
-    )
+    monkeypatch.setattr(queries, "replay", replay)
+
 
+@pytest.fixture(params=["small", "awkward", "empty"])
+def data_dir(request):
+    """The data that is full of edge cases also arrives in the roughest way."""
+    if request.param == "awkward":
+        request.getfixturevalue("rough_replay")
+    return request.getfixturevalue(f"{request.param}_dir")
 
-@pytest.mark.parametrize("crashes", [False, True], ids=["unbroken", "crashing"])
-def test_pages_land_once(spark, data_dir, request, crashes):
-    if crashes:
-        request.getfixturevalue("crash")
+
+def test_pages_land_once(spark, data_dir):
     requests, pull = read_rows(data_dir, "api_pages"), ("ingestion_date", "entity", "shard")
     records, expected = grouped(plain_lake.page_records(requests), *pull), []
     for key, (status,) in grouped(plain_lake.pulls(requests), *pull).items():
@@ -66,7 +75,7 @@ def test_pages_land_once(spark, data_dir, request, crashes):
     assert_same_rows(queries.stream_land_pages(spark, data_dir), expected)
 
 
-def test_the_last_copy_of_a_line_wins(spark, data_dir, crash):
+def test_the_last_copy_of_a_line_wins(spark, data_dir):
     lines = plain_lake.copies(
         plain_lake.parsed(read_rows(data_dir, "bronze_records")), "cart_items"
     )
@@ -76,7 +85,7 @@ def test_the_last_copy_of_a_line_wins(spark, data_dir, crash):
     assert_same_rows(queries.stream_refine_cart_lines(spark, data_dir), expected)
 
 
-def test_products_end_at_their_newest_snapshot(spark, data_dir, crash):
+def test_products_end_at_their_newest_snapshot(spark, data_dir):
     star, products = PlainStar(data_dir), read_rows(data_dir, "silver_products")
     given, seen = {row["product_id"]: row["product_key"] for row in star.products}, {}
     for day in dates_of(products):
@@ -91,7 +100,7 @@ def test_products_end_at_their_newest_snapshot(spark, data_dir, crash):
     assert all(key > max(given.values()) for name, key in keys.items() if name not in given)
 
 
-def test_lines_become_facts_once_their_header_is_there(spark, data_dir, crash):
+def test_lines_become_facts_once_their_header_is_there(spark, data_dir):
     star, silver = PlainStar(data_dir), plain_star.read_silver(data_dir)
     days = dates_of(silver["cart_items"])
     for day in days:
@@ -105,7 +114,7 @@ def test_lines_become_facts_once_their_header_is_there(spark, data_dir, crash):
     "query",
     [queries.stream_customer_versions, queries.stream_revenue_trend, queries.stream_run_monitor],
 )
-def test_a_crash_changes_no_result(spark, awkward_dir, crash, query):
+def test_a_crash_changes_no_result(spark, awkward_dir, rough_replay, query):
     assert_same_rows(query(spark, awkward_dir), run_sql(sql_for(query), awkward_dir))
 
 
@@ -159,3 +168,21 @@ def test_a_late_user_snapshot_splits_the_version_around_it(spark, tmp_path):
         job.take(frame(spark, "silver_users", [row]), number)
     history = job.history.read().selectExpr("day(valid_from)", "day(valid_to)", "city").collect()
     assert sorted(history) == [(1, 2, "z"), (2, 4, "a"), (4, 6, "b"), (6, 8, "a"), (8, None, "c")]
+
+
+def test_a_table_with_many_files_is_replayed_from_where_it_is(spark, awkward_dir, tmp_path):
+    data, batches = Dataset(spark, str(tmp_path)), []
+    events = Dataset(spark, awkward_dir).table("run_events")
+    events.repartition(6).write.parquet(data.path("run_events"))
+
+    class Recorder(RunMonitor):
+        def apply(self, batch, number):
+            batches.append([row.file for row in batch.collect()])
+
+    def start(stream, **trigger):
+        files = stream.selectExpr("_metadata.file_path AS file")
+        return Recorder(spark, f"{tmp_path}/job").start(files, **trigger)
+
+    replay(start, data, "run_events")
+    assert [len(set(batch)) for batch in batches] == [2, 2, 2]
+    assert sum(data.root in file for batch in batches for file in batch) == events.count()

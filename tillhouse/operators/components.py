@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import join_summary
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = checkpoint(edges.where("node != root").distinct())
     while not _is_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = materialize(_small_star(checkpoint(_large_star(edges))))
     return edges
 
 

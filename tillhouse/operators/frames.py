@@ -12,7 +12,8 @@ from tillhouse.session import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 
-_BYTES_PER_ROW = 48
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date")
 _CODE_LANES = 4096
 
 
@@ -70,8 +71,13 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint rows and take their size on the way, which Spark itself does not record."""
-    text = ", ".join(f"string({name})" for name in rows.columns)
-    size = F.expr(f"coalesce(sum(octet_length(concat_ws('', {text})) + {_BYTES_PER_ROW}), 0)")
+    lengths = (
+        f"coalesce(octet_length(string({name})), 0)"
+        for name, kind in rows.dtypes
+        if kind not in _FIXED_WIDTH
+    )
+    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
+    size = F.expr(f"coalesce(sum({' + '.join([str(fixed), *lengths])}), 0)")
     stored, figures = checkpoint_with(rows, count=F.count("*"), size=size)
     return Measured(stored, figures["count"], figures["size"] <= BROADCAST_BYTES)
 

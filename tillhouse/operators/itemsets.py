@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.baskets import Baskets, as_others, pick_next
 from tillhouse.operators.frames import Measured, join_summary, measure, stack
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, materialize
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> dict[int, DataFrame]:
@@ -31,7 +31,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> dict[int
         if in_large is not None:
             if size > 1:
                 counts = checkpoint(counts)
-                held = checkpoint(_among(in_large, frequent, members[:-1]))
+                held = materialize(_among(in_large, frequent, members[:-1]))
                 in_large = checkpoint(_large_candidates(baskets, held, counts, min_baskets))
             both = counts.unionByName(_count(in_large, members))
             counts = both.groupBy(*members).agg(F.sum("baskets").alias("baskets"))

@@ -33,6 +33,7 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     linked = measure(stack(weights).groupBy("item").agg(F.sum("weight").alias("strength")))
     total = max(baskets.names.count, 1)
     isolated = total - linked.count
+    store = checkpoint if baskets.large is None else materialize
 
     # All items get this much in an iteration, and isolated ones get nothing else.
     base = 1 / total
@@ -44,7 +45,7 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
         if linked.is_small:
             given = F.broadcast(given)
         received = _passed_on(given, edges, baskets.large)
-        scores = checkpoint(
+        scores = store(
             received.groupBy("item").agg(
                 F.sum("weight").alias("strength"), (F.sum("amount") * damping + base).alias("score")
             )

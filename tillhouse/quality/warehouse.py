@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import date_key, date_key_of
-from tillhouse.operators.frames import join_summary, measure
+from tillhouse.operators.frames import join_summary, measure, stack
 from tillhouse.operators.ranking import keep_last
 from tillhouse.operators.sequences import with_nearby
 from tillhouse.reports.joins import with_calendar
+from tillhouse.session import checkpoint
 from tillhouse.star.facts import FACT_KEY
 from tillhouse.storage.lake import ingestion_dates
 
@@ -88,36 +89,41 @@ def misattributed(facts: DataFrame, customers: DataFrame, calendar: DataFrame) -
     """Facts that point to another customer version than the one in force at the end of their day.
 
     A plain join on the key clears most facts, because their date lies in their own version's
-    period. Only the rest search the customer's periods, of which there is at most one per day.
+    period. Only for the rest is the version in force looked up.
     """
     starts = customers.withColumn("since", F.col("valid_from").cast("date"))
     daily = keep_last(starts, ["customer_id", "since"], ["valid_from", "customer_key"])
     until = F.lead("since").over(Window.partitionBy("customer_id").orderBy("since"))
-    periods = measure(
+    periods = checkpoint(
         daily.select("customer_id", "customer_key", "state", "since", until.alias("until"))
-    ).for_join
-    in_period = F.expr("full_date >= since AND (until IS NULL OR full_date < until)")
-
+    )
     versions = customers.selectExpr("customer_key", "customer_id", "state AS loaded_state").join(
         periods.select("customer_key", "since", "until"), "customer_key", "left"
     )
-    suspects = (
+    shown = ["order_key", "full_date", "customer_id", "customer_key"]
+    suspects = checkpoint(
         with_calendar(facts, calendar)
         .join(measure(versions).for_join, "customer_key")
-        .where(F.isnull("since") | ~in_period)
-        .drop("since", "until")
-    )
-    in_force = periods.withColumnsRenamed(
-        {"customer_id": "holder", "customer_key": "as_of_key", "state": "as_of_state"}
+        .where("since IS NULL OR full_date < since OR full_date >= until")
+        .select(*shown, "loaded_state", "net_amount")
     )
-    same_customer = F.col("customer_id") == F.col("holder")
-    return suspects.join(in_force, same_customer & in_period, "left").select(
-        "order_key",
-        "full_date",
-        "customer_id",
-        "customer_key",
-        "as_of_key",
+    day = ["customer_id", "full_date"]
+    in_force = _versions_in_force(suspects.select(day).distinct(), periods)
+    return join_summary(suspects, in_force, day).selectExpr(
+        *shown,
+        "version.customer_key AS as_of_key",
         "loaded_state",
-        "as_of_state",
+        "version.state AS as_of_state",
         "net_amount",
     )
+
+
+def _versions_in_force(days: DataFrame, periods: DataFrame) -> DataFrame:
+    """An as-of join as one sorted pass, in which a customer has at most two rows per day."""
+    starts = periods.selectExpr(
+        "customer_id", "since AS full_date", "struct(customer_key, state) AS version"
+    )
+    timeline = stack([starts, days.withColumn("asked", F.lit(True))], fill_missing=True)
+    so_far = Window.partitionBy("customer_id").orderBy("full_date", F.asc_nulls_first("asked"))
+    latest = F.last("version", ignorenulls=True).over(so_far)
+    return timeline.withColumn("version", latest).where("asked")

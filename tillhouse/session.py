@@ -77,7 +77,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: slower to set up, and much faster to read again."""
+    """Like ``checkpoint``, but as Parquet: slower to set up, and much faster to read again.
+
+    Loops that join their state to itself need this one. A checkpoint keeps Spark's size estimate,
+    and each such join squares it, until the arithmetic alone takes minutes. Files have a real size.
+    """
     folder = scratch_dir(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,6 +11,7 @@ from tillhouse.audit.runs import FAILED, run_history
 from tillhouse.functions import money
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.frames import stack
+from tillhouse.operators.ranking import keep_last
 from tillhouse.reports.joins import totals, with_calendar
 from tillhouse.schemas import MONEY_TOTAL, TableSchema
 from tillhouse.storage.tables import StoredTable
@@ -98,7 +99,7 @@ class RunMonitor(StreamJob):
         super().__init__(spark, root, self._watched)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = self._events.add(number, batch)
+        arrived = self._events.add(number, keep_last(batch, ["run_id", "status"], ["event_at"]))
         newest, first_run, last_run = arrived.agg(
             F.max("event_at"), F.min("run_id"), F.max("run_id")
         ).first()

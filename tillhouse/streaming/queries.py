@@ -1,7 +1,7 @@
 """Ready-made replays of a dataset through each streaming job, in scratch space.
 
-Rows arrive out of order in several batches, with a stop and a restart after each. What is
-returned is the job's stored table at the end.
+Rows arrive in several batches, with a stop and a restart in between. What is returned is the
+job's stored table at the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land API responses as they come; show what each pull has landed and if it is complete."""
     root = scratch_dir(spark, "stream")
     job = PageLanding(root, Lake(spark, root).bronze)
-    replay(job.start, Dataset(spark, data_dir).table("api_pages"))
+    replay(job.start, Dataset(spark, data_dir), "api_pages")
     job.settle()
     return job.pulls()
 
@@ -31,7 +31,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refine_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart lines refined from arriving bronze records, with bad records set aside."""
     job = CartLineRefining(spark, scratch_dir(spark, "stream"))
-    replay(job.start, Dataset(spark, data_dir).table("bronze_records"))
+    replay(job.start, Dataset(spark, data_dir), "bronze_records")
     return job.lines()
 
 
@@ -39,38 +39,37 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension with each product's newest arriving snapshot."""
     data = Dataset(spark, data_dir)
     job = ProductUpsert(spark, scratch_dir(spark, "stream"), data.path("dim_product"))
-    replay(job.start, data.table("silver_products"))
+    replay(job.start, data, "silver_products")
     return leading_with(job.dimension.read().drop("created_at"), "product_id")
 
 
 def stream_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history by snapshot date, with late snapshots fitted into their place."""
     job = CustomerVersions(spark, scratch_dir(spark, "stream"))
-    replay(job.start, Dataset(spark, data_dir).table("silver_users"))
+    replay(job.start, Dataset(spark, data_dir), "silver_users")
     return job.history.read()
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the silver dates, merged from lines and headers that arrive independently."""
     data = Dataset(spark, data_dir)
-    lines, carts = data.tables("silver_cart_items", "silver_carts")
     warehouse = data.working_copy("dim_customer", "dim_product", "fact_orders")
     job = FactUpsert(scratch_dir(spark, "stream"), warehouse, lambda: REPLAY_START)
-    replay(job.start_both, lines, carts)
-    booked = warehouse.table("fact_orders").read(list(map(date_key_of, ingestion_dates(lines))))
-    return leading_with(booked, *FACT_KEY)
+    replay(job.start_both, data, "silver_cart_items", "silver_carts")
+    date_keys = [date_key_of(day) for day in ingestion_dates(data.table("silver_cart_items"))]
+    return leading_with(warehouse.table("fact_orders").read(date_keys), *FACT_KEY)
 
 
 def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, units and revenue per date and category, added up as facts arrive."""
     data = Dataset(spark, data_dir)
     job = RevenueTrend(scratch_dir(spark, "stream"), *data.tables("dim_product", "dim_date"))
-    replay(job.start, data.table("fact_orders"))
+    replay(job.start, data, "fact_orders")
     return job.totals.read()
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that failed, were slow, got stuck or never reported their start."""
     job = RunMonitor(spark, scratch_dir(spark, "stream"))
-    replay(job.start, Dataset(spark, data_dir).table("run_events"))
+    replay(job.start, Dataset(spark, data_dir), "run_events")
     return job.alerts()

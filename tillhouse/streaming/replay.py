@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,24 +10,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import scratch_dir
+from tillhouse.sources.dataset import Dataset
 
-DELIVERIES = 3
+BATCHES = 3
 
+_POLL_SECONDS = 0.05
 
-def replay(
-    start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = DELIVERIES
-) -> None:
-    """Feed every row of the tables to ``start``, which takes one stream per table.
 
-    Rows are dealt into deliveries by a hash, so they come in no useful order. The job stops after
-    each delivery and resumes from its stored progress for the next.
+def replay(start: Callable[..., StreamingQuery], data: Dataset, *tables: str) -> None:
+    """Feed every row of the named tables to ``start``, which takes one stream per table.
+
+    The job is stopped after its first batch and resumes from its stored progress for the rest, so
+    a job that could not survive a restart shows it at once rather than at its first outage.
+    """
+    streams = [as_stream(data, name) for name in tables]
+    # The first batch starts at once, and the second would not be due until tomorrow.
+    query = start(*streams, processingTime="1 day")
+    try:
+        while not query.lastProgress and query.isActive:
+            query.awaitTermination(_POLL_SECONDS)
+    finally:
+        query.stop()
+    query.awaitTermination()
+    start(*streams).awaitTermination()
+
+
+def as_stream(data: Dataset, name: str, batches: int = BATCHES) -> DataFrame:
+    """A table as a stream of about ``batches`` batches, straight from its own files.
+
+    A batch consists of whole files, so a table with too few is first copied into smaller ones.
     """
-    spark = tables[0].sparkSession
-    inboxes = [scratch_dir(spark, "inbox") for _ in tables]
-    for delivery in range(deliveries):
-        streams = []
-        for rows, inbox in zip(tables, inboxes, strict=True):
-            is_due = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)) == delivery
-            rows.where(is_due).write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
-        start(*streams).awaitTermination()
+    rows, path = data.table(name), data.path(name)
+    if len(rows.inputFiles()) < batches:
+        per_task = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        path = scratch_dir(data.spark, name)
+        rows.write.option("maxRecordsPerFile", math.ceil((per_task or 1) / batches)).parquet(path)
+        rows = data.spark.read.schema(rows.schema).parquet(path)
+    per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    reader = data.spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
