@@ -7,7 +7,11 @@ from tests.support.tables import write_dataset
 from tillhouse.session import SHARED_DIR_SETTING, build_session
 
 SETTINGS = {
+    # Spark's fixed costs per task and per query dominate on small tables.
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.shuffle.partitions": "4",
     # Small inputs stay in several partitions, so that work is split as it is on a cluster.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -18,9 +22,12 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    shared = {SHARED_DIR_SETTING: str(tmp_path_factory.mktemp("shared"))}
+    folders = {
+        SHARED_DIR_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
     # Each task gets a second attempt, as it would on a cluster.
-    session = build_session("local[*,2]", SETTINGS | shared)
+    session = build_session("local[*,2]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -38,8 +38,11 @@ def test_daily_operation(spark, tmp_path, source, capsys):
     assert booked_dates(spark, tmp_path) == [20200615, 20250106]
 
     assert command(tmp_path, "publish") == 0
-    assert command(tmp_path, "sql", "SELECT category, net_revenue FROM revenue_by_category") == 0
-    assert command(tmp_path, "sql", "SELECT run_id, status FROM pipeline_runs") == 0
+    for statement in (
+        "SELECT category, net_revenue FROM analytics.revenue_by_category",
+        "SELECT pipeline_run_id, status FROM audit.pipeline_runs",
+    ):
+        assert command(tmp_path, "sql", statement) == 0
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|kitchen|18.00|" in printed and "|1|success|" in printed and "|2|failed|" in printed
 

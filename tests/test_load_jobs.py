@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -11,12 +12,13 @@ from tests.support.plain_lake import grouped
 from tests.support.plain_star import PlainStar, cents, dates_of, on, revenue
 from tests.support.tables import assert_same_rows, frame, rows_of, run_sql
 from tillhouse.clock import REPLAY_START, schedule
-from tillhouse.errors import ConstraintViolation
+from tillhouse.errors import ConstraintViolation, UnfinishedLoad
 from tillhouse.plain_sql import sql_for
 from tillhouse.plans import publish, queries
 from tillhouse.plans.load import WarehouseLoad, load_pending
 from tillhouse.reports import queries as reports
 from tillhouse.schemas import SNAPSHOT_TABLES
+from tillhouse.star import dimensions
 from tillhouse.storage.lake import TableSnapshots
 from tillhouse.storage.warehouse import TABLES, Warehouse
 
@@ -25,14 +27,14 @@ LINE = {"cart_id": 5, "product_id": 8, "quantity": 1}
 LINE |= {"price": 3.0, "total": 3.0, "discounted_total": 2.0}
 
 
-def silver(spark, *lines):
+def silver(spark, *lines, day=DAY):
     rows = {
         "products": [{"product_id": 8}],
         "users": [{"user_id": 3}],
         "carts": [{"cart_id": 5, "user_id": 3}],
         "cart_items": lines,
     }
-    stamps = {"ingestion_date": DAY, "ingested_at": REPLAY_START}
+    stamps = {"ingestion_date": day, "ingested_at": REPLAY_START}
     return TableSnapshots(
         {name: frame(spark, f"silver_{name}", [r | stamps for r in rows[name]]) for name in rows}
     )
@@ -103,6 +105,10 @@ def test_a_stopped_date_is_completed_with_its_first_clock_and_only_once(spark, t
     warehouse = Warehouse(spark, str(tmp_path))
     assert (warehouse.read("dim_customer").count(), warehouse.read("fact_orders").count()) == (1, 0)
 
+    next_day = DAY + timedelta(days=1)
+    with pytest.raises(UnfinishedLoad):
+        WarehouseLoad(warehouse, silver(spark, day=next_day), next_day, later[DAY]).run()
+
     counts = load_pending(warehouse, snapshots, later)[DAY]
     assert (counts.versions_opened, counts.facts_inserted) == (0, 1)
     assert warehouse.read("fact_orders").first().loaded_at == REPLAY_START
@@ -126,6 +132,13 @@ def test_a_broken_constraint_stops_the_load_before_any_write(spark, tmp_path, li
     assert all(warehouse.read(name).isEmpty() for name in TABLES)
 
 
+def test_one_failing_write_keeps_all_the_others_out_of_sight(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with patch.object(dimensions, "merge_customers", side_effect=OSError), pytest.raises(OSError):
+        WarehouseLoad(warehouse, silver(spark, LINE), DAY, REPLAY_START).run()
+    assert all(warehouse.read(name).isEmpty() for name in TABLES)
+
+
 def test_the_quarantine_says_why_and_a_rerun_replaces_it(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
 
@@ -199,7 +212,6 @@ def test_publishing_again_replaces_the_reports(spark, tmp_path):
     WarehouseLoad(warehouse, silver(spark, LINE), DAY, REPLAY_START).run()
     publish.publish_reports(warehouse)
 
-    Warehouse(spark, str(tmp_path)).register_views()
     assert [row.total_orders for row in spark.table("revenue_overview").collect()] == [1]
     joined = "fact_orders JOIN dim_date ON order_date_key = date_key"
     assert tuple(spark.sql(f"SELECT full_date, net_amount FROM {joined}").first()) == (DAY, 2)

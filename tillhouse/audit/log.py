@@ -16,14 +16,16 @@ from tillhouse.audit.runs import COUNTERS, FAILED, RUNNING, SUCCESS, run_history
 from tillhouse.schemas import RUN_EVENTS
 from tillhouse.storage.files import Journal
 
+EVENT_DDL = f"{RUN_EVENTS.ddl}, ingestion_date date"
+
 
 class RunLog:
     """The runs of one warehouse, numbered from 1 in the order in which they started."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._starts = Journal(spark, f"{path}/starts")
-        self._ends = Journal(spark, f"{path}/ends")
+        self.folders = [f"{path}/starts", f"{path}/ends"]
+        self._starts, self._ends = (Journal(spark, folder) for folder in self.folders)
         for journal in (self._starts, self._ends):
             journal.folder.create()
 
@@ -43,8 +45,7 @@ class RunLog:
         return Run(self._ends, event, day, clock)
 
     def events(self) -> DataFrame:
-        reader = self._spark.read.schema(f"{RUN_EVENTS.ddl}, ingestion_date date")
-        return reader.json([self._starts.folder.path, self._ends.folder.path], mode="FAILFAST")
+        return self._spark.read.json(self.folders, EVENT_DDL, mode="FAILFAST")
 
     def runs(self) -> DataFrame:
         """One row per run in its latest state."""

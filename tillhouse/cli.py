@@ -26,6 +26,7 @@ from tillhouse.sources.live_api import scan_api, shop_pulls
 from tillhouse.sources.pages import DEFAULT_POLICY
 from tillhouse.star.facts import delete_dates
 from tillhouse.storage.array_lake import ArrayLake
+from tillhouse.storage.catalog import register_schemas
 from tillhouse.storage.database import Database
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.warehouse import Warehouse
@@ -98,9 +99,10 @@ class Commands:
         delete_dates(self.warehouse, self.options.dates)
 
     def publish(self) -> None:
-        """Refresh the six dashboard reports and the flat table of order lines."""
+        """Refresh the dashboard reports, the flat table of order lines and the catalog."""
         publish.publish_reports(self.warehouse)
         publish.publish_order_lines(self.warehouse)
+        register_schemas(self.warehouse, self.log)
 
     def export(self) -> None:
         """Reload the four raw tables in a relational database."""
@@ -110,9 +112,8 @@ class Commands:
         mirror.export_latest(Database(self.spark, self.options.jdbc_url, credentials), silver)
 
     def sql(self) -> None:
-        """Query the warehouse's tables, the stored reports and pipeline_runs by name."""
-        self.warehouse.register_views()
-        self.log.runs().createOrReplaceTempView("pipeline_runs")
+        """Query the schemas raw, analytics and audit."""
+        register_schemas(self.warehouse, self.log)
         self.spark.sql(self.options.statement).show(self.options.rows, truncate=False)
 
     def _policy(self) -> FetchPolicy:

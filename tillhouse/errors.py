@@ -38,6 +38,10 @@ class ConstraintViolation(DataError):
     """A silver snapshot breaks a warehouse constraint, so nothing was loaded."""
 
 
+class UnfinishedLoad(DataError):
+    """The load of another date stopped midway, and must be completed before this one."""
+
+
 def outcome_of(step: Callable[..., Result], *arguments) -> Result | DataError:
     """Run the step of one date among many: its ``DataError`` is returned, so others can go on."""
     try:

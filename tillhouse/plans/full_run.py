@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -16,7 +16,7 @@ from tillhouse.plans.ingest import ingest_date
 from tillhouse.plans.load import LoadCounts, WarehouseLoad, load_pending
 from tillhouse.plans.refine import refine_date
 from tillhouse.schemas import SOURCE_NAME
-from tillhouse.session import in_parallel, job_pool
+from tillhouse.session import in_parallel, job_pool, wait_for
 from tillhouse.sources.fetching import FetchPolicy
 from tillhouse.sources.pages import DEFAULT_POLICY
 from tillhouse.storage.lake import Lake, Snapshots, Zone
@@ -63,7 +63,7 @@ class DailyRun:
     def _complete(self, run: Run, earlier: Sequence[tuple[date, Future]] = ()) -> LoadCounts:
         day, clock = run.day, run.clock
         with run:
-            _wait_for(other for other_day, other in earlier if other_day == day)
+            wait_for(other for other_day, other in earlier if other_day == day)
             landed = ingest_date(self.requests_for(day), self.lake.bronze, day, self.policy)
             run.count(extracted_rows=sum(landed.values()))
             refine_date(self.lake.bronze, self.lake.silver, day, clock)
@@ -75,7 +75,8 @@ class DailyRun:
                 quarantine=self.quarantine,
                 source_name=self.source_name,
             )
-            _wait_for(other for _, other in earlier)
+            # An earlier run that crashed, rather than met bad data, stops this one too.
+            wait_for(other for _, other in earlier)
             counts = load.run()
             run.count(
                 inserted_rows=counts.raw_rows + counts.facts_inserted + counts.facts_updated,
@@ -99,9 +100,3 @@ def rebuild(
     usable = {day: times[day] for day in times if not isinstance(refined[day], DataError)}
     outcomes = refined | load_pending(warehouse, silver, usable)
     return {day: error for day, error in outcomes.items() if isinstance(error, DataError)}
-
-
-def _wait_for(runs: Iterable[Future]) -> None:
-    """A run that crashed may have left its date half loaded, so its error stops this one too."""
-    for run in runs:
-        run.result()

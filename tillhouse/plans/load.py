@@ -1,7 +1,8 @@
 """Load: from silver to the raw tables and the star.
 
-Every table changes in a single step, and doing a step again changes nothing. A load that stops
-anywhere is therefore completed by running it again with the same clock.
+A load has three steps. ``stage`` validates the date and writes its raw tables and dimensions out of
+sight, ``commit`` makes them current, and ``book`` merges the facts. Doing a step again changes
+nothing, so a load that stops anywhere is completed by running it again with the same clock.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ConstraintViolation, DataError, outcome_of
+from tillhouse.errors import ConstraintViolation, DataError, UnfinishedLoad, outcome_of
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import CART_ITEMS, SNAPSHOT_TABLES, SOURCE_NAME, SnapshotTable
-from tillhouse.session import together
+from tillhouse.session import job_pool, together, wait_for
 from tillhouse.star import dimensions, facts, raw
 from tillhouse.storage.lake import Snapshots
+from tillhouse.storage.tables import StagedWrites, StoredTable
 from tillhouse.storage.warehouse import BEGUN, FINISHED, REFUSED, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -71,33 +73,59 @@ class WarehouseLoad:
             raw_rows=sum(found.fit_rows for found in self._found.values()),
             skipped_tables=[name for name, found in self._found.items() if not found.fit_rows],
         )
+        self._writes = StagedWrites()
 
-    def run(self, before_facts: Callable[[date], None] | None = None) -> LoadCounts:
-        """Do all steps. ``before_facts`` is called once the dimensions are stored."""
-        progress = self.warehouse.progress
+    def run(self) -> LoadCounts:
+        self.stage()
+        self.commit()
+        self.book()
+        return self.counts
+
+    def stage(self) -> None:
+        """Write everything but the facts, or raise ``ConstraintViolation`` and write nothing."""
         next_raw = {name: self._next_raw(name) for name in SNAPSHOT_TABLES}
         booked = {name: facts.booked_on(rows, self.day) for name, rows in next_raw.items()}
         bad_lines = self._unloadable_lines(booked)
         if problems := self._problems(bad_lines):
-            progress.record(self.day, REFUSED, self.clock)
+            self.warehouse.progress.record(self.day, REFUSED, self.clock)
             raise ConstraintViolation(f"{self.day}: {'; '.join(problems)}")
 
-        progress.record(self.day, BEGUN, self.clock)
         replaced = [name for name in SNAPSHOT_TABLES if name not in self.counts.skipped_tables]
         together(
             self.warehouse.spark,
             partial(self._store_customers, booked["users"]),
             partial(self._store_products, booked["products"]),
             partial(self._store_quarantine, bad_lines),
-            partial(dimensions.add_dates, self.warehouse.table("dim_date"), [self.day]),
-            *(partial(self.warehouse.raw(name).replace, next_raw[name]) for name in replaced),
+            partial(dimensions.add_dates, self._staged("dim_date"), [self.day]),
+            *(partial(self._staged(f"raw_{name}").replace, next_raw[name]) for name in replaced),
+        )
+
+    def commit(self) -> None:
+        """Make the staged tables current, unless another date still needs the present ones."""
+        if others := self.warehouse.progress.interrupted().keys() - {self.day}:
+            raise UnfinishedLoad(f"{self.day}: resume the load of {min(others)} first")
+        self.warehouse.progress.record(self.day, BEGUN, self.clock)
+        self._writes.commit()
+
+    def book(self) -> None:
+        """Merge the raw lines into the facts of this date."""
+        merged = facts.merge_facts(
+            self.warehouse.table("fact_orders"),
+            match_raw_lines(self.warehouse, self.day),
+            [self.day],
+            self.clock,
+            self.source_name,
         )
-        if before_facts:
-            before_facts(self.day)
-        self._store_facts()
-        progress.record(self.day, FINISHED, self.clock)
+        found = self._found[CART_ITEMS.name]
+        raw_lines = found.fit_rows or self.warehouse.raw(CART_ITEMS.name).read().count()
+        bad_lines = self.counts.set_aside[CART_ITEMS.name] - found.unfit_rows
+        self.counts.facts_inserted, self.counts.facts_updated = merged.inserted, merged.updated
+        self.counts.unmatched_lines = raw_lines - bad_lines - merged.inserted - merged.updated
+        self.warehouse.progress.record(self.day, FINISHED, self.clock)
         logger.info("Loaded %s: %s", self.day, self.counts)
-        return self.counts
+
+    def _staged(self, name: str) -> StoredTable:
+        return self._writes.to(self.warehouse.table(name))
 
     def _problems(self, bad_lines: DataFrame | None) -> list[str]:
         problems = []
@@ -142,12 +170,12 @@ class WarehouseLoad:
 
     def _store_products(self, products: DataFrame) -> None:
         self.counts.products_added = dimensions.merge_products(
-            self.warehouse.table("dim_product"), products, {self.day: self.clock}
+            self._staged("dim_product"), products, {self.day: self.clock}
         )
 
     def _store_customers(self, users: DataFrame) -> None:
         self.counts.versions_closed, self.counts.versions_opened = dimensions.merge_customers(
-            self.warehouse.table("dim_customer"), users, {self.day: self.clock}
+            self._staged("dim_customer"), users, {self.day: self.clock}
         )
 
     def _store_quarantine(self, bad_lines: DataFrame | None) -> None:
@@ -160,7 +188,7 @@ class WarehouseLoad:
         ]
         if self.quarantine and bad_lines is not None:
             offenders.append(_quarantined(bad_lines, CART_ITEMS, F.lit(facts.BAD_MEASURE)))
-        quarantine = self.warehouse.table("quarantine")
+        quarantine = self._staged("quarantine")
         if not offenders:
             quarantine.drop_partitions([self.day])
             return
@@ -168,20 +196,6 @@ class WarehouseLoad:
         unfit[CART_ITEMS.name] += stored["rows"] - sum(unfit.values())
         self.counts.set_aside = unfit
 
-    def _store_facts(self) -> None:
-        merged = facts.merge_facts(
-            self.warehouse.table("fact_orders"),
-            match_raw_lines(self.warehouse, self.day),
-            [self.day],
-            self.clock,
-            self.source_name,
-        )
-        found = self._found[CART_ITEMS.name]
-        raw_lines = found.fit_rows or self.warehouse.raw(CART_ITEMS.name).read().count()
-        bad_lines = self.counts.set_aside[CART_ITEMS.name] - found.unfit_rows
-        self.counts.facts_inserted, self.counts.facts_updated = merged.inserted, merged.updated
-        self.counts.unmatched_lines = raw_lines - bad_lines - merged.inserted - merged.updated
-
 
 def match_raw_lines(warehouse: Warehouse, day: date) -> DataFrame:
     """The raw lines, whichever date they were pulled on, matched for booking under ``day``."""
@@ -199,28 +213,37 @@ def load_pending(
     clocks: Mapping[date, datetime],
     *,
     quarantine: bool = False,
-    before_facts: Callable[[date], None] | None = None,
+    before_facts: Callable[[date], None] = lambda day: None,
 ) -> dict[date, LoadCounts | DataError]:
     """Load the dates that were neither finished nor refused yet, oldest first.
 
-    A refused date doesn't hold up later ones. After a stop, calling this again completes the
-    interrupted date with the clock that it began with.
+    A refused date doesn't hold up later ones. After a stop, calling this again first completes
+    the interrupted date with the clock that it began with. Staging doesn't depend on the facts,
+    so it overlaps with booking the date before. ``before_facts`` is called after each commit.
     """
-    pending = {}
-    for day in sorted(clocks):
-        state, clock = warehouse.progress.latest(day) or (BEGUN, clocks[day])
-        if state == BEGUN:
-            pending[day] = clock
+    known = warehouse.progress.loads()
+    pending = warehouse.progress.interrupted()
+    pending |= {day: clocks[day] for day in sorted(clocks) if day not in known}
     if not pending:
         return {}
     found = raw.inspect_snapshots({name: silver.read(name, *pending) for name in SNAPSHOT_TABLES})
 
     outcomes: dict[date, LoadCounts | DataError] = {}
-    for day, clock in pending.items():
-        load = WarehouseLoad(
-            warehouse, silver, day, clock, quarantine=quarantine, findings=found[day]
-        )
-        outcomes[day] = outcome_of(load.run, before_facts)
+    with job_pool(warehouse.spark) as submit:
+        bookings = []
+        for day, clock in pending.items():
+            load = WarehouseLoad(
+                warehouse, silver, day, clock, quarantine=quarantine, findings=found[day]
+            )
+            if refusal := outcome_of(load.stage):
+                outcomes[day] = refusal
+                continue
+            wait_for(bookings)
+            load.commit()
+            before_facts(day)
+            bookings.append(submit(load.book))
+            outcomes[day] = load.counts
+        wait_for(bookings)
     return outcomes
 
 

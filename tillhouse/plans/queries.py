@@ -19,14 +19,14 @@ from tillhouse.clock import REPLAY_START, REPLAY_STEP, schedule
 from tillhouse.errors import BadRecords, DataError, IncompletePull, outcome_of
 from tillhouse.functions import money
 from tillhouse.functions.dates import date_key, date_key_of, date_literal
-from tillhouse.operators.frames import greatest_of, stack
+from tillhouse.operators.frames import greatest_of, leading_with, stack
 from tillhouse.plans import mirror, publish
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.full_run import DailyRun, rebuild
 from tillhouse.plans.ingest import ingest_date
 from tillhouse.plans.load import LoadCounts, load_pending
 from tillhouse.plans.refine import refine_date
-from tillhouse.reports.joins import with_calendar
+from tillhouse.reports.joins import summed, totals, with_calendar
 from tillhouse.schemas import ENTITIES, MONEY_TOTAL, SNAPSHOT_TABLES
 from tillhouse.session import in_parallel, scratch_dir, summary_frame
 from tillhouse.sources.dataset import Dataset
@@ -147,17 +147,21 @@ def job_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: int = 2)
         load_pending(warehouse, silver, clocks, before_facts=stop)
     restarted = Warehouse(spark, warehouse.root)
     load_pending(restarted, silver, clocks)
-    return (
-        restarted.read("fact_orders")
+
+    booked = restarted.read("fact_orders")
+    orders = booked.groupBy("order_date_key").agg(F.count_distinct("order_id").alias("orders"))
+    new_lines = F.when(F.col("customer_key") > last_given_version, F.col("lines")).otherwise(0)
+    versions = (
+        summed(booked, "order_date_key", "customer_key")
         .groupBy("order_date_key")
         .agg(
-            F.count("*").alias("lines"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_key").alias("customer_versions"),
-            F.count_if(F.col("customer_key") > last_given_version).alias("new_version_lines"),
-            money.total("net_amount").alias("net_revenue"),
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("customer_versions"),
+            F.sum(new_lines).alias("new_version_lines"),
+            *totals("net_revenue"),
         )
     )
+    return leading_with(orders.join(versions, "order_date_key"), "order_date_key", "lines")
 
 
 def job_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,9 +247,7 @@ def job_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.count_distinct("customer_key").alias("customer_versions"),
-            F.sum("quantity").alias("units_sold"),
-            money.total("discount_amount").alias("discount_given"),
-            money.total("net_amount").alias("net_revenue"),
+            *totals("units_sold", "discount_given", "net_revenue"),
         )
     )
 
@@ -295,12 +297,12 @@ def raw_snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         ]
     )
-    totals = held.groupBy("ingestion_date", "table_name").agg(
+    figures = held.groupBy("ingestion_date", "table_name").agg(
         F.max("held").alias("held_date"),
         F.count("*").alias("row_count"),
         money.total("amount").alias("amount_sum"),
     )
-    return actions.join(totals, ["ingestion_date", "table_name"], "left").fillna({"row_count": 0})
+    return actions.join(figures, ["ingestion_date", "table_name"], "left").fillna({"row_count": 0})
 
 
 def raw_database_export(

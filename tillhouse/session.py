@@ -94,6 +94,12 @@ def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
         yield lambda work, *args: pool.submit(inheritable_thread_target(spark)(work), *args)
 
 
+def wait_for(jobs: Iterable[Future]) -> None:
+    """Return once all jobs have succeeded, or raise the error of the first that did not."""
+    for job in jobs:
+        job.result()
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -7,9 +7,11 @@ make up the table. Readers see the old state until that entry exists. Nothing is
 
 from __future__ import annotations
 
+import operator
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,8 +33,10 @@ class StoredTable:
     never changed. A copy of a large fact table thus costs nothing until a date is rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_commit: Callable = operator.call):
         self.spark = spark
+        self.path = path
+        self._on_commit = on_commit
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, self._folder / "_journal")
         self._loaded: tuple[int, dict] = (0, {})
@@ -66,7 +70,7 @@ class StoredTable:
         pieces = []
         if folders:
             reader = self.spark.read.schema(f"{schema.ddl}, {_WRITE_ID} string")
-            pieces.append(reader.option("basePath", self._folder.path).parquet(*folders))
+            pieces.append(reader.option("basePath", self.path).parquet(*folders))
         if state["seed"]:
             seed = self.spark.read.schema(schema.ddl).parquet(state["seed"])
             if partitions is not None:
@@ -78,6 +82,22 @@ class StoredTable:
             return summary_frame(self.spark, [], schema.ddl)
         return stack(piece.selectExpr(*schema.columns) for piece in pieces)
 
+    def as_sql(self) -> str:
+        """A query for the rows as they are now, which needs nothing but Spark SQL to run."""
+        state, schema = self._current()[1], self.schema
+        column, parts = schema.partition_by, state["parts"]
+        typed = ", ".join(f"CAST({name} AS {kind}) {name}" for name, kind in schema.columns.items())
+        nulls = ", ".join(f"CAST(NULL AS {kind}) {name}" for name, kind in schema.columns.items())
+        pieces = []
+        if folders := [folder for folder in parts.values() if folder]:
+            outer = f"'{column}=', {column}, '/', " if column else ""
+            in_use = f"concat({outer}'{_WRITE_ID}=', {_WRITE_ID}) IN ({_sql_list(folders)})"
+            pieces.append(f"SELECT {typed} FROM parquet.`{self.path}` WHERE {in_use}")
+        if state["seed"]:
+            kept = f"{column} NOT IN ({_sql_list(parts)})" if column and parts else "true"
+            pieces.append(f"SELECT {typed} FROM parquet.`{state['seed']}` WHERE {kept}")
+        return " UNION ALL ".join(pieces) or f"SELECT {nulls} WHERE false"
+
     def last_key(self) -> int:
         """The highest surrogate key ever stored, so that keys of deleted rows aren't reused."""
         state = self._current()[1]
@@ -108,11 +128,11 @@ class StoredTable:
             aggregates["last_key"] = F.greatest(F.max(schema.surrogate), F.lit(self.last_key()))
         version, state = self._current()
 
-        observation, write_id = Observation(), uuid.uuid4().hex
+        observation, write_id = Observation(), f"w{uuid.uuid4().hex}"
         observed = rows.observe(observation, *(agg.alias(name) for name, agg in aggregates.items()))
         levels = [schema.partition_by, _WRITE_ID] if schema.partition_by else [_WRITE_ID]
         stored = observed.selectExpr(*schema.columns, f"'{write_id}' AS {_WRITE_ID}")
-        stored.write.mode("append").partitionBy(*levels).parquet(self._folder.path)
+        stored.write.mode("append").partitionBy(*levels).parquet(self.path)
         measured = observation.get
 
         written = self._folders_of(write_id)
@@ -148,13 +168,13 @@ class StoredTable:
     def _current(self) -> tuple[int, dict]:
         version = len(self._journal)
         if not version:
-            raise FileNotFoundError(f"There is no table at {self._folder.path}")
+            raise FileNotFoundError(f"There is no table at {self.path}")
         if version != self._loaded[0]:
             self._loaded = (version, self._journal.read(version))
         return self._loaded
 
     def _commit(self, based_on: int, state: dict) -> None:
-        self._journal.add(based_on + 1, state)
+        self._on_commit(partial(self._journal.add, based_on + 1, state))
 
     def _among(self, values: Collection[str]) -> Column:
         schema = self.schema
@@ -171,3 +191,22 @@ class StoredTable:
         if not self.schema.partition_by:
             return {_WHOLE_TABLE: name for name in found}
         return {name.split("/")[0].partition("=")[2]: name for name in found}
+
+
+class StagedWrites:
+    """Writes to several tables, one each, that no reader sees before all of them have succeeded."""
+
+    def __init__(self) -> None:
+        self._commits: list[Callable[[], None]] = []
+
+    def to(self, table: StoredTable) -> StoredTable:
+        """The table, with its next change held back until ``commit``."""
+        return StoredTable(table.spark, table.path, self._commits.append)
+
+    def commit(self) -> None:
+        while self._commits:
+            self._commits.pop()()
+
+
+def _sql_list(values: Collection[str]) -> str:
+    return ", ".join(f"'{value}'" for value in values)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, datetime
-from threading import Lock
+from threading import Lock, RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,23 +30,27 @@ class LoadProgress:
     """How far the load of each date has come. A restart needs nothing else to find its place."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+        self._journal = Journal(spark, path)
+        self._lock = RLock()
 
     def record(self, day: date, state: str, clock: datetime) -> None:
-        journal = self._journal(day)
-        journal.add(len(journal) + 1, {"state": state, "clock": clock.isoformat()})
+        with self._lock:
+            loads = self.loads() | {day: (state, clock)}
+            self._journal.add(len(self._journal) + 1, {str(key): loads[key] for key in loads})
 
-    def latest(self, day: date) -> tuple[str, datetime] | None:
-        """The state and clock of the date's last load; None if there never was one."""
-        journal = self._journal(day)
-        if not (entries := len(journal)):
-            return None
-        entry = journal.read(entries)
-        return entry["state"], datetime.fromisoformat(entry["clock"])
+    def loads(self) -> dict[date, tuple[str, datetime]]:
+        """The state and the clock of each date's last load."""
+        with self._lock:
+            entries = len(self._journal)
+            latest = self._journal.read(entries) if entries else {}
+        return {
+            date.fromisoformat(day): (state, datetime.fromisoformat(clock))
+            for day, (state, clock) in latest.items()
+        }
 
-    def _journal(self, day: date) -> Journal:
-        return Journal(self._spark, f"{self._path}/{day}")
+    def interrupted(self) -> dict[date, datetime]:
+        """The date, if any, whose load has changed tables without finishing, with its clock."""
+        return {day: clock for day, (state, clock) in self.loads().items() if state == BEGUN}
 
 
 class Warehouse:
@@ -90,15 +94,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def report(self, name: str) -> DataFrame:
-        return StoredTable(self.spark, self._report_path(name)).read()
-
-    def register_views(self) -> None:
-        """Let SQL text name every table and stored report, in the state they have now."""
-        for name in TABLES:
-            self.read(name).createOrReplaceTempView(name)
-        for name in Folder(self.spark, self._report_path("")).find("*"):
-            self.report(name).createOrReplaceTempView(name)
+    def reports(self) -> dict[str, StoredTable]:
+        """The derived tables that have been stored, by name."""
+        names = Folder(self.spark, self._report_path("")).find("*")
+        return {name: StoredTable(self.spark, self._report_path(name)) for name in names}
 
     def _report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
