@@ -118,7 +118,10 @@ def test_a_crash_changes_no_result(spark, awkward_dir, rough_replay, query):
     assert_same_rows(query(spark, awkward_dir), run_sql(sql_for(query), awkward_dir))
 
 
-def test_a_better_answer_displaces_a_landed_one_and_only_whole_dates_are_released(spark, tmp_path):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_better_answer_wins_and_only_whole_dates_are_released(spark, tmp_path, adaptive):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     bronze = Lake(spark, str(tmp_path)).bronze
     job = PageLanding(f"{tmp_path}/job", bronze)
     first, *rest = request_log(DAY, products=[{"id": 1}])

@@ -73,7 +73,8 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where a lost executor cannot take them."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined to its own input.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
