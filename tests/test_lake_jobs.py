@@ -103,6 +103,16 @@ def test_a_failed_rerun_leaves_the_earlier_result(spark, lake):
     assert [row.product_id for row in lake.silver.read("products", MONDAY).collect()] == [1]
 
 
+def test_a_write_that_dies_is_never_read_and_costs_no_earlier_snapshot(spark, lake):
+    land(lake, MONDAY, products=[{"id": 1}])
+    dying = spark.range(9).selectExpr("array(id) seq", "IF(id < 8, '{}', raise_error('x')) payload")
+    for day in (MONDAY, TUESDAY):
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            lake.bronze.write("products", day, dying)
+    assert stored(lake, "products", MONDAY) == [{"id": 1}]
+    assert lake.bronze.dates() == [MONDAY]
+
+
 def test_a_date_that_was_never_landed_cannot_be_refined(lake):
     with pytest.raises(SnapshotNotFound):
         refine_date(lake.bronze, lake.silver, MONDAY, REPLAY_START)

@@ -9,7 +9,16 @@ from tillhouse.operators import merge
 from tillhouse.refine import queries as refine
 from tillhouse.reports import queries as reports
 from tillhouse.sources.dataset import Dataset
-from tillhouse.star.facts import FACT_KEY, delete_dates
+from tillhouse.star.facts import FACT_KEY, delete_dates, match_lines
+
+NO_BROADCASTS_AND_TINY_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture
@@ -54,6 +63,29 @@ def test_a_merge_shuffles_and_sorts_once(spark, awkward_dir, plan_of):
         assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
+def test_a_hot_account_cart_and_product_are_each_split_over_tasks(spark, plan_of):
+    session = spark.newSession()
+    for name, value in NO_BROADCASTS_AND_TINY_PARTITIONS.items():
+        session.conf.set(name, value)
+
+    def table(*columns):
+        return session.range(0, 90_000, 1, 8).selectExpr(*columns)
+
+    def hot(remainder):
+        return f"IF(id % 3 = {remainder}, 0, id)"
+
+    day, amounts = "current_date() ingestion_date", ("price", "total", "discounted_total")
+    measures = ["1 quantity", *(f"rand() {name}" for name in amounts)]
+    matched = match_lines(
+        table(day, f"{hot(0)} cart_id", f"{hot(1)} product_id", *measures),
+        table(day, "id cart_id", f"{hot(0)} user_id"),
+        table("id customer_key", "string(id) customer_id", "true is_current"),
+        table("id product_key", "string(id) product_id"),
+    )
+    assert {row.outcome for row in matched.collect()} == {"loaded"}
+    assert plan_of(matched).count("skew=true") == 3
+
+
 def test_undoing_a_date_rewrites_no_facts(spark, awkward_dir):
     warehouse = Dataset(spark, awkward_dir).working_copy()
     files = warehouse.read("fact_orders").inputFiles()

@@ -49,6 +49,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run in this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -57,7 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:

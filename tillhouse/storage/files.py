@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,14 +48,33 @@ class Folder:
         """Add a one-line JSON file that appears whole or not at all, and never replaces one."""
         if self.has(name):
             raise FileExistsError(f"Another writer has already added {self / name}")
-        draft = self._make_path(self / f".draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._make_path(self / draft), False)
         try:
             stream.write(json.dumps(content, default=str).encode() + b"\n")
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._make_path(self / name)):
-            raise OSError(f"Could not add {self / name}")
+        self._rename(draft, name)
+
+    def replace(self, name: str, write: Callable[[str], None]) -> None:
+        """Make a subfolder hold just what ``write`` stores at the new path that it is given.
+
+        Earlier content stays in place until the write has succeeded, and is then kept under
+        ``_replaced``, where Spark's readers don't look.
+        """
+        if not self.has(name):
+            write(self / name)
+            return
+        change = uuid.uuid4().hex
+        write(self / f"_incoming/{change}")
+        self._rename(name, f"_replaced/{name}/{change}")
+        self._rename(f"_incoming/{change}", name)
+
+    def _rename(self, name: str, new_name: str) -> None:
+        target = self._make_path(self / new_name)
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._make_path(self / name), target):
+            raise OSError(f"Could not rename {self / name} to {new_name}")
 
 
 class Journal:

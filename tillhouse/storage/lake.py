@@ -52,12 +52,12 @@ class Zone:
         """Replace one snapshot, even with no rows, and leave the other dates alone.
 
         A snapshot can be read only once it is finished, so a write that stops halfway is never
-        mistaken for a small snapshot.
+        mistaken for a small snapshot, and never costs the date its earlier one.
         """
         columns = [column for column in self._schemas[name].columns if column != "ingestion_date"]
-        writer = rows.selectExpr(*columns).write.mode("overwrite").format(self._format)
+        writer = rows.selectExpr(*columns).write.format(self._format)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
-        writer.save(self.folder / snapshot_folder(name, day))
+        self.folder.replace(snapshot_folder(name, day), writer.save)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the snapshots of their dates, for a writer that calls ``finish`` later."""

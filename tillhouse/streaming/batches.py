@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import TableSchema
+from tillhouse.storage.files import Folder
 from tillhouse.storage.tables import StoredTable
 
 LAST_BATCH = "last_batch"
@@ -50,18 +51,18 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self._folder = Folder(spark, path)
         self._ddl: str | None = None
 
     def add(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as read back."""
-        folder = f"{self._path}/batch={number}"
-        rows.write.mode("overwrite").parquet(folder)
+        name = f"batch={number}"
+        self._folder.replace(name, rows.write.parquet)
         self._ddl = TableSchema.of(rows).ddl
-        return self._spark.read.schema(self._ddl).parquet(folder)
+        return self._spark.read.schema(self._ddl).parquet(self._folder / name)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of earlier batches. Filters skip files by their Parquet statistics."""
         reader = self._spark.read.schema(self._ddl) if self._ddl else self._spark.read
-        rows = reader.parquet(self._path)
+        rows = reader.parquet(self._folder.path)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")

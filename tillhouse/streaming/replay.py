@@ -24,8 +24,8 @@ def replay(start: Callable[..., StreamingQuery], data: Dataset, *tables: str) ->
     a job that could not survive a restart shows it at once rather than at its first outage.
     """
     streams = [as_stream(data, name) for name in tables]
-    # The first batch starts at once, and the second would not be due until tomorrow.
-    query = start(*streams, processingTime="1 day")
+    # The first batch starts at once, and the second would not be due for decades.
+    query = start(*streams, processingTime="36500 days")
     try:
         while not query.lastProgress and query.isActive:
             query.awaitTermination(_POLL_SECONDS)
