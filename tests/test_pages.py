@@ -1,5 +1,6 @@
 from tests.support import plain_lake
 from tests.support.tables import assert_same_rows, read_rows, rows_of
+from tillhouse.operators import frames
 from tillhouse.sources import queries
 
 
@@ -9,6 +10,12 @@ def test_records_are_those_of_each_pages_answer(spark, data_dir):
     assert plain_lake.parsed(records) == plain_lake.page_records(read_rows(data_dir, "api_pages"))
 
 
+def test_too_many_second_answers_to_broadcast(spark, awkward_dir, monkeypatch):
+    expected = rows_of(queries.source_page_records(spark, awkward_dir))
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    assert_same_rows(queries.source_page_records(spark, awkward_dir), expected)
+
+
 def test_pulls_count_their_lost_and_short_pages(spark, data_dir):
     expected = plain_lake.pulls(read_rows(data_dir, "api_pages"))
     assert_same_rows(queries.source_pull_completeness(spark, data_dir), expected)

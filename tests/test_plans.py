@@ -9,6 +9,7 @@ from tillhouse.operators import merge
 from tillhouse.refine import queries as refine
 from tillhouse.reports import queries as reports
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.queries import source_page_records
 from tillhouse.star.facts import FACT_KEY, delete_dates, match_lines
 
 NO_BROADCASTS_AND_TINY_PARTITIONS = {
@@ -51,6 +52,10 @@ def test_refining_parses_once_and_drops_repeats_before_its_shuffle(
     assert "EqualTo(entity," in plan
 
 
+def test_page_bodies_are_not_shuffled(spark, awkward_dir, plan_of):
+    assert "hashpartitioning" not in plan_of(source_page_records(spark, awkward_dir))
+
+
 def test_a_merge_shuffles_and_sorts_once(spark, awkward_dir, plan_of):
     facts, history = Dataset(spark, awkward_dir).tables("fact_orders", "dim_customer")
     upserted = merge.upsert(

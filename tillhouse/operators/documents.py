@@ -4,7 +4,7 @@ Spark's readers stop after the first value and ignore what follows. So a text is
 element of an array, and counts only if an end mark comes straight after it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def conforming_document(text: str, struct_type: str) -> Column:
+def conforming_document(text: Column | str, struct_type: str) -> Column:
     """A JSON object as a struct; null unless it is well-formed and each field has its type."""
     marked = f"{struct_type.removesuffix('>')}, {_END_MARK}: boolean>"
     framed = F.concat(F.lit(f'{{"{_PARTS}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
@@ -45,7 +45,7 @@ def conforming_document(text: str, struct_type: str) -> Column:
     return using(frame, first_part)
 
 
-def lenient_document(text: str, schema: str) -> Column:
+def lenient_document(text: Column | str, schema: str) -> Column:
     """JSON as the type ``schema``, where a field of the wrong kind is null by itself.
 
     The whole is null if the text is not well-formed or not of the schema's outer kind, such as an
@@ -66,28 +66,43 @@ def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
     return evaluate_once(rows, "document", lenient_document(text, schema))
 
 
-def explode_records(
-    rows: DataFrame, source: str, texts: Column, values: Column, keep: list[str]
-) -> DataFrame:
-    """One row per element of a JSON array, with its ``index``, ``record_id`` and ``payload``.
+def arrays_type(fields: Sequence[str], element: str, *others: str) -> str:
+    """The type of an object whose ``fields`` are arrays of ``element``."""
+    members = [*(f"{name}: array<{element}>" for name in fields), *others]
+    return f"struct<{', '.join(members)}>"
 
-    The array is read twice from the column ``source``. ``texts``, from ``from_json``, keeps an
-    object's field order and the difference between 4 and 4.0, and is preferred. But it drops the
-    quotes of a bare string and shortens fractions to doubles; such an element is spelled from
-    its variant in ``values`` instead. That is slow, so only doubtful sources are checked for it.
+
+def array_elements(text: Column, fields: Sequence[str], pick: Callable[[Column], Column]) -> Column:
+    """The elements of an array in a JSON object; null if there is no such array.
+
+    ``pick`` chooses the array among the object's ``fields``. An element has its ``copy`` from
+    ``from_json``, which is quick and keeps the order of fields and the difference between 4 and
+    4.0. But that drops the quotes of a bare string and shortens fractions to doubles. The rare
+    texts with either are read as variants too, which gives such elements a ``correction``.
     """
-    elements = F.arrays_zip(texts.alias("text"), values.alias("value"))
-    exploded = rows.withColumn("_doubtful", _has_inexact_number(F.col(source))).select(
-        *keep, "_doubtful", F.posexplode(elements).alias("index", "element")
-    )
-    text, value = F.col("element.text"), F.col("element.value")
-    shortened = F.col("_doubtful") & (F.to_json(F.try_parse_json(text)) != F.to_json(value))
-    faithful = json_values.is_object(value) & ~shortened
-    return exploded.select(
+    copies = pick(F.from_json(text, arrays_type(fields, "string")))
+    objects = pick(conforming_document(text, arrays_type(fields, "struct<>")))
+    values = pick(lenient_document(text, arrays_type(fields, "variant")))
+
+    def corrected(value: Column, copy: Column) -> Column:
+        copy = F.when(json_values.is_object(value), copy)
+        is_faithful = F.to_json(F.try_parse_json(copy)).eqNullSafe(F.to_json(value))
+        correction = F.when(~is_faithful, F.to_json(value))
+        return F.struct(copy.alias("copy"), correction.alias("correction"))
+
+    is_plain = F.forall(objects, lambda one: one.isNotNull()) & ~_has_inexact_number(text)
+    plain = F.arrays_zip(copies.alias("copy"), F.array().cast("array<string>").alias("correction"))
+    return F.when(is_plain, plain).otherwise(F.zip_with(values, copies, corrected))
+
+
+def explode_records(rows: DataFrame, elements: Column, keep: Sequence[str]) -> DataFrame:
+    """One row for each of the ``array_elements``, with ``index``, ``record_id`` and ``payload``."""
+    allow_repeated_keys(rows.sparkSession)
+    return rows.select(*keep, F.posexplode(elements).alias("index", "element")).select(
         *keep,
         "index",
-        json_values.as_integer(F.try_variant_get(value, "$.id", "variant")).alias("record_id"),
-        F.when(faithful, text).otherwise(F.to_json(value)).alias("payload"),
+        conforming_document("element.copy", "struct<id: bigint>")["id"].alias("record_id"),
+        F.coalesce("element.correction", "element.copy").alias("payload"),
     )
 
 
@@ -96,4 +111,4 @@ def _has_inexact_number(text: Column) -> Column:
     return F.exists(
         F.regexp_extract_all(text, F.lit(_LONG_NUMBER), 0),
         lambda number: number.contains(".") & (number.try_cast("double").cast("string") != number),
-    ).eqNullSafe(True)
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import IncompletePull
 from tillhouse.schemas import ENTITIES
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, together
 from tillhouse.sources import pages
 from tillhouse.sources.fetching import FetchPolicy
 from tillhouse.storage.lake import Zone, on_date
@@ -27,8 +27,11 @@ def ingest_date(
     a missing or incomplete pull raises ``IncompletePull`` before anything is written.
     """
     requests = on_date(requests, day)
-    received = require_complete(pages.measured_pages(requests, policy), day)
-    records = pages.as_bronze(pages.page_records(requests, policy))
+    received, records = together(
+        bronze.spark,
+        lambda: require_complete(pages.measured_pages(requests, policy), day),
+        lambda: pages.as_bronze(pages.page_records(requests, policy)),
+    )
     in_parallel(
         bronze.spark,
         lambda entity: bronze.write(entity, day, records.where(F.col("entity") == entity)),

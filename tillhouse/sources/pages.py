@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values
-from tillhouse.operators.documents import explode_records, with_document
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators import documents
+from tillhouse.operators.documents import arrays_type
+from tillhouse.operators.frames import evaluate_once, join_summary, measure
 from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.sequences import exact_quantile
 from tillhouse.schemas import ENTITIES
-from tillhouse.session import checkpoint
+from tillhouse.session import built_once, checkpoint
 from tillhouse.sources.fetching import HTTP_OK, FetchPolicy
 
 PULL = ["ingestion_date", "entity", "shard"]
@@ -46,25 +47,31 @@ def best_attempts(tried: DataFrame) -> DataFrame:
 
 def measure_bodies(tried: DataFrame) -> DataFrame:
     """Replace each body by its number of ``records`` and the ``stated_total`` of its pull."""
-    measures = {
-        "records": F.coalesce(F.array_size(_own_array(F.col("document"))), F.lit(0)),
-        "stated_total": json_values.as_integer(F.col("document.total")),
-    }
-    return _parsed(tried).withColumns(measures).drop("document", "body")
+    documents.allow_repeated_keys(tried.sparkSession)
+    measured = evaluate_once(tried, "figures", _body_figures())
+    return measured.select("*", "figures.*").drop("figures", "body")
 
 
 def records_of(answers: DataFrame) -> DataFrame:
     """One row per record of each answer. A malformed body gives none, never some."""
-    arrays = ", ".join(f"{entity} array<string>" for entity in ENTITIES)
-    values = _own_array(F.col("document"))
-    texts = F.when(values.isNotNull(), _own_array(F.from_json("body", arrays)))
-    records = explode_records(_parsed(answers), "body", texts, values, PAGE)
+    records = documents.explode_records(answers, _body_records(), PAGE)
     return records.withColumnRenamed("index", "page_index")
 
 
 def page_records(requests: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The records of every collection, taking each page once."""
-    return records_of(best_attempts(attempts(requests, policy).where("answered")))
+    """The records of every collection, taking each page once.
+
+    Second answers are found without their bodies. While they are few, no body is ever shuffled.
+    """
+    answered = attempts(requests, policy).where("answered")
+    pages = answered.groupBy(*PAGE).agg(
+        F.count("*").alias("answers"), F.min(F.struct("attempt", "request_id")).alias("first")
+    )
+    repeated = measure(pages.where("answers > 1").selectExpr(*PAGE, "first.request_id AS chosen"))
+    if not repeated.is_small:
+        return records_of(best_attempts(answered))
+    marked = answered.join(repeated.for_join, PAGE, "left")
+    return records_of(marked.where("chosen IS NULL OR chosen = request_id"))
 
 
 def as_bronze(records: DataFrame) -> DataFrame:
@@ -142,9 +149,29 @@ def _succeeded(policy: FetchPolicy) -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK) & (F.col("attempt") <= policy.attempts)
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    arrays = ", ".join(f"{entity}: array<variant>" for entity in ENTITIES)
-    return with_document(pages, "body", f"struct<total: variant, {arrays}>")
+@built_once
+def _body_figures() -> Column:
+    """Records are only skipped over, unless something in the body has an unexpected type."""
+
+    def figures(body: Column, total: Column) -> Column:
+        records = F.coalesce(F.array_size(_own_array(body)), F.lit(0))
+        return F.struct(records.alias("records"), total.alias("stated_total"))
+
+    return F.coalesce(
+        documents.using(
+            documents.conforming_document("body", arrays_type(ENTITIES, "struct<>", "total: long")),
+            lambda body: F.when(body.isNotNull(), figures(body, body["total"])),
+        ),
+        documents.using(
+            documents.lenient_document("body", arrays_type(ENTITIES, "variant", "total: variant")),
+            lambda body: figures(body, json_values.as_integer(body["total"])),
+        ),
+    )
+
+
+@built_once
+def _body_records() -> Column:
+    return documents.array_elements(F.col("body"), ENTITIES, _own_array)
 
 
 def _own_array(body: Column) -> Column:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import SnapshotNotFound
-from tillhouse.operators.documents import explode_records, with_document
+from tillhouse.operators.documents import array_elements, explode_records
 from tillhouse.operators.frames import measure, stack
 from tillhouse.operators.sequences import running_totals
 from tillhouse.schemas import ENTITIES
@@ -88,8 +89,9 @@ def _elements(files: DataFrame) -> DataFrame:
     ends = running_totals(files.select(*file_key, size), _SNAPSHOT, ["file"], {"end": F.col("n")})
     starts = measure(ends.select(*file_key, (F.col("end") - F.col("n")).alias("start")))
 
-    parsed = with_document(files.join(starts.for_join, file_key), "value", "array<variant>")
-    texts, values = F.from_json("value", "array<string>"), F.coalesce("document", not_an_array)
-    return explode_records(parsed, "value", texts, values, [*_SNAPSHOT, "start"]).select(
+    as_object = F.concat(F.lit('{"records":'), "value", F.lit("}"))
+    found = F.coalesce(array_elements(as_object, ["records"], itemgetter("records")), not_an_array)
+    placed = files.join(starts.for_join, file_key)
+    return explode_records(placed, found, [*_SNAPSHOT, "start"]).select(
         *_SNAPSHOT, (F.col("start") + F.col("index")).alias("position"), "record_id", "payload"
     )
