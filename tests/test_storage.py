@@ -15,7 +15,13 @@ from tillhouse.clock import REPLAY_START
 from tillhouse.errors import SnapshotNotFound
 from tillhouse.operators import merge
 from tillhouse.schemas import ENTITIES, PRODUCTS, TableSchema
-from tillhouse.session import SHARED_DIR_SETTING, scratch_dir, shared_dir, summary_frame
+from tillhouse.session import (
+    SHARED_DIR_SETTING,
+    in_parallel,
+    scratch_dir,
+    shared_dir,
+    summary_frame,
+)
 from tillhouse.star.raw import to_raw
 from tillhouse.storage.array_lake import ArrayLake
 from tillhouse.storage.database import in_process_database
@@ -95,6 +101,13 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert (len(second), second.read(11)) == (11, {"by": "first"})
 
 
+def test_threads_that_read_one_journal_agree_on_its_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(1, 21):
+        journal.add(number, {})
+        assert set(in_parallel(spark, lambda _: len(journal), range(8)).values()) == {number}
+
+
 def test_scratch_space_is_in_the_shared_folder_which_a_cluster_must_name(spark):
     assert scratch_dir(spark, "x").startswith(spark.conf.get(SHARED_DIR_SETTING))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -78,7 +78,7 @@ class Folder:
 
 
 class Journal:
-    """An append-only series of JSON entries, numbered from 1, with a single writer."""
+    """An append-only series of JSON entries, numbered from 1: one writer, many readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
@@ -86,14 +86,15 @@ class Journal:
 
     def __len__(self) -> int:
         """Entries have no gaps, so a few probes find the last one without listing them all."""
-        step = 1
+        length, step = self._known, 1
         while step:
-            if self.folder.has(self._name(self._known + step)):
-                self._known += step
+            if self.folder.has(self._name(length + step)):
+                length += step
                 step *= 2
             else:
                 step //= 2
-        return self._known
+        self._known = length
+        return length
 
     def read(self, number: int) -> dict:
         return self.folder.read_json(self._name(number))

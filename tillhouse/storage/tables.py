@@ -169,9 +169,10 @@ class StoredTable:
         version = len(self._journal)
         if not version:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        if version != self._loaded[0]:
-            self._loaded = (version, self._journal.read(version))
-        return self._loaded
+        loaded = self._loaded
+        if version != loaded[0]:
+            self._loaded = loaded = (version, self._journal.read(version))
+        return loaded
 
     def _commit(self, based_on: int, state: dict) -> None:
         self._on_commit(partial(self._journal.add, based_on + 1, state))
