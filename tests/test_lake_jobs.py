@@ -72,6 +72,16 @@ def test_bronze_keeps_every_field_repeat_and_place(lake):
     assert json.dumps(stored(lake, "users", MONDAY)) == json.dumps(users)
 
 
+def test_very_long_records_arrive_whole(lake):
+    # The JSON parser's default limit for one string is 20 million characters.
+    products = [{"id": 1, "title": "x" * 20_100_000}]
+    carts = [{"id": 1, "products": [{"id": number, "quantity": "4"} for number in range(100_000)]}]
+    land(lake, MONDAY, products=products, carts=carts)
+    refine_date(lake.bronze, lake.silver, MONDAY, REPLAY_START)
+    assert lake.silver.read("products", MONDAY).selectExpr("length(title)").first() == (20_100_000,)
+    assert lake.silver.read("cart_items", MONDAY).selectExpr("sum(quantity)").first() == (400_000,)
+
+
 def test_a_rerun_replaces_its_own_date_even_with_nothing(lake):
     for day in (MONDAY, TUESDAY):
         land(lake, day, products=[{"id": day.day}])

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_values
 from tillhouse.operators.frames import evaluate_once
 
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _PARTS = "tillhouse_parts"
 _END_MARK = "tillhouse_end_of_document"
 _LONG_NUMBER = "[0-9.]{16,}"
 _STANDARD_JSON = {
+    **ANY_STRING_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
@@ -80,7 +83,7 @@ def array_elements(text: Column, fields: Sequence[str], pick: Callable[[Column],
     4.0. But that drops the quotes of a bare string and shortens fractions to doubles. The rare
     texts with either are read as variants too, which gives such elements a ``correction``.
     """
-    copies = pick(F.from_json(text, arrays_type(fields, "string")))
+    copies = pick(F.from_json(text, arrays_type(fields, "string"), ANY_STRING_LENGTH))
     objects = pick(conforming_document(text, arrays_type(fields, "struct<>")))
     values = pick(lenient_document(text, arrays_type(fields, "variant")))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SnapshotNotFound
 from tillhouse.functions.dates import date_literal
+from tillhouse.operators.documents import ANY_STRING_LENGTH
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import ENTITIES, SNAPSHOT_TABLES, TableSchema
 from tillhouse.session import summary_frame
@@ -89,7 +90,7 @@ class Zone:
         if not snapshots:
             return summary_frame(self.spark, [], ddl)
         reader = self.spark.read.format(self._format).schema(ddl)
-        reader = reader.options(basePath=self.folder / name, mode="FAILFAST")
+        reader = reader.options(basePath=self.folder / name, mode="FAILFAST", **ANY_STRING_LENGTH)
         return reader.load([self.folder / snapshot for snapshot in snapshots])
 
 
