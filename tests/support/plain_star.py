@@ -6,12 +6,15 @@ import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 
 from tests.support.tables import read_rows
 from tillhouse.schemas import SNAPSHOT_TABLES
 
 MEASURES = ("quantity", "unit_price", "gross_amount", "net_amount", "discount_amount")
 
+_read_once = cache(read_rows)
+
 
 def key_of(day: date) -> int:
     return int(day.isoformat().replace("-", ""))
@@ -67,7 +70,7 @@ def read_silver(data_dir: str) -> dict[str, list[dict]]:
 
 def joined_facts(data_dir: str, *dimensions: str) -> list[dict]:
     """The facts that have a row in each named dimension, with its columns."""
-    facts = read_rows(data_dir, "fact_orders")
+    facts = _read_once(data_dir, "fact_orders")
     for name in dimensions:
         key = name.replace("dim_", "") + "_key"
         rows = {row[key]: row for row in read_rows(data_dir, name)}

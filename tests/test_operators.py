@@ -74,12 +74,15 @@ def test_a_long_chain_and_a_large_star_are_two_components(spark, capsys):
     assert re.search(r"sizeInBytes=[0-9.]+ KiB", capsys.readouterr().out)
 
 
-def test_rows_are_broadcast_only_while_their_bytes_fit(spark, monkeypatch):
+def test_rows_are_broadcast_only_while_their_bytes_fit(spark, monkeypatch, capsys):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 1000)
     narrow, wide = (
         frames.measure(spark.range(3).withColumn("x", F.lit("x" * n))) for n in (1, 400)
     )
     assert (narrow.count, narrow.is_small, wide.count, wide.is_small) == (3, True, 3, False)
+    for side, join in ((narrow, "BroadcastHashJoin"), (wide, "SortMergeJoin")):
+        spark.range(9).join(side.for_join, "id").explain()
+        assert join in capsys.readouterr().out
 
 
 def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):

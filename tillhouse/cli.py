@@ -143,6 +143,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail warehouse on Spark")
     parser.add_argument("--root", required=True, help="folder of the lake, warehouse and run log")
+    parser.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting that replaces a recommended one",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -173,8 +180,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.set)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
-        options.command(Commands(SparkSession.getActiveSession() or build_session(), options))
+        options.command(Commands(spark, options))
     except DataError as error:
         logger.error("%s", error)
         return 1

@@ -19,6 +19,7 @@ def full_name(first: str, last: str) -> Column:
 
 
 def age_segment(age: str) -> Column:
+    """The age band, which stands in for the customer tier that the source lacks."""
     years = F.col(age)
     segment = F.when(years.isNull(), UNKNOWN_SEGMENT)
     for label, end in AGE_SEGMENTS:

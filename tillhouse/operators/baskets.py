@@ -44,6 +44,7 @@ class Baskets:
         self.ordinary = materialize(listed.drop("basket"))
 
     def count(self) -> int:
+        """The number of baskets."""
         return self.ordinary.count() + self.large_count
 
     def join_in_tiles(self, rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -62,6 +63,7 @@ def pick_next(rows: DataFrame, name: str) -> DataFrame:
 
 
 def as_others(rows: DataFrame) -> DataFrame:
+    """The second side of a join that pairs each ``item`` with an ``other``."""
     return rows.withColumnRenamed("item", "other")
 
 

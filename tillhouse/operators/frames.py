@@ -65,8 +65,11 @@ class Measured:
 
     @property
     def for_join(self) -> DataFrame:
-        """The rows, marked for a broadcast if they fit; otherwise the join shuffles as usual."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows, marked for a broadcast if they fit and for a shuffle if they don't.
+
+        Left to itself Spark might broadcast them anyway, since its estimates ignore ``explode``.
+        """
+        return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
 def measure(rows: DataFrame) -> Measured:

@@ -22,6 +22,7 @@ LOAD = "load_number"
 ACTION = "action"
 KEPT, INSERTED, UPDATED, CLOSED = "kept", "inserted", "updated", "closed"
 
+# Enough lanes to keep any cluster busy, and room for four trillion new rows in one load.
 KEY_LANES = 2**16
 KEYS_PER_LOAD = 2**42
 

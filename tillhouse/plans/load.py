@@ -76,6 +76,7 @@ class WarehouseLoad:
         self._writes = StagedWrites()
 
     def run(self) -> LoadCounts:
+        """Do all three steps."""
         self.stage()
         self.commit()
         self.book()

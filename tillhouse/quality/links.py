@@ -24,6 +24,7 @@ class ForeignKey:
     dated: bool = False
 
     def link(self, column: str) -> str:
+        """SQL for either end of this key, in the one shape that all keys share."""
         day = "ingestion_date" if self.dated else "DATE '1970-01-01'"
         return f"struct('{self.name}' AS relation, {day} AS day, {column} AS value)"
 

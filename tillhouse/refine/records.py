@@ -45,6 +45,7 @@ def parse_records(bronze: DataFrame, entity: str) -> DataFrame:
 
 
 def record_shape(entity: str) -> Shape:
+    """The declared fields of an entity's records, nested as in the source."""
     shape = _shape_of(SNAPSHOT_TABLES[entity].fields)
     return shape | {LINES_PATH: [_shape_of(LINE_FIELDS)]} if entity == CARTS.entity else shape
 

@@ -11,6 +11,8 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 class Dataset:
+    """The tables under ``root``, by the names in ``schemas.DATASET_TABLES``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

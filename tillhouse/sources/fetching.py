@@ -29,6 +29,7 @@ class FetchPolicy:
     longest_wait_seconds: float = 10
 
     def wait_before(self, attempt: int) -> float:
+        """The seconds to wait before an attempt, counted from 1."""
         if attempt < 2:
             return 0
         return min(self.first_wait_seconds * 2 ** (attempt - 2), self.longest_wait_seconds)

@@ -66,6 +66,7 @@ class Zone:
         writer.mode("append").format(self._format).save(self.folder / name)
 
     def finish(self, name: str, day: date) -> None:
+        """Mark a snapshot as whole, which lets readers see it."""
         self.folder.touch(f"{snapshot_folder(name, day)}/{_FINISHED}")
 
     def read(self, name: str, *days: date) -> DataFrame:

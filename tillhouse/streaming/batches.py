@@ -38,6 +38,7 @@ class StreamJob(ABC):
         return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(self.take).start()
 
     def take(self, batch: DataFrame, number: int) -> None:
+        """Apply a batch, unless it has already taken effect."""
         if number > self._final.notes.get(LAST_BATCH, -1):
             self.apply(batch, number)
 
