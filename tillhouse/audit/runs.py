@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import micros_between
 from tillhouse.operators.sequences import exact_quantile, running_totals, with_nearby
+from tillhouse.session import materialize
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
 COUNTERS = ("extracted_rows", "inserted_rows", "updated_rows", "rejected_rows")
@@ -58,6 +59,7 @@ def daily_health(runs: DataFrame) -> DataFrame:
             "ms": F.when((status == SUCCESS) & (F.col("micros") >= 0), F.expr("micros DIV 1000")),
         }
     )
+    timed = materialize(timed.select(*by, "status", "extracted_rows", "inserted_rows", "ms"))
     totals = {
         "succeeded": F.count_if(status == SUCCESS),
         "failed": F.count_if(status == FAILED),

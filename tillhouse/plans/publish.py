@@ -5,21 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.reports import dashboard, orders
+from tillhouse.reports.joins import summed
 from tillhouse.schemas import STAR
-from tillhouse.session import in_parallel
+from tillhouse.session import checkpoint, in_parallel, together
 from tillhouse.storage.warehouse import Warehouse
 
 
 def publish_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Refresh the six dashboard reports, and let SQL text name them and the star's tables."""
+    """Refresh the six dashboard reports, and let SQL text name them and the star's tables.
+
+    The two product reports share one pass over the facts, and so do the two customer reports.
+    """
     star = {name: warehouse.read(name) for name in STAR}
     facts, products, customers = star["fact_orders"], star["dim_product"], star["dim_customer"]
+
+    def sums(key: str, *figures: str) -> DataFrame:
+        return checkpoint(summed(facts.select(key, *figures), key))
+
+    per_product, per_version = together(
+        warehouse.spark,
+        lambda: sums("product_key", "quantity", "net_amount"),
+        lambda: sums("customer_key", "net_amount"),
+    )
     reports = {
         "revenue_overview": dashboard.revenue_overview(facts),
-        "revenue_by_category": dashboard.revenue_by_category(facts, products),
-        "top_products": dashboard.top_products(facts, products),
-        "customer_segments": dashboard.customer_segments(facts, customers),
-        "revenue_by_state": dashboard.revenue_by_state(facts, customers),
+        "revenue_by_category": dashboard.revenue_by_category(per_product, products),
+        "top_products": dashboard.top_products(per_product, products),
+        "customer_segments": dashboard.customer_segments(per_version, customers),
+        "revenue_by_state": dashboard.revenue_by_state(per_version, customers),
         "revenue_trend": dashboard.revenue_trend(facts, star["dim_date"]),
     }
     stored = in_parallel(

@@ -28,7 +28,7 @@ def totals(*names: str) -> list[Column]:
 
 def summed(facts: DataFrame, *by: Column | str) -> DataFrame:
     """Facts condensed to one row per group, with its ``lines``. Unused sums are never read."""
-    sums = (_sum(column).alias(column) for column in FIGURES.values())
+    sums = (_sum(column).alias(column) for column in FIGURES.values() if column in facts.columns)
     return facts.groupBy(*by).agg(F.count("*").alias("lines"), *sums)
 
 
