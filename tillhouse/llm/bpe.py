@@ -83,6 +83,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return with_computed(rows, F.col(ids_column), vocabulary.decode, "decoded binary")
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """Like ``encode``, and decode in the same pass: ``lossless`` tells if that gave the text."""
+
+    def both_ways(texts: pa.Array) -> Columns:
+        encoded = vocabulary.encode(texts)
+        decoded = vocabulary.decode(encoded["token_ids"])["decoded"]
+        return {**encoded, "lossless": pc.equal(decoded, texts.cast(pa.binary()))}
+
+    added = "token_ids array<int>, lossless boolean"
+    return with_computed(docs, text_of(text_column), both_ways, added)
+
+
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The matches of ``SPLIT_PATTERN`` in all texts, and where each text's matches begin."""
     characters = Characters(texts)

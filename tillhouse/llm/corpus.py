@@ -1,6 +1,9 @@
-"""A corpus: a folder with one ``<name>.parquet`` per text table, which the queries only read."""
+"""A corpus: a folder with one ``<name>.parquet`` per text table, and the models that it teaches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.llm import quality, toxicity
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -10,7 +13,27 @@ CORPUS_TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# The grades that the two flags of ``labels`` make.
+JUNK, READABLE, READABLE_AND_CIVIL = range(3)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read with the declared schema, which spares Spark a job to infer one."""
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def held_out() -> Column:
+    """A fixed fifth of the documents, whose labels no model sees, so that it can be judged."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit(corpus_table(spark, data_dir, "documents"), labels)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    readable = F.when(F.col("toxic") == 1, READABLE).otherwise(READABLE_AND_CIVIL)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") > 0, readable)
+    ratings = corpus_table(spark, data_dir, "labels").where(~held_out()).withColumn("grade", grade)
+    return quality.fit(corpus_table(spark, data_dir, "documents"), ratings)

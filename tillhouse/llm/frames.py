@@ -61,6 +61,11 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    """The rows whose ``text`` is judged to ``keep``, unchanged even if the verdict has namesakes."""
+    return judge(docs.select(F.struct("*").alias("row"), "text")).where(keep).select("row.*")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, limit: int, id_column: str, text_column: str
 ) -> DataFrame:

@@ -9,11 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, packing, simhash
+from tillhouse.llm import bpe, corpus, packing, sharding, simhash
 from tillhouse.llm.corpus import corpus_table
+from tillhouse.llm.decontamination import mark_contaminated
 from tillhouse.llm.frames import Columns, with_computed
+from tillhouse.llm.quality import rate_quality
+from tillhouse.llm.site_templates import extract_main_text
+from tillhouse.llm.toxicity import score_toxicity
 from tillhouse.session import scratch_dir
 
+SHARDS = 40
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and the bytes."""
@@ -28,11 +34,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it repeats benchmark items, as they are or with other values."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    marked = mark_contaminated(docs, benchmark)
+    return marked.select("doc_id", "contaminated", "item_ids", "matched_words", "reparameterised")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the least id among its copies and near copies."""
     return simhash.near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without its site's template."""
+    texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model that never saw the held-out labels."""
+    model = corpus.toxicity_model(spark, data_dir)
+    return score_toxicity(corpus_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        corpus.held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+        "matched_clauses",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize all documents, pack them into sequences of 2,048 ids and store those."""
     vocabulary = bpe.Vocabulary.load()
@@ -41,6 +72,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.write_packed(sequences, scratch_dir(spark, "packed"))
 
 
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into 40 stored shards, and list what each slot holds.
+
+    The shards follow the ``rows`` law: their counts are at most one apart. They are dealt anew for
+    another number of shards, so there is no ``grown_shard`` that a document would move to.
+    """
+    sharded = sharding.shuffle_into_shards(corpus_table(spark, data_dir, "documents"), SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return sharding.write_shards(sharded, scratch_dir(spark, "shards")).select(
+        "doc_id",
+        (F.octet_length(text).cast("bigint") + 16).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its chance of being readable, and whether to keep it."""
+    docs, model = corpus_table(spark, data_dir, "documents"), corpus.quality_model(spark, data_dir)
+    rated = rate_quality(docs, model, min_grade=corpus.READABLE)
+    return rated.select("doc_id", "expected_grade", "tail_probability", "keep")
+
+
 def _digest_ids(lists: pa.Array) -> Columns:
     """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
     ids, spans = lists.values.to_numpy().astype("<u4"), pairwise(lists.offsets.to_pylist())
