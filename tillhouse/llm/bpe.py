@@ -83,15 +83,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return with_computed(rows, F.col(ids_column), vocabulary.decode, "decoded binary")
 
 
-def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
-    """Like ``encode``, and decode in the same pass: ``lossless`` tells if that gave the text."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, which adds both their columns."""
 
     def both_ways(texts: pa.Array) -> Columns:
         encoded = vocabulary.encode(texts)
-        decoded = vocabulary.decode(encoded["token_ids"])["decoded"]
-        return {**encoded, "lossless": pc.equal(decoded, texts.cast(pa.binary()))}
+        return {**encoded, **vocabulary.decode(encoded["token_ids"])}
 
-    added = "token_ids array<int>, lossless boolean"
+    added = "token_ids array<int>, decoded binary"
     return with_computed(docs, text_of(text_column), both_ways, added)
 
 

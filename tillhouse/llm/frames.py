@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Mapping
+from threading import Event, Thread
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from tillhouse.session import materialize
 BATCH_BYTES = 4 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STALL_SECONDS = 1.0
 
 Columns = Mapping[str, pa.Array | np.ndarray]
 
@@ -51,16 +55,51 @@ def with_computed(
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 
-    def run(values: pa.Array) -> pa.Array:
+    def as_struct(values: pa.Array) -> pa.Array:
         made = compute(values)
         arrays = [pa.array(made[field.name], field.type) for field in fields]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
+    @F.arrow_udf(schema)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return exchange_batches(batches, lambda received: map(as_struct, received))
+
     result = spare_name(rows, "computed")
-    computed = evaluate_once(rows, result, F.arrow_udf(run, schema)(source))
+    computed = evaluate_once(rows, result, run(source))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def exchange_batches(batches: Iterator, work: Callable[[Iterator], Iterator]) -> Iterator:
+    """Yield ``work(batches)``, and take in more batches whenever sending a result stalls.
+
+    Spark sends a worker input for as long as its socket takes any. A socket that is overfull can
+    drop the acknowledgements of the worker's output too, and then both sides wait for ever.
+    """
+    batches, early = iter(batches), deque()
+
+    def received() -> Iterator:
+        while (batch := early.popleft() if early else next(batches, None)) is not None:
+            if isinstance(batch, Exception):
+                raise batch
+            yield batch
+
+    def make_room(sent: Event) -> None:
+        try:
+            while not sent.wait(_STALL_SECONDS) and (batch := next(batches, None)) is not None:
+                early.append(batch)
+        except Exception as error:
+            early.append(error)
+
+    for result in work(received()):
+        sent = Event()
+        (helper := Thread(target=make_room, args=(sent,), daemon=True)).start()
+        try:
+            yield result
+        finally:
+            sent.set()
+        helper.join()
+
+
 def rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
     """The rows whose ``text`` is judged to ``keep``, unchanged even if the verdict has namesakes."""
     return judge(docs.select(F.struct("*").alias("row"), "text")).where(keep).select("row.*")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.llm.frames import exchange_batches
 from tillhouse.llm.merges import cut_bytes, flat_bytes
 from tillhouse.llm.texts import offsets, owners
 
@@ -68,7 +69,9 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack_pool(pool, packing) for pool in _pools(batches, packing.pool_tokens))
 
-    packed = wanted.toDF("id", "tokens").mapInArrow(run, from_arrow_schema(_PACKED))
+    packed = wanted.toDF("id", "tokens").mapInArrow(
+        lambda batches: exchange_batches(batches, run), from_arrow_schema(_PACKED)
+    )
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

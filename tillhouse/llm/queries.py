@@ -23,14 +23,13 @@ SHARDS = 40
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and the bytes."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(corpus_table(spark, data_dir, "documents"), vocabulary)
-    digested = with_computed(encoded, F.col("token_ids"), _digest_ids, "ids_sha256 string")
-    return bpe.decode(digested, vocabulary).select(
+    coded = bpe.round_trip(corpus_table(spark, data_dir, "documents"), bpe.Vocabulary.load())
+    coded = coded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return with_computed(coded, F.col("token_ids"), _digest_ids, "ids_sha256 string").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 
