@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, corpus
 from tillhouse.llm.decontamination import mark_contaminated
-from tillhouse.llm.frames import rows_where
+from tillhouse.llm.frames import rows_where, text_of
 from tillhouse.llm.quality import rate_quality
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import score_toxicity
@@ -45,8 +45,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no ids. Earlier columns with the names of the added ones are replaced.
     """
-    encoded = bpe.encode_checked(docs, bpe.Vocabulary.load())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    checks = {
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "lossless": F.col("decoded") == text_of("text").cast("binary"),
+    }
+    return bpe.round_trip(docs, bpe.Vocabulary.load()).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
