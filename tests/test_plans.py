@@ -47,7 +47,7 @@ def test_refining_parses_once_and_drops_repeats_before_its_shuffle(
     spark, awkward_dir, plan_of, query
 ):
     plan = plan_of(query(spark, awkward_dir))
-    assert plan.count("parseJson") == 1 and plan.count("Exchange") == 1 and "Python" not in plan
+    assert plan.count("from_json(VariantType") == 1 and plan.count("Exchange") == 1 and "Python" not in plan
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
     assert "EqualTo(entity," in plan
 

@@ -1,9 +1,11 @@
 """Strict, all-or-nothing JSON parsing.
 
 Spark's readers stop after the first value and ignore what follows. So a text is read as the first
-element of an array, and counts only if an end mark comes straight after it.
+element of an array, and counts only if an end mark comes straight after it. The mark is random, so
+no text can bring its own.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_values
 from tillhouse.operators.frames import evaluate_once
 
-ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# By default the parser takes long strings, long numbers and deep nesting for malformed JSON.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
-_PARTS = "tillhouse_parts"
-_END_MARK = "tillhouse_end_of_document"
+_PARTS = f"parts_{uuid.uuid4().hex[:12]}"
+_END_MARK = f"end_{uuid.uuid4().hex[:12]}"
 _LONG_NUMBER = "[0-9.]{16,}"
 _STANDARD_JSON = {
-    **ANY_STRING_LENGTH,
+    **ANY_SIZE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
@@ -37,7 +40,8 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def conforming_document(text: Column | str, struct_type: str) -> Column:
     """A JSON object as a struct; null unless it is well-formed and each field has its type."""
-    marked = f"{struct_type.removesuffix('>')}, {_END_MARK}: boolean>"
+    members = struct_type.removeprefix("struct<").removesuffix(">")
+    marked = f"struct<{members or 'unused: string'}, {_END_MARK}: boolean>"
     framed = F.concat(F.lit(f'{{"{_PARTS}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
 
     def first_part(frame: Column) -> Column:
@@ -52,15 +56,19 @@ def lenient_document(text: Column | str, schema: str) -> Column:
     """JSON as the type ``schema``, where a field of the wrong kind is null by itself.
 
     The whole is null if the text is not well-formed or not of the schema's outer kind, such as an
-    array where an object is wanted. Call ``allow_repeated_keys`` first.
+    array where an object is wanted. A well-formed object that Spark cannot hold as a variant, which
+    ends at 128 MiB, is an error and never passes for malformed. Call ``allow_repeated_keys`` first.
     """
 
     def first_part(frame: Column) -> Column:
         is_whole = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(frame, "$[0]", schema))
+        is_too_large = frame.isNull() & conforming_document(text, "struct<>").isNotNull()
+        return F.when(is_whole, F.try_variant_get(frame, "$[0]", schema)).when(
+            is_too_large, F.raise_error("A well-formed JSON text is too large to be read")
+        )
 
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return using(F.try_parse_json(framed), first_part)
+    return using(_as_variant(framed), first_part)
 
 
 def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
@@ -83,32 +91,40 @@ def array_elements(text: Column, fields: Sequence[str], pick: Callable[[Column],
     4.0. But that drops the quotes of a bare string and shortens fractions to doubles. The rare
     texts with either are read as variants too, which gives such elements a ``correction``.
     """
-    copies = pick(F.from_json(text, arrays_type(fields, "string"), ANY_STRING_LENGTH))
+    copies = pick(F.from_json(text, arrays_type(fields, "string"), ANY_SIZE))
     objects = pick(conforming_document(text, arrays_type(fields, "struct<>")))
     values = pick(lenient_document(text, arrays_type(fields, "variant")))
 
     def corrected(value: Column, copy: Column) -> Column:
         copy = F.when(json_values.is_object(value), copy)
-        is_faithful = F.to_json(F.try_parse_json(copy)).eqNullSafe(F.to_json(value))
+        is_faithful = F.to_json(_as_variant(copy)).eqNullSafe(F.to_json(value))
         correction = F.when(~is_faithful, F.to_json(value))
         return F.struct(copy.alias("copy"), correction.alias("correction"))
 
+    nothing = F.array().cast("array<string>")
     is_plain = F.forall(objects, lambda one: one.isNotNull()) & ~_has_inexact_number(text)
-    plain = F.arrays_zip(copies.alias("copy"), F.array().cast("array<string>").alias("correction"))
-    return F.when(is_plain, plain).otherwise(F.zip_with(values, copies, corrected))
+    plain = F.when(is_plain, F.arrays_zip(copies.alias("copy"), nothing.alias("correction")))
+    # Nesting can be too deep to copy. Every element is then its own correction.
+    return F.coalesce(plain, F.zip_with(values, F.coalesce(copies, nothing), corrected))
 
 
 def explode_records(rows: DataFrame, elements: Column, keep: Sequence[str]) -> DataFrame:
     """One row for each of the ``array_elements``, with ``index``, ``record_id`` and ``payload``."""
     allow_repeated_keys(rows.sparkSession)
+    as_sent = F.coalesce("element.copy", "element.correction")
     return rows.select(*keep, F.posexplode(elements).alias("index", "element")).select(
         *keep,
         "index",
-        conforming_document("element.copy", "struct<id: bigint>")["id"].alias("record_id"),
+        conforming_document(as_sent, "struct<id: bigint>")["id"].alias("record_id"),
         F.coalesce("element.correction", "element.copy").alias("payload"),
     )
 
 
+def _as_variant(text: Column) -> Column:
+    """Unlike ``try_parse_json``, this reader lets its limits be lifted."""
+    return F.from_json(text, "variant", _STANDARD_JSON)
+
+
 def _has_inexact_number(text: Column) -> Column:
     """True if JSON text has a fraction that would be spelled differently as a double."""
     return F.exists(

@@ -24,7 +24,8 @@ def ingest_date(
     """Land one date's three collections, all or none. Returns the records per entity.
 
     A partial snapshot would look like deleted products and customers downstream, so a date with
-    a missing or incomplete pull raises ``IncompletePull`` before anything is written.
+    a missing or incomplete pull raises ``IncompletePull`` before anything is written. So does one
+    whose written records are not as many as those received, before any of them can be read.
     """
     requests = on_date(requests, day)
     received, records = together(
@@ -32,11 +33,15 @@ def ingest_date(
         lambda: require_complete(pages.measured_pages(requests, policy), day),
         lambda: pages.as_bronze(pages.page_records(requests, policy)),
     )
-    in_parallel(
+    staged = in_parallel(
         bronze.spark,
-        lambda entity: bronze.write(entity, day, records.where(F.col("entity") == entity)),
+        lambda entity: bronze.stage(entity, day, records.where(F.col("entity") == entity)),
         ENTITIES,
     )
+    if (written := {entity: staged[entity].rows for entity in ENTITIES}) != received:
+        raise IncompletePull(f"{day}: received {received} but wrote {written}", received)
+    for snapshot in staged.values():
+        snapshot.release()
     logger.info("Landed %s: %s", day, received)
     return received
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import SnapshotNotFound
-from tillhouse.operators.documents import array_elements, explode_records
+from tillhouse.operators.documents import allow_repeated_keys, array_elements, explode_records
 from tillhouse.operators.frames import measure, stack
 from tillhouse.operators.sequences import running_totals
 from tillhouse.schemas import ENTITIES
@@ -84,13 +84,14 @@ class ArrayLake:
 def _elements(files: DataFrame) -> DataFrame:
     file_key = [*_SNAPSHOT, "file"]
     not_an_array = F.raise_error(F.concat_ws(" ", F.lit("Not a JSON array:"), *file_key))
+    as_object = F.concat(F.lit('{"records":'), "value", F.lit("}"))
+    found = F.coalesce(array_elements(as_object, ["records"], itemgetter("records")), not_an_array)
 
-    size = F.coalesce(F.json_array_length("value"), not_an_array).alias("n")
+    allow_repeated_keys(files.sparkSession)
+    size = F.coalesce(F.json_array_length("value"), F.array_size(found)).alias("n")
     ends = running_totals(files.select(*file_key, size), _SNAPSHOT, ["file"], {"end": F.col("n")})
     starts = measure(ends.select(*file_key, (F.col("end") - F.col("n")).alias("start")))
 
-    as_object = F.concat(F.lit('{"records":'), "value", F.lit("}"))
-    found = F.coalesce(array_elements(as_object, ["records"], itemgetter("records")), not_an_array)
     placed = files.join(starts.for_join, file_key)
     return explode_records(placed, found, [*_SNAPSHOT, "start"]).select(
         *_SNAPSHOT, (F.col("start") + F.col("index")).alias("position"), "record_id", "payload"

@@ -62,13 +62,21 @@ class Folder:
         Earlier content stays in place until the write has succeeded, and is then kept under
         ``_replaced``, where Spark's readers don't look.
         """
+        self.prepare(name, write)()
+
+    def prepare(self, name: str, write: Callable[[str], None]) -> Callable[[], None]:
+        """The write of ``replace``. Returns the step that swaps it for any earlier content."""
         if not self.has(name):
             write(self / name)
-            return
+            return lambda: None
         change = uuid.uuid4().hex
         write(self / f"_incoming/{change}")
-        self._rename(name, f"_replaced/{name}/{change}")
-        self._rename(f"_incoming/{change}", name)
+
+        def swap() -> None:
+            self._rename(name, f"_replaced/{name}/{change}")
+            self._rename(f"_incoming/{change}", name)
+
+        return swap
 
     def _rename(self, name: str, new_name: str) -> None:
         target = self._make_path(self / new_name)

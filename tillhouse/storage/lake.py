@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import SnapshotNotFound
 from tillhouse.functions.dates import date_literal
-from tillhouse.operators.documents import ANY_STRING_LENGTH
+from tillhouse.operators.documents import ANY_SIZE
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import ENTITIES, SNAPSHOT_TABLES, TableSchema
 from tillhouse.session import summary_frame
@@ -34,6 +35,14 @@ class Snapshots(Protocol):
         """The snapshots of some dates, with ``ingestion_date``; raises ``SnapshotNotFound``."""
 
 
+@dataclass(frozen=True)
+class StagedSnapshot:
+    """A snapshot of so many ``rows`` that is written, and hidden until ``release`` is called."""
+
+    rows: int
+    release: Callable[[], None]
+
+
 class Zone:
     """One layer of the lake, laid out as ``<name>/ingestion_date=<date>/``."""
 
@@ -55,10 +64,16 @@ class Zone:
         A snapshot can be read only once it is finished, so a write that stops halfway is never
         mistaken for a small snapshot, and never costs the date its earlier one.
         """
-        columns = [column for column in self._schemas[name].columns if column != "ingestion_date"]
-        writer = rows.selectExpr(*columns).write.format(self._format)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
-        self.folder.replace(snapshot_folder(name, day), writer.save)
+        self.folder.replace(snapshot_folder(name, day), self._saver(name, rows, finished))
+
+    def stage(self, name: str, day: date, rows: DataFrame) -> StagedSnapshot:
+        """Like ``write``, for a caller who wants to know the count before readers see the rows."""
+        snapshot, observation = snapshot_folder(name, day), Observation()
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        is_first = not self.folder.has(snapshot)
+        swap = self.folder.prepare(snapshot, self._saver(name, counted, finished=not is_first))
+        release = (lambda: self.finish(name, day)) if is_first else swap
+        return StagedSnapshot(observation.get["rows"], release)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the snapshots of their dates, for a writer that calls ``finish`` later."""
@@ -82,6 +97,11 @@ class Zone:
             return self._load(name, self.folder.find(snapshot_folder(name, "*")))
         return self._load(name, self._finished(name))
 
+    def _saver(self, name: str, rows: DataFrame, finished: bool) -> Callable[[str], None]:
+        columns = [column for column in self._schemas[name].columns if column != "ingestion_date"]
+        writer = rows.selectExpr(*columns).write.format(self._format)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished).save
+
     def _finished(self, name: str) -> list[str]:
         markers = self.folder.find(f"{snapshot_folder(name, '*')}/{_FINISHED}")
         return [marker.removesuffix(f"/{_FINISHED}") for marker in markers]
@@ -91,7 +111,7 @@ class Zone:
         if not snapshots:
             return summary_frame(self.spark, [], ddl)
         reader = self.spark.read.format(self._format).schema(ddl)
-        reader = reader.options(basePath=self.folder / name, mode="FAILFAST", **ANY_STRING_LENGTH)
+        reader = reader.options(basePath=self.folder / name, mode="FAILFAST", **ANY_SIZE)
         return reader.load([self.folder / snapshot for snapshot in snapshots])
 
 
