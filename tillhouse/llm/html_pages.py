@@ -90,7 +90,7 @@ class _Page:
     def __init__(self) -> None:
         self._stack, self._open = [_Element("")], Counter()
         self._pending: list[str] = []
-        self._only_links = True
+        self._has_link = self._has_own_words = False
         self._blocks: list[list] = [[], [], []]
         self._subtrees: list[list] = [[], [], []]
 
@@ -100,7 +100,8 @@ class _Page:
             if "&" in text:
                 text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
             self._pending.append(text)
-            self._only_links &= parent.linked or not any(map(str.isalnum, text))
+            self._has_link |= parent.linked
+            self._has_own_words |= not parent.linked and any(map(str.isalnum, text))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -146,8 +147,9 @@ class _Page:
     def _end_block(self) -> None:
         if not self._pending:
             return
-        text, only_links = " ".join("".join(self._pending).split()), self._only_links
-        self._pending, self._only_links = [], True
+        text = " ".join("".join(self._pending).split())
+        only_links = self._has_link and not self._has_own_words
+        self._pending, self._has_link, self._has_own_words = [], False, False
         parent = self._stack[-1]
         tag = next((tag for tag in ("h1", "p") if self._open.get(tag)), parent.tag)
         is_menu = only_links and parent.scope != _ARTICLE and tag != "h1"
