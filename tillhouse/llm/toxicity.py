@@ -2,14 +2,18 @@
 
 A lexicon turns words into word classes, and ``clause_grammar`` matches and weighs the clauses. Each
 match is an independent chance of the document being toxic, so the score is 1 - exp(-sum of their
-weights), and clean text around an abusive clause does not dilute it. The lexicon starts in
-English. ``fit`` adds insulting stems of any language from labelled documents, and weighs them all.
+weights). The lexicon starts in English. ``fit`` adds insulting stems of any language from labelled
+documents, and weighs them all.
+
+Clean text around an abusive clause does not dilute it. The exception is a stem that also has
+innocent uses, which any long text will contain: it may be weighed by its density instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -47,24 +51,35 @@ CLAUSE_MARKS, CLAUSE_OPENERS = ".!?;\n", ["although", "but", "however"]
 WORD_END = "$"
 
 _FIRST_WEIGHT, _GREATEST_WEIGHT = 0.3, 3.0
+_DENSITY_WORDS = 100
 _STEM_LENGTHS = range(4, 11)
-_CANDIDATES, _LEAST_DOCUMENTS, _LEAST_GAIN = 5000, 3, 7.0
+# A stem is tried if toxic text has it so often, and so many times as densely as clean text does.
+_CANDIDATES, _LEAST_USES, _LEAST_ODDS = 5000, 3, 8
+# It is admitted if it raises the log-likelihood of the labels by this much.
+_LEAST_GAIN = 7.0
+
+
+class Weight(NamedTuple):
+    """What an entry of the lexicon adds for each match, and for each match in a hundred words."""
 
+    per_match: float
+    per_density: float = 0.0
 
-def _english() -> dict[str, float]:
-    return {word + WORD_END: _FIRST_WEIGHT for word in (*INSULTS, *VIOLENCE)}
+
+def _english() -> dict[str, Weight]:
+    return {word + WORD_END: Weight(_FIRST_WEIGHT) for word in (*INSULTS, *VIOLENCE)}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The weight of each lexicon entry, and that of a document in which nothing matches."""
 
-    weights: Mapping[str, float] = field(default_factory=_english)
+    weights: Mapping[str, Weight] = field(default_factory=_english)
     background: float = 0.01
     clauses: grammar.Transducer = field(default_factory=grammar.clause_grammar, repr=False)
 
     def matches(self, texts: pa.Array) -> pd.DataFrame:
-        """The ``text``, ``clause``, lexicon ``entry`` and grammar's ``factor`` of every match."""
+        """Each match's ``text``, ``clause`` and ``entry``, its ``factor`` and that as ``density``."""
         words = Words(texts)
         at, entries = _look_up(words, list(self.weights))
         clause_starts = _clause_starts(words)
@@ -82,12 +97,15 @@ class ToxicityModel:
         for clause in np.unique(clauses):
             span = slice(*clause_starts[clause : clause + 2])
             factors[span] = self.clauses.match(symbols[span].tolist())
-        columns = {"text": words.owners[at], "clause": clauses, "entry": entries}
-        return pd.DataFrame(columns).assign(factor=factors[at])[factors[at] > 0]
+        text, factor = words.owners[at], factors[at]
+        density = factor / np.maximum(np.diff(words.bounds)[text] / _DENSITY_WORDS, 1)
+        matches = pd.DataFrame({"text": text, "clause": clauses, "entry": entries})
+        return matches.assign(factor=factor, density=density)[factor > 0]
 
     def score(self, texts: pa.Array) -> Columns:
         matches = self.matches(texts)
-        weights = np.array(list(self.weights.values()))[matches["entry"]] * matches["factor"]
+        weights = np.array(list(self.weights.values()))[matches["entry"]]
+        weights = (weights * matches[["factor", "density"]].to_numpy()).sum(axis=1)
         score = -np.expm1(-self.background - np.bincount(matches["text"], weights, len(texts)))
         clauses = np.bincount(matches.drop_duplicates("clause")["text"], minlength=len(texts))
         return {"toxicity": score, "is_toxic": score >= THRESHOLD, "matched_clauses": clauses}
@@ -118,23 +136,25 @@ def fit(
     """
     labels = labels.withColumn(label_column, F.col(label_column).cast("int"))
     examples = labelled_sample(docs, labels, label_column, max_examples, id_column, text_column)
-    english, share = ToxicityModel(), examples.agg(F.avg("label")).first()[0]
+    toxic_share = "try_divide(sum(label * (length(text) + 1)), sum(length(text) + 1))"
+    english, share = ToxicityModel(), examples.selectExpr(toxic_share).first()[0]
     if share in (None, 0, 1):
         return english
     entries = list(dict.fromkeys([*english.weights, *_suspect_stems(examples, share)]))
-    trial = replace(english, weights=dict.fromkeys(entries, 0.0))
+    trial = replace(english, weights=dict.fromkeys(entries, Weight(0.0)))
 
     def exposures(texts: pa.Array) -> Columns:
-        sums = trial.matches(texts).groupby(["text", "entry"], as_index=False)["factor"].sum()
-        text, entry, factor = (sums[name].to_numpy() for name in sums)
-        return {"found": lists_by_owner(text, len(texts), entry=entry, factor=factor)}
+        sums = trial.matches(texts).groupby(["text", "entry"], as_index=False).sum()
+        fields = {name: sums[name].to_numpy() for name in ("entry", "factor", "density")}
+        return {"found": lists_by_owner(sums["text"].to_numpy(), len(texts), **fields)}
 
-    added = "found array<struct<entry: bigint, factor: double>>"
+    added = "found array<struct<entry: bigint, factor: double, density: double>>"
     seen = with_computed(examples, F.col("text"), exposures, added).select("turn", "label", "found")
     chooser = _NoisyOr(seen.toArrow().sort_by("turn"), len(entries), len(english.weights))
     while chooser.add_best_entry():
         chooser.refit()
-    weights = {entry: w for entry, w in zip(entries, chooser.weights.tolist(), strict=True) if w}
+    fitted = zip(entries, chooser.weights.reshape(-1, 2).tolist(), strict=True)
+    weights = {entry: Weight(*pair) for entry, pair in fitted if any(pair)}
     return replace(english, weights=weights, background=chooser.background)
 
 
@@ -148,21 +168,30 @@ def _suspect_stems(examples: DataFrame, share: float) -> list[str]:
     stems = uses.where("word != ''").groupBy("word").agg(*counts).withColumn("stem", stem)
     stems = stems.dropna().groupBy("stem").agg(*counts)
     rate = F.col("toxic") / F.col("all")
-    leaning = stems.where((F.col("toxic") >= _LEAST_DOCUMENTS) & (rate >= (1 + share) / 2))
+    least_rate = _LEAST_ODDS * share / (_LEAST_ODDS * share + 1 - share)
+    leaning = stems.where((F.col("toxic") >= _LEAST_USES) & (rate >= least_rate))
     best = leaning.orderBy(F.desc(F.col("toxic") * F.log(rate / share)), "stem").limit(_CANDIDATES)
     # Of stems that explain the same documents, the first and so the longest is chosen.
     return sorted((row.stem for row in best.collect()), key=lambda stem: (-len(stem), stem))
 
 
 class _NoisyOr:
-    """Fits the weights, and admits one by one the entries that explain most of what is left."""
+    """Fits the weights, and admits one by one those that explain most of what is left.
+
+    Each entry has two neighbouring places in ``weights``, for its matches and for their density.
+    """
 
     def __init__(self, seen: pa.Table, entries: int, given: int):
         found = seen["found"].combine_chunks()
         self._toxic = seen["label"].to_numpy() > 0
-        self._text = pc.list_parent_indices(found).to_numpy()
-        self._entry, self._factor = (part.to_numpy() for part in found.flatten().flatten())
-        self.weights = np.where(np.arange(entries) < given, _FIRST_WEIGHT, 0.0)
+        text = pc.list_parent_indices(found).to_numpy()
+        entry, factor, density = (part.to_numpy() for part in found.flatten().flatten())
+        ambiguous = np.isin(entry, entry[~self._toxic[text]])
+        self._text = np.r_[text, text[ambiguous]]
+        self._entry = np.r_[2 * entry, 2 * entry[ambiguous] + 1]
+        self._factor = np.r_[factor, density[ambiguous]]
+        self.weights = np.zeros(2 * entries)
+        self.weights[: 2 * given : 2] = _FIRST_WEIGHT
         self.background = float(self._toxic.mean())
         self.refit()
 
