@@ -25,6 +25,9 @@ _SAMPLE_DIGITS = 4
 _SAMPLE_MASK = 16**_SAMPLE_DIGITS - 1
 # Samples are drawn in lanes, which keeps the generated methods short enough to be compiled.
 _LANE_SAMPLES = 16
+_KEY_LANE = -1
+# Two hashes of its keys and text stand for a row.
+_ROW = ("row_a", "row_b")
 
 
 def damped_count(count: Column) -> Column:
@@ -48,28 +51,33 @@ def fingerprint(
     """
     if samples <= 0 or samples % _LANE_SAMPLES:
         raise ValueError(f"The number of samples must be a multiple of {_LANE_SAMPLES}")
-    held = {f"key_{number}": key for number, key in enumerate(keys)}
-    texts = docs.select(
-        *(F.col(key).alias(name) for name, key in held.items()), text_of(text_column).alias("text")
+    texts = docs.select(F.struct(*keys).alias("keys"), text_of(text_column).alias("text"))
+    parts = [F.col("text"), F.col("keys"), *(F.col("keys")[key].isNull() for key in keys)]
+    texts = texts.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in _ROW})
+    terms = _counted_terms(texts).withColumn("weight", weight(F.col("count")).cast("double"))
+
+    # A row's keys travel once, in a lane of their own, instead of with each of its terms.
+    sampling = F.sequence(F.lit(0), F.lit(samples // _LANE_SAMPLES - 1))
+    own_lanes = F.when(F.col("is_first"), F.array_prepend(sampling, _KEY_LANE)).otherwise(sampling)
+    has_keys = F.col("lane") == _KEY_LANE
+    draws = {f"draw_{n}": F.expr(f"xxhash64(stream ^ {n})") for n in range(2 * _LANE_SAMPLES)}
+    lanes = (
+        terms.withColumn("lane", F.explode_outer(own_lanes))
+        .withColumn("stream", F.xxhash64(F.lit(seed), "lane", "term"))
+        .withColumns(draws)
     )
-    row = [*held, "content"]
-    terms = _counted_terms(texts.withColumn("content", F.xxhash64("text")), row)
-    terms = terms.withColumn("weight", weight(F.col("count")).cast("double"))
-    lanes = terms.withColumn("lane", F.explode(F.lit(list(range(samples // _LANE_SAMPLES)))))
-    lanes = lanes.withColumn("stream", F.xxhash64(F.lit(seed), "lane", "term")).withColumns(
-        {f"draw_{n}": F.expr(f"xxhash64(stream ^ {n})") for n in range(2 * _LANE_SAMPLES)}
-    )
-
     least = (F.min(_bid(sample)).bitwiseAND(_SAMPLE_MASK) for sample in range(_LANE_SAMPLES))
     digits = F.concat(*(F.lpad(F.hex(sample), _SAMPLE_DIGITS, "0") for sample in least))
-    won = lanes.groupBy(*row, "lane")
-    won = won.agg(digits.alias("digits"), F.count_if("is_first").alias("copies"))
-    in_order = F.sort_array(F.collect_list(F.struct("lane", "digits")))["digits"]
-    whole = won.groupBy(*row).agg(
-        F.lower(F.concat_ws("", in_order)).alias("fingerprint"), F.max("copies").alias("copies")
+    won = lanes.groupBy(*_ROW, "lane", F.when(has_keys, F.col("keys")).alias("keys"))
+    won = won.agg(digits.alias("digits"), F.count("*").alias("copies"))
+
+    in_order = F.sort_array(F.collect_list(F.when(~has_keys, F.struct("lane", "digits"))))
+    whole = won.groupBy(*_ROW).agg(
+        F.lower(F.concat_ws("", in_order["digits"])).alias("fingerprint"),
+        F.any_value(F.when(has_keys, F.struct("keys", "copies")), True).alias("rows"),
     )
-    repeated = whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*(F.col(name).alias(key) for name, key in held.items()), "fingerprint")
+    repeated = whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows.copies")))
+    return repeated.select("rows.keys.*", "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -80,7 +88,7 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.array_remove(F.zip_with(ones, others, F.equal_null), False)) / F.size(ones)
 
 
-def _counted_terms(texts: DataFrame, row: Sequence[str]) -> DataFrame:
+def _counted_terms(texts: DataFrame) -> DataFrame:
     """A row for each distinct ``term`` of each text, as a hash, with its ``count``."""
     words = F.array_remove(F.split(F.lower("text"), r"\s"), "")
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
@@ -99,7 +107,7 @@ def _counted_terms(texts: DataFrame, row: Sequence[str]) -> DataFrame:
             run = 0 AS is_first))"""
     )
     bounded = evaluate_once(hashed, "bounds", run_bounds)
-    return bounded.select(*row, runs.alias("runs")).select(*row, F.inline_outer("runs"))
+    return bounded.withColumn("runs", runs).select(*_ROW, "keys", F.inline_outer("runs"))
 
 
 def _bid(sample: int) -> Column:
