@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import shop
 from tillhouse.sources import pages
-from tillhouse.sources.fetching import FetchPolicy, PageFetcher, http_get
+from tillhouse.sources.fetching import FetchPolicy, KeepAlive, PageFetcher, http_get
 from tillhouse.sources.live_api import scan_api, shop_pulls
 
 NO_WAITS = FetchPolicy(page_size=2, first_wait_seconds=0)
@@ -41,15 +41,14 @@ def test_a_page_that_fails_three_times_leaves_its_pull_incomplete(spark):
 
 
 def test_waits_double_from_one_second_up_to_ten():
-    transport = MagicMock(return_value=(500, "down"))
-    fetcher = PageFetcher(transport, FetchPolicy(attempts=7), log_schema=None)
-    with patch("time.sleep") as sleep:
-        list(fetcher.requests_for({"url": "https://shop.example/users?all=1", "page_skip": 300}))
+    transport, sleep = MagicMock(return_value=(500, "down")), MagicMock()
+    fetcher = PageFetcher(transport, FetchPolicy(attempts=7), log_schema=None, sleep=sleep)
+    list(fetcher.requests_for({"url": "https://shop.example/users?all=1", "page_skip": 300}))
     assert [call.args[0] for call in sleep.call_args_list] == [0, 1, 2, 4, 8, 10, 10]
     transport.assert_called_with("https://shop.example/users?all=1&limit=100&skip=300", 10)
 
 
-def test_the_default_transport_reports_statuses_and_raises_for_garbled_answers():
+def test_a_single_request_reports_statuses_and_raises_for_garbled_answers():
     refusal = urllib.error.HTTPError("https://shop.example", 429, "Slow down", {}, None)
     answer, garbled = io.BytesIO("é".encode()), io.BytesIO(b"\xff")
     answer.status = garbled.status = 200
@@ -58,3 +57,24 @@ def test_the_default_transport_reports_statuses_and_raises_for_garbled_answers()
         assert http_get("https://shop.example", 1) == (429, "Slow down")
         with pytest.raises(ConnectionError):
             http_get("https://shop.example", 1)
+
+
+def test_pages_share_a_connection_until_it_breaks():
+    get, url = KeepAlive(), "https://shop.example/users?skip=0"
+    answer = MagicMock(status=200, read=lambda: "é".encode())
+    outcomes = [answer, answer, ConnectionResetError(), answer, TimeoutError(), answer]
+    with patch("http.client.HTTPSConnection") as connect, patch("urllib.request.getproxies", dict):
+        connect.return_value.getresponse.side_effect = outcomes
+        assert [get(url, 1), get(url, 1)] == [(200, "é")] * 2 and connect.call_count == 1
+        assert get(url, 1) == (200, "é") and connect.call_count == 2
+        with pytest.raises(OSError):
+            get(url, 1)
+        assert get(url, 1) == (200, "é") and connect.call_count == 3
+    connect.return_value.request.assert_called_with("GET", "/users?skip=0")
+
+
+def test_an_entity_can_be_served_from_its_own_url(spark):
+    urls = {"carts": "https://orders.example/v2/baskets"}
+    pulls = shop_pulls(spark, "https://shop.example", date(2025, 1, 6), urls)
+    usual = {entity: f"https://shop.example/{entity}" for entity in ("products", "users")}
+    assert dict(pulls.select("entity", "url").collect()) == usual | urls

@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
 
@@ -36,7 +37,7 @@ class FetchPolicy:
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The default transport."""
+    """A transport that connects anew for every request. It follows redirects and uses proxies."""
     try:
         with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
             return response.status, response.read().decode()
@@ -46,6 +47,33 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
         raise ConnectionError(f"Garbled response from {url}") from garbled
 
 
+class KeepAlive:
+    """The default transport: each task keeps one connection per host, and renews a broken one."""
+
+    def __init__(self) -> None:
+        self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, url: str, timeout_seconds: float) -> tuple[int, str]:
+        scheme, host, path, query, _ = urlsplit(url)
+        if scheme in urllib.request.getproxies():
+            return http_get(url, timeout_seconds)
+        connect = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
+        kept = self._connections.pop((scheme, host), None)
+        connection = kept or connect(host, timeout=timeout_seconds)
+        try:
+            connection.request("GET", urlunsplit(("", "", path or "/", query, "")))
+            response = connection.getresponse()
+            status, body = response.status, response.read().decode()
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as failure:
+            connection.close()
+            # A server may close an idle connection at any time, which is no failure of the page.
+            if kept and isinstance(failure, ConnectionError):
+                return self(url, timeout_seconds)
+            raise ConnectionError(f"No readable response from {url}") from failure
+        self._connections[scheme, host] = connection
+        return http_get(url, timeout_seconds) if 300 <= status < 400 else (status, body)
+
+
 @dataclass(frozen=True)
 class PageFetcher:
     """Turns batches of wanted pages into the log of the requests made for them."""
@@ -53,6 +81,7 @@ class PageFetcher:
     transport: Transport
     policy: FetchPolicy
     log_schema: pa.Schema
+    sleep: Callable[[float], None] = time.sleep
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +93,7 @@ class PageFetcher:
         joiner = "&" if "?" in page["url"] else "?"
         url = f"{page['url']}{joiner}limit={self.policy.page_size}&skip={page['page_skip']}"
         for attempt in range(1, self.policy.attempts + 1):
-            time.sleep(self.policy.wait_before(attempt))
+            self.sleep(self.policy.wait_before(attempt))
             requested_at, began = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
             try:
                 status, body = self.transport(url, self.policy.timeout_seconds)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark import cloudpickle
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import API_PAGES, ENTITIES
 from tillhouse.session import checkpoint, summary_frame
 from tillhouse.sources import fetching, pages
-from tillhouse.sources.fetching import FetchPolicy, PageFetcher, Transport, http_get
+from tillhouse.sources.fetching import FetchPolicy, KeepAlive, PageFetcher, Transport
 
 PULLS_DDL = "ingestion_date date, entity string, shard int, url string"
 
@@ -23,17 +25,26 @@ _PAGES_PER_BLOCK = 1000
 cloudpickle.register_pickle_by_value(fetching)
 
 
-def shop_pulls(spark: SparkSession, base_url: str, day: date) -> DataFrame:
-    """The pulls of a shop that serves each collection whole at ``<base_url>/<entity>``."""
-    pulls = [(day, entity, 0, f"{base_url.rstrip('/')}/{entity}") for entity in ENTITIES]
+def shop_pulls(
+    spark: SparkSession, base_url: str, day: date, urls: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The pulls of a shop that serves each collection whole at ``<base_url>/<entity>``.
+
+    ``urls`` names the entities that are served somewhere else.
+    """
+    usual = {entity: f"{base_url.rstrip('/')}/{entity}" for entity in ENTITIES}
+    if unknown := (urls or {}).keys() - usual.keys():
+        raise ValueError(f"Unknown entities: {sorted(unknown)}")
+    pulls = [(day, entity, 0, url) for entity, url in {**usual, **(urls or {})}.items()]
     return summary_frame(spark, pulls, PULLS_DDL)
 
 
 def scan_api(
     pulls: DataFrame,
-    transport: Transport = http_get,
+    transport: Transport | None = None,
     policy: FetchPolicy = pages.DEFAULT_POLICY,
     connections: int | None = None,
+    sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Request every page of every pull and return the request log, shaped like ``api_pages``.
 
@@ -43,7 +54,7 @@ def scan_api(
     """
     connections = connections or pulls.sparkSession.sparkContext.defaultParallelism
     logged = StructType([f for f in StructType.fromDDL(API_PAGES.ddl) if f.name != "request_id"])
-    fetcher = PageFetcher(transport, policy, to_arrow_schema(logged))
+    fetcher = PageFetcher(transport or KeepAlive(), policy, to_arrow_schema(logged), sleep)
 
     def fetch(wanted: DataFrame) -> DataFrame:
         log = wanted.repartition(connections).mapInArrow(fetcher, logged)
