@@ -8,12 +8,16 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import awkward
 from tests.support.plain_lake import grouped
 from tests.support.plain_star import joined_facts, revenue
 from tests.support.tables import assert_same_rows, read_rows, rows_of, without, write_dataset
 from tillhouse.models import queries
+from tillhouse.models.repeat_purchase import backtest_scores
+from tillhouse.reports import customers
+from tillhouse.sources.dataset import Dataset
 
 
 def split(facts, days):
@@ -58,7 +62,7 @@ def test_suggestions_are_ten_new_products_in_order(spark, data_dir):
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
 
 
-def test_suggestions_hit_more_often_than_best_sellers(spark, large_dir, record_property):
+def test_suggestions_hit_more_often_than_best_sellers(spark, large_dir):
     _, earlier, later = split(joined_facts(large_dir, "dim_customer", "dim_date"), 14)
     owned, wanted = products_by_customer(earlier), products_by_customer(later)
     buyers = Counter(product for bought in owned.values() for product in bought)
@@ -69,7 +73,6 @@ def test_suggestions_hit_more_often_than_best_sellers(spark, large_dir, record_p
     )
     rows = queries.recommend_products(spark, large_dir).collect()
     hits = sum(row.product_id in wanted[row.customer_id] for row in rows)
-    record_property("hits against baseline", (hits, baseline))
     assert hits > baseline
 
 
@@ -83,7 +86,7 @@ def test_equal_buyers_share_one_of_five_clusters(spark, data_dir):
 
 
 @pytest.mark.parametrize("scale", ["small_dir", "large_dir"])
-def test_clusters_are_tight(spark, request, scale, record_property):
+def test_clusters_are_tight(spark, request, scale):
     buyers = queries.customer_behaviour_clusters(spark, request.getfixturevalue(scale)).toPandas()
     points = np.log1p(buyers[["recency_days", "orders", "net_revenue"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -91,7 +94,6 @@ def test_clusters_are_tight(spark, request, scale, record_property):
     distances = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2)
     at_home = (distances.argmin(axis=1) == buyers["cluster"]).mean()
     spread_left = distances[np.arange(len(points)), buyers["cluster"]].sum() / points.size
-    record_property("at home, spread left", (at_home, spread_left))
     assert len(centres) == 5 and at_home >= 0.95 and spread_left <= 0.5
 
 
@@ -106,15 +108,33 @@ def test_buyers_are_scored_as_of_the_cutoff(spark, data_dir):
     assert all(0 <= row["probability"] <= 1 for row in rows)
 
 
-def test_repeat_scores_rank_like_recency_and_beat_the_mean(spark, large_dir, record_property):
-    scored = queries.repeat_purchase_scores(spark, large_dir).toPandas()
+def assert_ranks_like_recency_and_beats_the_mean(scored):
     again = scored["bought_again"]
     ours, recency = (area_under_curve(s, again) for s in (scored.probability, -scored.recency_days))
     error, error_of_mean = ((scored.probability - again) ** 2).mean(), again.var(ddof=0)
-    record_property("areas and errors", (ours, recency, error, error_of_mean))
     assert ours >= recency - 0.03 and error <= error_of_mean
 
 
+def test_repeat_scores_rank_like_recency_and_beat_the_mean(spark, large_dir):
+    scored = queries.repeat_purchase_scores(spark, large_dir)
+    assert_ranks_like_recency_and_beats_the_mean(scored.toPandas())
+
+
+@pytest.mark.parametrize("days", [40, 48, 55])
+def test_a_short_history_is_learned_from_too(spark, large_dir, days):
+    tables = Dataset(spark, large_dir).tables("fact_orders", "dim_customer", "dim_date")
+    bought = customers.purchases(*tables)
+    age = F.datediff(F.lit(bought.agg(F.max("full_date")).first()[0]), "full_date")
+    recent = bought.where(age < days)
+    scored = backtest_scores(recent).toPandas()
+    assert_ranks_like_recency_and_beats_the_mean(scored)
+
+    # Other customers, who came on the first days and never again, lower everyone's prospects.
+    passing = recent.where(age >= days - 4).withColumn("customer_id", F.expr("'x' || customer_id"))
+    warier = backtest_scores(recent.union(passing)).where("customer_id NOT LIKE 'x%'").toPandas()
+    assert warier["probability"].mean() < scored["probability"].mean() - 0.01
+
+
 def test_every_known_category_is_forecast_for_every_test_day(spark, data_dir):
     _, earlier, later = split(joined_facts(data_dir, "dim_product", "dim_date"), 14)
     actual = grouped(later, "category", "full_date")
@@ -128,7 +148,7 @@ def test_every_known_category_is_forecast_for_every_test_day(spark, data_dir):
     assert all(math.isfinite(row["forecast"]) for row in rows)
 
 
-def test_forecasts_beat_the_recent_mean(spark, large_dir, record_property):
+def test_forecasts_beat_the_recent_mean(spark, large_dir):
     _, earlier, _ = split(joined_facts(large_dir, "dim_product", "dim_date"), 14)
     since = sorted({fact["full_date"] for fact in earlier})[-28]
     recent = grouped([fact for fact in earlier if fact["full_date"] >= since], "category")
@@ -136,7 +156,6 @@ def test_forecasts_beat_the_recent_mean(spark, large_dir, record_property):
     rows = queries.category_revenue_forecast(spark, large_dir).collect()
     error = sum(abs(float(row.actual_revenue) - row.forecast) for row in rows)
     baseline = sum(abs(float(row.actual_revenue) - means[row.category]) for row in rows)
-    record_property("error against baseline", (error, baseline))
     assert error < baseline
 
 
@@ -153,12 +172,11 @@ def test_every_product_gets_a_trained_label(spark, data_dir):
     assert {row["predicted_category"] for row in rows} <= trained
 
 
-def test_categories_halve_the_mistakes_of_the_commonest_label(spark, large_dir, record_property):
+def test_categories_halve_the_mistakes_of_the_commonest_label(spark, large_dir):
     parts = grouped(rows_of(queries.product_category_fill(spark, large_dir)), "split")
     ((commonest, _),) = Counter(row["label"] for row in parts["train",]).most_common(1)
     wrong = sum(row["predicted_category"] != row["label"] for row in parts["test",])
     baseline = sum(commonest != row["label"] for row in parts["test",])
-    record_property("mistakes against baseline", (wrong, baseline))
     assert wrong <= baseline / 2
 
 

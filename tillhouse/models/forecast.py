@@ -20,8 +20,9 @@ HORIZON = timedelta(days=14)
 # A day's weight in the fit halves for every so many days that it lies back.
 HALF_LIFE_DAYS = 28
 
-# Fewer days than this cannot tell a trend from the weekly rhythm.
-MIN_TREND_DAYS = 14
+# A ridge penalty on the slope, in squared days. A week of days cannot tell a trend from the weekly
+# rhythm and keeps an eighth of its slope; a fortnight keeps half, and two months nearly all.
+SLOPE_PENALTY = 200.0
 
 
 def backtest(daily: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
@@ -75,7 +76,8 @@ def _weighted_line(shop: DataFrame) -> tuple[float, float]:
         f"coalesce(try_divide(sum(weight * {term}), sum(weight)), 0D)"
         for term in ("t", "total", "t * t", "t * total")
     )
-    days, mean_t, mean_y, mean_tt, mean_ty = shop.selectExpr("count(*)", *means).first()
-    spread = mean_tt - mean_t * mean_t
-    slope = (mean_ty - mean_t * mean_y) / spread if days >= MIN_TREND_DAYS and spread > 0 else 0.0
+    figures = shop.selectExpr("coalesce(sum(weight), 0D)", *means).first()
+    weight, mean_t, mean_y, mean_tt, mean_ty = figures
+    spread = weight * (mean_tt - mean_t * mean_t)
+    slope = weight * (mean_ty - mean_t * mean_y) / (spread + SLOPE_PENALTY)
     return mean_y - slope * mean_t, slope

@@ -1,30 +1,30 @@
-"""Product suggestions from what other customers bought together with the same products.
+"""Product suggestions from what customers with the same taste have bought.
 
-Two products are related when they lie close together in a customer's sequence of first
-purchases. Each is compared with only the next few, so learning is linear in the purchases even
-for an account that has bought the whole catalogue.
-
-Inside this module a product goes by its rank in popularity, which is cheaper than its id.
+Customers and products are sorted into taste groups together, by turns: each joins the group to
+which it has more ties than chance would give it (Barber, "Modularity and Community Detection in
+Bipartite Networks", 2007). Each group then ranks the whole catalogue. Every purchase counts in
+every step, and the work is linear in them, because no two purchases are ever paired.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import greatest_of, measure, stack
+from tillhouse.operators.frames import Measured, greatest_of, measure
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.sequences import running_totals, with_nearby
+from tillhouse.operators.sequences import running_totals
 from tillhouse.reports.joins import with_calendar
 from tillhouse.session import materialize
 
 SUGGESTIONS = 10
 HELD_OUT_DAYS = 14
 
-# The size of the model: how many following purchases each one is compared with, and how many
-# related products it remembers for each product.
-CONTEXT = 3
-RELATIVES = 10
+TASTES = 32
+ITERATIONS = 5
+
+# How much sales to everyone count beside sales to the group, which steadies small groups.
+SHOP_WIDE_WEIGHT = 0.3
 
 _BLOCK = 1000
 
@@ -40,64 +40,68 @@ def training_purchases(
         .agg(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"))
     )
     cutoff = F.date_sub(greatest_of(bought, "last_date"), held_out_days)
-    return bought.where(F.col("first_date") <= cutoff).drop("last_date")
+    return bought.where(F.col("first_date") <= cutoff).select("customer_id", "product_id")
 
 
 def suggestions(purchases: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """For each customer, the ``count`` best products that they have not bought, in order.
-
-    Related products score above zero. Best sellers fill the remaining places and score below.
-    """
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = running_totals(buyers, [], [F.desc("buyers"), "product_id"], {"rank": F.lit(1)})
-    catalogue = measure(ranked.select("product_id", "rank", "buyers"))
-    owned = purchases.join(catalogue.for_join, "product_id").drop("product_id", "buyers")
-
-    related = measure(_related_products(owned, catalogue.for_join)).for_join
-    personal = owned.join(related, "rank").selectExpr("customer_id", "related AS rank", "affinity")
-    own = owned.selectExpr("customer_id", "rank", "true AS bought")
-    fresh = (
-        stack([personal, _best_sellers(owned, count, catalogue.count), own], fill_missing=True)
-        .groupBy("customer_id", "rank")
-        .agg(F.sum("affinity").alias("liking"), F.max("bought").alias("bought"))
-        .where("bought IS NULL")
-        .selectExpr("customer_id", "rank", "coalesce(liking, -double(rank)) AS score")
+    """For each customer, the ``count`` best products of their group that they have not bought."""
+    customers = taste_groups(purchases)
+    owned = purchases.join(customers.for_join, "customer_id")
+    charts = measure(_charts(owned, _shares(customers)))
+    offers = _top_ranks(customers.rows, count).join(charts.for_join, ["taste", "rank"])
+    fresh = offers.join(purchases, ["customer_id", "product_id"], "left_anti")
+    best = top_per_group(fresh, ["customer_id"], ["rank"], count)
+    return best.select("customer_id", "place", "product_id", "score")
+
+
+def taste_groups(purchases: DataFrame) -> Measured:
+    """Each customer's ``taste`` and number of ``purchases``, starting from groups dealt by hash."""
+    counted = purchases.groupBy("customer_id").agg(F.count("*").alias("purchases"))
+    customers = measure(counted.withColumn("taste", F.pmod(F.hash("customer_id"), F.lit(TASTES))))
+    for _ in range(ITERATIONS):
+        products = _regrouped(purchases, customers, "customer_id", "product_id")
+        customers = _regrouped(purchases, products, "product_id", "customer_id")
+    return customers
+
+
+def _regrouped(purchases: DataFrame, settled: Measured, known: str, placed: str) -> Measured:
+    """Give one side of the purchases the tastes that suit the groups of the other side best."""
+    ties = purchases.join(settled.for_join, known).groupBy(placed).agg(*_ties())
+    surplus = F.zip_with("ties", _shares(settled), lambda n, share: n - F.col("purchases") * share)
+    taste = F.expr("int(array_position(surplus, array_max(surplus)) - 1) AS taste")
+    return measure(ties.withColumn("surplus", surplus).select(placed, "purchases", taste))
+
+
+def _ties() -> list[Column]:
+    by_taste = ", ".join(f"count_if(taste = {taste})" for taste in range(TASTES))
+    return [F.expr(f"array({by_taste}) AS ties"), F.count("*").alias("purchases")]
+
+
+def _shares(grouped: Measured) -> Column:
+    """Each taste's share of all purchases, as an array."""
+    sizes = dict(grouped.rows.groupBy("taste").agg(F.sum("purchases")).collect())
+    return F.lit([sizes.get(taste, 0) / max(sum(sizes.values()), 1) for taste in range(TASTES)])
+
+
+def _charts(owned: DataFrame, shares: Column) -> DataFrame:
+    """Every product's ``score`` and ``rank`` in every taste."""
+    expected = F.col("purchases") * shares[F.col("taste")]
+    scored = (
+        owned.groupBy("product_id")
+        .agg(*_ties())
+        .select("product_id", "purchases", F.posexplode("ties").alias("taste", "buyers"))
+        .withColumn("score", F.col("buyers") + SHOP_WIDE_WEIGHT * expected)
     )
-    best = top_per_group(fresh, ["customer_id"], [F.desc("score"), "rank"], count)
-    named = best.join(catalogue.for_join, "rank")
-    return named.select("customer_id", "place", "product_id", "score")
-
-
-def _related_products(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The model: each product's nearest products, with the share of its buyers who took them."""
-    # Within a day there is no sequence, so a hash shuffles its products evenly.
-    followed = with_nearby(
-        owned.withColumn("draw", F.xxhash64("customer_id", "rank")),
-        ["customer_id"],
-        ["first_date", "draw"],
-        "next",
-        lambda history: F.array(*(F.lead("rank", n + 1).over(history) for n in range(CONTEXT))),
-        reach=CONTEXT,
-    )
-    meetings = (
-        followed.selectExpr("rank", "explode(next) AS other")
-        .where("other IS NOT NULL")
-        .groupBy(F.least("rank", "other").alias("one"), F.greatest("rank", "other").alias("two"))
-        .count()
-        .selectExpr("stack(2, one, two, two, one) AS (rank, related)", "count")
-    )
-    nearest = top_per_group(meetings, ["rank"], [F.desc("count"), "related"], RELATIVES)
-    return nearest.join(catalogue, "rank").selectExpr("rank", "related", "count / buyers affinity")
+    ranked = running_totals(scored, ["taste"], [F.desc("score"), "product_id"], {"rank": F.lit(1)})
+    return ranked.select("taste", "rank", "product_id", "score")
 
 
-def _best_sellers(owned: DataFrame, count: int, products: int) -> DataFrame:
+def _top_ranks(customers: DataFrame, count: int) -> DataFrame:
     """For each customer, so many top ranks that ``count`` remain after their own products.
 
     Ranks are listed in blocks, so that a customer who owns millions of products is spread out.
     """
-    ranks = F.least(F.count("*") + count, F.lit(products)).alias("ranks")
-    needs = owned.groupBy("customer_id").agg(ranks)
+    needs = customers.withColumn("ranks", F.col("purchases") + count)
     blocks = needs.selectExpr("*", f"explode(sequence(1L, ranks, {_BLOCK})) AS first")
-    return blocks.repartition("customer_id", "first").selectExpr(
-        "customer_id", f"explode(sequence(first, least(first + {_BLOCK - 1}, ranks))) AS rank"
-    )
+    ranks = f"explode(sequence(first, least(first + {_BLOCK - 1}, ranks))) AS rank"
+    return blocks.repartition("customer_id", "first").selectExpr("customer_id", "taste", ranks)

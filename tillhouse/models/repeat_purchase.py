@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import checkpoint
 
 HORIZON = timedelta(days=28)
-MIN_EXAMPLES = 20
 
-_MEASURES = ("recency_days", "orders", "recent_orders")
+# The log-odds of ordering within a day are linear in these. Their weights are pulled towards the
+# values given here, by which a buyer goes on at the rate so far, and slower after a pause.
+FEATURES = {
+    "1D": 0.0,
+    "ln(orders / observed_days)": 1.0,
+    "ln((recent_orders + 1) / recent_days) - ln((orders + 1) / observed_days)": 0.0,
+    "ln(recency_days + 1)": -0.1,
+}
+PENALTY = 5.0
+
+_MOST_STEPS, _TOLERANCE = 25, 1e-2
 _SHOWN = ("customer_id", "recency_days", "orders", "bought_again")
 
 
@@ -28,32 +37,43 @@ def backtest_scores(purchases: DataFrame, horizon: timedelta = HORIZON) -> DataF
 def repeat_scores(purchases: DataFrame, cutoff: date, horizon: timedelta = HORIZON) -> DataFrame:
     """Each buyer's ``probability`` of ordering within ``horizon`` after ``cutoff``.
 
-    A logistic regression learns how buyers' histories one horizon earlier related to what they
-    did up to the cutoff, so nothing after the cutoff reaches the model. With too few examples of
-    either outcome, the score falls back on recency alone.
+    The model learns how buyers' earlier histories related to what they did in the last days up to
+    the cutoff, so nothing after the cutoff reaches it. Those days are one horizon, or a third of
+    the history if that is less. Odds are taken to grow in proportion to the days allowed, as they
+    do when a buyer's rate is uncertain, which carries the model over to the whole horizon.
     """
     known = purchases.where(F.col("full_date") <= cutoff)
-    examples = checkpoint(_histories(known, cutoff - horizon, horizon))
-    buyers = _histories(purchases, cutoff, horizon)
-
-    stayed, total = examples.agg(F.count_if("bought_again"), F.count("*")).first()
-    if min(stayed, total - stayed) < MIN_EXAMPLES:
-        by_recency = horizon.days / (horizon.days + 1 + F.col("recency_days"))
-        return buyers.select(*_SHOWN, by_recency.alias("probability"))
-
-    features = [F.log1p(name) for name in _MEASURES]
-    labelled = examples.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("bought_again").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
-    # As a plain expression the model runs in generated code and needs no vectors.
-    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
-    return buyers.select(*_SHOWN, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    first_day = known.agg(F.min("full_date")).first()[0] or cutoff
+    trial = timedelta(days=min(horizon.days, (cutoff - first_day).days // 3 + 1))
+    weights = _fit(checkpoint(_histories(known, first_day, cutoff - trial, trial)), trial)
+    buyers = _histories(purchases, first_day, cutoff, trial)
+    return buyers.select(*_SHOWN, _chance(weights, horizon).alias("probability"))
+
+
+def _chance(weights: np.ndarray, period: timedelta) -> Column:
+    terms = (F.expr(sql) * weight for sql, weight in zip(FEATURES, weights.tolist(), strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(math.log(period.days)))))
+
+
+def _fit(examples: DataFrame, period: timedelta) -> np.ndarray:
+    """Penalised logistic regression by Newton's method, in which a step is one aggregation."""
+    weights = prior = np.array(list(FEATURES.values()))
+    slopes = [f"coalesce(sum(pull * ({sql})), 0D)" for sql in FEATURES]
+    bends = [f"coalesce(sum(bend * ({a}) * ({b})), 0D)" for a in FEATURES for b in FEATURES]
+    for _ in range(_MOST_STEPS):
+        rated = examples.withColumn("chance", _chance(weights, period)).selectExpr(
+            "*", "int(bought_again) - chance AS pull", "chance * (1 - chance) AS bend"
+        )
+        sums = np.array(rated.selectExpr(*slopes, *bends).first()).reshape(-1, len(prior))
+        information = sums[1:] + PENALTY * np.eye(len(prior))
+        step = np.linalg.solve(information, sums[0] - PENALTY * (weights - prior))
+        weights = weights + step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < _TOLERANCE:
+            break
+    return weights
 
 
-def _histories(purchases: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
+def _histories(purchases: DataFrame, first_day: date, cutoff: date, recent: timedelta) -> DataFrame:
     """What each buyer had done by the cutoff, and whether they bought again after it."""
     age = F.datediff(F.lit(cutoff), "full_date")
     orders = purchases.groupBy("customer_id", "order_id").agg(
@@ -62,7 +82,9 @@ def _histories(purchases: DataFrame, cutoff: date, horizon: timedelta) -> DataFr
     buyers = orders.groupBy("customer_id").agg(
         F.min("age").alias("recency_days"),
         F.count("age").alias("orders"),
-        F.count_if(F.col("age") < horizon.days).alias("recent_orders"),
+        F.count_if(F.col("age") < recent.days).alias("recent_orders"),
         F.bool_or("later").alias("bought_again"),
     )
-    return buyers.where("orders > 0")
+    observed = max((cutoff - first_day).days + 1, 1)
+    spans = {"observed_days": F.lit(observed), "recent_days": F.lit(min(observed, recent.days))}
+    return buyers.where("orders > 0").withColumns(spans)
