@@ -1,8 +1,11 @@
 """Streams must end with the batch result, whatever the order, the batches and the restarts."""
 
 import json
+import math
 from datetime import date
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,12 +20,13 @@ from tillhouse.plain_sql import sql_for
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.tables import StoredTable
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import queries
 from tillhouse.streaming.batches import LAST_BATCH
 from tillhouse.streaming.lake import CartLineRefining, PageLanding
-from tillhouse.streaming.monitors import RunMonitor
+from tillhouse.streaming.monitors import RevenueTrend, RunMonitor
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.star import CustomerVersions, ProductUpsert
+from tillhouse.streaming.star import CustomerVersions, FactUpsert, ProductUpsert
 
 DAY = date(2025, 1, 6)
 
@@ -159,7 +163,7 @@ def test_a_late_product_snapshot_changes_neither_values_nor_key(spark, tmp_path)
     for number, day in enumerate([5, 3, 7]):
         row = {"product_id": 1, "title": f"as of {day}", "ingestion_date": DAY.replace(day=day)}
         job.take(frame(spark, "silver_products", [row]), number)
-        states += job.dimension.read().collect()
+        states += job.dimension().collect()
     assert [state.product_name for state in states] == ["as of 5", "as of 5", "as of 7"]
     assert len({(state.product_key, state.created_at) for state in states}) == 1
 
@@ -169,7 +173,7 @@ def test_a_late_user_snapshot_splits_the_version_around_it(spark, tmp_path):
     for number, (day, city) in enumerate([(1, "z"), (2, "a"), (6, "a"), (8, "c"), (4, "b")]):
         row = {"user_id": 1, "city": city, "ingestion_date": DAY.replace(day=day)}
         job.take(frame(spark, "silver_users", [row]), number)
-    history = job.history.read().selectExpr("day(valid_from)", "day(valid_to)", "city").collect()
+    history = job.history().selectExpr("day(valid_from)", "day(valid_to)", "city").collect()
     assert sorted(history) == [(1, 2, "z"), (2, 4, "a"), (4, 6, "b"), (6, 8, "a"), (8, None, "c")]
 
 
@@ -189,3 +193,91 @@ def test_a_table_with_many_files_is_replayed_from_where_it_is(spark, awkward_dir
     replay(start, data, "run_events")
     assert [len(set(batch)) for batch in batches] == [2, 2, 2]
     assert sum(data.root in file for batch in batches for file in batch) == events.count()
+
+
+def test_a_late_equal_snapshot_moves_the_start_of_its_version(spark, tmp_path):
+    job = CustomerVersions(spark, str(tmp_path))
+    for number, day in enumerate([6, 4, 2]):
+        row = {"user_id": 1, "city": "a", "ingestion_date": DAY.replace(day=day)}
+        job.take(frame(spark, "silver_users", [row]), number)
+        assert job.history().selectExpr("day(valid_from)", "is_current").collect() == [(day, True)]
+
+
+def refining(spark, root):
+    job = CartLineRefining(spark, root)
+
+    def batch(ids):
+        carts = [{"seq": n, "payload": json.dumps({"id": n, "products": [{"id": 1}]})} for n in ids]
+        labels = {"entity": "carts", "ingestion_date": DAY}
+        return frame(spark, "bronze_records", [cart | labels for cart in carts])
+
+    return job, batch, lambda: job.lines().count()
+
+
+def products(spark, root):
+    job = ProductUpsert(spark, root)
+
+    def batch(ids):
+        rows = [{"product_id": n, "ingestion_date": DAY} for n in ids]
+        return frame(spark, "silver_products", rows)
+
+    return job, batch, lambda: job.dimension().select("product_key").distinct().count()
+
+
+def versions(spark, root):
+    job = CustomerVersions(spark, root)
+
+    def batch(ids):
+        return frame(spark, "silver_users", [{"user_id": n, "ingestion_date": DAY} for n in ids])
+
+    return job, batch, lambda: job.history().count()
+
+
+def booking(spark, root):
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    for name, row in {
+        "dim_customer": {"customer_key": 1, "customer_id": "1", "is_current": True},
+        "dim_product": {"product_key": 1, "product_id": "1"},
+    }.items():
+        warehouse.table(name).replace(frame(spark, name, [row]))
+    job = FactUpsert(root, warehouse)
+    line = dict.fromkeys(["product_id", "quantity", "price", "total", "discounted_total"], 1)
+
+    def batch(ids):
+        lines = [line | {"cart_id": n, "ingestion_date": DAY} for n in ids]
+        kinds = "explode(array(true, false)) AS is_header"
+        return frame(spark, "silver_cart_items", lines).selectExpr("*", "1L AS user_id", kinds)
+
+    def booked():
+        shown = job.facts([20250106]).count()
+        job.settle()
+        assert job.waiting().isEmpty() and warehouse.read("fact_orders").count() == shown
+        return warehouse.read("fact_orders").select("order_key").distinct().count()
+
+    return job, batch, booked
+
+
+def trend(spark, root):
+    calendar = frame(spark, "dim_date", [{"date_key": 1, "full_date": DAY}])
+    job = RevenueTrend(root, frame(spark, "dim_product", [{"product_key": 1}]), calendar)
+    fact = {"product_key": 1, "order_date_key": 1, "quantity": 1, "net_amount": Decimal(1)}
+
+    def batch(ids):
+        return frame(spark, "fact_orders", [fact | {"order_id": str(n)} for n in [0, *ids]])
+
+    return job, batch, lambda: job.totals.read().first().orders
+
+
+@pytest.mark.parametrize(
+    ("build", "stored_per_row"),
+    [(refining, 1), (products, 1), (versions, 2), (booking, 4), (trend, 1)],
+)
+def test_twenty_batches_write_about_n_log_n_rows(spark, tmp_path, build, stored_per_row):
+    batches, size = 20, 50
+    job, batch, count = build(spark, str(tmp_path))
+    for number in range(batches):
+        job.take(batch(range(number * size, (number + 1) * size)).coalesce(1), number)
+    assert count() == batches * size
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    # Rewriting the state for every batch would write each row ten times on average.
+    assert written <= stored_per_row * batches * size * (1 + math.log2(batches) / 2)

@@ -2,22 +2,29 @@
 
 Rows may come in any order and however late, so no watermark could ever expire state. The jobs
 therefore keep their state in Parquet tables rather than in executors' memory, and each batch
-reads back only the part that it touches.
+reads back only the part that it touches and writes only what it changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.frames import measure, stack
+from tillhouse.operators.ranking import keep_last
 from tillhouse.schemas import TableSchema
 from tillhouse.storage.files import Folder
 from tillhouse.storage.tables import StoredTable
 
 LAST_BATCH = "last_batch"
+BATCH = "batch"
+
+_LAYER, _BATCHES = "layer", "batches"
 
 
 class StreamJob(ABC):
@@ -47,8 +54,67 @@ class StreamJob(ABC):
         """Work one batch into the stored tables."""
 
 
+class Layers:
+    """Rows to which each batch adds its own, kept in layers of 1, 2, 4 and so on batches.
+
+    A batch is stored together with the small layers, as a binary counter carries. Over n batches a
+    row is thus written at most log2(n) + 1 times, and there are never more layers than that.
+
+    With a ``key``, a row replaces the earlier ones of its key: earlier in the columns ``newest``,
+    by default in ``BATCH``. Rows are sorted by their first column, so filters on it skip files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: TableSchema,
+        key: Sequence[str] = (),
+        newest: Sequence[str] = (BATCH,),
+    ):
+        columns = schema.columns | {BATCH: "bigint", _LAYER: "int"}
+        layered = replace(schema, columns=columns, partition_by=_LAYER)
+        self.table = StoredTable.ensure(spark, path, layered)
+        self._columns, self._key, self._newest = list(schema.columns), key, newest
+
+    def add(self, number: int, rows: DataFrame) -> None:
+        """Store a batch's rows, unless that has already happened."""
+        notes = self.table.notes
+        if number <= notes.get(LAST_BATCH, -1):
+            return
+        batches = notes.get(_BATCHES, 0) + 1
+        layer = (batches & -batches).bit_length() - 1
+        rows = rows.select(*self._columns, F.lit(number).cast("bigint").alias(BATCH))
+        merged = self._latest(rows.unionByName(self.table.read(range(layer)).drop(_LAYER)))
+        merged = merged.sortWithinPartitions(self._columns[0]).withColumn(_LAYER, F.lit(layer))
+        self.table.replace(merged, range(layer + 1), notes={LAST_BATCH: number, _BATCHES: batches})
+
+    def read(
+        self, where: Column | str = "true", of: DataFrame | None = None, on: DataFrame | None = None
+    ) -> DataFrame:
+        """The present rows, optionally laid ``on`` older ones from elsewhere.
+
+        ``where`` and ``of``, a table of wanted values, choose rows before anything is shuffled.
+        They may only look at columns in which the rows of one key agree.
+        """
+        rows = stack([self.table.read().drop(_LAYER), *([on] if on else [])], fill_missing=True)
+        rows = rows.where(where)
+        return self._latest(rows.join(of, of.columns, "left_semi") if of else rows)
+
+    def clear(self) -> None:
+        self.table.drop_partitions(range(self.table.notes.get(_BATCHES, 0).bit_length()))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self._key, self._newest) if self._key else rows
+
+
+def values_of(rows: DataFrame, *columns: str) -> DataFrame:
+    """What a batch touches, measured so that stored rows are not shuffled to meet a small one."""
+    return measure(rows.select(*columns).distinct()).for_join
+
+
 class BatchLog:
-    """Rows that only accumulate, in one folder per batch. A repeated batch replaces its own."""
+    """Rows that are seldom read, in one folder per batch. A repeated batch replaces its own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -57,13 +123,11 @@ class BatchLog:
 
     def add(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as read back."""
-        name = f"batch={number}"
+        name = f"{BATCH}={number}"
         self._folder.replace(name, rows.write.parquet)
         self._ddl = TableSchema.of(rows).ddl
         return self._spark.read.schema(self._ddl).parquet(self._folder / name)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of earlier batches. Filters skip files by their Parquet statistics."""
+    def read(self) -> DataFrame:
         reader = self._spark.read.schema(self._ddl) if self._ddl else self._spark.read
-        rows = reader.parquet(self._folder.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        return reader.parquet(self._folder.path).drop(BATCH)

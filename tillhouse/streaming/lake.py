@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import measure, stack
 from tillhouse.plans.ingest import require_complete
 from tillhouse.refine.records import parse_records
-from tillhouse.refine.tables import all_copies, last_copies
+from tillhouse.refine.tables import all_copies
 from tillhouse.schemas import CART_ITEMS, ENTITIES, TableSchema
 from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources import pages
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Zone, ingestion_dates, on_date
 from tillhouse.storage.tables import StoredTable
-from tillhouse.streaming.batches import LAST_BATCH, BatchLog, StreamJob
+from tillhouse.streaming.batches import BATCH, LAST_BATCH, BatchLog, Layers, StreamJob
 
 PAGES = TableSchema(
     {
@@ -38,8 +38,7 @@ PAGES = TableSchema(
 CART_LINES = TableSchema(
     {"ingestion_date": "date", "cart_id": "bigint", "product_id": "bigint", "seq": "bigint"}
     | {field.name: field.silver_type for field in CART_ITEMS.fields}
-    | {"place": "int"},
-    partition_by="ingestion_date",
+    | {"place": "int"}
 )
 
 _REQUEST = [*pages.PAGE, "request_id"]
@@ -133,9 +132,10 @@ class CartLineRefining(StreamJob):
     """Keeps cart lines current from a stream of bronze records; source order beats arrival."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._lines = StoredTable.ensure(spark, f"{root}/cart_items", CART_LINES)
+        key = ["ingestion_date", *CART_ITEMS.key]
+        self._lines = Layers(spark, f"{root}/cart_items", CART_LINES, key, newest=["seq", "place"])
         self.quarantine = BatchLog(spark, f"{root}/quarantine")
-        super().__init__(spark, root, self._lines)
+        super().__init__(spark, root, self._lines.table)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         parsed = parse_records(batch.where(F.col("entity") == CART_ITEMS.entity), CART_ITEMS.entity)
@@ -143,11 +143,7 @@ class CartLineRefining(StreamJob):
         parsed = checkpoint(parsed.withColumn("payload", F.when(is_bad, F.col("payload"))))
         bad = parsed.where(is_bad).select("ingestion_date", "seq", "problem", "payload")
         self.quarantine.add(number, bad)
-
-        arrived = all_copies(parsed, CART_ITEMS)
-        days = ingestion_dates(arrived)
-        merged = last_copies(self._lines.read(days).unionByName(arrived), CART_ITEMS)
-        self._lines.replace(merged, days, notes={LAST_BATCH: number})
+        self._lines.add(number, all_copies(parsed, CART_ITEMS))
 
     def lines(self) -> DataFrame:
-        return self._lines.read().drop("place")
+        return self._lines.read().drop("place", BATCH)

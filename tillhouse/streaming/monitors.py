@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.audit.runs import FAILED, run_history
 from tillhouse.functions import money
 from tillhouse.functions.dates import timestamp_literal
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import join_summary, measure
 from tillhouse.operators.ranking import keep_last
 from tillhouse.reports.joins import totals, with_calendar
-from tillhouse.schemas import MONEY_TOTAL, TableSchema
+from tillhouse.schemas import MONEY_TOTAL, RUN_EVENTS, TableSchema
+from tillhouse.session import checkpoint
 from tillhouse.storage.tables import StoredTable
-from tillhouse.streaming.batches import LAST_BATCH, BatchLog, StreamJob
+from tillhouse.streaming.batches import BATCH, LAST_BATCH, Layers, StreamJob, values_of
 
 DAILY_REVENUE = TableSchema(
     {
@@ -28,6 +29,8 @@ DAILY_REVENUE = TableSchema(
     }
 )
 
+COUNTED_ORDERS = TableSchema({"full_date": "date", "category": "string", "order_id": "string"})
+
 WATCH_LIST = TableSchema(
     {
         "run_id": "bigint",
@@ -47,14 +50,14 @@ _LATEST_EVENT = "latest_event"
 class RevenueTrend(StreamJob):
     """Adds a stream of new facts to the totals of each date and category.
 
-    An order counts once even if its lines come in different batches, because the lines seen so
-    far are kept. A batch looks only at those of its own dates.
+    An order counts once even if its lines come in different batches, because the key of every
+    counted order is kept. A batch looks only at those of its own dates.
     """
 
     def __init__(self, root: str, products: DataFrame, calendar: DataFrame):
         spark = products.sparkSession
         self.totals = StoredTable.ensure(spark, f"{root}/totals", DAILY_REVENUE)
-        self._lines = BatchLog(spark, f"{root}/lines")
+        self._orders = Layers(spark, f"{root}/orders", COUNTED_ORDERS)
         self._categories = products.select("product_key", "category")
         self._calendar = calendar
         super().__init__(spark, root, self.totals)
@@ -63,20 +66,21 @@ class RevenueTrend(StreamJob):
         cell = ["full_date", "category"]
         order = [*cell, "order_id"]
         lines = with_calendar(batch, self._calendar).join(self._categories, "product_key")
-        arrived = self._lines.add(number, lines.select(*order, "quantity", "net_amount"))
-        days = [day for (day,) in arrived.select("full_date").distinct().collect()]
-        seen = self._lines.read(before=number).where(F.col("full_date").isin(days)).select(*order)
-
-        # Earlier batches' orders take part only to show that an order is not new.
-        sightings = stack([arrived, seen.withColumn("known", F.lit(True))], fill_missing=True)
-        added = sightings.groupBy(*order).agg(
-            F.count("quantity").alias("lines"),
-            (F.count("known") == 0).cast("bigint").alias("orders"),
-            *totals("units_sold", "net_revenue"),
+        arrived = measure(
+            lines.groupBy(*order).agg(
+                F.count("*").alias("lines"), *totals("units_sold", "net_revenue")
+            )
         )
+        days = [day for (day,) in arrived.rows.select("full_date").distinct().collect()]
+        earlier = self._orders.read((F.col(BATCH) < number) & F.col("full_date").isin(days))
+        known = join_summary(earlier, arrived.for_join.select(*order), order, "left_semi")
+        marked = checkpoint(join_summary(arrived.rows, known, order, "left"))
+        self._orders.add(number, marked.where(F.isnull(BATCH)))
+
+        added = marked.withColumn("orders", F.isnull(BATCH).cast("bigint"))
         merged = (
             self.totals.read()
-            .unionByName(added.drop("order_id"))
+            .unionByName(added.drop("order_id", BATCH))
             .groupBy(*cell)
             .agg(
                 *(F.sum(name).alias(name) for name in ("lines", "orders", "units_sold")),
@@ -95,12 +99,12 @@ class RunMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         self._watched = StoredTable.ensure(spark, f"{root}/watch_list", WATCH_LIST)
-        self._events = BatchLog(spark, f"{root}/events")
+        self._events = Layers(spark, f"{root}/events", RUN_EVENTS)
         super().__init__(spark, root, self._watched)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = self._events.add(number, keep_last(batch, ["run_id", "status"], ["event_at"]))
-        newest, first_run, last_run = arrived.agg(
+        self._events.add(number, keep_last(batch, ["run_id", "status"], ["event_at"]))
+        newest, first_run, last_run = batch.agg(
             F.max("event_at"), F.min("run_id"), F.max("run_id")
         ).first()
         if newest is None:
@@ -108,10 +112,10 @@ class RunMonitor(StreamJob):
         if known := self._watched.notes.get(_LATEST_EVENT):
             newest = max(newest, datetime.fromisoformat(known))
 
-        touched = arrived.select("run_id")
-        events = self._events.read().where(F.col("run_id").between(first_run, last_run))
+        touched = values_of(batch, "run_id")
+        events = self._events.read(F.col("run_id").between(first_run, last_run), of=touched)
         others = self._watched.read().drop("alert").join(touched, "run_id", "left_anti")
-        refolded = run_history(events.join(touched, "run_id", "left_semi")).select(others.columns)
+        refolded = run_history(events).select(others.columns)
         judged = others.unionByName(refolded).withColumn("alert", _alert(newest))
         self._watched.replace(
             judged.where("alert IS NOT NULL OR finished_at IS NULL"),

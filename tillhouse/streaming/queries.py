@@ -40,14 +40,14 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = ProductUpsert(spark, scratch_dir(spark, "stream"), data.path("dim_product"))
     replay(job.start, data, "silver_products")
-    return leading_with(job.dimension.read().drop("created_at"), "product_id")
+    return leading_with(job.dimension().drop("created_at"), "product_id")
 
 
 def stream_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history by snapshot date, with late snapshots fitted into their place."""
     job = CustomerVersions(spark, scratch_dir(spark, "stream"))
     replay(job.start, Dataset(spark, data_dir), "silver_users")
-    return job.history.read()
+    return job.history()
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.working_copy("dim_customer", "dim_product", "fact_orders")
     job = FactUpsert(scratch_dir(spark, "stream"), warehouse, lambda: REPLAY_START)
     replay(job.start_both, data, "silver_cart_items", "silver_carts")
+    job.settle()
     date_keys = [date_key_of(day) for day in ingestion_dates(data.table("silver_cart_items"))]
     return leading_with(warehouse.table("fact_orders").read(date_keys), *FACT_KEY)
 
