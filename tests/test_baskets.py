@@ -74,10 +74,10 @@ def test_page_rank_is_exact(baskets):
     assert_same_rows(page_rank(baskets, 3, 0.85), plain_page_rank(random_lines(), 3, "name"))
 
 
-def test_products_are_ranked_over_twenty_iterations(spark, built_dir):
-    lines = [(row["order_id"], row["order_item_id"]) for row in read_rows(built_dir, "fact_orders")]
+def test_products_are_ranked_over_twenty_iterations(spark, data_dir):
+    lines = [(row["order_id"], row["order_item_id"]) for row in read_rows(data_dir, "fact_orders")]
     expected = plain_page_rank(lines, 20, "product_id")
-    assert_same_rows(queries.product_copurchase_rank(spark, built_dir), expected)
+    assert_same_rows(queries.product_copurchase_rank(spark, data_dir), expected)
 
 
 def test_a_basket_with_five_billion_pairs_is_counted_without_listing_them(spark):
@@ -89,3 +89,20 @@ def test_a_basket_with_five_billion_pairs_is_counted_without_listing_them(spark)
     assert_same_rows(frequent_sets(baskets, 5, 2)[2], [{"members": [0, 1], "baskets": 5}])
     ranks = page_rank(baskets, 1, 0.85).groupBy("neighbours").agg(F.sum("score").alias("score"))
     assert_same_rows(ranks, [{"neighbours": size - 1, "score": 1.0}])
+
+
+def test_eight_overlapping_large_baskets_are_counted_without_listing_pairs(spark):
+    """Their products have over two billion neighbours between them, in two blocks of bitmaps."""
+    rng, products = random.Random(8), range(50_000)
+    held = [rng.sample(products, 20_000) for _ in range(8)]
+    held += [rng.sample(products[:300], 3) for _ in range(200)]
+    lines = [(cart, product) for cart, items in enumerate(held) for product in items]
+    reached = defaultdict(int)
+    for items in held:
+        members = sum(1 << product for product in items)
+        for product in items:
+            reached[product] |= members
+
+    baskets = Baskets(summary_frame(spark, lines, "cart int, product int"), "cart", "product")
+    found = dict(page_rank(baskets, 1, 0.85).select("name", "neighbours").collect())
+    assert found == {product: members.bit_count() - 1 for product, members in reached.items()}

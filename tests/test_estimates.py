@@ -1,12 +1,13 @@
 """Estimates must stay within their stated error of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from tests.support.plain_lake import grouped
 from tests.support.plain_star import joined_facts, revenue
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_dataset
 from tillhouse.reports import queries
 
 
@@ -46,6 +47,14 @@ def test_quantiles_are_order_values_near_their_rank(spark, data_dir):
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
+def test_quantiles_of_amounts_too_large_for_doubles_are_real_values(spark, tmp_path):
+    amounts = [Decimal("1234567890123456.78") + Decimal(cents) / 100 for cents in range(100)]
+    facts = [{"order_id": str(net), "customer_key": 1, "net_amount": net} for net in amounts]
+    data_dir = write_dataset(tmp_path, fact_orders=facts, dim_customer=[{"customer_key": 1}])
+    (row,) = queries.approx_order_value_quantiles(spark, data_dir).collect()
+    assert (row.p50, row.p90, row.p99) == (amounts[49], amounts[89], amounts[98])
+
+
 def test_dominant_products(spark, data_dir):
     expected = [
         {"product_id": product, "category": category}

@@ -4,10 +4,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.operators import merge
+from tillhouse.operators.sequences import with_nearby
 from tillhouse.refine import queries as refine
 from tillhouse.reports import queries as reports
+from tillhouse.reports.revenue import daily_by_category_and_segment
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.queries import source_page_records
 from tillhouse.star.facts import FACT_KEY, delete_dates, match_lines
@@ -47,7 +50,8 @@ def test_refining_parses_once_and_drops_repeats_before_its_shuffle(
     spark, awkward_dir, plan_of, query
 ):
     plan = plan_of(query(spark, awkward_dir))
-    assert plan.count("from_json(VariantType") == 1 and plan.count("Exchange") == 1 and "Python" not in plan
+    assert plan.count("from_json(VariantType") == 1
+    assert plan.count("Exchange") == 1 and "Python" not in plan
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
     assert "EqualTo(entity," in plan
 
@@ -96,3 +100,16 @@ def test_undoing_a_date_rewrites_no_facts(spark, awkward_dir):
     files = warehouse.read("fact_orders").inputFiles()
     delete_dates(warehouse, [date(2024, 12, 30)])
     assert warehouse.read("fact_orders").inputFiles() == files
+
+
+def test_a_hot_account_is_summed_before_it_meets_its_dimension(spark, awkward_dir, plan_of):
+    names = ("fact_orders", "dim_product", "dim_customer", "dim_date")
+    plan = plan_of(daily_by_category_and_segment(*Dataset(spark, awkward_dir).tables(*names)))
+    assert plan.index("Join [customer_key") < plan.index("HashAggregate(keys=[customer_key")
+
+
+def test_only_the_ends_of_slices_are_shuffled_to_meet_their_neighbours(spark, plan_of):
+    rows = spark.range(100).selectExpr("id % 10 AS name", "id")
+    plan = plan_of(with_nearby(rows, ["name"], ["id"], "next", F.lead("id").over))
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange.*Filter[^\n]*_from_edge#\d+L? <= 2", plan, re.DOTALL)

@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, as_others, pick_next
 from tillhouse.operators.frames import join_summary, measure, stack
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.sequences import running_totals
 from tillhouse.session import checkpoint, materialize
 
-# How many of an item's largest baskets add to its neighbours by their size alone.
-_COUNTED_BY_SIZE = 3
-
 
 def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each item's ``name`` with its number of ``neighbours`` and its ``score``.
@@ -73,42 +70,35 @@ def _passed_on(given: DataFrame, edges: DataFrame, large: DataFrame | None) -> D
 def _neighbour_counts(baskets: Baskets, edges: DataFrame) -> DataFrame:
     """Count each item's distinct partners in ordinary ``edges`` and in large baskets.
 
-    Going through an item's large baskets from the largest down, each adds the members that the
-    ``earlier`` ones lack. That is worked out once for all items with the same baskets.
+    A large basket is held as bitmaps, one for each block of 32,768 items. An item's partners there
+    are the union of its baskets' bitmaps, which is counted once for all items with the same
+    baskets. No pair of items from a large basket ever becomes a row.
     """
-    large = baskets.large
-    if large is None:
+    if baskets.large is None:
         return edges.groupBy("item").agg(F.count("*").alias("neighbours"))
 
-    top = top_per_group(large, ["item"], [F.desc("size"), "basket"], _COUNTED_BY_SIZE)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "basket")))["basket"]
-    largest = measure(top.groupBy("item").agg(in_order.alias("earlier"))).for_join
-    visits = checkpoint(
-        large.join(largest, "item")
-        .withColumn("place", F.expr("int(array_position(earlier, basket))"))
-        .withColumn("earlier", F.expr("IF(place > 0, slice(earlier, 1, place - 1), earlier)"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in "ab")
+    circles = baskets.large.groupBy("item").agg(F.struct(*halves).alias("circle"))
+    # Numbering like items together keeps a basket within few blocks.
+    numbered = running_totals(circles, [], ["circle", "item"], {"number": F.lit(1)})
+    seat = ["bitmap_bucket_number(number) AS block", "bitmap_bit_position(number) AS bit"]
+    seats = measure(numbered.selectExpr("item", "circle", *seat))
+    speakers = measure(seats.rows.groupBy("circle").agg(F.min("item").alias("item")))
+
+    seated = baskets.large.join(seats.for_join, "item")
+    bitmaps = seated.groupBy("basket", "block").agg(F.bitmap_construct_agg("bit").alias("members"))
+    visits = join_summary(baskets.large.join(speakers.for_join, "item"), bitmaps, ["basket"])
+    union = F.bitmap_or_agg("members").alias("members")
+    reach = materialize(visits.groupBy("circle", "block").agg(union))
+    sizes = reach.groupBy("circle").agg((F.sum(F.bitmap_count("members")) - 1).alias("neighbours"))
+    in_large = join_summary(seats.rows, sizes, ["circle"]).select("item", "neighbours")
+
+    byte = "int(conv(hex(substr(members, int(bit DIV 8) + 1, 1)), 16, 10))"
+    only_ordinary = (
+        edges.join(seats.for_join.select("item", "circle"), "item", "left")
+        .join(as_others(seats.for_join.drop("circle")), "other", "left")
+        .join(reach.hint("merge"), ["circle", "block"], "left")
+        .where(f"members IS NULL OR getbit({byte}, int(bit % 8)) = 0")
     )
-
-    step = ["earlier", "basket", "size"]
-    members = as_others(large)
-    offered = baskets.join_in_tiles(visits.select(*step).distinct(), members, ["basket", "size"])
-    lookup = measure(members.selectExpr("basket AS holder", "other AS member")).for_join
-    added = checkpoint(_outside_earlier(offered, lookup))
-
-    added_counts = added.groupBy(*step).agg(F.count("*").alias("added"))
-    by_size = join_summary(visits.where("place > 0"), added_counts, step).selectExpr(
-        "item", "added - IF(place = 1, 1, 0) AS neighbours"
-    )
-    from_large = baskets.join_in_tiles(visits.where("place = 0"), added, step)
-    from_ordinary = _outside_earlier(edges.join(largest, "item", "left"), lookup)
-    one_by_one = stack(rows.select("item", "other") for rows in (from_large, from_ordinary))
-    counted = stack([by_size, one_by_one.distinct().selectExpr("item", "1L AS neighbours")])
+    counted = stack([in_large, only_ordinary.selectExpr("item", "1L AS neighbours")])
     return counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
-
-
-def _outside_earlier(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose ``other`` is in none of their ``earlier`` baskets."""
-    for index in range(_COUNTED_BY_SIZE):
-        inside = F.expr(f"get(earlier, {index}) = holder AND other = member")
-        pairs = pairs.join(members, inside, "left_anti")
-    return pairs

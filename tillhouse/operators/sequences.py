@@ -66,19 +66,23 @@ def with_nearby(
 ) -> DataFrame:
     """Add a window expression that looks at most ``reach`` rows back or ahead in its group.
 
-    Rows in the middle of a slice see all they need there. The rows at both ends of every slice
-    then meet in one window per group, together with enough neighbours to complete them.
+    Rows in the middle of a slice see all they need there. Only the rows at both ends of every
+    slice go on to one window per group, together with enough neighbours to complete them.
     """
-    local = Window.partitionBy(*by, _SLICE).orderBy(*order)
-    in_slice = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.row_number().over(local)
+    local = Window.partitionBy(_SLICE, *by).orderBy(*order)
+    # A slice's inner groups are whole, so places are counted from the ends of the slice itself.
+    across = Window.partitionBy(_SLICE).orderBy(*by, *order)
+    in_slice = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(across)
     from_edge = F.least(place, F.count("*").over(in_slice) - place + 1)
-    inner = _sliced(rows, by, order).withColumns({name: value(local), "_from_edge": from_edge})
-
-    middle = F.when(F.col("_from_edge") > 2 * reach, F.col(_SLICE))
-    seam = Window.partitionBy(*by, middle).orderBy(*order)
-    complete = F.when(F.col("_from_edge") <= reach, value(seam)).otherwise(F.col(name))
-    return inner.withColumn(name, complete).drop(_SLICE, "_from_edge")
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = _sliced(rows, by, order).repartitionById(slices, _SLICE)
+    inner = checkpoint(sliced.withColumns({name: value(local), "_from_edge": from_edge}))
+
+    seam = Window.partitionBy(*by).orderBy(*order)
+    ends = inner.where(F.col("_from_edge") <= 2 * reach).withColumn(name, value(seam))
+    is_end = F.col("_from_edge") <= reach
+    return inner.where(~is_end).union(ends.where(is_end)).drop(_SLICE, "_from_edge")
 
 
 def exact_quantile(

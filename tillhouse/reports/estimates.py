@@ -1,10 +1,11 @@
 """Reports that may trade a small, known error for bounded memory."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.frames import join_summary, measure
 from tillhouse.reports.joins import by_product, summed, with_calendar
+from tillhouse.session import checkpoint
 
 # 2**14 registers: at most 16 KiB a sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -45,16 +46,37 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The median and tail order values of each segment, within a ten-thousandth by rank."""
-    lines = facts.join(customers.select("customer_key", "customer_segment"), "customer_key")
-    estimates = F.percentile_approx("net_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        summed(lines, "order_id", "order_date_key", "customer_segment")
-        .groupBy("customer_segment")
-        .agg(F.count("*").alias("orders"), estimates.alias("values"))
-        .withColumns({name: F.get("values", index) for index, name in enumerate(QUANTILES)})
-        .drop("values")
+    """The median and tail order values of each segment, within a ten-thousandth by rank.
+
+    The sketch works in doubles, which cannot tell very large amounts apart. Each estimate is
+    therefore traced back to the real value at its place among the orders that round to it.
+    """
+    segment, rounded = ["customer_segment"], F.col("net_amount").cast("double")
+    lines = facts.join(customers.select("customer_key", *segment), "customer_key")
+    orders = summed(lines, "order_id", "order_date_key", *segment)
+    orders = checkpoint(orders.select(*segment, "net_amount", rounded.alias("rounded")))
+    estimates = F.percentile_approx("rounded", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketched = orders.groupBy(segment).agg(F.count("*").alias("orders"), estimates.alias("values"))
+
+    group = [*segment, "orders", "quantile"]
+    amount = F.when(F.col("rounded") == F.col("estimate"), F.col("net_amount")).alias("amount")
+    tallies = (
+        join_summary(orders, measure(sketched).for_join, segment)
+        .select("*", F.posexplode("values").alias("quantile", "estimate"))
+        .where("rounded <= estimate")
+        .groupBy(*group, amount)
+        .count()
+    )
+    # The orders below an estimate are one row, whose amount is null and sorts first.
+    seen = F.sum("count").over(Window.partitionBy(group).orderBy("amount"))
+    share = F.lit(list(QUANTILES.values()))[F.col("quantile")]
+    exact = (
+        tallies.withColumn("reached", F.when(seen >= share * F.col("orders"), F.col("amount")))
+        .groupBy(group)
+        .agg(F.coalesce(F.min("reached"), F.max("amount")).alias("value"))
     )
+    values = (f"max(IF(quantile = {n}, value, NULL)) AS {name}" for n, name in enumerate(QUANTILES))
+    return exact.groupBy(*segment, "orders").agg(*map(F.expr, values))
 
 
 def dominant_products(

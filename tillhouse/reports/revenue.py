@@ -92,6 +92,26 @@ def geography_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
     return leading_with(rolled.withColumn("parent_share", share), "depth")
 
 
+def daily_by_category_and_segment(
+    facts: DataFrame, products: DataFrame, customers: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Lines, buying customer versions and sums per date, category and segment.
+
+    Facts are summed per version first, so an account with a third of the lines meets the customer
+    dimension as a few rows, and each row then is one version.
+    """
+    described = with_calendar(facts, calendar).join(products, "product_key")
+    return (
+        by_version(described, customers, "full_date", "category")
+        .groupBy("full_date", "category", "customer_segment")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("customer_versions"),
+            *totals("units_sold", "discount_given", "net_revenue"),
+        )
+    )
+
+
 def daily_by_category(facts: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Net revenue of each category on each day on which it sold."""
     sales = by_product(with_calendar(facts, calendar), products, "full_date")
