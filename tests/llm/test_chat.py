@@ -25,6 +25,7 @@ RECORDS = [
     ({"instruction": "Q", "context": "C", "response": "A"}, [("user", "Q\n\nC"), EXCHANGE[1]]),
     ({"question": "Q", "answer": ""}, [EXCHANGE[0], ("assistant", "")]),
     ({"messages": [{"role": "user", "content": None}, None]}, [("user", ""), ("", "")]),
+    ({"prompt": "ignored", "messages": [{"role": "user", "content": "Q"}]}, EXCHANGE[:1]),
     ({"prompt": "Q"}, [(None, None)]),
 ]
 
@@ -83,7 +84,8 @@ def test_a_new_nested_layout_only_has_to_be_declared(spark):
 
 
 def test_no_text_or_role_can_pose_as_a_turn(spark):
-    rng, pieces = random.Random(6), [*TEMPLATE.control_strings, "\\", "<", "|end|>", "\n", "$1", "😀"]
+    rng = random.Random(6)
+    pieces = [*TEMPLATE.control_strings, "\\", "<", "|end|>", "\n", "$1", "😀"]
 
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randrange(6)))
@@ -101,7 +103,7 @@ def test_no_text_or_role_can_pose_as_a_turn(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = "é" * 2_000_000
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2]
     rows += [(1, 0, None, "x"), (1, 1, "assistant", None), (None, 0, "assistant", long)]
     turns = with_namesakes(canonical_turns(turn_rows(spark, rows)), "part", "start", "formatted")
     users = [("user", text) for text in ("a", "a", "b", "last")]

@@ -17,7 +17,7 @@ QUESTION = (
     "How much farther than {c} does {d} travel before they meet?"
 )
 ASKED = {"a": "Mira", "b": "Tomas", "c": "Mira", "d": "Tomas", "x": 3, "y": 12, "unit": "miles"}
-OTHER = {"a": "Ravi", "b": "Élise", "c": "Ravi", "d": "Élise", "x": "2.5", "y": "forty", "unit": "km"}
+OTHER = {"a": "Ravi", "b": "Élise", "c": "Ravi", "d": "Élise", "x": 2.5, "y": "ten", "unit": "km"}
 ITEM, SHORT_ITEM = QUESTION.format(**ASKED), "name the largest moon of saturn"
 
 
@@ -26,7 +26,7 @@ def benchmark(spark, *items):
 
 
 @pytest.mark.parametrize("may_broadcast", [True, False])
-def test_copies_and_reparameterised_questions_are_told_from_the_rest(spark, monkeypatch, may_broadcast):
+def test_only_copied_and_reparameterised_questions_are_found(spark, monkeypatch, may_broadcast):
     if not may_broadcast:
         monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     copied, changed, clean = ([7], False), ([7], True), ([], False)

@@ -26,7 +26,8 @@ def segments_of(sequences, packing):
         bounds, used = row["cu_seqlens"], row["n_tokens"]
         assert (bounds[0], bounds[-1]) == (0, used)
         assert (ids[used:] == packing.end_id).all() and not positions[used:].any()
-        for doc, offset, span in zip(row["doc_ids"], row["doc_offsets"], pairwise(bounds), strict=True):
+        segments = zip(row["doc_ids"], row["doc_offsets"], pairwise(bounds), strict=True)
+        for doc, offset, span in segments:
             assert positions[slice(*span)].tolist() == list(range(span[1] - span[0]))
             yield doc, offset, tuple(ids[slice(*span)].tolist())
 

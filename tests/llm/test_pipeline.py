@@ -5,11 +5,10 @@ import time
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import with_namesakes, write_corpus
+from tests.llm.support import documents, with_namesakes, write_corpus
 from tests.support.tables import read_rows
 from tillhouse.llm import frames
-from tillhouse.llm.corpus import CORPUS_TABLES
-from tillhouse.session import materialize, summary_frame
+from tillhouse.session import materialize
 
 
 def test_each_stage_drops_its_own_kind_of_document_and_changes_no_column(spark, small_dir):
@@ -30,7 +29,7 @@ def test_each_stage_drops_its_own_kind_of_document_and_changes_no_column(spark,
         (7, f"{clean[3]} {items[0]}"),
         (None, clean[4] * 50),
     ]
-    docs = summary_frame(spark, [(*row, None, None, None) for row in planted], CORPUS_TABLES["documents"])
+    docs = documents(spark, planted)
     first = docs = with_namesakes(docs, "is_toxic", "keep", "simhash", "contaminated", "row")
     *filters, (_, tokenize) = corpus_pipeline.STAGES
     remaining = []

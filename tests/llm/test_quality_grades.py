@@ -53,7 +53,7 @@ def test_odd_rows_all_stay_and_blank_ones_have_the_lowest_grade(spark, graded):
     docs = with_namesakes(documents(spark, awkward_rows()), "keep", "computed")
     rated = rate_quality(docs, graded[1], min_grade=2).collect()
     assert [(row.doc_id, row.text) for row in rated] == awkward_rows()
-    assert [(row.expected_grade, row.keep, row.computed) for row in rated[:3]] == [(1, 0, "mine")] * 3
+    assert {(row.expected_grade, row.keep, row.computed) for row in rated[:3]} == {(1, 0, "mine")}
     assert all(row.keep for row in rated[-5:]) and rated[-2] == rated[-3]
 
 

@@ -69,7 +69,8 @@ def test_files_are_in_slot_order(spark, tmp_path):
 
 @pytest.mark.parametrize("count", [0, 3])
 def test_there_may_be_fewer_rows_than_shards(spark, tmp_path, count):
-    stored = write_shards(shuffle_into_shards(spark.range(count), 40), f"{tmp_path}/shards").collect()
+    sharded = shuffle_into_shards(spark.range(count), 40)
+    stored = write_shards(sharded, f"{tmp_path}/shards").collect()
     assert len(stored) == count
     assert_even_and_gapless(stored, 40)
 

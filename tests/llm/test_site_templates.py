@@ -21,7 +21,7 @@ def texts_of(spark, rows):
 
 def unmarked_page(*paragraphs):
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return f"<div><p>Welcome to our site</p><p>Sign up today</p></div><div>{body}</div><div>Bye</div>"
+    return f"<div><p>Welcome</p><p>Sign up today</p></div><div>{body}</div><div>Bye</div>"
 
 
 def test_markup_is_read_as_a_browser_would(spark):
@@ -39,7 +39,7 @@ def test_markup_is_read_as_a_browser_would(spark):
         "<article><p>a<div class='ad-slot'>no</div><aside>no</aside><p><a href=/>b</a>": "a\nb",
         "<article><p>a</p><article>no</article></article><div id=comments><article>no": "a",
         "<body class=sidebar><form><div class='has-sidebar'>no<main>yes</main></form>": "yes",
-        "<div>no</div><div class=a><h1>a</h1><p>long story</p></div><div class=b><p>no": "a\nlong story",
+        "<div>no</div><div class=a><h1>a</h1><p>story</p></div><div class=b><p>no": "a\nstory",
         "<div>" * 50_000 + "deep<script>never closed": "deep",
         f"<article>{'<p>word ' * 50_000}": "\n".join(["word"] * 50_000),
     }
@@ -52,7 +52,7 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(spark):
     rows += [("https://a.example/", unmarked_page(prose(-n), "a quotation")) for n in range(1, 5)]
     rows += [(url, unmarked_page("alone")) for url in ("https://b.example/", "no host", None)]
     expected = [*map(prose, range(20)), *(f"{prose(-n)}\na quotation" for n in range(1, 5))]
-    assert texts_of(spark, rows) == expected + ["Welcome to our site\nSign up today\nalone\nBye"] * 3
+    assert texts_of(spark, rows) == expected + ["Welcome\nSign up today\nalone\nBye"] * 3
 
 
 def test_inside_an_article_only_what_nearly_every_page_has_is_template(spark):

@@ -94,7 +94,8 @@ def test_odd_rows_get_the_background_score_and_keep_their_columns(spark):
 
 
 def test_labels_that_no_word_explains_only_raise_the_background(spark):
-    model = toxicity.fit(documents(spark, [None, "a", "b"]), labels(spark, [(0, 1), (1, 0), (2, 0)]))
+    docs = documents(spark, [None, "a", "b"])
+    model = toxicity.fit(docs, labels(spark, [(0, 1), (1, 0), (2, 0)]))
     assert model.weights.keys() == ToxicityModel().weights.keys() and model.background > 0.1
 
 
@@ -117,5 +118,5 @@ def test_held_out_labels_never_reach_the_model(spark, small_dir, tmp_path):
     flipped = F.when(corpus.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     altered = corpus.corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped).collect()
     docs = [tuple(row.values()) for row in read_rows(small_dir, "documents")]
-    model = corpus.toxicity_model(spark, write_corpus(spark, tmp_path, documents=docs, labels=altered))
-    assert model == corpus.toxicity_model(spark, small_dir)
+    altered_dir = write_corpus(spark, tmp_path, documents=docs, labels=altered)
+    assert corpus.toxicity_model(spark, altered_dir) == corpus.toxicity_model(spark, small_dir)

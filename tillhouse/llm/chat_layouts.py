@@ -8,7 +8,7 @@ another dataset means declaring another layout.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain, combinations
 
@@ -104,8 +104,10 @@ def canonical_turns(
     """One row of ``conv_id``, ``turn``, ``role``, ``text`` and ``layout`` for each turn.
 
     A record is the row itself, or the JSON in ``json_column``. It has the paths where it holds a
-    value; if those select no layout, the paths that its table declares are tried. Fields that no
-    layout names don't count. Null roles and texts become empty, and repeated records all count.
+    value, and gets the first layout whose own paths among them have one of its fingerprints, so
+    further fields don't matter. If a table's columns allow only one layout, all rows get that one.
+    Null roles and texts become empty, and repeated records all count.
+
     A record that fits no layout, such as null or broken JSON, is not lost: it gives one row whose
     ``layout``, ``role`` and ``text`` are null, and ``fingerprint`` tells such shapes apart.
     """
@@ -117,13 +119,14 @@ def canonical_turns(
     layouts = [layout for layout in layouts if declared.issuperset(layout.required)]
     paths = sorted(declared.intersection(chain(*(layout.paths for layout in layouts))))
 
-    listing = F.concat_ws(",", *(F.when(_holds_value(path), path) for path in paths))
-    by_fingerprint = {mark: one.name for one in reversed(layouts) for mark in one.fingerprints()}
-    names = F.create_map(*map(F.lit, chain(*by_fingerprint.items()))).cast("map<string,string>")
-    of_table = None if json_column else hashlib.md5(",".join(paths).encode()).hexdigest()
-    chosen = parsed.withColumn("fingerprint", F.md5(listing)).withColumn(
-        "layout", F.coalesce(names[F.col("fingerprint")], F.lit(by_fingerprint.get(of_table)))
-    )
+    def fingerprint(among: Collection[str]) -> Column:
+        held = (F.when(_holds_value(path), path) for path in paths if path in among)
+        return F.md5(F.concat_ws(",", *held))
+
+    fits = (F.when(fingerprint(one.paths).isin(one.fingerprints()), one.name) for one in layouts)
+    only = layouts[0].name if len(layouts) == 1 and not json_column else None
+    layout = F.coalesce(*fits, F.lit(only).cast("string"))
+    chosen = parsed.withColumns({"layout": layout, "fingerprint": fingerprint(paths)})
     mapped = (F.when(F.col("layout") == one.name, _turns(one, declared)) for one in layouts)
     turns = F.coalesce(*mapped, F.lit(None).cast(_TURNS_TYPE))
     return chosen.select("conv_id", F.inline_outer(turns), "layout", "fingerprint")

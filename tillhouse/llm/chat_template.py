@@ -60,8 +60,8 @@ class ChatTemplate:
         """The ``role`` and ``text`` of each turn, as they were before formatting."""
 
         def parsed(turn: Column) -> Column:
-            role, text = (self.unescape(F.split_part(turn, F.lit(self.body), F.lit(n))) for n in (1, 2))
-            return F.struct(role.alias("role"), text.alias("text"))
+            role, text = (F.split_part(turn, F.lit(self.body), F.lit(n)) for n in (1, 2))
+            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         between = f"(?s){re.escape(self.begin)}(.*?){re.escape(self.end)}"
         return F.transform(F.regexp_extract_all(formatted, F.lit(between)), parsed)

@@ -18,7 +18,7 @@ Arc = tuple[Hashable, int, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """Deterministic: ``arcs`` maps a state and a symbol to the next state, an output and a weight."""
+    """Deterministic: ``arcs`` maps a state and a symbol to a next state, output and weight."""
 
     start: Hashable
     arcs: dict[tuple[Hashable, int], Arc]
@@ -124,4 +124,5 @@ def reported_speech(quoted: float = 0.04) -> Transducer:
 
 
 def clause_grammar() -> Transducer:
-    return reduce(Transducer.then, (insults(), threats(), targets(), negations(), reported_speech()))
+    cascade = (insults(), threats(), targets(), negations(), reported_speech())
+    return reduce(Transducer.then, cascade)

@@ -36,7 +36,8 @@ UNIT_NAMES = """millimetre millimeter centimetre centimeter metre meter kilometr
 UNITS = [
     *UNIT_NAMES,
     *(f"{name}s" for name in UNIT_NAMES),
-    *"inch inches foot feet percent yen mm cm m km ft mi mg g kg oz lb lbs ml l s min h mph".split(),
+    *"inch inches foot feet percent yen".split(),
+    *"mm cm m km ft mi mg g kg oz lb lbs ml l s min h mph".split(),
 ]
 NOT_NAMES = """a after all an and as at before but by calculate each every find for from given he
     her his how if in is it its of on she so that the their then there these they this to we what
@@ -45,6 +46,8 @@ NOT_NAMES = """a after all an and as at before but by calculate each every find
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _TYPE_BITS = 3
 _FILTER_CELLS = 2**22
+# Where in a hash the three six-bit numbers begin that choose its bits in a cell.
+_FILTER_BITS = (46, 52, 58)
 _WINDOWS = "n_words int, windows array<struct<hash: bigint, start: int, slots: array<bigint>>>"
 
 
@@ -113,7 +116,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFram
     width = F.least("n_words", F.lit(overlap.window))
 
     def covered(place: Column) -> Column:
-        spans = F.transform(F.collect_set(place), lambda first: F.sequence(first, first + width - 1))
+        spans = F.transform(F.collect_set(place), lambda at: F.sequence(at, at + width - 1))
         return F.size(F.array_distinct(F.flatten(spans)))
 
     needed = F.least(F.lit(overlap.words), F.ceil(F.col("n_words") * overlap.share))
@@ -139,8 +142,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         lambda batch: _suspect_windows(batch, [width for (width,) in widths], cells.value),
         _WINDOWS,
     )
-    suspects = suspects.where(F.size("windows") > 0).select(text_key("text").alias("doc"), "windows")
-    joined = suspects.select("doc", F.inline("windows")).join(index.for_join, "hash")
+    keyed = suspects.where(F.size("windows") > 0).withColumn("doc", text_key("text"))
+    joined = keyed.select("doc", F.inline("windows")).join(index.for_join, "hash")
     return joined.withColumn("shift", F.col("start") - F.col("place"))
 
 
@@ -150,14 +153,15 @@ def _consistency(filled: Column) -> Column:
     A value must not turn into two, and two names must not turn into one.
     """
     names = F.filter(filled["slots"], lambda slot: slot.bitwiseAND(_TYPE_BITS) == _NAME)
-    split, merged = (F.size(side) - F.size(F.array_distinct(side)) for side in (filled["asked"], names))
+    sides = (filled["asked"], names)
+    split, merged = (F.size(side) - F.size(F.array_distinct(side)) for side in sides)
     return 1 - (split + merged) / F.greatest(F.size(filled), F.lit(1))
 
 
 def _bloom_filter(index: DataFrame, count: int) -> np.ndarray:
     """Cells of 64 bits, in one of which each hash sets three bits."""
     cells = np.zeros(min(8 << count.bit_length(), _FILTER_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in (46, 52, 58))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _FILTER_BITS)
     cell = F.col("hash").bitwiseAND(len(cells) - 1).alias("cell")
     used = index.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     cells[used["cell"].to_numpy()] = used["bits"].to_numpy()
@@ -168,7 +172,7 @@ def _may_match(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """The positions of the hashes that pass the Bloom filter."""
     cell = cells[hashes & len(cells) - 1]
     passing = np.flatnonzero(cell)
-    for at in (46, 52, 58):
+    for at in _FILTER_BITS:
         passing = passing[cell[passing] >> (hashes[passing] >> at & 63) & 1 == 1]
     return passing
 

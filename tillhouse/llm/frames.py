@@ -101,7 +101,7 @@ def exchange_batches(batches: Iterator, work: Callable[[Iterator], Iterator]) ->
 
 
 def rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
-    """The rows whose ``text`` is judged to ``keep``, unchanged even if the verdict has namesakes."""
+    """The rows whose ``text`` is judged to ``keep``, unchanged whatever columns the judge adds."""
     return judge(docs.select(F.struct("*").alias("row"), "text")).where(keep).select("row.*")
 
 

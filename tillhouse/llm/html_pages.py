@@ -21,14 +21,21 @@ PAGE_DDL = """
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
 _INLINE = set(
-    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr
-    q rp rt ruby s samp select small span strike strong sub sup svg time tt u var wbr""".split()
+    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark
+    nobr q rp rt ruby s samp select small span strike strong sub sup svg time tt u var wbr""".split()
 )
 _PROSE = set(
     """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td
     tfoot th thead tr ul""".split()
 )
-_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 _CLUTTER_TAGS = set("aside button dialog footer form menu nav select svg template".split())
 _CLUTTER_NAMES = set(
     """ad ads adv advert adverts advertisement advertising alert alertdialog banner breadcrumb
@@ -109,7 +116,7 @@ class _Page:
         if tag not in _INLINE:
             self._end_block()
             self.close("p")
-            for ended in _ENDED_BY.get(tag, "").split():
+            for ended in _ENDED_BY.get(tag, ()):
                 if self._stack[-1].tag == ended:
                     self.close(ended)
         if tag in _VOID or tag == "svg" and attributes.endswith("/"):
@@ -188,5 +195,6 @@ def _is_clutter(tag: str, names: list[str], scope: int) -> bool:
         return False
     if tag == "article":
         return scope == _ARTICLE or "comment" in names
-    is_page_header = scope == _BODY and (tag == "header" or names in (["header"], ["site", "header"]))
-    return is_page_header or tag in _CLUTTER_TAGS or not _CLUTTER_NAMES.isdisjoint(names)
+    if tag == "header" or names in (["header"], ["site", "header"]):
+        return scope == _BODY
+    return tag in _CLUTTER_TAGS or not _CLUTTER_NAMES.isdisjoint(names)

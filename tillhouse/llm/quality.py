@@ -46,7 +46,8 @@ class QualityModel:
         tail = tails[:, np.searchsorted(self.grades, min_grade)]
         steps = np.diff(self.grades, prepend=0.0)
         expected = tails[:, :-1] @ steps if len(steps) else pa.nulls(len(texts), pa.float64())
-        return {"expected_grade": expected, "tail_probability": tail, "keep": tail >= min_probability}
+        keep = tail >= min_probability
+        return {"expected_grade": expected, "tail_probability": tail, "keep": keep}
 
 
 def rate_quality(

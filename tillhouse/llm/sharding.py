@@ -74,7 +74,8 @@ def with_fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     """
     stages = {
         "draws": f"""transform(
-            sequence(0, fill - 1), step -> int(pmod(xxhash64({seed:d}L, bucket, step), step + 1)))""",
+            sequence(0, fill - 1),
+            step -> int(pmod(xxhash64({seed:d}L, bucket, step), step + 1)))""",
         # Each step fills two places: the drawn one, and its own with the record that made way.
         "visits": """sort_array(flatten(transform(draws, (drawn, step) -> array(
             named_struct('place', drawn, 'step', step, 'made_way', false),

@@ -79,7 +79,7 @@ class ToxicityModel:
     clauses: grammar.Transducer = field(default_factory=grammar.clause_grammar, repr=False)
 
     def matches(self, texts: pa.Array) -> pd.DataFrame:
-        """Each match's ``text``, ``clause`` and ``entry``, its ``factor`` and that as ``density``."""
+        """Each match's ``text``, ``clause``, ``entry`` and ``factor``, also as a ``density``."""
         words = Words(texts)
         at, entries = _look_up(words, list(self.weights))
         clause_starts = _clause_starts(words)
