@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk than readable, as null and empty texts are."""
-    model = corpus.quality_model(spark, sf_dir)
-    return rows_where(docs, lambda texts: rate_quality(texts, model, corpus.READABLE), F.col("keep"))
+    model, least = corpus.quality_model(spark, sf_dir), corpus.READABLE
+    return rows_where(docs, lambda texts: rate_quality(texts, model, least), F.col("keep"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
