@@ -114,6 +114,13 @@ def problem(record: dict) -> str | None:
     return None
 
 
+def readable_id(record: dict) -> str | None:
+    """A record's id as decimal text, whatever else is wrong with it."""
+    payload = record["payload"]
+    bare = {"id": payload.get("id")} if isinstance(payload, dict) else None
+    return None if problem(record | {"payload": bare}) else str(_whole(bare["id"]))
+
+
 def copies(records: list[dict], name: str) -> list[dict]:
     """A silver table's rows from all good records, in source order and with their ``seq``."""
     own = [record for record in records if record["entity"] == SNAPSHOT_TABLES[name].entity]

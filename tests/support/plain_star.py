@@ -21,15 +21,18 @@ def key_of(day: date) -> int:
 
 
 def calendar_row(day: date) -> dict:
-    texts = dict(zip(("day_name", "month_name"), f"{day:%A %B}".split(), strict=True))
-    units = ("day", "week", "month", "year")
-    numbers = dict(zip(units, map(int, f"{day:%d %W %m %Y}".split()), strict=True))
-    numbers["quarter"] = math.ceil(day.month / 3)
-    return (
-        {"date_key": key_of(day), "full_date": day, "is_weekend": f"{day:%a}" in ("Sat", "Sun")}
-        | {f"{unit}_number": number for unit, number in numbers.items()}
-        | texts
-    )
+    return {
+        "date_key": key_of(day),
+        "full_date": day,
+        "day_number": day.day,
+        "day_name": f"{day:%A}",
+        "week_number": int(f"{day:%W}"),
+        "month_number": day.month,
+        "month_name": f"{day:%B}",
+        "quarter_number": math.ceil(day.month / 3),
+        "year_number": day.year,
+        "is_weekend": f"{day:%a}" in ("Sat", "Sun"),
+    }
 
 
 def cents(value: float | Decimal | None, precision: int = 18) -> Decimal | None:

@@ -4,10 +4,13 @@ from datetime import date
 
 import pytest
 
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support import plain_star
+from tests.support.tables import assert_same_rows, read_rows, rows_of
 from tillhouse.audit.log import RunLog
-from tillhouse.clock import REPLAY_START
+from tillhouse.clock import REPLAY_START, schedule
 from tillhouse.plans.load import WarehouseLoad
+from tillhouse.plans.publish import publish_order_lines
+from tillhouse.plans.queries import job_serve_warehouse
 from tillhouse.schemas import SNAPSHOT_TABLES, STAR
 from tillhouse.sources.dataset import Dataset
 from tillhouse.star.facts import delete_dates
@@ -21,12 +24,13 @@ DAY = date(2024, 12, 29)
 def test_another_session_sees_seeded_rewritten_and_deleted_dates(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     warehouse, silver = data.working_copy(), TableSnapshots(data.silver())
+    register_schemas(warehouse, RunLog(spark, str(tmp_path)))
+    other = spark.newSession()
+    assert other.table("raw.carts").isEmpty()
     for _ in range(2):
         WarehouseLoad(warehouse, silver, DAY, REPLAY_START, quarantine=True).run()
     delete_dates(warehouse, [date(2024, 12, 30)])
-    register_schemas(warehouse, RunLog(spark, str(tmp_path)))
 
-    other = spark.newSession()
     views = {f"analytics.{name}": name for name in STAR} | {"audit.quarantine": "quarantine"}
     views |= {f"raw.{name}": f"raw_{name}" for name in SNAPSHOT_TABLES}
     for view, name in views.items():
@@ -48,3 +52,48 @@ def test_an_empty_warehouse_can_be_queried_and_runs_show_as_they_happen(spark, t
     expected = rows_of(log.runs().withColumnsRenamed(renamed))
     assert {row["status"] for row in expected} == {"failed", "running"}
     assert_same_rows(spark.table("audit.pipeline_runs"), expected)
+
+
+def test_a_reader_sees_every_load_and_the_undo_by_itself(spark, data_dir):
+    star, silver = plain_star.PlainStar(data_dir), plain_star.read_silver(data_dir)
+    calendar = {row["date_key"]: row["full_date"] for row in read_rows(data_dir, "dim_date")}
+    looks, runs, loaded = [], [], []
+
+    def look(action, day):
+        tables = {f"raw.{name}": rows for name, rows in star.raw.items()} | {
+            "analytics.dim_customer": star.customers,
+            "analytics.dim_product": star.products,
+            "analytics.dim_date": calendar,
+            "analytics.fact_orders": star.facts,
+            "audit.pipeline_runs": runs,
+        }
+        step = {"step": len(looks) // len(tables), "action": action, "ingestion_date": day}
+        for name, rows in tables.items():
+            net = plain_star.revenue(rows) if rows is star.facts else None
+            looks.append(step | {"table_name": name, "row_count": len(rows), "net_revenue": net})
+
+    look("start", None)
+    for day, clock in schedule(plain_star.dates_of(*silver.values())).items():
+        runs.append(day)
+        if star.load(plain_star.snapshot(silver, day), day, clock) is not None:
+            loaded.append(day)
+            calendar |= {} if day in calendar.values() else {plain_star.key_of(day): day}
+        look("load", day)
+    for key in map(plain_star.key_of, loaded[-1:]):
+        star.facts = [fact for fact in star.facts if fact["order_date_key"] != key]
+        calendar.pop(key, None)
+    look("undo", max(loaded, default=None))
+    assert_same_rows(job_serve_warehouse(spark, data_dir), looks)
+
+
+def test_refreshing_one_date_of_the_flat_table_rewrites_only_that_date(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    warehouse, silver = data.working_copy(), TableSnapshots(data.silver())
+    before = set(publish_order_lines(warehouse).inputFiles())
+    WarehouseLoad(warehouse, silver, DAY, REPLAY_START, quarantine=True).run()
+
+    refreshed = publish_order_lines(warehouse, [DAY])
+    changed = before ^ set(refreshed.inputFiles())
+    assert changed and all(f"full_date={DAY}" in file for file in changed)
+    on_day = f"full_date = '{DAY}'"
+    assert_same_rows(refreshed.where(on_day), rows_of(publish_order_lines(warehouse).where(on_day)))

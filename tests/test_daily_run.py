@@ -13,7 +13,7 @@ from tests.support.shop import SHOP, request_log
 from tests.support.tables import assert_same_rows, frame, read_rows, rows_of, without
 from tillhouse.audit.log import RunLog
 from tillhouse.clock import REPLAY_START, now, schedule
-from tillhouse.errors import BadRecords
+from tillhouse.errors import BadRecords, ConstraintViolation
 from tillhouse.plans import queries
 from tillhouse.plans.full_run import DailyRun
 from tillhouse.schemas import ENTITIES, SNAPSHOT_TABLES
@@ -142,3 +142,16 @@ def test_a_run_shows_as_running_until_it_ends(spark, tmp_path):
         run.count(extracted_rows=3)
         assert tuple(log.runs().select("status", "finished_at").first()) == ("running", None)
     assert tuple(log.runs().select("status", "extracted_rows").first()) == ("success", 3)
+
+
+def test_a_run_whose_clock_is_behind_the_history_stores_nothing(spark, tmp_path):
+    def requests_for(day):
+        return request_log(day, **SHOP | {"users": [{"id": 3, "email": f"{day}@shop.example"}]})
+
+    job = daily_run(spark, tmp_path, requests_for)
+    job.run(DAY, REPLAY_START)
+    files = set((tmp_path / "warehouse").rglob("*.parquet"))
+    with pytest.raises(ConstraintViolation, match="before a version"):
+        job.run(DAY + timedelta(days=1), REPLAY_START - timedelta(days=1))
+    assert set((tmp_path / "warehouse").rglob("*.parquet")) == files
+    assert [run.status for run in job.log.runs().orderBy("run_id").collect()][-1] == "failed"

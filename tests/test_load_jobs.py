@@ -67,8 +67,8 @@ def test_dates_load_in_order_and_unfit_ones_change_nothing(spark, data_dir):
     assert_same_rows(queries.job_load_warehouse(spark, data_dir), expected)
 
 
-def test_a_quarantine_lets_every_date_load(spark, built_dir):
-    star, loads = plain_loads(built_dir, quarantine=True)
+def test_a_quarantine_lets_every_date_load(spark, data_dir):
+    star, loads = plain_loads(data_dir, quarantine=True)
     expected = [
         {"ingestion_date": day, "net_revenue": revenue(star.facts_on(day))}
         | {f"{name}_set_aside": counts[f"{name}_unfit"] for name in ("products", "users", "carts")}
@@ -76,12 +76,12 @@ def test_a_quarantine_lets_every_date_load(spark, built_dir):
         | {name: counts[name] for name in ("unmatched_lines", "facts_inserted", "facts_updated")}
         for day, counts in loads.items()
     ]
-    assert_same_rows(queries.job_load_with_quarantine(spark, built_dir), expected)
+    assert_same_rows(queries.job_load_with_quarantine(spark, data_dir), expected)
 
 
-def test_a_resumed_load_ends_like_an_unbroken_one(spark, built_dir):
-    given = {row["customer_key"] for row in PlainStar(built_dir).customers}
-    star, _ = plain_loads(built_dir)
+def test_a_resumed_load_ends_like_an_unbroken_one(spark, data_dir):
+    given = {row["customer_key"] for row in PlainStar(data_dir).customers}
+    star, _ = plain_loads(data_dir)
     opened = {row["customer_key"] for row in star.customers} - given
     expected = [
         {"order_date_key": key, "lines": len(own), "net_revenue": revenue(own)}
@@ -90,13 +90,29 @@ def test_a_resumed_load_ends_like_an_unbroken_one(spark, built_dir):
         | {"new_version_lines": sum(fact["customer_key"] in opened for fact in own)}
         for (key,), own in grouped(star.facts, "order_date_key").items()
     ]
-    assert_same_rows(queries.job_resume_after_stop(spark, built_dir), expected)
+    assert_same_rows(queries.job_resume_after_stop(spark, data_dir), expected)
 
 
-def test_a_stopped_date_is_completed_with_its_first_clock_and_only_once(spark, tmp_path):
-    def stop(day):
-        raise queries.PlannedStop(day)
+def stop(day):
+    raise queries.PlannedStop(day)
+
+
+def test_a_stopped_quarantine_load_resumes_in_its_own_mode(spark, tmp_path):
+    snapshots, clocks = silver(spark, LINE, LINE | {"product_id": None}), {DAY: REPLAY_START}
+    unbroken, broken = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("whole", "stopped"))
+    load_pending(unbroken, snapshots, clocks, quarantine=True)
+    with pytest.raises(queries.PlannedStop):
+        load_pending(broken, snapshots, clocks, quarantine=True, before_facts=stop)
+    with pytest.raises(ConstraintViolation):
+        WarehouseLoad(broken, silver(spark, LINE, LINE), DAY, REPLAY_START).run()
 
+    load_pending(Warehouse(spark, broken.root), snapshots, clocks)
+    assert broken.read("fact_orders").count() == 1
+    for name in TABLES:
+        assert broken.read(name).collect() == unbroken.read(name).collect()
+
+
+def test_a_stopped_date_is_completed_with_its_first_clock_and_only_once(spark, tmp_path):
     snapshots, later = silver(spark, LINE), {DAY: REPLAY_START + timedelta(days=1)}
     with pytest.raises(queries.PlannedStop):
         load_pending(

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.audit.log import RunLog
 from tillhouse.clock import now, schedule_ending_now
 from tillhouse.errors import DataError
-from tillhouse.plans import mirror, publish
+from tillhouse.plans import erase, mirror, publish
 from tillhouse.plans.backfill import backfill
-from tillhouse.plans.full_run import DailyRun, rebuild
+from tillhouse.plans.full_run import DailyRun, audited_load, rebuild
 from tillhouse.plans.ingest import ingest_date
-from tillhouse.plans.load import WarehouseLoad, load_pending, match_raw_lines
+from tillhouse.plans.load import load_pending, match_raw_lines
 from tillhouse.plans.refine import refine_date
+from tillhouse.plans.repair import repair_customer_history
 from tillhouse.schemas import API_PAGES, SNAPSHOT_TABLES
-from tillhouse.session import build_session
+from tillhouse.session import build_session, summary_frame
 from tillhouse.sources.fetching import FetchPolicy
 from tillhouse.sources.live_api import scan_api, shop_pulls
 from tillhouse.sources.pages import DEFAULT_POLICY
@@ -38,7 +39,10 @@ CREDENTIAL_VARIABLES = {"user": "TILLHOUSE_DB_USER", "password": "TILLHOUSE_DB_P
 
 
 class Commands:
-    """One method per command, on the lake, warehouse and run log under ``options.root``."""
+    """One method per command, on the lake, warehouse and run log under ``options.root``.
+
+    Whatever a command changes shows in Spark's catalog as soon as it is stored.
+    """
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
@@ -46,6 +50,7 @@ class Commands:
         self.lake = Lake(spark, f"{options.root}/lake")
         self.warehouse = Warehouse(spark, f"{options.root}/warehouse")
         self.log = RunLog(spark, f"{options.root}/audit")
+        register_schemas(self.warehouse, self.log)
 
     def run(self) -> None:
         """Ingest, refine and load one date, with an audit record."""
@@ -69,9 +74,9 @@ class Commands:
         refine_date(self.lake.bronze, self.lake.silver, self.options.date, now())
 
     def load(self) -> None:
-        """Load one date's silver into the warehouse."""
+        """Load one date's silver into the warehouse, with an audit record."""
         day, quarantine = self.options.date, self.options.quarantine
-        WarehouseLoad(self.warehouse, self.lake.silver, day, now(), quarantine=quarantine).run()
+        audited_load(self.warehouse, self.lake.silver, self.log, day, now(), quarantine=quarantine)
 
     def resume(self) -> None:
         """Finish a load that stopped, and load the silver dates that are still waiting."""
@@ -98,22 +103,36 @@ class Commands:
         """Take the facts and calendar rows of some dates out of the star."""
         delete_dates(self.warehouse, self.options.dates)
 
+    def repair(self) -> None:
+        """Mend the customer history, and move facts to the version of their order date."""
+        repair_customer_history(self.warehouse)
+
+    def erase(self) -> None:
+        """Write the folders that describe people under a new root, without some customers."""
+        ids = summary_frame(self.spark, [(one,) for one in self.options.ids], "customer_id string")
+        lake, new_root = self.lake, self.options.new_root
+        if self.options.departed:
+            users = lake.silver.history("users")
+            ids = ids.union(erase.departed_customers(self.warehouse.read("dim_customer"), users))
+        result = erase.erase_customers(ids, lake.bronze, lake.silver, self.warehouse, new_root)
+        self.warehouse.store_report("unreadable_user_records", result.unreadable)
+        logger.info("Now replace by those in %s: %s", new_root, ", ".join(erase.PERSONAL_FOLDERS))
+
     def publish(self) -> None:
-        """Refresh the dashboard reports, the flat table of order lines and the catalog."""
+        """Refresh the dashboard reports, and the flat table of order lines or some of its dates."""
         publish.publish_reports(self.warehouse)
-        publish.publish_order_lines(self.warehouse)
-        register_schemas(self.warehouse, self.log)
+        publish.publish_order_lines(self.warehouse, self.options.dates or None)
 
     def export(self) -> None:
         """Reload the four raw tables in a relational database."""
         given = {name: os.environ.get(key) for name, key in CREDENTIAL_VARIABLES.items()}
         credentials = {name: value for name, value in given.items() if value}
         silver = {name: self.lake.silver.history(name) for name in SNAPSHOT_TABLES}
-        mirror.export_latest(Database(self.spark, self.options.jdbc_url, credentials), silver)
+        url, schema = self.options.jdbc_url, self.options.schema
+        mirror.export_latest(Database(self.spark, url, credentials, schema=schema), silver)
 
     def sql(self) -> None:
         """Query the schemas raw, analytics and audit."""
-        register_schemas(self.warehouse, self.log)
         self.spark.sql(self.options.statement).show(self.options.rows, truncate=False)
 
     def _policy(self) -> FetchPolicy:
@@ -122,7 +141,8 @@ class Commands:
     def _requests(self, day: date) -> DataFrame:
         if self.options.request_log:
             return self.spark.read.schema(API_PAGES.ddl).parquet(self.options.request_log)
-        pulls = shop_pulls(self.spark, self.options.api, day)
+        urls = dict(url.split("=", 1) for url in self.options.url)
+        pulls = shop_pulls(self.spark, self.options.api, day, urls)
         return scan_api(pulls, policy=self._policy(), connections=self.options.connections)
 
 
@@ -135,6 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--api", help="base URL that serves /products, /users and /carts")
     origin.add_argument("--request-log", help="Parquet table of recorded requests")
+    source.add_argument(
+        "--url", action="append", default=[], metavar="ENTITY=URL", help="if not under --api"
+    )
     source.add_argument("--page-size", type=int, default=DEFAULT_POLICY.page_size)
     source.add_argument("--timeout", type=float, default=DEFAULT_POLICY.timeout_seconds)
     source.add_argument("--attempts", type=int, default=DEFAULT_POLICY.attempts)
@@ -167,8 +190,15 @@ def build_parser() -> argparse.ArgumentParser:
     rebuilding.add_argument("--json-arrays", action="store_true", help="it holds JSON array files")
     add(Commands.backfill, dates)
     add(Commands.undo, dates)
-    add(Commands.publish)
-    add(Commands.export).add_argument("jdbc_url")
+    add(Commands.repair)
+    erasing = add(Commands.erase)
+    erasing.add_argument("new_root", help="where the cleaned folders go")
+    erasing.add_argument("ids", nargs="*", metavar="CUSTOMER_ID")
+    erasing.add_argument("--departed", action="store_true", help="also all who have left the shop")
+    add(Commands.publish).add_argument("dates", type=date.fromisoformat, nargs="*")
+    exporting = add(Commands.export)
+    exporting.add_argument("jdbc_url")
+    exporting.add_argument("--schema", default=Database.schema)
     querying = add(Commands.sql)
     querying.add_argument("statement")
     querying.add_argument("--rows", type=int, default=50, help="rows to print")

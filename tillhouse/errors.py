@@ -42,6 +42,10 @@ class UnfinishedLoad(DataError):
     """The load of another date stopped midway, and must be completed before this one."""
 
 
+class ErasureIncomplete(DataError):
+    """A store that was read back still holds data of an erased customer."""
+
+
 def outcome_of(step: Callable[..., Result], *arguments) -> Result | DataError:
     """Run the step of one date among many: its ``DataError`` is returned, so others can go on."""
     try:

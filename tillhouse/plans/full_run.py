@@ -23,6 +23,7 @@ from tillhouse.storage.lake import Lake, Snapshots, Zone
 from tillhouse.storage.warehouse import Warehouse
 
 JOB_NAME = "daily_load"
+LOAD_JOB_NAME = "warehouse_load"
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ class DailyRun:
     source_name: str = SOURCE_NAME
     policy: FetchPolicy = DEFAULT_POLICY
     quarantine: bool = False
+    replay: bool = False
 
     def run(self, day: date | str | None = None, clock: datetime | None = None) -> LoadCounts:
         """Run a date given as YYYY-MM-DD, by default today in UTC; log and raise any failure."""
@@ -73,19 +75,26 @@ class DailyRun:
                 day,
                 clock,
                 quarantine=self.quarantine,
+                replay=self.replay,
                 source_name=self.source_name,
             )
             # An earlier run that crashed, rather than met bad data, stops this one too.
             wait_for(other for _, other in earlier)
             counts = load.run()
-            run.count(
-                inserted_rows=counts.raw_rows + counts.facts_inserted + counts.facts_updated,
-                updated_rows=counts.facts_updated,
-                rejected_rows=counts.unmatched_lines + sum(counts.set_aside.values()),
-            )
+            run.count(**counts.for_audit())
         return counts
 
 
+def audited_load(
+    warehouse: Warehouse, silver: Snapshots, log: RunLog, day: date, clock: datetime, **mode: bool
+) -> LoadCounts:
+    """A ``WarehouseLoad`` alone, with an entry in the run log whether or not it succeeds."""
+    with log.start(LOAD_JOB_NAME, SOURCE_NAME, day, clock) as run:
+        counts = WarehouseLoad(warehouse, silver, day, clock, **mode).run()
+        run.count(**counts.for_audit())
+    return counts
+
+
 def rebuild(
     bronze: Snapshots, silver: Zone, warehouse: Warehouse, times: Mapping[date, datetime]
 ) -> dict[date, DataError]:

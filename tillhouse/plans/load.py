@@ -23,7 +23,7 @@ from tillhouse.session import job_pool, together, wait_for
 from tillhouse.star import dimensions, facts, raw
 from tillhouse.storage.lake import Snapshots
 from tillhouse.storage.tables import StagedWrites, StoredTable
-from tillhouse.storage.warehouse import BEGUN, FINISHED, REFUSED, Warehouse
+from tillhouse.storage.warehouse import BEGUN, FINISHED, REFUSED, Load, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +42,14 @@ class LoadCounts:
     skipped_tables: list[str] = field(default_factory=list)
     set_aside: dict[str, int] = field(default_factory=lambda: dict.fromkeys(SNAPSHOT_TABLES, 0))
 
+    def for_audit(self) -> dict[str, int]:
+        """The counters of a run's audit record."""
+        return {
+            "inserted_rows": self.raw_rows + self.facts_inserted + self.facts_updated,
+            "updated_rows": self.facts_updated,
+            "rejected_rows": self.unmatched_lines + sum(self.set_aside.values()),
+        }
+
 
 class WarehouseLoad:
     """The load of one silver date.
@@ -49,6 +57,10 @@ class WarehouseLoad:
     By default a row that breaks a constraint fails the date before anything is written. With
     ``quarantine`` it is set aside with its reason, and the other rows are loaded. ``findings``
     spares the load its own inspection, if the caller has inspected many dates in one pass.
+
+    A clock that is earlier than a current customer version would close it before it began, so
+    such a load is refused, unless it is a ``replay`` at a made-up time. A date whose load has
+    stopped midway is completed in the mode in which it began.
     """
 
     def __init__(
@@ -59,13 +71,16 @@ class WarehouseLoad:
         clock: datetime,
         *,
         quarantine: bool = False,
+        replay: bool = False,
         source_name: str = SOURCE_NAME,
         findings: Mapping[str, raw.Findings] | None = None,
     ):
         self.warehouse = warehouse
         self.day = day
         self.clock = clock
-        self.quarantine = quarantine
+        begun = warehouse.progress.interrupted().get(day)
+        self.quarantine = quarantine or bool(begun and begun.quarantine)
+        self.replay = replay
         self.source_name = source_name
         self._snapshot = {name: silver.read(name, day) for name in SNAPSHOT_TABLES}
         self._found = findings or raw.inspect_snapshots(self._snapshot)[day]
@@ -84,11 +99,13 @@ class WarehouseLoad:
 
     def stage(self) -> None:
         """Write everything but the facts, or raise ``ConstraintViolation`` and write nothing."""
+        if not self.replay:
+            self._require_later_clock()
         next_raw = {name: self._next_raw(name) for name in SNAPSHOT_TABLES}
         booked = {name: facts.booked_on(rows, self.day) for name, rows in next_raw.items()}
         bad_lines = self._unloadable_lines(booked)
         if problems := self._problems(bad_lines):
-            self.warehouse.progress.record(self.day, REFUSED, self.clock)
+            self._record(REFUSED)
             raise ConstraintViolation(f"{self.day}: {'; '.join(problems)}")
 
         replaced = [name for name in SNAPSHOT_TABLES if name not in self.counts.skipped_tables]
@@ -105,7 +122,7 @@ class WarehouseLoad:
         """Make the staged tables current, unless another date still needs the present ones."""
         if others := self.warehouse.progress.interrupted().keys() - {self.day}:
             raise UnfinishedLoad(f"{self.day}: resume the load of {min(others)} first")
-        self.warehouse.progress.record(self.day, BEGUN, self.clock)
+        self._record(BEGUN)
         self._writes.commit()
 
     def book(self) -> None:
@@ -122,9 +139,18 @@ class WarehouseLoad:
         bad_lines = self.counts.set_aside[CART_ITEMS.name] - found.unfit_rows
         self.counts.facts_inserted, self.counts.facts_updated = merged.inserted, merged.updated
         self.counts.unmatched_lines = raw_lines - bad_lines - merged.inserted - merged.updated
-        self.warehouse.progress.record(self.day, FINISHED, self.clock)
+        self._record(FINISHED)
         logger.info("Loaded %s: %s", self.day, self.counts)
 
+    def _record(self, state: str) -> None:
+        self.warehouse.progress.record(self.day, Load(state, self.clock, self.quarantine))
+
+    def _require_later_clock(self) -> None:
+        current = self.warehouse.read("dim_customer").where("is_current")
+        newest = current.agg(F.max("valid_from")).first()[0]
+        if newest and newest > self.clock:
+            raise ConstraintViolation(f"{self.day}: {self.clock} is before a version of {newest}")
+
     def _staged(self, name: str) -> StoredTable:
         return self._writes.to(self.warehouse.table(name))
 
@@ -214,6 +240,7 @@ def load_pending(
     clocks: Mapping[date, datetime],
     *,
     quarantine: bool = False,
+    replay: bool = False,
     before_facts: Callable[[date], None] = lambda day: None,
 ) -> dict[date, LoadCounts | DataError]:
     """Load the dates that were neither finished nor refused yet, oldest first.
@@ -223,19 +250,18 @@ def load_pending(
     so it overlaps with booking the date before. ``before_facts`` is called after each commit.
     """
     known = warehouse.progress.loads()
-    pending = warehouse.progress.interrupted()
+    pending = {day: load.clock for day, load in warehouse.progress.interrupted().items()}
     pending |= {day: clocks[day] for day in sorted(clocks) if day not in known}
     if not pending:
         return {}
     found = raw.inspect_snapshots({name: silver.read(name, *pending) for name in SNAPSHOT_TABLES})
 
+    mode = {"quarantine": quarantine, "replay": replay}
     outcomes: dict[date, LoadCounts | DataError] = {}
     with job_pool(warehouse.spark) as submit:
         bookings = []
         for day, clock in pending.items():
-            load = WarehouseLoad(
-                warehouse, silver, day, clock, quarantine=quarantine, findings=found[day]
-            )
+            load = WarehouseLoad(warehouse, silver, day, clock, findings=found[day], **mode)
             if refusal := outcome_of(load.stage):
                 outcomes[day] = refusal
                 continue

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import date_key_of
 from tillhouse.reports import dashboard, orders
 from tillhouse.reports.joins import summed
 from tillhouse.schemas import STAR
@@ -43,9 +47,13 @@ def publish_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     return stored
 
 
-def publish_order_lines(warehouse: Warehouse) -> DataFrame:
-    """Replace the flat table of order lines, which self-service tools can use without joins."""
-    names = ("fact_orders", "dim_product", "dim_customer", "dim_date")
-    return warehouse.store_report(
-        "order_lines_wide", orders.wide_lines(*map(warehouse.read, names))
-    )
+def publish_order_lines(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
+    """Replace the flat table of order lines, which self-service tools can use without joins.
+
+    With ``days``, only those dates are read and rewritten. The others keep the product and customer
+    attributes that they were last published with.
+    """
+    facts = warehouse.table("fact_orders").read(days and [date_key_of(day) for day in days])
+    dimensions = map(warehouse.read, ("dim_product", "dim_customer", "dim_date"))
+    lines = orders.wide_lines(facts, *dimensions)
+    return warehouse.store_daily_report("order_lines_wide", lines, days)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import nullcontext, suppress
 from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,30 @@ from tillhouse.functions.dates import date_key, date_key_of, date_literal
 from tillhouse.operators.frames import greatest_of, leading_with, stack
 from tillhouse.plans import mirror, publish
 from tillhouse.plans.backfill import backfill
-from tillhouse.plans.full_run import DailyRun, rebuild
+from tillhouse.plans.erase import departed_customers, erase_customers
+from tillhouse.plans.full_run import DailyRun, audited_load, rebuild
 from tillhouse.plans.ingest import ingest_date
 from tillhouse.plans.load import LoadCounts, load_pending
 from tillhouse.plans.refine import refine_date
-from tillhouse.reports.joins import summed, totals, with_calendar
-from tillhouse.schemas import ENTITIES, MONEY_TOTAL, SNAPSHOT_TABLES
+from tillhouse.plans.repair import repair_customer_history
+from tillhouse.reports import revenue
+from tillhouse.reports.joins import summed, totals
+from tillhouse.schemas import ENTITIES, MONEY_TOTAL, SNAPSHOT_TABLES, STAR
 from tillhouse.session import in_parallel, scratch_dir, summary_frame
 from tillhouse.sources.dataset import Dataset
 from tillhouse.star import facts
+from tillhouse.storage.catalog import register_schemas
 from tillhouse.storage.database import Database, in_process_database
 from tillhouse.storage.lake import Lake, TableSnapshots, Zone, ingestion_dates
 from tillhouse.storage.warehouse import Warehouse
 
 BACKFILL_DATES = (date(2020, 1, 1), date(2020, 1, 1), date(2020, 6, 15))
+ERASURE_REQUESTS = ("903", "915")
+SERVED_TABLES = (
+    *(f"raw.{name}" for name in SNAPSHOT_TABLES),
+    *(f"analytics.{name}" for name in STAR),
+    "audit.pipeline_runs",
+)
 
 
 class PlannedStop(Exception):
@@ -64,9 +75,9 @@ def job_refine_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _bronze_snapshots(Dataset(spark, data_dir))
     silver = _new_lake(spark).silver
     outcomes = in_parallel(
-        spark, lambda day: outcome_of(
-            refine_date, bronze, silver, day, REPLAY_START
-        ), bronze.dates()
+        spark,
+        lambda day: outcome_of(refine_date, bronze, silver, day, REPLAY_START),
+        bronze.dates(),
     )
     rows = []
     for day, outcome in outcomes.items():
@@ -88,7 +99,7 @@ def job_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the silver dates in order, refusing unfit ones; show what each date changed."""
     data = Dataset(spark, data_dir)
     warehouse, silver = data.working_copy(), TableSnapshots(data.silver())
-    outcomes = load_pending(warehouse, silver, schedule(silver.dates()))
+    outcomes = load_pending(warehouse, silver, schedule(silver.dates()), replay=True)
     counters = (
         "raw_rows",
         "products_added",
@@ -111,7 +122,8 @@ def job_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every silver date while setting unfit rows aside; account for each row."""
     data = Dataset(spark, data_dir)
     warehouse, silver = data.working_copy(), TableSnapshots(data.silver())
-    outcomes = load_pending(warehouse, silver, schedule(silver.dates()), quarantine=True)
+    clocks = schedule(silver.dates())
+    outcomes = load_pending(warehouse, silver, clocks, quarantine=True, replay=True)
     rows = []
     for day, counts in outcomes.items():
         if isinstance(counts, DataError):
@@ -144,9 +156,9 @@ def job_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: int = 2)
             raise PlannedStop(day)
 
     with suppress(PlannedStop):
-        load_pending(warehouse, silver, clocks, before_facts=stop)
+        load_pending(warehouse, silver, clocks, replay=True, before_facts=stop)
     restarted = Warehouse(spark, warehouse.root)
-    load_pending(restarted, silver, clocks)
+    load_pending(restarted, silver, clocks, replay=True)
 
     booked = restarted.read("fact_orders")
     orders = booked.groupBy("order_date_key").agg(F.count_distinct("order_id").alias("orders"))
@@ -239,17 +251,101 @@ def job_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _bronze_snapshots(Dataset(spark, data_dir))
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
     rebuild(bronze, _new_lake(spark).silver, warehouse, schedule(bronze.dates()))
+    star = map(warehouse.read, ("fact_orders", "dim_product", "dim_customer", "dim_date"))
+    return revenue.daily_by_category_and_segment(*star)
+
+
+def job_repair_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the customer history and re-point the facts; show what that did to each version."""
+    warehouse = Dataset(spark, data_dir).working_copy("dim_customer", "dim_date", "fact_orders")
+    repair = repair_customer_history(warehouse)
+    events = [
+        repair.mended.withColumn("repaired", F.lit(True)),
+        repair.moves.selectExpr("new_key AS customer_key", "true AS gained"),
+        repair.moves.selectExpr("old_key AS customer_key", "true AS lost"),
+        warehouse.read("fact_orders").select("customer_key", "net_amount"),
+    ]
+    figures = (
+        stack(events, fill_missing=True)
+        .groupBy("customer_key")
+        .agg(
+            F.max("repaired").alias("repaired"),
+            F.count("gained").alias("facts_gained"),
+            F.count("lost").alias("facts_lost"),
+            *totals("net_revenue"),
+        )
+    )
     return (
-        with_calendar(warehouse.read("fact_orders"), warehouse.read("dim_date"))
-        .join(warehouse.read("dim_product"), "product_key")
-        .join(warehouse.read("dim_customer"), "customer_key")
-        .groupBy("full_date", "category", "customer_segment")
+        warehouse.read("dim_customer")
+        .select("customer_key", "customer_id", "valid_from", "valid_to", "is_current")
+        .join(figures, "customer_key", "left")
+        .fillna({"repaired": False, "facts_gained": 0, "facts_lost": 0})
+        .withColumn("net_revenue", money.or_zero("net_revenue"))
+    )
+
+
+def job_erase_customers(
+    spark: SparkSession, data_dir: str, requested: Sequence[str] = ERASURE_REQUESTS
+) -> DataFrame:
+    """Erase those who asked and those who left; show what went and what revenue stays of each."""
+    data = Dataset(spark, data_dir)
+    warehouse, users = data.working_copy("dim_customer", "fact_orders"), data.table("silver_users")
+    asked = summary_frame(spark, [(one,) for one in requested], "customer_id string")
+    ids = asked.union(departed_customers(warehouse.read("dim_customer"), users))
+    records = data.bronze()["users"].withColumn("seq", F.array("seq"))
+    bronze, silver = (TableSnapshots({"users": rows}) for rows in (records, users))
+    root = scratch_dir(spark, "erased")
+    erased = erase_customers(ids, bronze, silver, warehouse, root).counts
+
+    kept = (
+        Warehouse(spark, f"{root}/warehouse")
+        .read("dim_customer")
+        .join(summed(warehouse.read("fact_orders"), "customer_key"), "customer_key", "left")
+        .groupBy("customer_id")
         .agg(
-            F.count("*").alias("lines"),
-            F.count_distinct("customer_key").alias("customer_versions"),
-            *totals("units_sold", "discount_given", "net_revenue"),
+            F.count("*").alias("versions_blanked"),
+            F.sum("lines").alias("facts_kept"),
+            money.total("net_amount").alias("revenue_kept"),
         )
     )
+    return (
+        erased.selectExpr("customer_id", "bronze AS bronze_deleted", "silver AS silver_deleted")
+        .join(kept, "customer_id", "left")
+        .fillna({"versions_blanked": 0, "facts_kept": 0})
+        .withColumn("revenue_kept", money.or_zero("revenue_kept"))
+    )
+
+
+def job_serve_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every silver date and undo the last; show what another session's SQL sees each time."""
+    data, reader = Dataset(spark, data_dir), spark.newSession()
+    warehouse, silver = data.working_copy(), TableSnapshots(data.silver())
+    log = RunLog(spark, scratch_dir(spark, "audit"))
+    register_schemas(warehouse, log)
+    revenues = {"analytics.fact_orders": "coalesce(sum(net_amount), 0)"}
+    statement = " UNION ALL ".join(
+        f"SELECT '{name}', count(*), {revenues.get(name, 'NULL')} FROM {name}"
+        for name in SERVED_TABLES
+    )
+    looks, loaded = [], []
+
+    def look(action: str, day: date | None) -> None:
+        looks.append([(len(looks), action, day, *seen) for seen in reader.sql(statement).collect()])
+
+    look("start", None)
+    for day, clock in schedule(silver.dates()).items():
+        with suppress(DataError):
+            audited_load(warehouse, silver, log, day, clock, replay=True)
+            loaded.append(day)
+        look("load", day)
+    facts.delete_dates(warehouse, loaded[-1:])
+    look("undo", max(loaded, default=None))
+    return summary_frame(
+        spark,
+        chain(*looks),
+        "step int, action string, ingestion_date date, "
+        f"table_name string, row_count bigint, net_revenue {MONEY_TOTAL}",
+    )
 
 
 def job_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +424,7 @@ def raw_database_export(
 def _daily_run(data: Dataset) -> tuple[DailyRun, dict[date, datetime]]:
     spark, requests = data.spark, data.table("api_pages")
     log = RunLog(spark, scratch_dir(spark, "audit"))
-    job = DailyRun(lambda day: requests, _new_lake(spark), data.working_copy(), log)
+    job = DailyRun(lambda day: requests, _new_lake(spark), data.working_copy(), log, replay=True)
     return job, schedule(ingestion_dates(requests))
 
 

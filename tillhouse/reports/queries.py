@@ -147,7 +147,7 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, then estimate each period's distinct orders and customers from them."""
     sketches = estimates.daily_sketches(*Dataset(spark, data_dir).tables(FACTS, PRODUCTS, CALENDAR))
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
-    return estimates.distinct_by_period(warehouse.store_report("daily_sketches", sketches))
+    return estimates.distinct_by_period(warehouse.store_daily_report("daily_sketches", sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,30 +5,45 @@ With a shared metastore, other sessions and SQL tools can then query it without
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 from tillhouse.audit.log import EVENT_DDL, RunLog
 from tillhouse.audit.runs import COUNTERS, RUNNING
-from tillhouse.schemas import SNAPSHOT_TABLES, STAR
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.schemas import SNAPSHOT_TABLES
+from tillhouse.session import in_parallel
+from tillhouse.storage.tables import StoredTable
+from tillhouse.storage.warehouse import TABLES, Warehouse
 
 RAW, ANALYTICS, AUDIT = "raw", "analytics", "audit"
 
+_VIEWS = {
+    **{f"raw_{name}": f"{RAW}.{name}" for name in SNAPSHOT_TABLES},
+    "quarantine": f"{AUDIT}.quarantine",
+}
+
 
 def register_schemas(warehouse: Warehouse, log: RunLog) -> None:
-    """Point a view at the present state of every table; call this again after a load."""
+    """Give every table a view, which from now on follows each change made through ``warehouse``.
+
+    A view names the folders of one committed state, so readers never see half a write.
+    """
     spark = warehouse.spark
     for schema in (RAW, ANALYTICS, AUDIT):
         location = _quoted(f"{warehouse.root}/schemas/{schema}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
-    tables = {
-        **{f"{RAW}.{name}": warehouse.raw(name) for name in SNAPSHOT_TABLES},
-        **{f"{ANALYTICS}.{name}": warehouse.table(name) for name in STAR},
-        **{f"{ANALYTICS}.{name}": report for name, report in warehouse.reports().items()},
-        f"{AUDIT}.quarantine": warehouse.table("quarantine"),
-    }
-    views = {name: table.as_sql() for name, table in tables.items()}
-    for name, query in (views | {f"{AUDIT}.pipeline_runs": _runs_sql(log)}).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    def show(name: str, table: StoredTable) -> None:
+        _point_view(spark, _VIEWS.get(name, f"{ANALYTICS}.{name}"), table.as_sql())
+
+    tables = {name: warehouse.table(name) for name in TABLES} | warehouse.reports()
+    in_parallel(spark, lambda name: show(name, tables[name]), tables)
+    _point_view(spark, f"{AUDIT}.pipeline_runs", _runs_sql(log))
+    warehouse.on_change = show
+
+
+def _point_view(spark: SparkSession, view: str, query: str) -> None:
+    """Replacing a view would drop it first, and for that moment readers would find none."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
 
 
 def _runs_sql(log: RunLog) -> str:

@@ -36,7 +36,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, on_commit: Callable = operator.call):
         self.spark = spark
         self.path = path
-        self._on_commit = on_commit
+        self.on_commit = on_commit
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, self._folder / "_journal")
         self._loaded: tuple[int, dict] = (0, {})
@@ -175,7 +175,7 @@ class StoredTable:
         return loaded
 
     def _commit(self, based_on: int, state: dict) -> None:
-        self._on_commit(partial(self._journal.add, based_on + 1, state))
+        self.on_commit(partial(self._journal.add, based_on + 1, state))
 
     def _among(self, values: Collection[str]) -> Column:
         schema = self.schema
@@ -202,7 +202,11 @@ class StagedWrites:
 
     def to(self, table: StoredTable) -> StoredTable:
         """The table, with its next change held back until ``commit``."""
-        return StoredTable(table.spark, table.path, self._commits.append)
+
+        def hold(commit: Callable[[], None]) -> None:
+            self._commits.append(partial(table.on_commit, commit))
+
+        return StoredTable(table.spark, table.path, hold)
 
     def commit(self) -> None:
         while self._commits:

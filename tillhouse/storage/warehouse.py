@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime
+from functools import partial
 from threading import Lock, RLock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,14 @@ TABLES = {
 BEGUN, FINISHED, REFUSED = "begun", "finished", "refused"
 
 
+class Load(NamedTuple):
+    """A date's last load: how far it came, and the clock and the mode that it ran with."""
+
+    state: str
+    clock: datetime
+    quarantine: bool = False
+
+
 class LoadProgress:
     """How far the load of each date has come. A restart needs nothing else to find its place."""
 
@@ -33,36 +43,40 @@ class LoadProgress:
         self._journal = Journal(spark, path)
         self._lock = RLock()
 
-    def record(self, day: date, state: str, clock: datetime) -> None:
+    def record(self, day: date, load: Load) -> None:
+        """A refusal changes no table, so it never hides that an earlier load still has to end."""
         with self._lock:
-            loads = self.loads() | {day: (state, clock)}
+            if load.state == REFUSED and day in self.interrupted():
+                return
+            loads = self.loads() | {day: load}
             self._journal.add(len(self._journal) + 1, {str(key): loads[key] for key in loads})
 
-    def loads(self) -> dict[date, tuple[str, datetime]]:
-        """The state and the clock of each date's last load."""
+    def loads(self) -> dict[date, Load]:
         with self._lock:
             entries = len(self._journal)
             latest = self._journal.read(entries) if entries else {}
         return {
-            date.fromisoformat(day): (state, datetime.fromisoformat(clock))
-            for day, (state, clock) in latest.items()
+            date.fromisoformat(day): Load(state, datetime.fromisoformat(clock), *mode)
+            for day, (state, clock, *mode) in latest.items()
         }
 
-    def interrupted(self) -> dict[date, datetime]:
-        """The date, if any, whose load has changed tables without finishing, with its clock."""
-        return {day: clock for day, (state, clock) in self.loads().items() if state == BEGUN}
+    def interrupted(self) -> dict[date, Load]:
+        """The date, if any, whose load has changed tables without finishing."""
+        return {day: load for day, load in self.loads().items() if load.state == BEGUN}
 
 
 class Warehouse:
     """Opens tables by name, and creates a missing one with its schema on first use.
 
     ``seeds`` maps table names to existing Parquet data that a new table starts from.
+    ``on_change`` is called with a table's name, and the table, after each change to it.
     """
 
     def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.progress = LoadProgress(spark, f"{self.root}/load_progress")
+        self.on_change: Callable[[str, StoredTable], None] = lambda name, table: None
         self._seeds = seeds or {}
         self._open: dict[str, StoredTable] = {}
         self._opening = Lock()
@@ -72,9 +86,7 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         with self._opening:
             if name not in self._open:
-                self._open[name] = StoredTable.ensure(
-                    self.spark, f"{self.root}/{name}", TABLES[name], self._seeds.get(name)
-                )
+                self._open[name] = self._ensure(name, f"{self.root}/{name}", TABLES[name])
             return self._open[name]
 
     def create_tables(self) -> None:
@@ -90,14 +102,32 @@ class Warehouse:
 
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table and return it as read back from storage."""
-        table = StoredTable.ensure(self.spark, self._report_path(name), TableSchema.of(rows))
+        table = self._ensure(name, self._report_path(name), TableSchema.of(rows))
         table.replace(rows)
         return table.read()
 
+    def store_daily_report(
+        self, name: str, rows: DataFrame, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The same for a table with a folder per ``full_date``: all of it, or only some days."""
+        table = self._ensure(name, self._report_path(name), TableSchema.of(rows, "full_date"))
+        # Each task would otherwise write a file for every date. Large dates are still split.
+        table.replace(rows.hint("rebalance", "full_date"), days)
+        return table.read()
+
     def reports(self) -> dict[str, StoredTable]:
         """The derived tables that have been stored, by name."""
         names = Folder(self.spark, self._report_path("")).find("*")
         return {name: StoredTable(self.spark, self._report_path(name)) for name in names}
 
+    def _ensure(self, name: str, path: str, schema: TableSchema) -> StoredTable:
+        table = StoredTable.ensure(self.spark, path, schema, self._seeds.get(name))
+        table.on_commit = partial(self._commit, name, table)
+        return table
+
+    def _commit(self, name: str, table: StoredTable, commit: Callable[[], None]) -> None:
+        commit()
+        self.on_change(name, table)
+
     def _report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
