@@ -107,3 +107,11 @@ def test_a_date_that_loses_a_record_on_the_way_fails_unseen(spark, tmp_path, mon
     assert [json.loads(row.payload) for row in bronze.read("users", DAY).collect()] == [{"id": 7}]
     with pytest.raises(SnapshotNotFound):
         bronze.read("products", other_day)
+
+
+def test_a_string_that_spells_an_object_stays_a_string(spark):
+    requests = request_log(DAY, products=['{"id": 1}'])
+    requests[1]["body"] = r'{"users": ["\u007B}"], "total": 1}'
+    records = pages.page_records(frame(spark, "api_pages", requests)).orderBy("entity").collect()
+    found = [(row.record_id, json.loads(row.payload)) for row in records]
+    assert found == [(None, '{"id": 1}'), (None, "{}")]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values
+from tillhouse.functions.compare import any_of
 from tillhouse.operators.frames import evaluate_once
 
 # By default the parser takes long strings, long numbers and deep nesting for malformed JSON.
@@ -91,9 +92,14 @@ def array_elements(text: Column, fields: Sequence[str], pick: Callable[[Column],
     4.0. But that drops the quotes of a bare string and shortens fractions to doubles. The rare
     texts with either are read as variants too, which gives such elements a ``correction``.
     """
-    copies = pick(F.from_json(text, arrays_type(fields, "string"), ANY_SIZE))
-    objects = pick(conforming_document(text, arrays_type(fields, "struct<>")))
-    values = pick(lenient_document(text, arrays_type(fields, "variant")))
+    as_texts, nothing = arrays_type(fields, "string"), F.array().cast("array<string>")
+
+    def uncorrected(copies: Column) -> Column:
+        # Only a string that begins with a brace could pass for an object once its quotes are gone.
+        has_lookalike = any_of(text.contains(f'"{brace}') for brace in ("{", r"\u007"))
+        are_objects = F.forall(copies, lambda copy: copy.startswith("{")) & ~has_lookalike
+        elements = F.arrays_zip(copies.alias("copy"), nothing.alias("correction"))
+        return F.when(are_objects & ~_has_inexact_number(text), elements)
 
     def corrected(value: Column, copy: Column) -> Column:
         copy = F.when(json_values.is_object(value), copy)
@@ -101,11 +107,11 @@ def array_elements(text: Column, fields: Sequence[str], pick: Callable[[Column],
         correction = F.when(~is_faithful, F.to_json(value))
         return F.struct(copy.alias("copy"), correction.alias("correction"))
 
-    nothing = F.array().cast("array<string>")
-    is_plain = F.forall(objects, lambda one: one.isNotNull()) & ~_has_inexact_number(text)
-    plain = F.when(is_plain, F.arrays_zip(copies.alias("copy"), nothing.alias("correction")))
+    plain = using(pick(conforming_document(text, as_texts)), uncorrected)
+    values = pick(lenient_document(text, arrays_type(fields, "variant")))
     # Nesting can be too deep to copy. Every element is then its own correction.
-    return F.coalesce(plain, F.zip_with(values, F.coalesce(copies, nothing), corrected))
+    copies = F.coalesce(pick(F.from_json(text, as_texts, ANY_SIZE)), nothing)
+    return F.coalesce(plain, F.zip_with(values, copies, corrected))
 
 
 def explode_records(rows: DataFrame, elements: Column, keep: Sequence[str]) -> DataFrame:
