@@ -5,8 +5,9 @@ match is an independent chance of the document being toxic, so the score is 1 -
 weights). The lexicon starts in English. ``fit`` adds insulting stems of any language from labelled
 documents, and weighs them all.
 
-Clean text around an abusive clause does not dilute it. The exception is a stem that also has
-innocent uses, which any long text will contain: it may be weighed by its density instead.
+Clean text around an abusive clause does not dilute it. The exception is a learned stem that may
+have innocent uses, which any long text would contain: it is weighed by its density, unless the
+labels show that a rare use is toxic too.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ _STEM_LENGTHS = range(4, 11)
 _CANDIDATES, _LEAST_USES, _LEAST_ODDS = 5000, 3, 8
 # It is admitted if it raises the log-likelihood of the labels by this much.
 _LEAST_GAIN = 7.0
+# To count in texts of any length, and not by its density, it must do this much better still.
+_PRESENCE_COST = 0.5
 
 
 class Weight(NamedTuple):
@@ -186,10 +189,8 @@ class _NoisyOr:
         self._toxic = seen["label"].to_numpy() > 0
         text = pc.list_parent_indices(found).to_numpy()
         entry, factor, density = (part.to_numpy() for part in found.flatten().flatten())
-        ambiguous = np.isin(entry, entry[~self._toxic[text]])
-        self._text = np.r_[text, text[ambiguous]]
-        self._entry = np.r_[2 * entry, 2 * entry[ambiguous] + 1]
-        self._factor = np.r_[factor, density[ambiguous]]
+        self._text, self._entry = np.r_[text, text], np.r_[2 * entry, 2 * entry + 1]
+        self._factor = np.r_[factor, density]
         self.weights = np.zeros(2 * entries)
         self.weights[: 2 * given : 2] = _FIRST_WEIGHT
         self.background = float(self._toxic.mean())
@@ -212,6 +213,7 @@ class _NoisyOr:
             added = weight * self._factor
             change = np.log(np.expm1(-before - added) / np.expm1(-before))
             gains.append(self._per_entry(np.where(toxic, change, -added)) * (self.weights == 0))
+            gains[-1][::2] -= _PRESENCE_COST
         trial, entry = np.unravel_index(np.argmax(gains), np.shape(gains))
         if gains[trial][entry] >= _LEAST_GAIN:
             self.weights[entry] = trials[trial]
