@@ -224,7 +224,7 @@ class _NoisyOr:
         return self.background + np.bincount(self._text, weighted, len(self._toxic))
 
     def _per_entry(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._entry, values, len(self.weights))
+        return np.bincount(self._entry, values, len(self.weights)).astype(float)
 
 
 def _look_up(words: Words, entries: list[str]) -> tuple[np.ndarray, np.ndarray]:
