@@ -17,12 +17,13 @@ from tests.support.tables import assert_same_rows, frame, read_rows, rows_of, ru
 from tillhouse.clock import REPLAY_START
 from tillhouse.errors import IncompletePull, SnapshotNotFound
 from tillhouse.plain_sql import sql_for
+from tillhouse.schemas import TableSchema
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.tables import StoredTable
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import queries
-from tillhouse.streaming.batches import LAST_BATCH
+from tillhouse.streaming.batches import LAST_BATCH, Layers
 from tillhouse.streaming.lake import CartLineRefining, PageLanding
 from tillhouse.streaming.monitors import RevenueTrend, RunMonitor
 from tillhouse.streaming.replay import replay
@@ -203,6 +204,17 @@ def test_a_late_equal_snapshot_moves_the_start_of_its_version(spark, tmp_path):
         assert job.history().selectExpr("day(valid_from)", "is_current").collect() == [(day, True)]
 
 
+def test_layers_stay_few_and_sorted_and_take_a_batch_once(spark, tmp_path):
+    layers = Layers(spark, str(tmp_path), TableSchema({"day": "bigint"}))
+    for number in (0, 1, 1, 2, 3, 4):
+        layers.add(number, spark.range(50, numPartitions=1).selectExpr("id * 7 % 50 AS day"))
+    files = layers.table.read().inputFiles()
+    assert layers.read().count() == 250 and len({file.split("/")[-3] for file in files}) == 2
+    for file in files:
+        days = pq.read_table(file)["day"].to_pylist()
+        assert days == sorted(days)
+
+
 def refining(spark, root):
     job = CartLineRefining(spark, root)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import measure, stack
+from tillhouse.operators.frames import measure
 from tillhouse.operators.ranking import keep_last
 from tillhouse.schemas import TableSchema
 from tillhouse.storage.files import Folder
@@ -97,9 +97,12 @@ class Layers:
         ``where`` and ``of``, a table of wanted values, choose rows before anything is shuffled.
         They may only look at columns in which the rows of one key agree.
         """
-        rows = stack([self.table.read().drop(_LAYER), *([on] if on else [])], fill_missing=True)
-        rows = rows.where(where)
-        return self._latest(rows.join(of, of.columns, "left_semi") if of else rows)
+        rows = self.table.read().drop(_LAYER)
+        if on is not None:
+            rows = rows.unionByName(on, allowMissingColumns=True)
+        if of is not None:
+            rows = rows.join(of, of.columns, "left_semi")
+        return self._latest(rows.where(where))
 
     def clear(self) -> None:
         self.table.drop_partitions(range(self.table.notes.get(_BATCHES, 0).bit_length()))
