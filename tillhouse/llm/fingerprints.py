@@ -26,8 +26,8 @@ _SAMPLE_MASK = 16**_SAMPLE_DIGITS - 1
 # Samples are drawn in lanes, which keeps the generated methods short enough to be compiled.
 _LANE_SAMPLES = 16
 _KEY_LANE = -1
-# Two hashes of its keys and text stand for a row.
-_ROW = ("row_a", "row_b")
+# The least bid times the total weight is exponential, and this high once in 2**64 times.
+_HOPELESS = 45
 
 
 def damped_count(count: Column) -> Column:
@@ -42,19 +42,25 @@ def fingerprint(
     samples: int = SAMPLES,
     weight: Callable[[Column], Column] = damped_count,
     seed: int = 0,
+    partitioned_by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``keys`` of each row and its ``fingerprint``, four hex digits for each sample.
 
-    Terms are the lower-cased words between white space; ``weight`` must be positive for every
-    count. Texts without terms, null included, all have one fingerprint, unlike any other. Each row
-    gives one row, also with null or repeated keys. Other columns are not carried over.
+    Terms are the lower-cased words between white space; ``weight`` must be positive and not fall
+    with the count. Texts without terms, null included, all have one fingerprint, unlike any other.
+    Each row gives one row, also with null or repeated keys. Other columns are not carried over.
+
+    If the rows are already hash-partitioned, naming those columns spares the samples a shuffle.
     """
     if samples <= 0 or samples % _LANE_SAMPLES:
         raise ValueError(f"The number of samples must be a multiple of {_LANE_SAMPLES}")
-    texts = docs.select(F.struct(*keys).alias("keys"), text_of(text_column).alias("text"))
+    places = (F.col(name).alias(f"place_{n}") for n, name in enumerate(partitioned_by))
+    texts = docs.select(F.struct(*keys).alias("keys"), text_of(text_column).alias("text"), *places)
+    # Two hashes of its keys and text stand for a row.
     parts = [F.col("text"), F.col("keys"), *(F.col("keys")[key].isNull() for key in keys)]
-    texts = texts.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in _ROW})
-    terms = _counted_terms(texts).withColumn("weight", weight(F.col("count")).cast("double"))
+    texts = texts.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in ("a", "b")})
+    row = texts.drop("keys", "text").columns
+    terms = _weighted_terms(texts, weight)
 
     # A row's keys travel once, in a lane of their own, instead of with each of its terms.
     sampling = F.sequence(F.lit(0), F.lit(samples // _LANE_SAMPLES - 1))
@@ -66,13 +72,13 @@ def fingerprint(
         .withColumn("stream", F.xxhash64(F.lit(seed), "lane", "term"))
         .withColumns(draws)
     )
-    least = (F.min(_bid(sample)).bitwiseAND(_SAMPLE_MASK) for sample in range(_LANE_SAMPLES))
+    least = (F.xxhash64(F.min(_bid(n))).bitwiseAND(_SAMPLE_MASK) for n in range(_LANE_SAMPLES))
     digits = F.concat(*(F.lpad(F.hex(sample), _SAMPLE_DIGITS, "0") for sample in least))
-    won = lanes.groupBy(*_ROW, "lane", F.when(has_keys, F.col("keys")).alias("keys"))
+    won = lanes.groupBy(*row, "lane", F.when(has_keys, F.col("keys")).alias("keys"))
     won = won.agg(digits.alias("digits"), F.count("*").alias("copies"))
 
     in_order = F.sort_array(F.collect_list(F.when(~has_keys, F.struct("lane", "digits"))))
-    whole = won.groupBy(*_ROW).agg(
+    whole = won.groupBy(*row).agg(
         F.lower(F.concat_ws("", in_order["digits"])).alias("fingerprint"),
         F.any_value(F.when(has_keys, F.struct("keys", "copies")), True).alias("rows"),
     )
@@ -88,8 +94,11 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.array_remove(F.zip_with(ones, others, F.equal_null), False)) / F.size(ones)
 
 
-def _counted_terms(texts: DataFrame) -> DataFrame:
-    """A row for each distinct ``term`` of each text, as a hash, with its ``count``."""
+def _weighted_terms(texts: DataFrame, weight: Callable[[Column], Column]) -> DataFrame:
+    """A row for each distinct ``term`` of a text, with its ``weight``.
+
+    The weights of a text add up to ``total`` or more.
+    """
     words = F.array_remove(F.split(F.lower("text"), r"\s"), "")
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     hashed = evaluate_once(texts, "hashes", hashes).drop("text")
@@ -100,14 +109,19 @@ def _counted_terms(texts: DataFrame) -> DataFrame:
             filter(sequence(0, size(hashes)), i -> get(hashes, i - 1) != get(hashes, i)),
             array(greatest(size(hashes), 1)))"""
     )
-    runs = F.expr(
-        """transform(slice(bounds, 2, size(bounds)), (stop, run) -> struct(
-            coalesce(get(hashes, stop - 1), 0L) AS term,
-            stop - bounds[run] AS count,
-            run = 0 AS is_first))"""
+    runs = F.arrays_zip(
+        F.array_distinct("hashes").alias("term"),
+        F.expr("slice(bounds, 1, size(bounds) - 1)").alias("start"),
+        F.expr("slice(bounds, 2, size(bounds) - 1)").alias("stop"),
+    )
+    bounded, kept = evaluate_once(hashed, "bounds", run_bounds), texts.drop("text").columns
+    return bounded.select(*kept, F.size("bounds").alias("n"), F.inline_outer(runs)).select(
+        *kept,
+        F.expr("start = 0 AS is_first"),
+        F.expr("coalesce(term, 0) AS term"),
+        weight(F.expr("stop - start")).cast("double").alias("weight"),
+        (weight(F.lit(1)) * (F.col("n") - 1)).cast("double").alias("total"),
     )
-    bounded = evaluate_once(hashed, "bounds", run_bounds)
-    return bounded.withColumn("runs", runs).select(*_ROW, "keys", F.inline_outer("runs"))
 
 
 def _bid(sample: int) -> Column:
@@ -116,21 +130,23 @@ def _bid(sample: int) -> Column:
     Four uniforms, fixed by term and sample, give the gamma variates r = -ln(u1 u2) and
     c = -ln(u3 u4) and the uniform offset beta = -ln(u1) / r. The weight falls into step
     t = floor(ln(weight) / r + beta), and the bid is c / exp(r (t - beta + 1)) = c u2 (u1 u2)^t.
-    Step 0 reaches from u1 to 1 / u2, so most terms get by with a single logarithm. A hash of the
-    sample proper, term and step, rides in the low bits.
+    Two bids are equal just if their terms and steps are, so the winning bid is the sample.
+
+    Logarithms are the cost. Step 0 reaches from u1 to 1 / u2 and needs only one. A bid needs none
+    if even its lower bound, by c >= 1 - u3 u4, is too high ever to win.
     """
-    grid, height = f"draw_{2 * sample}", f"draw_{2 * sample + 1}"
     u1, u2, u3, u4 = (
         f"(({half} + 0.5d) * {2.0**-32}d)"
-        for draw in (grid, height)
+        for draw in (f"draw_{2 * sample}", f"draw_{2 * sample + 1}")
         for half in (f"shiftrightunsigned({draw}, 32)", f"({draw} & {2**32 - 1})")
     )
-    first_bid = f"-ln({u3} * {u4}) * {u2} * {2.0**56}d"
+    first_bid, bound = f"-ln({u3} * {u4}) * {u2}", f"(1 - {u3} * {u4}) * {u2} * total"
     step = f"floor(ln(weight / {u1}) / -ln({u1} * {u2}))"
-
-    def tagged(bid: str, tag: str) -> str:
-        return f"floor({bid}) & {~_SAMPLE_MASK} | {tag} & {_SAMPLE_MASK}"
-
-    in_first = tagged(first_bid, f"({grid} ^ {height})")
-    in_other = tagged(f"{first_bid} * pow({u1} * {u2}, {step})", f"xxhash64({grid} ^ {step})")
-    return F.expr(f"if(weight >= {u1} AND weight * {u2} < 1, {in_first}, {in_other})")
+    return F.expr(
+        f"""CASE
+            WHEN weight >= {u1} AND weight * {u2} < 1
+                THEN if({bound} < {_HOPELESS}, {first_bid}, NULL)
+            WHEN {bound} * {u1} < {_HOPELESS} * weight
+                THEN {first_bid} * pow({u1} * {u2}, {step})
+        END"""
+    )
