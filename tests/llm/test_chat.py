@@ -6,7 +6,6 @@ All conversations here are made up for the tests.
 import json
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import runs_python, with_namesakes

@@ -50,6 +50,14 @@ def test_every_row_gets_a_fingerprint_that_only_its_terms_decide(spark, capsys):
     assert dict(fingerprint(docs.coalesce(1), keys=["text"]).collect()) == of
 
 
+def test_rows_that_are_already_partitioned_are_not_shuffled_again(spark, capsys):
+    docs = documents(spark, map(prose, range(9))).withColumn("lane", F.col("doc_id") % 2)
+    in_place = fingerprint(docs.repartition("lane"), partitioned_by=["lane"])
+    in_place.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(in_place.collect()) == sorted(fingerprint(docs).collect())
+
+
 def test_the_end_of_a_long_text_counts_like_its_beginning(spark):
     texts = [f"{prose(0, 10_000)} {prose(n, 10_000).replace(' ', f'{n} ')}" for n in (1, 2)]
     one, other = (F.lit(row.fingerprint) for row in fingerprint(documents(spark, texts)).collect())

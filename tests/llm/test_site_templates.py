@@ -65,7 +65,7 @@ def test_inside_an_article_only_what_nearly_every_page_has_is_template(spark):
 
 
 def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
-    rows = [(f"https://a.example/{n}", f"<nav>{n}</nav><article>copied</article>") for n in range(50)]
+    rows = [(f"//a.example/{n}", f"<nav>{n}</nav><article>copied</article>") for n in range(50)]
     assert texts_of(spark, rows) == ["copied"] * 50
 
 

@@ -190,7 +190,7 @@ class _Template:
         self.types[number] = _NUMBER
         placeholders = scramble(np.arange(4, dtype=np.uint64))
         self._canonical = np.where(self.types == _LITERAL, words.hashes, placeholders[self.types])
-        self._found: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
+        self._found = [(np.zeros(0, int), np.zeros(0, int), pa.array([], pa.list_(pa.int64())))]
 
     def hashes(self, width: int, literal: bool) -> np.ndarray:
         return hash_windows(self.words.hashes if literal else self._canonical, width).view(np.int64)
@@ -209,7 +209,6 @@ class _Template:
         self._found.append((at[useful], hashes[at[useful]], lists))
 
     def columns(self) -> Columns:
-        self.keep(np.zeros(0, int), np.zeros(0, np.int64), 1, True)
         at, hashes, slots = zip(*self._found, strict=True)
         order = np.argsort(at := np.concatenate(at), kind="stable")
         bounds, owners = self.words.bounds, self.words.owners[at[order]]

@@ -22,7 +22,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
 _INLINE = set(
     """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark
-    nobr q rp rt ruby s samp select small span strike strong sub sup svg time tt u var wbr""".split()
+    nobr q rp rt ruby s samp select small span strike strong sub sup svg time tt u var
+    wbr""".split()
 )
 _PROSE = set(
     """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td
