@@ -5,7 +5,6 @@ from datetime import date
 from operator import itemgetter
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.support import plain_lake
 from tests.support.plain_lake import grouped
