@@ -86,18 +86,20 @@ def drop_near_duplicates(
     )
     marked = docs.select(identity.alias("id"), F.col(text_column).alias("text"))
     grouped = _with_roots(with_simhash(marked, shingle_words).drop("text"), max_distance)
-    members = grouped.groupBy("root", "id").count()
+    first = grouped.groupBy("root").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    rivals = grouped.join(measure(first.where("rows > 1")).for_join, "root")
     key = spare_name(docs, "identity")
-    first = members.groupBy("root").agg(F.min(F.struct("id", "count")).alias("first"))
-    winners = materialize(first.select("first.*"))
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        keys = measure(chosen.select(F.col("id").alias(key)))
-        keyed = docs.withColumn(key, identity)
-        return keyed.join(keys.for_join, key, "left_semi") if keys.count else keyed.limit(0)
-
-    repeated = rows_of(winners.where("count > 1")).dropDuplicates([key])
-    return rows_of(winners.where("count = 1")).unionByName(repeated).drop(key)
+    wins = F.count_if(F.col("id").eqNullSafe(F.col("first"))).alias("wins")
+    # Only the rows that lose, or that win more than once, have to be looked up.
+    contested = measure(rivals.groupBy(F.col("id").alias(key)).agg(wins).where("wins != 1"))
+    repeated = measure(contested.rows.where("wins > 1"))
+
+    keyed = docs.withColumn(key, identity)
+    kept = keyed.join(contested.for_join, key, "left_anti")
+    if repeated.count:
+        copies = keyed.join(repeated.for_join, key, "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
