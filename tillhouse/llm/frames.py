@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import evaluate_once, measure
 from tillhouse.session import materialize
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STALL_SECONDS = 1.0
