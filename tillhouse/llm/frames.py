@@ -100,9 +100,9 @@ def exchange_batches(batches: Iterator, work: Callable[[Iterator], Iterator]) ->
         helper.join()
 
 
-def rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
-    """The rows whose ``text`` is judged to ``keep``, unchanged whatever columns the judge adds."""
-    return judge(docs.select(F.struct("*").alias("row"), "text")).where(keep).select("row.*")
+def rows_where(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    """The rows whose ``text`` gets marks to ``keep``, unchanged whatever columns ``mark`` adds."""
+    return mark(docs.select(F.struct("*").alias("row"), "text")).where(keep).select("row.*")
 
 
 def labelled_sample(
