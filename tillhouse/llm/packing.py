@@ -2,7 +2,7 @@
 
 The method is that of Ding et al., "Fewer Truncations Improve Language Modeling" (2024): only a
 document that is longer than a sequence is ever cut. Each task packs its own documents in pools of
-bounded size, so no token is shuffled; with thousands of sequences to a pool, little is padding.
+bounded size, so no token is shuffled; with hundreds of sequences to a pool, little is padding.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class Packing:
 
     end_id: int
     length: int = 2048
-    pool_tokens: int = 2**22
+    pool_tokens: int = 2**20
 
     @property
     def dtype(self) -> np.dtype:
