@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import awkward_rows, documents, prose, with_namesakes
 from tests.support.tables import read_rows
 from tillhouse.llm import queries
-from tillhouse.llm.decontamination import mark_contaminated
+from tillhouse.llm.decontamination import Overlap, mark_contaminated, matching_windows
 from tillhouse.operators import frames
 from tillhouse.session import summary_frame
 
@@ -39,6 +39,7 @@ def test_only_copied_and_reparameterised_questions_are_found(spark, monkeypatch,
         f"{prose('before', 50_000)} {ITEM}": copied,
         QUESTION.format(**OTHER): changed,
         QUESTION.format(**OTHER) + " " + QUESTION.format(**OTHER | {"a": "Lu", "c": "Lu"}): changed,
+        QUESTION.format(**OTHER | {"a": "Ana Li", "c": "Ana Li", "y": "forty-two"}): changed,
         QUESTION.format(**OTHER | {"c": "Noor", "d": "Jun"}): clean,
         QUESTION.format(**OTHER | {"c": "Élise", "d": "Ravi"}): clean,
         " ".join(ITEM.split()[:9]): clean,
@@ -57,6 +58,24 @@ def test_only_copied_and_reparameterised_questions_are_found(spark, monkeypatch,
     assert marked[0].matched_words == len(ITEM.split())
 
 
+def test_a_name_may_change_its_length_and_its_pronouns(spark):
+    story = "{} sold {} bike because {} needed {} euros, so {} sister lent {} a scooter for work."
+    item = story.format("Mary Jane Ott", "her", "she", "two hundred", "her", "her")
+    changed = story.format("Tom", "his", "he", 75, "his", "him")
+    marked = mark_contaminated(documents(spark, [changed]), benchmark(spark, (1, item))).first()
+    assert (marked.item_ids, marked.reparameterised) == ([1], True)
+
+
+def test_a_phrase_that_all_items_share_pairs_no_document_with_them_all(spark):
+    lead = "read the passage below and then choose the best answer"
+    items = benchmark(spark, *((n, f"{lead} {prose(n, 20)}") for n in range(200)))
+    texts = [f"{lead} {prose(7, 3)}", f"{lead} {prose(8, 2)}"]
+    docs = documents(spark, texts + [f"{prose(n)} {lead}" for n in range(1000, 1200)])
+    assert matching_windows(docs, items, Overlap()).select("doc", "item").distinct().count() == 2
+    found = mark_contaminated(docs, items).where("contaminated")
+    assert found.select("doc_id", "item_ids", "matched_words").collect() == [(0, [7], 13)]
+
+
 def test_odd_rows_all_stay_and_only_their_texts_decide(spark):
     half = len(ITEM.split()) // 2
     halves = [" ".join(part) for part in (ITEM.split()[1:half], ITEM.split()[half:-2])]

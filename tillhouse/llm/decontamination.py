@@ -5,13 +5,13 @@ are hashed and joined to those of the benchmark. A match counts if its slots are
 was one name in the item must be one name in the document. Windows are joined word for word as
 well, since a passage in another case no longer shows its names.
 
-A Bloom filter of fixed greatest size stops nearly all windows in the task that made them. It never
-stops one that matches, so the join decides, and only a document's suspect windows are shuffled.
+Two filters keep the join small, and neither can lose a match. A Bloom filter of fixed greatest size
+stops nearly all windows in the task that made them. And a phrase that many items share, such as an
+instruction, is compared only where a document also has a rarer window of the same item.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,34 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Columns, spare_name, text_key, text_of, with_computed
-from tillhouse.llm.texts import DIGIT, Words, hash_windows, lists_by_owner, offsets, scramble
-from tillhouse.operators.frames import measure
+from tillhouse.llm.question_templates import (
+    NAME,
+    TYPE_MASK,
+    WINDOWS_DDL,
+    all_windows,
+    chosen_windows,
+)
+from tillhouse.operators.frames import join_summary, measure
 from tillhouse.session import materialize
 
-# English numerals, units of measure, and words that open sentences without being names.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
-    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
-    eighty ninety hundred thousand million billion dozen half""".split()
-UNIT_NAMES = """millimetre millimeter centimetre centimeter metre meter kilometre kilometer yard
-    mile milligram gram kilogram ton tonne ounce pound millilitre milliliter litre liter cup pint
-    quart gallon second minute hour day week month year cent dollar euro degree watt volt joule
-    newton""".split()
-UNITS = [
-    *UNIT_NAMES,
-    *(f"{name}s" for name in UNIT_NAMES),
-    *"inch inches foot feet percent yen".split(),
-    *"mm cm m km ft mi mg g kg oz lb lbs ml l s min h mph".split(),
-]
-NOT_NAMES = """a after all an and as at before but by calculate each every find for from given he
-    her his how if in is it its of on she so that the their then there these they this to we what
-    when where which while who why with you""".split()
-
-_LITERAL, _NUMBER, _UNIT, _NAME = range(4)
-_TYPE_BITS = 3
 _FILTER_CELLS = 2**22
 # Where in a hash the three six-bit numbers begin that choose its bits in a cell.
 _FILTER_BITS = (46, 52, 58)
-_WINDOWS = "n_words int, windows array<struct<hash: bigint, start: int, slots: array<bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -99,52 +84,90 @@ def mark_contaminated(
     return joined.withColumns(marks).drop(key, found)
 
 
+def matching_windows(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The equal windows of each text, as ``doc``, and each item that it could repeat enough of.
+
+    The window is at ``start`` in the text with the values ``slots``, and at ``place`` in the item
+    with the values ``asked``.
+    """
+    index = _item_index(benchmark, overlap)
+    anchors, common = measure(index.where("anchor")), measure(index.where("NOT anchor"))
+    suspects = _suspect_windows(texts, index, anchors.count + common.count, overlap)
+    if not common.count:
+        return suspects.join(anchors.for_join, "hash")
+
+    suspects = materialize(suspects)
+    anchored = suspects.join(anchors.for_join, "hash")
+    sought = anchored.select("doc", "item").distinct().join(common.for_join, "item")
+    held = suspects.join(measure(common.rows.select("hash").distinct()).for_join, "hash").distinct()
+    return anchored.unionByName(sought.join(held.hint("merge"), ["doc", "hash"]))
+
+
 def _leaks(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each distinct text, as ``doc``, and each item that it repeats enough of."""
-    pair = ["doc", "item_id", "item", "n_words"]
+    pair = ["doc", "item_id", "item", "needed"]
     # Windows at one distance from their place in the item are one passage, with one set of values.
-    passages = _matches(texts, benchmark, overlap).groupBy(*pair, "shift")
-    filled = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots"))))
+    shift = F.col("start") - F.col("place")
+    passages = matching_windows(texts, benchmark, overlap).groupBy(*pair, "verbatim", shift)
     passages = passages.agg(
-        F.collect_set(F.struct("place", F.expr("asked = slots AS verbatim"))).alias("windows"),
-        filled.alias("filled"),
+        _union(F.col("covers")).alias("covers"),
+        _union(F.arrays_zip("asked", "slots")).alias("filled"),
+    )
+    consistent = passages.where(_consistency(F.col("filled")) >= overlap.consistency)
+    copied = F.size(_union(F.when(F.col("verbatim"), F.col("covers"))))
+    shared = consistent.groupBy(*pair).agg(
+        F.size(_union(F.col("covers"))).alias("matched_words"),
+        (copied < F.col("needed")).alias("reparameterised"),
     )
-    consistent = (_consistency(F.col("filled")) >= overlap.consistency).alias("consistent")
-    windows = passages.select(*pair, consistent, "windows").select("*", F.inline("windows"))
-    windows = windows.where("consistent OR verbatim")
+    return shared.where("matched_words >= needed")
+
+
+def _union(lists: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
 
-    width = F.least("n_words", F.lit(overlap.window))
 
-    def covered(place: Column) -> Column:
-        spans = F.transform(F.collect_set(place), lambda at: F.sequence(at, at + width - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+def _item_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Every window of every item, with the words ``needed`` and whether it is an ``anchor``.
 
+    An item's most widely shared windows are not anchors, as long as they cover fewer words than are
+    needed. Whatever repeats enough of the item therefore has one of its anchors.
+    """
+    items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
+    compute = partial(all_windows, width=overlap.window, shortest=overlap.shortest_item)
     needed = F.least(F.lit(overlap.words), F.ceil(F.col("n_words") * overlap.share))
-    shared = windows.groupBy(*pair).agg(
-        covered(F.col("place")).alias("matched_words"),
-        (covered(F.when(F.col("verbatim"), F.col("place"))) < needed).alias("reparameterised"),
+    windows = with_computed(items, F.col("text"), compute, WINDOWS_DDL).select(
+        "item_id",
+        F.xxhash64("item_id", "text").alias("item"),
+        needed.cast("int").alias("needed"),
+        F.inline("windows"),
     )
-    return shared.where(F.col("matched_words") >= needed)
-
-
-def _matches(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Join the windows of the texts to the equal windows of the items."""
-    items = benchmark.select("item_id", text_of("text").alias("text"))
-    items = with_computed(items, F.col("text"), partial(_item_windows, overlap=overlap), _WINDOWS)
-    items = items.select("item_id", F.xxhash64("text"), "n_words", F.inline("windows"))
-    index = measure(materialize(items.toDF("item_id", "item", "n_words", "hash", "place", "asked")))
-    widths = index.rows.select(F.least("n_words", F.lit(overlap.window))).distinct().collect()
-
-    cells = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index.rows, index.count))
-    suspects = with_computed(
-        texts,
-        F.col("text"),
-        lambda batch: _suspect_windows(batch, [width for (width,) in widths], cells.value),
-        _WINDOWS,
+    windows = materialize(windows.withColumnsRenamed({"start": "place", "slots": "asked"}))
+
+    sharing = windows.groupBy("hash").agg(F.count_distinct("item").alias("sharing"))
+    windows = join_summary(windows, sharing, ["hash"])
+    words = windows.withColumn("word", F.explode("covers")).groupBy("item", "needed", "word")
+    ranked = F.sort_array(F.collect_list("sharing"), asc=False)
+    levels = (
+        words.agg(F.max("sharing").alias("sharing"))
+        .groupBy("item", "needed")
+        .agg(F.get(ranked, F.col("needed") - 1).alias("level"))
     )
+    marked = windows.join(levels, ["item", "needed"]).selectExpr("*", "sharing <= level AS anchor")
+    return materialize(marked.drop("sharing", "level"))
+
+
+def _suspect_windows(texts: DataFrame, index: DataFrame, count: int, overlap: Overlap) -> DataFrame:
+    """The windows of the texts that pass a Bloom filter of the ``count`` indexed ones."""
+    short = index.select(F.size("covers")).distinct().collect()
+    widths = sorted({overlap.window, *(width for (width,) in short)})
+    cells = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index, count))
+
+    def passing(batch: pa.Array) -> Columns:
+        return chosen_windows(batch, widths, partial(_may_match, cells=cells.value))
+
+    suspects = with_computed(texts, F.col("text"), passing, WINDOWS_DDL)
     keyed = suspects.where(F.size("windows") > 0).withColumn("doc", text_key("text"))
-    joined = keyed.select("doc", F.inline("windows")).join(index.for_join, "hash")
-    return joined.withColumn("shift", F.col("start") - F.col("place"))
+    return keyed.select("doc", F.inline("windows")).drop("verbatim", "covers")
 
 
 def _consistency(filled: Column) -> Column:
@@ -152,7 +175,7 @@ def _consistency(filled: Column) -> Column:
 
     A value must not turn into two, and two names must not turn into one.
     """
-    names = F.filter(filled["slots"], lambda slot: slot.bitwiseAND(_TYPE_BITS) == _NAME)
+    names = F.filter(filled["slots"], lambda slot: slot.bitwiseAND(TYPE_MASK) == NAME)
     sides = (filled["asked"], names)
     split, merged = (F.size(side) - F.size(F.array_distinct(side)) for side in sides)
     return 1 - (split + merged) / F.greatest(F.size(filled), F.lit(1))
@@ -175,69 +198,3 @@ def _may_match(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
     for at in _FILTER_BITS:
         passing = passing[cell[passing] >> (hashes[passing] >> at & 63) & 1 == 1]
     return passing
-
-
-class _Template:
-    """The words of a batch, each either literal or a typed slot."""
-
-    def __init__(self, texts: pa.Array):
-        self.words = words = Words(texts)
-        opens_upper, closes_upper = words.capitals()
-        number = (words.characters.kinds[words.starts] == DIGIT) | words.among(NUMBER_WORDS)
-        self.types = np.zeros(len(number), np.uint8)
-        self.types[opens_upper & ~closes_upper & ~words.among(NOT_NAMES)] = _NAME
-        self.types[words.among(UNITS)] = _UNIT
-        self.types[number] = _NUMBER
-        placeholders = scramble(np.arange(4, dtype=np.uint64))
-        self._canonical = np.where(self.types == _LITERAL, words.hashes, placeholders[self.types])
-        self._found = [(np.zeros(0, int), np.zeros(0, int), pa.array([], pa.list_(pa.int64())))]
-
-    def hashes(self, width: int, literal: bool) -> np.ndarray:
-        return hash_windows(self.words.hashes if literal else self._canonical, width).view(np.int64)
-
-    def keep(self, at: np.ndarray, hashes: np.ndarray, width: int, literal: bool) -> None:
-        """Note the windows that start at these words, unless they reach into the next text."""
-        at = at[self.words.owners[at] == self.words.owners[at + width - 1]]
-        spans = at[:, None] + np.arange(width)
-        is_slot = (self.types[spans] != _LITERAL) & (not literal)
-        counts = is_slot.sum(axis=1)
-        # Without slots a template is its literal twin, and with mostly slots it fits any table.
-        useful = literal | (counts > 0) & (2 * counts <= width + 2)
-        slots = spans[useful][is_slot[useful]]
-        values = self.words.hashes[slots].view(np.int64) & ~_TYPE_BITS | self.types[slots]
-        lists = pa.ListArray.from_arrays(offsets(counts[useful]), values)
-        self._found.append((at[useful], hashes[at[useful]], lists))
-
-    def columns(self) -> Columns:
-        at, hashes, slots = zip(*self._found, strict=True)
-        order = np.argsort(at := np.concatenate(at), kind="stable")
-        bounds, owners = self.words.bounds, self.words.owners[at[order]]
-        windows = lists_by_owner(
-            owners,
-            len(bounds) - 1,
-            hash=np.concatenate(hashes)[order],
-            start=(at[order] - bounds[owners]).astype(np.int32),
-            slots=pa.concat_arrays(slots).take(order),
-        )
-        return {"n_words": np.diff(bounds), "windows": windows}
-
-
-def _item_windows(texts: pa.Array, overlap: Overlap) -> Columns:
-    template = _Template(texts)
-    lengths = np.diff(template.words.bounds)
-    widths = np.where(lengths < overlap.shortest_item, 0, np.minimum(lengths, overlap.window))
-    for width in np.unique(widths[widths > 0]).tolist():
-        for literal in (True, False):
-            hashes = template.hashes(width, literal)
-            at = np.flatnonzero(widths[template.words.owners[: len(hashes)]] == width)
-            template.keep(at, hashes, width, literal)
-    return template.columns()
-
-
-def _suspect_windows(texts: pa.Array, widths: Sequence[int], cells: np.ndarray) -> Columns:
-    template = _Template(texts)
-    for width in widths:
-        for literal in (True, False):
-            hashes = template.hashes(width, literal)
-            template.keep(_may_match(hashes, cells), hashes, width, literal)
-    return template.columns()
