@@ -147,6 +147,33 @@ def test_array_files_are_read_in_name_order_and_must_be_whole(spark, tmp_path):
         lake.read("users", DAY).collect()
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_large_array_file_is_cut_only_between_its_elements(spark, tmp_path, tiny_splits):
+    # These strings are made up to look like the ends of elements.
+    notes = ['},{"id": 0},', '"', "\\", '\\"},', "]},[{", "é😀},},},", ""]
+    records = [{"id": n, "lines": [{"note": notes[n % 7]}, {}, {"a": {}}]} for n in range(60)]
+    records[20:20] = [{}, 5, "},", [{"id": 1}, {"id": 2}], {}]
+    folder = tmp_path / "carts" / f"ingestion_date={DAY}"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text(json.dumps(records, ensure_ascii=False), encoding="utf-8")
+    (folder / "b.json").write_text(json.dumps(records[:2]))
+    (folder / "c.json").write_text(json.dumps(records, indent=1) + "\n")
+    lake = ArrayLake(spark, str(tmp_path), whole_file_bytes=1000, records_per_chunk=3)
+    found = [(row.seq, json.loads(row.payload)) for row in lake.read("carts", DAY).collect()]
+    assert sorted(found) == list(enumerate(records + records[:2] + records))
+
+    # This file is cut off on purpose, just where an element ends.
+    (folder / "d.json").write_text(json.dumps(records)[:-1] + ",")
+    with pytest.raises(Exception, match="Not a JSON array"):
+        lake.read("carts", DAY).collect()
+
+
 def test_a_database_table_is_replaced_whole_and_keeps_its_key(spark):
     def products(*prices):
         common = {"title": "\U0001f600" * 255, "ingested_at": REPLAY_START}

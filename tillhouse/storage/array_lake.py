@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import SnapshotNotFound
 from tillhouse.operators.documents import allow_repeated_keys, array_elements, explode_records
 from tillhouse.operators.frames import measure, stack
+from tillhouse.operators.long_arrays import SEPARATOR, cut_arrays
 from tillhouse.operators.sequences import running_totals
 from tillhouse.schemas import ENTITIES
 from tillhouse.session import in_parallel, summary_frame
@@ -23,16 +24,29 @@ from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import snapshot_date, snapshot_folder
 
 RECORDS_PER_FILE = 5000
+WHOLE_FILE_BYTES = 32 * 2**20
 
 _SNAPSHOT = ["entity", "ingestion_date"]
-_FILES_DDL = "entity string, ingestion_date date, file string, value string"
+_FILES_DDL = "entity string, ingestion_date date, file string, chunk bigint, value string"
 
 
 class ArrayLake:
-    """Reads and writes such a lake. It can stand in for bronze as the input of refining."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """Reads and writes such a lake. It can stand in for bronze as the input of refining.
+
+    A file over ``whole_file_bytes`` is first cut, by many tasks, into arrays of
+    ``records_per_chunk``. That changes the plan and never the records.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        records_per_chunk: int = RECORDS_PER_FILE,
+    ):
         self.spark = spark
+        self.whole_file_bytes = whole_file_bytes
+        self.records_per_chunk = records_per_chunk
         self.folder = Folder(spark, root)
 
     def dates(self) -> list[date]:
@@ -43,12 +57,11 @@ class ArrayLake:
         for day in days:
             if not self.folder.has(snapshot_folder(name, day)):
                 raise SnapshotNotFound(f"No snapshot at {self.folder / snapshot_folder(name, day)}")
-        files = stack(self._files([name], day) for day in days)
-        return _elements(files).withColumnRenamed("position", "seq")
+        return _elements(self._arrays([name], days)).withColumnRenamed("position", "seq")
 
     def records(self) -> DataFrame:
         """Every element of every snapshot, with its ``position`` in the snapshot from 0."""
-        return _elements(self._files(ENTITIES, "*"))
+        return _elements(self._arrays(ENTITIES, ["*"]))
 
     def export(self, bronze: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
         """Write well-formed bronze records into this lake, which must be new."""
@@ -67,29 +80,38 @@ class ArrayLake:
 
         in_parallel(self.spark, write, ENTITIES)
 
-    def _files(self, entities: Sequence[str], day: date | str) -> DataFrame:
-        """One row per file. A JSON array cannot be split, so each file is read by one task."""
-        files = [summary_frame(self.spark, [], _FILES_DDL)]
+    def _arrays(self, entities: Sequence[str], days: Sequence[date | str]) -> DataFrame:
+        """One row per small file, and one per ``chunk`` of a large one."""
+        arrays = [summary_frame(self.spark, [], _FILES_DDL)]
+        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
         for entity in entities:
-            if folders := self.folder.find(snapshot_folder(entity, day)):
-                reader = self.spark.read.schema("value string, ingestion_date date")
-                texts = reader.option("basePath", self.folder / entity).text(
-                    [self.folder / name for name in folders], wholetext=True
-                )
-                labels = {"entity": F.lit(entity), "file": F.col("_metadata.file_name")}
-                files.append(texts.withColumns(labels))
-        return stack(files)
+            found = (self.folder.find(snapshot_folder(entity, day)) for day in days)
+            if not (folders := [self.folder / name for names in found for name in names]):
+                continue
+            small = self._texts(entity, folders, wholetext=True).where(~is_large)
+            arrays.append(small.withColumnRenamed("block", "chunk"))
+            pieces = self._texts(entity, folders, lineSep=SEPARATOR).where(is_large)
+            if not pieces.isEmpty():
+                arrays.append(cut_arrays(pieces, [*_SNAPSHOT, "file"], self.records_per_chunk))
+        return stack(arrays)
+
+    def _texts(self, entity: str, folders: list[str], **options) -> DataFrame:
+        reader = self.spark.read.schema("value string, ingestion_date date")
+        texts = reader.option("basePath", self.folder / entity).text(folders, **options)
+        file, block = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+        return texts.withColumns({"entity": F.lit(entity), "file": file, "block": block})
 
 
 def _elements(files: DataFrame) -> DataFrame:
-    file_key = [*_SNAPSHOT, "file"]
+    order = ["file", "chunk"]
+    file_key = [*_SNAPSHOT, *order]
     not_an_array = F.raise_error(F.concat_ws(" ", F.lit("Not a JSON array:"), *file_key))
     as_object = F.concat(F.lit('{"records":'), "value", F.lit("}"))
     found = F.coalesce(array_elements(as_object, ["records"], itemgetter("records")), not_an_array)
 
     allow_repeated_keys(files.sparkSession)
     size = F.coalesce(F.json_array_length("value"), F.array_size(found)).alias("n")
-    ends = running_totals(files.select(*file_key, size), _SNAPSHOT, ["file"], {"end": F.col("n")})
+    ends = running_totals(files.select(*file_key, size), _SNAPSHOT, order, {"end": F.col("n")})
     starts = measure(ends.select(*file_key, (F.col("end") - F.col("n")).alias("start")))
 
     placed = files.join(starts.for_join, file_key)
