@@ -139,3 +139,9 @@ def test_merging_again_adds_nothing(spark, awkward_dir):
     assert all(added) and not any(added_again)
     for before, after in zip(first, second, strict=True):
         assert_same_rows(after, before)
+
+
+def test_a_merge_of_many_small_dates_writes_one_file_for_each(spark, small_dir):
+    files = queries.fact_orders_upsert(spark, small_dir).inputFiles()
+    folders = [name.rpartition("/")[0] for name in files if "order_date_key=" in name]
+    assert len(folders) == len(set(folders)) > 1
