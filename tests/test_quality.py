@@ -7,6 +7,7 @@ from decimal import Decimal
 from tests.support import awkward, plain_lake, plain_star
 from tests.support.plain_lake import grouped
 from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql, write_dataset
+from tillhouse.clock import REPLAY_START
 from tillhouse.plain_sql import sql_for
 from tillhouse.quality import queries
 from tillhouse.quality.links import FOREIGN_KEYS, ForeignKeyCheck
@@ -139,6 +140,25 @@ def test_planted_star_violations_are_counted(spark, tmp_path):
     }
 
 
+def test_staged_keys_collide_only_if_they_are_whole_and_exactly_equal(spark, tmp_path):
+    ids = [(1, "7"), (1, "7"), (2, "7"), (3, "07"), (4, "7 "), (5, None), (6, None)]
+    ids += [(7, "x" * 100), (8, "x" * 100 + " ")]
+    products = [
+        {"product_key": key, "product_id": text, "created_at": REPLAY_START} for key, text in ids
+    ]
+    data_dir = write_dataset(tmp_path, staged_dim_product=products, dim_product=products)
+    assert sorted(row[1:] for row in queries.check_staged_star(spark, data_dir).collect()) == [
+        (1, "shared_natural_key", "product_id", 2),
+        (1, "shared_primary_key", "product_key", 2),
+        (2, "shared_natural_key", "product_id", 1),
+        (5, "missing_value", "product_id", 1),
+        (6, "missing_value", "product_id", 1),
+        (8, "overlong_text", "product_id", 1),
+    ]
+    counts = queries.check_star_constraints(spark, data_dir).where("table_name = 'dim_product'")
+    assert counts.first()[1:] == (9, 2, 3, 2, 1)
+
+
 def test_the_orphan_rows_are_those_that_were_counted(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     check = ForeignKeyCheck(data.silver() | {name: data.table(name) for name in STAR})

@@ -1,18 +1,20 @@
 """The constraints of the star, which a database would enforce and Parquet does not.
 
 A load keeps them by construction. This check is for a star that came from somewhere else.
+As in SQL, a key that holds a null collides with no other and points to nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.compare import any_of
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import join_summary, stack
+from tillhouse.quality.links import FOREIGN_KEYS
 
 
 @dataclass(frozen=True)
@@ -104,15 +106,66 @@ def violation_counts(star: Mapping[str, DataFrame]) -> DataFrame:
     return stack(findings, fill_missing=True).groupBy("table_name").agg(*totals)
 
 
-def _bad_values(rows: DataFrame, rules: Constraints) -> DataFrame:
-    missing = any_of(F.isnull(name) for name in rows.columns if name not in rules.optional)
-    overlong = any_of(F.length(name) > limit for name, limit in rules.max_lengths.items())
-    return rows.agg(
-        F.count("*").alias("checked_rows"),
-        F.count_if(missing).alias("missing_value"),
-        F.count_if(overlong).alias("overlong_text"),
+def violations(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Which rows break which constraint, so that they can be mended before a star is taken over.
+
+    There is one row for each ``table_name``, primary key value ``row_key``, ``rule`` and its
+    ``column_names``; ``row_count`` is how many rows with that key break it.
+    """
+    found = (
+        rows.withColumn("table_name", F.lit(name))
+        for name in STAR_CONSTRAINTS
+        for rows in _offending_rows(star, name)
+    )
+    findings = stack(found).groupBy("table_name", "row_key", "rule", "column_names")
+    return findings.agg(F.count("*").alias("row_count"))
+
+
+def _offending_rows(star: Mapping[str, DataFrame], table: str) -> Iterator[DataFrame]:
+    """Keys are counted first, so only the offending values are joined back to the rows."""
+    rows, rules = star[table], STAR_CONSTRAINTS[table]
+    row_key = F.col(rules.primary_key).alias("row_key")
+
+    def holding(values: DataFrame, rule: str) -> DataFrame:
+        holders = join_summary(rows, values, values.columns, "left_semi")
+        return holders.select(row_key, *_labels(rule, *values.columns))
+
+    broken = (
+        F.when(holds, F.struct(*_labels(rule, name)))
+        for rule, tests in _value_tests(rows, rules).items()
+        for name, holds in tests.items()
     )
+    yield rows.select(row_key, F.inline(F.array_compact(F.array(*broken))))
+    yield holding(_repeated(rows, [rules.primary_key]).drop("count"), "shared_primary_key")
+    yield holding(_repeated(rows, rules.natural_key).drop("count"), "shared_natural_key")
+    for key in FOREIGN_KEYS:
+        if key.table == table:
+            targets = star[key.target_table].select(F.col(key.target_column).alias(key.column))
+            used = rows.select(key.column).dropna().distinct()
+            yield holding(used.join(targets.distinct(), key.column, "left_anti"), "no_target")
+
+
+def _labels(rule: str, *columns: str) -> list[Column]:
+    return [F.lit(rule).alias("rule"), F.lit(",".join(columns)).alias("column_names")]
+
+
+def _value_tests(rows: DataFrame, rules: Constraints) -> dict[str, dict[str, Column]]:
+    required = (name for name in rows.columns if name not in rules.optional)
+    return {
+        "missing_value": {name: F.isnull(name) for name in required},
+        "overlong_text": {name: F.length(name) > most for name, most in rules.max_lengths.items()},
+    }
+
+
+def _bad_values(rows: DataFrame, rules: Constraints) -> DataFrame:
+    by_rule = _value_tests(rows, rules).items()
+    counts = (F.count_if(any_of(tests.values())).alias(rule) for rule, tests in by_rule)
+    return rows.agg(F.count("*").alias("checked_rows"), *counts)
 
 
 def _sharing(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*key).count().where("count > 1").selectExpr(f"count AS {name}")
+    return _repeated(rows, key).selectExpr(f"count AS {name}")
+
+
+def _repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(*key).dropna().groupBy(*key).count().where("count > 1")

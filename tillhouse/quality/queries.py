@@ -66,6 +66,12 @@ def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.violation_counts({name: data.table(name) for name in STAR})
 
 
+def check_staged_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each constraint that a row breaks in a star from a store that enforces none."""
+    data = Dataset(spark, data_dir)
+    return constraints.violations({name: data.table(f"staged_{name}") for name in STAR})
+
+
 def check_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and wrong flags in the customer history."""
     return warehouse.version_problems(Dataset(spark, data_dir).table("dim_customer"))

@@ -1,11 +1,13 @@
 WITH customers AS (
-    SELECT *, count(*) OVER (PARTITION BY customer_id, valid_from) AS copies FROM dim_customer
+    SELECT *, count(customer_id || valid_from) OVER (PARTITION BY customer_id, valid_from) AS copies
+    FROM dim_customer
 ), products AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS copies FROM dim_product
+    SELECT *, count(product_id) OVER (PARTITION BY product_id) AS copies FROM dim_product
 ), days AS (
-    SELECT *, count(*) OVER (PARTITION BY full_date) AS copies FROM dim_date
+    SELECT *, count(full_date) OVER (PARTITION BY full_date) AS copies FROM dim_date
 ), facts AS (
-    SELECT *, count(*) OVER (PARTITION BY order_id, order_item_id, order_date_key) AS copies
+    SELECT *, count(order_id || order_item_id || order_date_key)
+              OVER (PARTITION BY order_id, order_item_id, order_date_key) AS copies
     FROM fact_orders
 ), judged AS (
     SELECT 'dim_customer' AS table_name, customer_key AS row_key, copies,

@@ -296,4 +296,5 @@ DATASET_TABLES = {
     **{f"silver_{name}": table.silver for name, table in SNAPSHOT_TABLES.items()},
     **STAR,
     "run_events": RUN_EVENTS,
+    **{f"staged_{name}": table for name, table in STAR.items()},
 }
