@@ -69,6 +69,13 @@ def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     assert texts_of(spark, rows) == ["copied"] * 50
 
 
+def test_near_copies_and_a_few_pages_with_one_quotation_keep_their_articles(spark):
+    articles = [("//a.example", [prose(1), prose(2), f"Edition {n}"]) for n in range(30)]
+    articles += [("//b.example", [prose(n), "a quotation"]) for n in range(5)]
+    rows = [(url, f"<article><p>{'<p>'.join(blocks)}</article>") for url, blocks in articles]
+    assert texts_of(spark, rows) == ["\n".join(blocks) for _, blocks in articles]
+
+
 def test_repeated_rows_and_other_columns_stay(spark):
     page = with_namesakes(pages(spark, [(None, "<p>a")]), "text", "host", "blocks", "row", "page")
     first, second = extract_main_text(page.union(page)).collect()

@@ -27,11 +27,13 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 class Recurrence:
     """On how many of a host's pages, and what share of them, a subtree must be to be template.
 
-    Articles quote each other, so inside one that is marked as such it takes ``article_share``.
+    Articles quote each other, so inside one that is marked as such it takes ``article_pages`` and
+    ``article_share``.
     """
 
     pages: int = 4
     share: float = 0.3
+    article_pages: int = 10
     article_share: float = 0.8
 
 
@@ -45,8 +47,9 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. Null HTML,
     or a page without content, gives an empty text. Pages with equal blocks count once, so copies
-    don't turn an article into template, and a page without a host has no template. Every row is
-    kept, and so is every other column but an earlier ``text``.
+    don't turn an article into template; nor do near copies, since a marked article that would lose
+    most of its text stays whole. A page without a host has no template. Every row is kept, and so
+    is every other column but an earlier ``text``.
     """
     others = F.struct("*").withField(html_column, F.lit(""))
     rows = pages.select(
@@ -80,12 +83,14 @@ def _deletions(parsed: DataFrame, recurrence: Recurrence) -> DataFrame:
 
     counts = subtrees.groupBy("host", "hash").agg(F.count_distinct("page").alias("pages"))
     frequent = join_summary(counts.where(F.col("pages") >= recurrence.pages), sizes, ["host"])
-    shares = frequent.select("host", "hash", F.expr("pages / host_pages AS share"))
+    shares = frequent.select("host", "hash", "pages", F.expr("pages / host_pages AS share"))
     least = min(recurrence.share, recurrence.article_share)
     templates = measure(shares.where(F.col("share") >= least))
 
-    needed = F.when(F.col("in_article"), recurrence.article_share).otherwise(recurrence.share)
-    hits = subtrees.join(templates.for_join, ["host", "hash"]).where(F.col("share") >= needed)
+    share, pages = F.col("share"), F.col("pages")
+    in_all_articles = (share >= recurrence.article_share) & (pages >= recurrence.article_pages)
+    recurs = F.when(F.col("in_article"), in_all_articles).otherwise(share >= recurrence.share)
+    hits = subtrees.join(templates.for_join, ["host", "hash"]).where(recurs)
     return hits.groupBy("page").agg(F.collect_set(F.struct("first", "last")).alias("deleted"))
 
 
@@ -100,15 +105,21 @@ def _main_texts(pages: pa.Array) -> Columns:
 
 def _main_text(blocks: list[dict], deleted: list[dict] | None) -> str:
     if deleted:
-        stays = np.ones(len(blocks), bool)
-        for run in deleted:
-            stays[run["first"] : run["last"] + 1] = False
-        blocks = [blocks[place] for place in np.flatnonzero(stays)]
+        blocks = _without_template(blocks, deleted)
     if blocks and not blocks[0]["in_article"]:
         blocks = _unmarked_article(blocks)
     return "\n".join(block["text"] for block in blocks)
 
 
+def _without_template(blocks: list[dict], deleted: list[dict]) -> list[dict]:
+    stays = np.ones(len(blocks), bool)
+    for run in deleted:
+        stays[run["first"] : run["last"] + 1] = False
+    lengths = np.array([len(block["text"]) for block in blocks])
+    is_near_copy = blocks[0]["in_article"] and 2 * lengths[stays].sum() < lengths.sum()
+    return blocks if is_near_copy else [blocks[place] for place in np.flatnonzero(stays)]
+
+
 def _unmarked_article(blocks: list[dict]) -> list[dict]:
     """From the headline to the end of the container with the most text; all, without a headline."""
     start = next((place for place, block in enumerate(blocks) if block["tag"] == "h1"), None)
