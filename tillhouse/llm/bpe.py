@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Columns, text_of, with_computed
 from tillhouse.llm.merges import Merges, cut_bytes, flat_bytes
+from tillhouse.llm.stretches import AFTER_WORD, in_stretches
 from tillhouse.llm.texts import SPACE, Characters, offsets
 
 # What ``split_pieces`` computes: tokens never reach across the matches of this pattern.
@@ -45,6 +46,22 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, texts: pa.Array) -> Columns:
+        counts, ids = np.zeros(len(texts), np.int64), []
+        for rows, part in in_stretches(texts, AFTER_WORD):
+            lists = self._token_ids(part)
+            counts[rows] += pc.list_value_length(lists).to_numpy()
+            ids.append(lists.flatten())
+        return {"token_ids": pa.ListArray.from_arrays(offsets(counts), pa.concat_arrays(ids))}
+
+    def decode(self, lists: pa.Array) -> Columns:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids < 0) | (ids > self.size), self.size, ids)
+        tokens = self._tokens.fill_null(_UNKNOWN).take(ids)
+        bounds = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
+        ends = offsets(pc.binary_length(tokens).to_numpy())
+        return {"decoded": cut_bytes(flat_bytes(tokens), ends[bounds])}
+
+    def _token_ids(self, texts: pa.Array) -> pa.ListArray:
         pieces, bounds = split_pieces(texts)
         pieces = pieces.dictionary_encode()
         # A piece that is a token stays whole, even if no sequence of merges would make it.
@@ -54,15 +71,7 @@ class Vocabulary:
         choices = pa.concat_arrays([singles, self._merges.apply(pieces.dictionary.filter(unknown))])
         choice = np.where(unknown, len(whole) + unknown.cumsum() - 1, np.arange(len(whole)))
         ids = choices.take(choice[pieces.indices.to_numpy()])
-        return {"token_ids": pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)}
-
-    def decode(self, lists: pa.Array) -> Columns:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids < 0) | (ids > self.size), self.size, ids)
-        tokens = self._tokens.fill_null(_UNKNOWN).take(ids)
-        bounds = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
-        ends = offsets(pc.binary_length(tokens).to_numpy())
-        return {"decoded": cut_bytes(flat_bytes(tokens), ends[bounds])}
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:

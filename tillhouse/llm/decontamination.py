@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Columns, spare_name, text_key, text_of, with_computed
 from tillhouse.llm.question_templates import (
+    ALL_WINDOWS_DDL,
+    CHOSEN_WINDOWS_DDL,
     NAME,
     TYPE_MASK,
-    WINDOWS_DDL,
     all_windows,
     chosen_windows,
 )
@@ -135,7 +136,7 @@ def _item_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     compute = partial(all_windows, width=overlap.window, shortest=overlap.shortest_item)
     needed = F.least(F.lit(overlap.words), F.ceil(F.col("n_words") * overlap.share))
-    windows = with_computed(items, F.col("text"), compute, WINDOWS_DDL).select(
+    windows = with_computed(items, F.col("text"), compute, ALL_WINDOWS_DDL).select(
         "item_id",
         F.xxhash64("item_id", "text").alias("item"),
         needed.cast("int").alias("needed"),
@@ -165,9 +166,9 @@ def _suspect_windows(texts: DataFrame, index: DataFrame, count: int, overlap: Ov
     def passing(batch: pa.Array) -> Columns:
         return chosen_windows(batch, widths, partial(_may_match, cells=cells.value))
 
-    suspects = with_computed(texts, F.col("text"), passing, WINDOWS_DDL)
+    suspects = with_computed(texts, F.col("text"), passing, CHOSEN_WINDOWS_DDL)
     keyed = suspects.where(F.size("windows") > 0).withColumn("doc", text_key("text"))
-    return keyed.select("doc", F.inline("windows")).drop("verbatim", "covers")
+    return keyed.select("doc", F.inline("windows"))
 
 
 def _consistency(filled: Column) -> Column:

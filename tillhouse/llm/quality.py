@@ -8,7 +8,7 @@ Data" (1980). The tails give the expected grade for ranking, and a probability f
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Columns, labelled_sample, text_of, with_computed
+from tillhouse.llm.stretches import AFTER_WORD, in_stretches
 from tillhouse.llm.texts import DIGIT, SYMBOL, Words, lists_by_owner, owners, scramble
 
 MAX_EXAMPLES = 10_000
@@ -38,9 +39,11 @@ class QualityModel:
     weights: np.ndarray
 
     def rate(self, texts: pa.Array, min_grade: float, min_probability: float) -> Columns:
-        text, feature, scale = _features(texts)
-        scores = np.bincount(text, self.weights[feature], len(texts)) * scale
-        scores[np.bincount(text, minlength=len(texts)) == 0] = -np.inf
+        sums, sizes = np.zeros((2, len(texts)))
+        for text, feature, counted in _features(texts):
+            sums += np.bincount(text, self.weights[feature], len(texts))
+            sizes += counted
+        scores = np.where(sizes > 0, sums / (sizes + _PRIOR_WORDS), -np.inf)
         tails = _sigmoid(scores[:, None] - np.r_[self.thresholds, np.inf])
         tails = np.hstack([np.ones((len(texts), 1)), tails])
         tail = tails[:, np.searchsorted(self.grades, min_grade)]
@@ -99,34 +102,49 @@ def fit(
     return QualityModel(grades, _thresholds(best[len(weights) :]), best[: len(weights)])
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the feature of every occurrence, and what one occurrence is worth in each text.
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Part by part, the text and feature of each occurrence, and each text's words and symbols.
 
     Features are words, symbols, and the shapes of words: their case, their length, and whether
     they repeat the word before. Shapes carry over to words and languages that were never rated.
     """
-    words = Words(texts)
-    characters, hashes = words.characters, words.hashes
+    last_hash, last_text = np.zeros(1, np.uint64), np.full(1, -1)
+    for rows, part in in_stretches(texts, AFTER_WORD):
+        words = Words(part)
+        word_texts = words.owners + rows.start
+        hashes, in_text = np.r_[last_hash, words.hashes], np.r_[last_text, word_texts]
+        repeats = (hashes[1:] == hashes[:-1]) & (in_text[1:] == in_text[:-1])
+        last_hash, last_text = hashes[-1:], in_text[-1:]
+
+        symbols = np.flatnonzero(words.characters.kinds == SYMBOL)
+        symbol_bounds = np.searchsorted(symbols, words.characters.bounds)
+        text = np.concatenate([np.tile(word_texts, 3), owners(symbol_bounds) + rows.start])
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[rows] = np.diff(words.bounds) + np.diff(symbol_bounds)
+        yield text, _hashed(words, repeats, symbols), sizes
+
+
+def _hashed(words: Words, repeats: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The features of all words, then of their shapes, of their lengths and of the symbols."""
     opens_upper, closes_upper = words.capitals()
-    repeats = np.zeros(len(hashes), bool)
-    repeats[1:] = (hashes[1:] == hashes[:-1]) & (words.owners[1:] == words.owners[:-1])
-    is_number = characters.kinds[words.starts] == DIGIT
+    is_number = words.characters.kinds[words.starts] == DIGIT
     shapes = -1 - (opens_upper + 2 * closes_upper + 4 * is_number + 8 * repeats)
     lengths = -16 - np.minimum(words.ends - words.starts, 24)
-    symbols = np.flatnonzero(characters.kinds == SYMBOL)
-    others = np.concatenate([shapes, lengths, characters.points[symbols]]).view(np.uint64)
-    features = np.concatenate([hashes, scramble(others)]) >> np.uint64(64 - _FEATURE_BITS)
-    symbol_bounds = np.searchsorted(symbols, characters.bounds)
-    text = np.concatenate([np.tile(words.owners, 3), owners(symbol_bounds)])
-    sizes = np.diff(words.bounds) + np.diff(symbol_bounds)
-    return text, features.view(np.int64), 1 / (sizes + _PRIOR_WORDS)
+    others = np.concatenate([shapes, lengths, words.characters.points[symbols]]).view(np.uint64)
+    features = np.concatenate([words.hashes, scramble(others)]) >> np.uint64(64 - _FEATURE_BITS)
+    return features.view(np.int64)
 
 
 def _feature_rows(texts: pa.Array) -> Columns:
-    text, feature, scale = _features(texts)
-    cells, counts = np.unique(text << _FEATURE_BITS | feature, return_counts=True)
+    tallies, sizes = [], np.zeros(len(texts))
+    for text, feature, counted in _features(texts):
+        tallies.append(np.unique(text << _FEATURE_BITS | feature, return_counts=True))
+        sizes += counted
+    cells, counts = map(np.concatenate, zip(*tallies, strict=True))
+    cells, same = np.unique(cells, return_inverse=True)
     text, feature = np.divmod(cells, 1 << _FEATURE_BITS)
-    feature, value = feature.astype(np.int32), (counts * scale[text]).astype(np.float32)
+    value = np.bincount(same, counts) / (sizes[text] + _PRIOR_WORDS)
+    feature, value = feature.astype(np.int32), value.astype(np.float32)
     return {"features": lists_by_owner(text, len(texts), feature=feature, value=value)}
 
 

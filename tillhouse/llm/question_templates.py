@@ -8,12 +8,14 @@ are the same seven terms: NAME walks NUMBER UNIT with PRONOUN dog. The first thr
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.frames import Columns
+from tillhouse.llm.stretches import AFTER_CLAUSE, in_stretches
 from tillhouse.llm.texts import DIGIT, Words, hash_windows, lists_by_owner, offsets, scramble
 
 # English numerals, units of measure, words that open sentences without being names, and the
@@ -41,8 +43,9 @@ LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
 TYPE_MASK = 3
 
 # A window begins at term ``start`` of its text and ``covers`` the first word of each of its terms.
-WINDOWS_DDL = """n_words int, windows array<struct<
+ALL_WINDOWS_DDL = """n_words int, windows array<struct<
     hash: bigint, start: int, verbatim: boolean, covers: array<int>, slots: array<bigint>>>"""
+CHOSEN_WINDOWS_DDL = "windows array<struct<hash: bigint, start: int, slots: array<bigint>>>"
 
 
 def all_windows(texts: pa.Array, width: int, shortest: int) -> Columns:
@@ -55,23 +58,34 @@ def all_windows(texts: pa.Array, width: int, shortest: int) -> Columns:
             hashes = reading.hashes(own)
             at = np.flatnonzero(widths[reading.owners[: len(hashes)]] == own)
             found.append(reading.windows(at, hashes, own))
-    return _by_text(words, found)
+    windows = _by_text(found, len(texts), "hash", "start", "verbatim", "covers", "slots")
+    return {"n_words": np.diff(words.bounds), "windows": windows}
 
 
 def chosen_windows(
     texts: pa.Array, widths: Sequence[int], choose: Callable[[np.ndarray], np.ndarray]
 ) -> Columns:
-    """The windows of these widths whose positions ``choose`` picks, given their hashes."""
-    words, found = Words(texts), []
-    for reading in _readings(words):
-        for width in widths:
+    """The windows of these widths whose positions ``choose`` picks, given their hashes.
+
+    One that lies where two stretches of a long text overlap may be listed twice.
+    """
+    found, readings, last_rows = [], [], None
+    for rows, part in in_stretches(texts, AFTER_CLAUSE):
+        own = _readings(Words(part))
+        if rows == last_rows:
+            own = (new.after(old, max(widths) - 1) for new, old in zip(own, readings, strict=True))
+        readings, last_rows = list(own), rows
+        for reading, width in product(readings, widths):
             hashes = reading.hashes(width)
-            found.append(reading.windows(choose(hashes), hashes, width))
-    return _by_text(words, found)
+            found.append(reading.windows(choose(hashes), hashes, width, rows.start))
+    return {"windows": _by_text(found, len(texts), "hash", "start", "slots")}
 
 
 class _Reading(NamedTuple):
-    """A batch as terms. Text ``i`` has ``bounds[i]:bounds[i + 1]``; the rest is by term."""
+    """A batch as terms. Text ``i`` begins at ``bounds[i]``; the other arrays are by term.
+
+    In a later stretch of one text, ``skipped`` terms came before the first.
+    """
 
     verbatim: bool
     bounds: np.ndarray
@@ -80,11 +94,23 @@ class _Reading(NamedTuple):
     types: np.ndarray
     terms: np.ndarray
     values: np.ndarray
+    skipped: int = 0
+
+    def after(self, earlier: _Reading, overlap: int) -> _Reading:
+        """This stretch, with the last terms of the one before it in front."""
+        cut = max(len(earlier.terms) - overlap, 0)
+        joined = {
+            name: np.concatenate([getattr(earlier, name)[cut:], getattr(self, name)])
+            for name in ("owners", "first_words", "types", "terms", "values")
+        }
+        return self._replace(skipped=earlier.skipped + cut, **joined)
 
     def hashes(self, width: int) -> np.ndarray:
         return hash_windows(self.terms, width).view(np.int64)
 
-    def windows(self, at: np.ndarray, hashes: np.ndarray, width: int) -> pa.RecordBatch:
+    def windows(
+        self, at: np.ndarray, hashes: np.ndarray, width: int, first_text: int = 0
+    ) -> pa.RecordBatch:
         """The windows that start at these terms, unless they reach into the next text."""
         at = at[self.owners[at] == self.owners[at + width - 1]]
         placeholders = (self.types[at[:, None] + np.arange(width)] != LITERAL).sum(axis=1)
@@ -97,9 +123,9 @@ class _Reading(NamedTuple):
         values = self.values[slots].view(np.int64) & ~TYPE_MASK | self.types[slots]
         return pa.record_batch(
             {
-                "owner": self.owners[at],
+                "owner": first_text + self.owners[at],
                 "hash": hashes[at],
-                "start": (at - opening).astype(np.int32),
+                "start": (self.skipped + at - opening).astype(np.int32),
                 "verbatim": np.full(len(at), self.verbatim),
                 "covers": pa.ListArray.from_arrays(np.arange(len(at) + 1) * width, covers.ravel()),
                 "slots": pa.ListArray.from_arrays(offsets(is_slot.sum(axis=1)), values),
@@ -139,8 +165,6 @@ def _continuations(words: Words, types: np.ndarray) -> np.ndarray:
     return at[is_joint & (words.ends[at - 1] == gaps) & (words.owners[at - 1] == words.owners[at])]
 
 
-def _by_text(words: Words, found: list[pa.RecordBatch]) -> Columns:
+def _by_text(found: list[pa.RecordBatch], texts: int, *fields: str) -> pa.ListArray:
     rows = pa.concat_batches(found).sort_by("owner")
-    fields = {name: rows[name] for name in rows.schema.names if name != "owner"}
-    windows = lists_by_owner(rows["owner"].to_numpy(), len(words.bounds) - 1, **fields)
-    return {"n_words": np.diff(words.bounds), "windows": windows}
+    return lists_by_owner(rows["owner"].to_numpy(), texts, **{name: rows[name] for name in fields})

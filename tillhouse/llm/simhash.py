@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Columns, spare_name, text_key, text_of, with_computed
+from tillhouse.llm.stretches import AFTER_WORD, stretches_of
 from tillhouse.llm.texts import offsets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import measure
@@ -40,7 +41,7 @@ def with_simhash(
     shorter than a shingle is one shingle. Null, or a text without words, gives 0.
     """
     compute = partial(_simhashes, shingle_words=shingle_words)
-    return with_computed(docs, text_of(text_column).cast("binary"), compute, "simhash bigint")
+    return with_computed(docs, text_of(text_column), compute, "simhash bigint")
 
 
 def near_duplicate_groups(
@@ -194,10 +195,14 @@ def _simhashes(texts: pa.Array, shingle_words: int) -> Columns:
     return {"simhash": fingerprints.view(np.int64)}
 
 
-def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    if not words:
-        return np.zeros(1, np.uint64)
-    shifted = (words[step:] for step in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+def _shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
+    hashed, carried = [], []
+    for stretch in stretches_of(text, AFTER_WORD):
+        words = carried + stretch.encode().lower().split()
+        shifted = (words[step:] for step in range(shingle_words))
+        shingles = map(b" ".join, zip(*shifted, strict=False))
+        hashed.append(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64))
+        carried = words[len(hashed[-1]) :]
+    if any(map(len, hashed)):
+        return np.concatenate(hashed)
+    return np.array([xxhash.xxh64_intdigest(b" ".join(carried), SEED) if carried else 0], np.uint64)

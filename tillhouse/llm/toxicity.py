@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import clause_grammar as grammar
 from tillhouse.llm.frames import Columns, labelled_sample, text_of, with_computed
+from tillhouse.llm.stretches import AFTER_CLAUSE, in_stretches
 from tillhouse.llm.texts import Words, hash_words, lists_by_owner
 
 THRESHOLD = 0.5
@@ -83,7 +84,16 @@ class ToxicityModel:
 
     def matches(self, texts: pa.Array) -> pd.DataFrame:
         """Each match's ``text``, ``clause``, ``entry`` and ``factor``, also as a ``density``."""
-        words = Words(texts)
+        found, lengths = [], np.zeros(len(texts), np.int64)
+        for rows, part in in_stretches(texts, AFTER_CLAUSE):
+            words = Words(part)
+            found.append(self._matches(words, rows.start, lengths.sum()))
+            lengths[rows] += np.diff(words.bounds)
+        matches = pd.concat(found, ignore_index=True)
+        hundreds = np.maximum(lengths[matches["text"]] / _DENSITY_WORDS, 1)
+        return matches.assign(density=matches["factor"] / hundreds)
+
+    def _matches(self, words: Words, first_text: int, first_clause: int) -> pd.DataFrame:
         at, entries = _look_up(words, list(self.weights))
         clause_starts = _clause_starts(words)
         clauses = np.searchsorted(clause_starts, at, side="right") - 1
@@ -100,10 +110,8 @@ class ToxicityModel:
         for clause in np.unique(clauses):
             span = slice(*clause_starts[clause : clause + 2])
             factors[span] = self.clauses.match(symbols[span].tolist())
-        text, factor = words.owners[at], factors[at]
-        density = factor / np.maximum(np.diff(words.bounds)[text] / _DENSITY_WORDS, 1)
-        matches = pd.DataFrame({"text": text, "clause": clauses, "entry": entries})
-        return matches.assign(factor=factor, density=density)[factor > 0]
+        places = {"text": first_text + words.owners[at], "clause": first_clause + clauses}
+        return pd.DataFrame({**places, "entry": entries, "factor": factors[at]})[factors[at] > 0]
 
     def score(self, texts: pa.Array) -> Columns:
         matches = self.matches(texts)
