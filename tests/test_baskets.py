@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, read_rows
-from tillhouse.operators import frames
+from tillhouse.operators import frames, itemsets
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.page_rank import page_rank
-from tillhouse.reports import queries
-from tillhouse.session import summary_frame
+from tillhouse.reports import cross_sell, queries
+from tillhouse.session import checkpoint, summary_frame
 
 
 def random_lines() -> list[tuple[str, str]]:
@@ -70,6 +70,34 @@ def test_frequent_sets_are_exact(baskets):
         assert_same_rows(found, expected)
 
 
+def test_pairs_that_large_baskets_cannot_make_frequent_go_no_further(spark, monkeypatch):
+    """Of 3,800 pairs that share one basket, one is also in four large ones and one in three."""
+    lines = [(product // 20, product) for product in range(400)]
+    for cart in range(20, 24):
+        lines += [(cart, product) for product in (0, 1, *range(cart * 100, cart * 100 + 20))]
+    lines += [(cart, product) for cart in range(20, 23) for product in (20, 21)]
+    lines += [(-1 - product * 4 - n, product) for product in range(400) for n in range(4)]
+    stored = []
+
+    def store(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(itemsets, "checkpoint", store)
+    baskets = Baskets(summary_frame(spark, lines, "cart int, product int"), "cart", "product", 20)
+    assert_same_rows(frequent_sets(baskets, 5, 2)[2], [{"members": [0, 1], "baskets": 5}])
+    assert max(rows.count() for rows in stored) < 10
+
+
+@pytest.mark.parametrize("limit", [2, 100])
+def test_null_carts_are_one_basket_and_null_or_repeated_products_add_nothing(spark, limit):
+    held = {None: "ab", "1": "aab", "2": "abc", "3": "abcc", "4": ["a", None], "5": [None]}
+    lines = [(cart, product) for cart, items in held.items() for product in items]
+    rows = summary_frame(spark, lines, "cart string, product string")
+    found = cross_sell.pairs(Baskets(rows, "cart", "product", limit), min_baskets=4)
+    assert found.collect() == [("a", "b", 4, 4 / 5, 1.0, 4 * 5 / (5 * 4))]
+
+
 def test_page_rank_is_exact(baskets):
     assert_same_rows(page_rank(baskets, 3, 0.85), plain_page_rank(random_lines(), 3, "name"))
 

@@ -27,14 +27,14 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> dict[int
     in_large = None if baskets.large is None else baskets.large.withColumnRenamed("item", "m1")
     for size in range(1, max_size + 1):
         members = _members(size)
-        counts = _count(_ordinary_candidates(baskets.ordinary, frequent), members)
-        if in_large is not None:
-            if size > 1:
-                counts = checkpoint(counts)
-                held = materialize(_among(in_large, frequent, members[:-1]))
-                in_large = checkpoint(_large_candidates(baskets, held, counts, min_baskets))
-            both = counts.unionByName(_count(in_large, members))
-            counts = both.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
+        ordinary = _ordinary_candidates(baskets.ordinary, frequent)
+        if in_large is None:
+            counts = _count(ordinary, members)
+        elif size == 1:
+            counts = _count_on(_count(ordinary, members), in_large, members)
+        else:
+            held = materialize(_among(in_large, frequent, members[:-1]))
+            in_large, counts = _large_candidates(baskets, held, ordinary, min_baskets)
         frequent[size] = measure(counts.where(F.col("baskets") >= min_baskets))
     return {size: _named(sets.rows, size, baskets.names) for size, sets in frequent.items()}
 
@@ -54,14 +54,15 @@ def _ordinary_candidates(ordinary: DataFrame, frequent: dict[int, Measured]) ->
 
 
 def _large_candidates(
-    baskets: Baskets, held: DataFrame, ordinary_counts: DataFrame, min_baskets: int
-) -> DataFrame:
-    """One row per large basket and set of the next size; none is missing for a frequent set.
+    baskets: Baskets, held: DataFrame, ordinary: DataFrame, min_baskets: int
+) -> tuple[DataFrame, DataFrame]:
+    """One row per large basket and set of the next size, and the sets' counts over all baskets.
 
-    ``held`` lists the frequent sets in each large basket. Two of them that differ only in their
+    Neither misses anything of a frequent set. ``ordinary`` has the other baskets' candidates, and
+    ``held`` lists the frequent sets in each large basket. Two of those that differ only in their
     last member, ``item`` and ``other``, propose their union.
     """
-    *prefix, item, other = members = _members(len(ordinary_counts.columns) - 1)
+    *prefix, item, other = members = _members(len(ordinary.columns))
     place, pair = [*prefix, "basket", "size"], [*prefix, "item", "other"]
     held = held.withColumnRenamed(item, "item")
 
@@ -72,19 +73,35 @@ def _large_candidates(
         baskets.join_in_tiles(leading, as_others(leading), place).where("item < other")
     )
 
-    sightings = stack([ordinary_counts.toDF(*pair, "baskets"), _count(met, pair)])
-    within_reach = F.sum("baskets") + baskets.large_count >= min_baskets
-    found = sightings.groupBy(*pair).agg(within_reach.alias("open")).where("open").drop("open")
+    sightings = _count(stack([ordinary.select(*members).toDF(*pair), met.select(*pair)]), pair)
+    seen = checkpoint(_within_reach(sightings, held, prefix, min_baskets))
+    found = seen.drop("baskets")
     via_item = found.join(deferred, [*prefix, "item"])
     via_other = found.join(as_others(deferred), [*prefix, "other"])
-    shared = stack(
-        [
-            met,
-            via_item.join(as_others(held), [*place, "other"], "left_semi"),
-            via_other.join(leading, [*place, "item"], "left_semi"),
-        ]
-    )
-    return shared.select(*pair, "basket", "size").toDF(*members, "basket", "size")
+    probes = [
+        via_item.join(as_others(held), [*place, "other"], "left_semi"),
+        via_other.join(leading, [*place, "item"], "left_semi"),
+    ]
+    probed = checkpoint(stack(probes))
+    shared = stack([met, probed]).select(*pair, "basket", "size")
+    counts = _count_on(seen, probed, pair)
+    return shared.toDF(*members, "basket", "size"), counts.toDF(*members, "baskets")
+
+
+def _within_reach(
+    sightings: DataFrame, held: DataFrame, prefix: list[str], min_baskets: int
+) -> DataFrame:
+    """The sighted sets that are frequent, or that large baskets could still make so.
+
+    A set is in no more large baskets than either of the two that propose it. Most sets are rare
+    and drop out here, before they are stored, probed for and shuffled again.
+    """
+    large_counts = measure(_count(held, [*prefix, "item"])).for_join
+    at_most = F.col("baskets") + F.coalesce("large", F.lit(0))
+    for last in ("item", "other"):
+        bounded = sightings.join(large_counts.toDF(*prefix, last, "large"), [*prefix, last], "left")
+        sightings = bounded.where(at_most >= min_baskets).drop("large")
+    return sightings
 
 
 def _members(size: int) -> list[str]:
@@ -95,6 +112,12 @@ def _count(rows: DataFrame, members: list[str]) -> DataFrame:
     return rows.groupBy(*members).agg(F.count("*").alias("baskets"))
 
 
+def _count_on(counts: DataFrame, rows: DataFrame, members: list[str]) -> DataFrame:
+    """The ``counts`` with these further rows counted in."""
+    both = counts.unionByName(_count(rows, members))
+    return both.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
+
+
 def _among(rows: DataFrame, frequent: dict[int, Measured], members: list[str]) -> DataFrame:
     """The rows in which these members form a frequent set."""
     sets = frequent[len(members)]
