@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.costs import cost_of
 from tests.support.tables import assert_same_rows, read_rows
 from tillhouse.operators import frames, itemsets
 from tillhouse.operators.baskets import Baskets
@@ -98,6 +99,42 @@ def test_null_carts_are_one_basket_and_null_or_repeated_products_add_nothing(spa
     assert found.collect() == [("a", "b", 4, 4 / 5, 1.0, 4 * 5 / (5 * 4))]
 
 
+@pytest.mark.parametrize("limit", [4, 100], ids=["some large", "none large"])
+@pytest.mark.parametrize("longest", [0, 12, 1000], ids=["no lists", "some lists", "all lists"])
+def test_pairs_are_the_same_however_many_go_in_lists(spark, monkeypatch, longest, limit):
+    monkeypatch.setattr(itemsets, "LONGEST_PARTNER_LIST", longest)
+    rng, carts = random.Random(3), [None, *range(1, 150)]
+    lines = [(cart, n + rng.randrange(6)) for n, cart in enumerate(carts) for _ in range(6)]
+    held = grouped_items(lines)
+    counts = Counter(pair for items in held for pair in combinations(sorted(items), 2))
+    expected = [{"members": pair, "baskets": n} for pair, n in counts.items() if n >= 2]
+    rows = summary_frame(spark, [*lines, (1, None), (2, None)], "cart int, product int")
+    assert_same_rows(frequent_sets(Baskets(rows, "cart", "product", limit), 2, 2)[2], expected)
+
+
+def test_pairs_that_seldom_repeat_are_not_shuffled_one_by_one(spark):
+    """4,000 baskets of ten products hold about 180,000 pairs, nearly all of them once."""
+    lines = spark.range(40_000).selectExpr("id DIV 10 AS cart", "pmod(hash(id), 2000) AS product")
+    baskets = Baskets(lines, "cart", "product")
+    assert cost_of(spark, lambda: frequent_sets(baskets, 5, 2)).rows_shuffled < 60_000
+
+
+def test_the_partners_of_a_popular_product_are_never_gathered_in_one_list(spark, monkeypatch):
+    lines = [(cart, product) for cart in range(500) for product in (-1, -2, cart, cart + 1)]
+    count_in_lists, lengths = itemsets._count_in_lists, []
+
+    def watch(rows, item, other):
+        lengths.extend(length for _, length in rows.groupBy(item).count().collect())
+        return count_in_lists(rows, item, other)
+
+    monkeypatch.setattr(itemsets, "_count_in_lists", watch)
+    monkeypatch.setattr(itemsets, "LONGEST_PARTNER_LIST", 100)
+    baskets = Baskets(summary_frame(spark, lines, "cart int, product int"), "cart", "product")
+    most_shared = frequent_sets(baskets, 2, 2)[2].where("baskets > 2")
+    assert_same_rows(most_shared, [{"members": [-2, -1], "baskets": 500}])
+    assert max(lengths) <= 100
+
+
 def test_page_rank_is_exact(baskets):
     assert_same_rows(page_rank(baskets, 3, 0.85), plain_page_rank(random_lines(), 3, "name"))
 

Shuffle each product's partners as one list in basket_pairs

Symptom: basket_pairs shuffled 64 MB for 39 MB of facts.
Evidence: Counting pairs wrote 37 MB in 3.9 million rows; few pairs repeat within a task, so the partial count saved little.
Fix: Send one list of partners per product and count the runs in it. Popular products keep the partial count, which bounds the lists. frequent_product_sets shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 894 -> 643 s, shuffle 1.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.50 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 614 -> 109 MB; at 6 GB of input CPU 3462 -> 2174 s, shuffle 8.77 -> 3.47 GB, spill 1.86 -> 1.69 GB, read 2.62 -> 3.47 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 1535 -> 339 MB; with hot keys, at 1 GB of input CPU 787 -> 681 s, shuffle 1.59 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.50 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 614 -> 109 MB.

@@ -17,6 +17,9 @@ from tillhouse.operators.frames import Measured, join_summary, measure, stack
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import checkpoint, materialize
 
+# One item's partners are held as a list only while that takes at most 128 KiB.
+LONGEST_PARTNER_LIST = 2**14
+
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> dict[int, DataFrame]:
     """For each size from 1, the sets that at least ``min_baskets`` baskets hold.
@@ -29,12 +32,12 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> dict[int
         members = _members(size)
         ordinary = _ordinary_candidates(baskets.ordinary, frequent)
         if in_large is None:
-            counts = _count(ordinary, members)
+            counts = _count_candidates(ordinary, members, frequent)
         elif size == 1:
             counts = _count_on(_count(ordinary, members), in_large, members)
         else:
             held = materialize(_among(in_large, frequent, members[:-1]))
-            in_large, counts = _large_candidates(baskets, held, ordinary, min_baskets)
+            in_large, counts = _large_candidates(baskets, held, ordinary, frequent, min_baskets)
         frequent[size] = measure(counts.where(F.col("baskets") >= min_baskets))
     return {size: _named(sets.rows, size, baskets.names) for size, sets in frequent.items()}
 
@@ -54,7 +57,11 @@ def _ordinary_candidates(ordinary: DataFrame, frequent: dict[int, Measured]) ->
 
 
 def _large_candidates(
-    baskets: Baskets, held: DataFrame, ordinary: DataFrame, min_baskets: int
+    baskets: Baskets,
+    held: DataFrame,
+    ordinary: DataFrame,
+    frequent: dict[int, Measured],
+    min_baskets: int,
 ) -> tuple[DataFrame, DataFrame]:
     """One row per large basket and set of the next size, and the sets' counts over all baskets.
 
@@ -73,7 +80,8 @@ def _large_candidates(
         baskets.join_in_tiles(leading, as_others(leading), place).where("item < other")
     )
 
-    sightings = _count(stack([ordinary.select(*members).toDF(*pair), met.select(*pair)]), pair)
+    candidates = stack([ordinary.select(*members).toDF(*pair), met.select(*pair)])
+    sightings = _count_candidates(candidates, pair, frequent)
     seen = checkpoint(_within_reach(sightings, held, prefix, min_baskets))
     found = seen.drop("baskets")
     via_item = found.join(deferred, [*prefix, "item"])
@@ -112,6 +120,36 @@ def _count(rows: DataFrame, members: list[str]) -> DataFrame:
     return rows.groupBy(*members).agg(F.count("*").alias("baskets"))
 
 
+def _count_candidates(
+    rows: DataFrame, members: list[str], frequent: dict[int, Measured]
+) -> DataFrame:
+    """Like ``_count``, but most pairs are shuffled as one list of partners for each item.
+
+    Few pairs repeat within a task, so counting them there still sends a row for nearly each one.
+    It pays only for a popular item, which meets partners more often than there are items.
+    """
+    # The rows are read up to three times, which is cheap only if no shuffle leads to them.
+    if len(members) != 2 or not frequent[1].is_small:
+        return _count(rows, members)
+    item, other = members
+    longest = min(frequent[1].count, LONGEST_PARTNER_LIST)
+    popular = measure(_count(rows, [item]).where(F.col("baskets") > longest).select(item))
+    if not popular.count:
+        return _count_in_lists(rows, item, other)
+    counted = _count(rows.join(popular.for_join, item, "left_semi"), members)
+    listed = _count_in_lists(rows.join(popular.for_join, item, "left_anti"), item, other)
+    return stack([counted, listed])
+
+
+def _count_in_lists(rows: DataFrame, item: str, other: str) -> DataFrame:
+    """Count pairs as runs in each item's sorted partners, so no task holds a table of pairs."""
+    listed = rows.groupBy(item).agg(F.sort_array(F.collect_list(other)).alias("partners"))
+    ends = "filter(sequence(1, size(partners)), n -> NOT partners[n - 1] <=> get(partners, n))"
+    runs = "transform(ends, (n, run) -> struct(partners[n - 1], n - nvl(get(ends, run - 1), 0L)))"
+    ended = listed.withColumn("ends", F.expr(ends))
+    return ended.select(item, F.inline(F.expr(runs)).alias(other, "baskets"))
+
+
 def _count_on(counts: DataFrame, rows: DataFrame, members: list[str]) -> DataFrame:
     """The ``counts`` with these further rows counted in."""
     both = counts.unionByName(_count(rows, members))
