Keep amounts out of the per-order shuffles of revenue_cube

Symptom: revenue_cube shuffled 117 MB for 40 MB of input.
Evidence: Two shuffles of 1.3 million order rows, 59 and 58 MB, carried units and two decimal sums that counting distinct orders does not need.
Fix: Sum the amounts per month, category and segment in the same pass, so order rows travel with their keys alone. The sorts keep the session's number of shuffle partitions.
Effect: at 1 GB of input CPU 423 -> 416 s, shuffle 1.30 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 839 -> 353 MB; at 6 GB of input CPU 1665 -> 1623 s, shuffle 11.46 -> 7.82 GB, spill 0.09 -> 0.09 GB, read 1.30 -> 1.30 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1410 -> 1410 MB; with hot keys, at 1 GB of input CPU 443 -> 439 s, shuffle 1.44 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 940 -> 387 MB.

@@ -40,9 +40,13 @@ def cube(
     )
     marks = {f"first_{level}": mark for level, mark in sorted(_first_rows(axes).items())}
     figures = ("units_sold", "discount_given", "net_revenue")
+    # Spark would merge partitions of these narrow rows, and give each task more of them to sort.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     finest = (
-        summed(described, "order_id", *axes)
+        _orders_and_sums(described, axes, [FIGURES[name] for name in figures])
+        .repartition(partitions, "order_id")
         .withColumns(marks)
+        .select(*axes, *marks, "sums.*")
         .groupBy(*axes)
         .agg(F.array(*map(F.count_if, marks)).alias("firsts"), *totals(*figures))
     )
@@ -54,6 +58,23 @@ def cube(
     )
 
 
+def _orders_and_sums(lines: DataFrame, axes: list[str], amounts: list[str]) -> DataFrame:
+    """Per cell, one row that ``is_order`` for each of its orders, and one with all its ``sums``.
+
+    Amounts would be half of what is shuffled for an order, and only their totals are needed. Both
+    kinds of row come from one aggregate, so the lines are read and joined once.
+    """
+    is_order = F.col("is_order")
+    apart = lines.withColumn("is_order", F.explode(F.lit([True, False]))).select(
+        is_order,
+        F.when(is_order, F.col("order_id")).alias("order_id"),
+        *axes,
+        *(F.when(~is_order, F.col(name)).alias(name) for name in amounts),
+    )
+    keys = ["is_order", "order_id", *axes]
+    return summed(apart, *keys).select(*keys, F.when(~is_order, F.struct(*amounts)).alias("sums"))
+
+
 def _first_rows(axes: list[str]) -> dict[int, Column]:
     """For each level of a three-axis cube, whether a row is its order's first in its group.
 
@@ -63,14 +84,15 @@ def _first_rows(axes: list[str]) -> dict[int, Column]:
     marks = {}
     for turn in range(len(axes)):
         rotation = axes[turn:] + axes[:turn]
-        within_order = Window.partitionBy("order_id").orderBy(*rotation)
+        within_order = Window.partitionBy("order_id", "is_order").orderBy(*rotation)
         level, is_first = 2 ** len(axes) - 1, F.row_number().over(within_order) == 1
         marks.setdefault(level, is_first)
         for axis in rotation[:-1]:
             level -= 2 ** (len(axes) - 1 - axes.index(axis))
             is_first |= ~F.lag(axis).over(within_order).eqNullSafe(F.col(axis))
             marks[level] = is_first
-    return marks | {0: F.lit(True)}
+    is_order = F.col("is_order")
+    return {level: is_order & is_first for level, is_first in marks.items()} | {0: is_order}
 
 
 def geography_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
