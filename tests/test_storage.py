@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import plain_lake
+from tests.support.costs import cost_of
 from tests.support.tables import frame, read_rows, rows_of
 from tillhouse.clock import REPLAY_START
 from tillhouse.errors import SnapshotNotFound
@@ -147,6 +148,28 @@ def test_array_files_are_read_in_name_order_and_must_be_whole(spark, tmp_path):
         lake.read("users", DAY).collect()
 
 
+def test_an_array_file_is_read_once_for_its_length_and_once_for_its_records(spark, tmp_path):
+    folder, names = tmp_path / "users" / f"ingestion_date={DAY}", "abcde"
+    folder.mkdir(parents=True)
+    for name in names:
+        (folder / f"{name}.json").write_text('[{"id": 1}, {"id": 2}]')
+    lake = ArrayLake(spark, str(tmp_path))
+    assert cost_of(spark, lambda: lake.records().collect()).rows_read == 2 * len(names)
+
+
+def test_null_empty_and_repeated_elements_keep_their_positions(spark, tmp_path):
+    lake = ArrayLake(spark, str(tmp_path))
+    assert lake.records().isEmpty()
+
+    folder = tmp_path / "users" / f"ingestion_date={DAY}"
+    folder.mkdir(parents=True)
+    odd = [{"id": 7}, None, {}, {"id": None}, {"id": 7}]
+    for name, elements in {"a": odd, "b": [], "c": odd}.items():
+        (folder / f"{name}.json").write_text(json.dumps(elements))
+    found = content(lake.records().select("position", "record_id"))
+    assert found == list(enumerate([7, None, None, None, 7] * 2))
+
+
 @pytest.fixture
 def tiny_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "997")

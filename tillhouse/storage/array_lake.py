Count each array file's records once in bronze_array_import

Symptom: bronze_array_import read and parsed every JSON array file three times.
Evidence: Three stages each scanned the same 37 files, 118 MB; the first only sampled their lengths for a range partition.
Fix: Store the lengths, one small row per file, before adding them up into record positions.
Effect: at 1 GB of input CPU 582 -> 554 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.80 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1947 -> 1816 s, shuffle 9.62 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 24.22 -> 16.93 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 586 -> 558 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.80 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -19,7 +19,7 @@ from tillhouse.operators.frames import measure, stack
 from tillhouse.operators.long_arrays import SEPARATOR, cut_arrays
 from tillhouse.operators.sequences import running_totals
 from tillhouse.schemas import ENTITIES
-from tillhouse.session import in_parallel, summary_frame
+from tillhouse.session import checkpoint, in_parallel, summary_frame
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import snapshot_date, snapshot_folder
 
@@ -111,7 +111,9 @@ def _elements(files: DataFrame) -> DataFrame:
 
     allow_repeated_keys(files.sparkSession)
     size = F.coalesce(F.json_array_length("value"), F.array_size(found)).alias("n")
-    ends = running_totals(files.select(*file_key, size), _SNAPSHOT, order, {"end": F.col("n")})
+    # Running totals sample their input before they sort it, which would read every file twice.
+    sizes = checkpoint(files.select(*file_key, size))
+    ends = running_totals(sizes, _SNAPSHOT, order, {"end": F.col("n")})
     starts = measure(ends.select(*file_key, (F.col("end") - F.col("n")).alias("start")))
 
     placed = files.join(starts.for_join, file_key)
